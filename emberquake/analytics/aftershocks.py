@@ -34,31 +34,26 @@ def aftershock_counts(
     shocks = quakes.where(F.col("magnitude") >= min_magnitude)
     whole_period = micros(nearby.longest_period)
     first_day = min(micros(timedelta(days=1)), whole_period)
+    period = F.when(F.col("is_first_day"), first_day).otherwise(whole_period)
     searches = shocks.withColumn("is_first_day", F.explode(F.lit([True, False]))).select(
-        F.struct("id", "is_first_day").alias("search_id"),
+        F.struct("id", "magnitude", "is_first_day").alias("search_id"),
         *SPOT,
         (F.col("time_us") + 1).alias("from_us"),
-        (F.col("time_us") + F.when(F.col("is_first_day"), first_day).otherwise(whole_period)).alias(
-            "to_us"
-        ),
+        (F.col("time_us") + period).alias("to_us"),
         F.lit(-math.inf).alias("above"),
         F.col("magnitude").alias("below"),
     )
-    events = quakes.groupBy(*SPOT, "time_us", F.col("magnitude").alias("strength")).agg(
-        F.count("*").alias("weight")
-    )
-    on_first_day = F.when(F.col("search_id.is_first_day"), F.col("event_count"))
-    found = (
+    events = quakes.select(*SPOT, "time_us", F.col("magnitude").alias("strength"))
+    return (
         nearby.summarize(searches, events)
-        .groupBy(F.col("search_id.id").alias("id"))
+        .select("search_id.*", "event_count", "strongest")
+        .groupBy("id", "magnitude")
         .agg(
             F.max("event_count").alias("aftershock_count"),
-            F.max(on_first_day).alias("first_day_count"),
+            F.max(F.when(F.col("is_first_day"), F.col("event_count"))).alias("first_day_count"),
             F.max("strongest").alias("max_aftershock"),
         )
     )
-    counted = shocks.select("id", "magnitude").join(found, "id", "left")
-    return counted.fillna(0, ["aftershock_count", "first_day_count"])
 
 
 def aftershock_sequences(history: DataFrame, nearby: Neighbourhood = AFTERSHOCK_RANGE) -> DataFrame:

@@ -7,13 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberquake.functions.geo import SPOT
-from emberquake.functions.numbers import nan_to_null
 from emberquake.functions.times import micros, time_slot
 from emberquake.operators.joins import lookup_join
 from emberquake.operators.quota import admit_with_quota
 from emberquake.operators.ranking import top_k_per_group
-from emberquake.sources.fire_feed import POLL_CAP, POLLER, fresh_detections, is_fresh
+from emberquake.sources.fire_feed import POLL_CAP, POLLER, fresh_detections, identity, is_fresh
 from emberquake.sources.polls import FEED_ORDER, HTTP_OK, POLL_ORDER, has_body
 from emberquake.sources.quake_feed import feature_problem, valid_features
 
@@ -52,23 +50,24 @@ def cap_per_poll(fresh: DataFrame, cap: int = POLL_CAP) -> DataFrame:
         source=POLLER,
         poll=POLL_ORDER,
         position="seq",
-        key="msg_key",
+        key="detection",
         cohort="acquired_at",
         quota=cap,
     )
 
 
 def _fresh_keys(detections: DataFrame) -> DataFrame:
-    return fresh_detections(detections).select(*POLLER, *FEED_ORDER, "msg_key", "acquired_at")
+    fresh = fresh_detections(detections)
+    return fresh.select(*POLLER, *FEED_ORDER, "detection", "acquired_at").checkpoint()
 
 
 def fire_poll_counts(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
     """Per poll: the lines fetched and fresh, and the detections published and held back."""
     poll, this_poll = [*POLLER, *POLL_ORDER], F.struct(*POLL_ORDER)
     fresh = _fresh_keys(detections)
-    published = cap_per_poll(fresh, cap).select(*POLLER, "msg_key", this_poll.alias("sent_in"))
+    published = cap_per_poll(fresh, cap).select(*POLLER, "detection", this_poll.alias("sent_in"))
     fates = (
-        lookup_join(fresh.select(*poll, "msg_key").distinct(), published, [*POLLER, "msg_key"], "left")
+        lookup_join(fresh.select(*poll, "detection").distinct(), published, [*POLLER, "detection"], "left")
         .groupBy(*poll)
         .agg(
             F.count_if(F.col("sent_in") == this_poll).alias("published_count"),
@@ -86,7 +85,7 @@ def fire_detection_losses(detections: DataFrame, cap: int = POLL_CAP) -> DataFra
     day = [*POLLER, "acq_date"]
     seen = (
         detections.dropna(subset="acquired_at")
-        .groupBy(*day, "acquired_at", *(nan_to_null(axis).alias(axis) for axis in SPOT))
+        .groupBy(*day, identity())
         .agg(F.bool_or(is_fresh()).alias("was_fresh"))
         .groupBy(*day)
         .agg(F.count("*").alias("detection_count"), F.count_if("was_fresh").alias("fresh_count"))

@@ -100,20 +100,13 @@ def fires_after_alerts(
         .select(*SPOT, once(F.unix_micros(acquisition_time())).alias("time_us"))
         .dropna(subset="time_us")
         .distinct()
-        .checkpoint()
-        .withColumns({"strength": F.lit(0.0), "weight": F.lit(1)})
+        .withColumn("strength", F.lit(0.0))
     )
-    found = nearby.summarize(searches, detections, nearest=True)
-    return (
-        searches.select("search_id")
-        .distinct()
-        .join(found, "search_id", "left")
-        .select(
-            F.col("search_id").alias("id"),
-            F.coalesce("event_count", F.lit(0)).alias("fire_count"),
-            F.timestamp_micros("first_us").alias("first_fire_at"),
-            "nearest_km",
-        )
+    return nearby.summarize(searches, detections, nearest=True).select(
+        F.col("search_id").alias("id"),
+        F.col("event_count").alias("fire_count"),
+        F.timestamp_micros("first_us").alias("first_fire_at"),
+        "nearest_km",
     )
 
 

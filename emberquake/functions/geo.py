@@ -54,4 +54,5 @@ def segment_distance(segment: Column) -> Column:
     )
     # ``greatest`` skips the null of a segment without length, which leaves its start.
     share = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    return F.sqrt((to_lat - share * along_lat) ** 2 + (to_lon - share * along_lon) ** 2)
+    north, east = to_lat - share * along_lat, to_lon - share * along_lon
+    return F.sqrt(north**2 + east**2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Spark's casts are lenient ("2024" is a timestamp to them), so the shape is checked first.
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = _DAY + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_HHMM = r"^(\d|([01]?\d|2[0-3])?[0-5]\d)\z"
 
 # Epoch milliseconds at the start of year 1 and the end of year 9999.
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
@@ -41,7 +42,11 @@ def parse_iso(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Midnight of a real day written ``yyyy-MM-dd``; null for anything else."""
-    return F.when(text.rlike(_DAY + r"\z"), text.try_cast("date").cast("timestamp"))
+    return F.timestamp_seconds(_midnight_seconds(text))
+
+
+def _midnight_seconds(day: Column) -> Column:
+    return F.unix_date(F.when(day.rlike(_DAY + r"\z"), day.try_cast("date"))).cast("long") * 86_400
 
 
 def acquisition_time(day: str = "acq_date", hhmm: str = "acq_time") -> Column:
@@ -50,11 +55,10 @@ def acquisition_time(day: str = "acq_date", hhmm: str = "acq_time") -> Column:
     ``hhmm`` is one to four digits, as text or integer, so 5 is 00:05. The result is null for
     2400, 1275, 12345 or a day that does not exist.
     """
-    text = F.col(hhmm).cast("string")
-    number = F.when(text.rlike(r"^\d{1,4}\z"), text.try_cast("int"))
-    hours, minutes = F.floor(number / 100), F.pmod(number, F.lit(100))
-    seconds = F.when((hours < 24) & (minutes < 60), hours * 3600 + minutes * 60)
-    return F.timestamp_seconds(F.unix_seconds(parse_day(F.col(day))) + seconds)
+    number = F.col(hhmm).try_cast("int")
+    minutes = F.floor(number / 100) * 60 + F.pmod(number, F.lit(100))
+    seconds = F.when(F.col(hhmm).cast("string").rlike(_HHMM), minutes * 60)
+    return F.timestamp_seconds(_midnight_seconds(F.col(day)) + seconds)
 
 
 def floor_minute(time: Column | str) -> Column:

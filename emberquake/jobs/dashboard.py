@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from emberquake.analytics import views
 from emberquake.analytics.geocoding import Geocoder
-from emberquake.analytics.recent import recent_fires, recent_quakes
+from emberquake.analytics.recent import is_recent, recent_fires, recent_quakes
 from emberquake.functions.numbers import plain_decimal
 from emberquake.hazards import FIRE, QUAKE, Hazard
 from emberquake.operators.joins import union_all
 from emberquake.session import run_together
-from emberquake.sources.archive import parse_lines, read_lines, rejected_lines
+from emberquake.sources.archive import parse_lines, read_lines
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.folders import staged
 
 
 def load_quakes(spark: SparkSession, archives: str, as_of: datetime, rejects: str) -> DataFrame:
     """The recent quakes of the CSV archive. Bad lines go to the table ``<rejects>/quake``."""
-    return _load(spark, QUAKE, archives, partial(recent_quakes, as_of=as_of), rejects)
+    return recent_quakes(_load(spark, QUAKE, archives, as_of, rejects), as_of)
 
 
 def load_fires(
@@ -31,28 +31,21 @@ def load_fires(
 ) -> DataFrame:
     """The recent fires of the CSV archive, geocoded. Bad lines go to ``<rejects>/fire``."""
     fires, geocoder = run_together(
-        spark,
-        lambda: _load(spark, FIRE, archives, partial(recent_fires, as_of=as_of), rejects),
-        lambda: Geocoder(places),
+        spark, lambda: _load(spark, FIRE, archives, as_of, rejects), lambda: Geocoder(places)
     )
-    return geocoder.with_country(fires)
+    return geocoder.with_country(recent_fires(fires, as_of))
 
 
 def _load(
-    spark: SparkSession,
-    hazard: Hazard,
-    archives: str,
-    keep: Callable[[DataFrame], DataFrame],
-    rejects: str,
+    spark: SparkSession, hazard: Hazard, archives: str, as_of: datetime, rejects: str
 ) -> DataFrame:
-    """List the archive once, report its bad lines, and checkpoint the few rows that are kept."""
-    lines = read_lines(spark, hazard, archives)
-    recent, _ = run_together(
-        spark,
-        lambda: keep(parse_lines(lines, hazard).drop("source_file")).checkpoint(),
-        lambda: rejected_lines(lines, hazard).write.parquet(f"{rejects}/{hazard.name}"),
-    )
-    return recent
+    """Read the archive once, keeping only its recent rows and its bad lines."""
+    is_bad = F.col("rejected_line").isNotNull()
+    rows = parse_lines(read_lines(spark, hazard, archives), hazard)
+    kept = rows.where(is_bad | is_recent(as_of)).hint("rebalance").checkpoint()
+    bad_lines = kept.where(is_bad).select("source_file", "rejected_line")
+    bad_lines.write.parquet(f"{rejects}/{hazard.name}")
+    return kept.where(~is_bad).select(*hazard.archive_schema.names)
 
 
 def refresh(

@@ -12,43 +12,47 @@ from emberquake.functions.geo import SPOT
 from emberquake.functions.numbers import is_number, nan_to_null
 from emberquake.functions.times import acquisition_time, epoch_ms_to_time
 from emberquake.hazards import FIRE, HAZARDS, QUAKE, Hazard
+from emberquake.jobs.quarantine import Sorted
 from emberquake.operators.joins import union_all, unseen
 from emberquake.operators.keys import first_per_key, last_per_key
 from emberquake.session import run_together
-from emberquake.sources.archive import parse_lines, read_lines, rejected_lines
+from emberquake.sources.archive import parse_lines, read_lines
 from emberquake.sources.batches import BatchLog, KeyedTable
 from emberquake.sources.fire_feed import normalize_fires
 from emberquake.sources.messages import decode_messages
 from emberquake.sources.polls import FEED_ORDER
 from emberquake.sources.quake_feed import normalize_quakes
 from emberquake.sources.tables import write_table
-from emberquake.streaming.runner import run_streams, table_sink
+from emberquake.streaming.runner import StreamJob, table_sink
 
 _REVISED = ("event_time", "magnitude", "depth", "status")
 
 
-def convert_archives(spark: SparkSession, archives: str, folder: str) -> None:
+def archive_converter(spark: SparkSession, archives: str, folder: str) -> StreamJob:
     """Load the CSV files that are not loaded yet into Parquet tables partitioned by event date.
 
     The file source remembers which files it has read, and the file sink commits each run as a
-    whole. Bad lines go to ``<folder>/<hazard>_rejected``.
+    whole. Bad lines go to the partition ``rejected=true`` in the same pass.
     """
     sinks = {}
     for hazard in HAZARDS:
-        lines = read_lines(spark, hazard, archives, streaming=True)
-        rows = parse_lines(lines, hazard).withColumn("event_date", F.to_date("event_time"))
+        rows = parse_lines(read_lines(spark, hazard, archives, streaming=True), hazard)
+        layout = {"rejected": F.col("rejected_line").isNotNull(), "event_date": F.to_date("event_time")}
         # Gathers small days into few files and splits a large day among several tasks.
-        rows = rows.hint("rebalance", "event_date")
-        rejects = f"{hazard.name}_rejected"
-        sinks[hazard.name] = table_sink(rows, f"{folder}/{hazard.name}").partitionBy("event_date")
-        sinks[rejects] = table_sink(rejected_lines(lines, hazard), f"{folder}/{rejects}")
-    run_streams(sinks, folder)
-
-
-def read_converted(spark: SparkSession, hazard: Hazard, folder: str) -> DataFrame:
-    """A table of :func:`convert_archives`. A filter on ``event_date`` skips the other days."""
-    schema = hazard.archive_schema.add("source_file", "string").add("event_date", "date")
-    return spark.read.schema(schema).parquet(f"{folder}/{hazard.name}")
+        rows = rows.withColumns(layout).hint("rebalance", *layout)
+        sinks[hazard.name] = table_sink(rows, f"{folder}/{hazard.name}").partitionBy(*layout)
+    return StreamJob(folder, sinks)
+
+
+def read_converted(spark: SparkSession, hazard: Hazard, folder: str) -> Sorted:
+    """The rows and the bad lines that were converted. A filter on ``event_date`` skips files."""
+    schema = hazard.archive_schema.add("source_file", "string").add("rejected_line", "string")
+    schema = schema.add("rejected", "boolean").add("event_date", "date")
+    stored = spark.read.schema(schema).parquet(f"{folder}/{hazard.name}")
+    return Sorted(
+        passed=stored.where(~F.col("rejected")).drop("rejected", "rejected_line"),
+        quarantined=stored.where("rejected").select("source_file", "rejected_line"),
+    )
 
 
 def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +60,7 @@ def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
     located = is_number("latitude") & is_number("longitude")
     return union_all(
         read_converted(spark, hazard, folder)
-        .groupBy(F.lit(hazard.name).alias("hazard"), "event_date")
+        .passed.groupBy(F.lit(hazard.name).alias("hazard"), "event_date")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(located).alias("located_count"),
@@ -71,7 +75,7 @@ def catch_up_quakes(archive: BatchLog, messages: DataFrame) -> DataFrame:
     order = ["sent_at", "msg_partition", "msg_offset"]
     published = decode_messages(messages, QUAKE).select(*QUAKE.archive_schema.names, *order)
     firsts = first_per_key(published.dropna(subset="id"), ["id"], order)
-    missing = unseen(firsts, archive.read(), ["id"]).checkpoint()
+    missing = unseen(firsts, archive.read("id STRING"), ["id"]).checkpoint()
     archive.append(missing.select(*QUAKE.archive_schema.names))
     return missing
 
@@ -80,7 +84,8 @@ def backfill_fires(archive: BatchLog, detections: DataFrame) -> DataFrame:
     """Append the first sighting of every detection that the archive lacks; return those rows."""
     key = ["acquired_at", *SPOT]
     firsts = first_per_key(located_fires(detections).dropna(subset="acquired_at"), key, FEED_ORDER)
-    archived = located_fires(archive.read()).withColumn("acquired_at", once(acquisition_time()))
+    archived = located_fires(archive.read(FIRE.archive_schema))
+    archived = archived.withColumn("acquired_at", once(acquisition_time()))
     missing = normalize_fires(unseen(firsts, archived, key))
     return archive.append(missing.select(*FIRE.fields, FIRE.event_time().alias("event_time")))
 

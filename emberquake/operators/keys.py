@@ -29,4 +29,6 @@ def _pick(
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     chosen = choose(F.struct(*values), F.struct(*order)).alias("_chosen")
-    return rows.groupBy(*keys).agg(chosen, *extra).select("*", "_chosen.*").drop("_chosen")
+    # Such an aggregation sorts, and a leading hash lets most comparisons end at the sort prefix.
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(chosen, *extra).select("*", "_chosen.*").drop("_hash", "_chosen")

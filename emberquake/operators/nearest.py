@@ -35,7 +35,7 @@ _FINEST_LEVEL = 17
 _TOLERANCE = 1e-8
 
 _ADDRESS = ("level", "row", "col")
-_OFF_GLOBE = -1
+_OFF_GLOBE = "-1L"
 
 
 @dataclass(frozen=True)
@@ -59,19 +59,18 @@ class SiteIndex:
         # The straight line from a spot off the globe to its nearest site crosses the globe's
         # border at a spot with the same nearest site.
         at_border = cells.where(_touches_border()).select(F.inline("sites"))
-        keyed = cells.select(_key(*map(F.col, _ADDRESS)).alias("_cell"), "sites")
+        keyed = cells.select(F.expr(_key(*_ADDRESS)).alias("_cell"), "sites")
         return cls(keyed.union(_as_one_cell(at_border.union(off_globe))), sorted(levels), size + count)
 
     def candidates(self, spots: DataFrame) -> DataFrame:
         """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites."""
-        keys = [
-            _key(F.lit(level), F.floor(F.col("latitude") / side), F.floor(F.col("longitude") / side))
-            for level in self.levels
-            for side in [_ROOT_DEGREES / 2**level]
-        ]
-        nested = F.when(on_globe() & F.lit(bool(keys)), F.array(*keys)).otherwise(
-            F.array(F.lit(_OFF_GLOBE).cast("long"))
+        sides = {level: _ROOT_DEGREES / 2**level for level in self.levels}
+        keys = ", ".join(
+            _key(level, f"floor(latitude / {side}D)", f"floor(longitude / {side}D)")
+            for level, side in sides.items()
         )
+        off_globe = F.expr(f"array({_OFF_GLOBE})")
+        nested = F.when(on_globe(), F.expr(f"array({keys or _OFF_GLOBE})")).otherwise(off_globe)
         probes = spots.withColumn("_cell", F.explode(nested))
         return sized_join(probes, self.cells, ["_cell"], self.size).drop("_cell")
 
@@ -81,14 +80,11 @@ def nearest_point(spots: DataFrame, index: SiteIndex) -> DataFrame:
 
     Ties go to the site with the least first column.
     """
-
-    def squared_distance(site: Column) -> Column:
-        return (F.col("latitude") - site["lat"]) ** 2 + (F.col("longitude") - site["lon"]) ** 2
-
+    squared = "pow(latitude - {0}.lat, 2) + pow(longitude - {0}.lon, 2)".format
     # Lambdas are interpreted. Written out, the usual short array is measured by generated code.
-    written_out = F.array(*(squared_distance(F.get("sites", at)) for at in range(CELL_SITES)))
-    distances = F.when(F.size("sites") <= CELL_SITES, written_out).otherwise(
-        F.transform("sites", squared_distance)
+    written_out = ", ".join(squared(f"get(sites, {at})") for at in range(CELL_SITES))
+    distances = F.when(F.size("sites") <= CELL_SITES, F.expr(f"array({written_out})")).otherwise(
+        F.expr(f"transform(sites, site -> {squared('site')})")
     )
     least = F.nanvl(F.array_min("_distances"), F.lit(None))
     winner = F.get("sites", (F.array_position("_distances", least) - 1).cast("int"))
@@ -100,10 +96,10 @@ def nearest_point(spots: DataFrame, index: SiteIndex) -> DataFrame:
     )
 
 
-def _key(level: Column, row: Column, col: Column) -> Column:
-    """A cell's address as one non-negative number."""
+def _key(level: int | str, row: str, col: str) -> str:
+    """SQL for a cell's address as one positive number."""
     span = 2 << _FINEST_LEVEL
-    return ((level.cast("long") + 1) * span + row) * span + col
+    return f"(({level} + 1L) * {span} + {row}) * {span} + {col}"
 
 
 def _touches_border() -> Column:
@@ -122,7 +118,7 @@ def _off_globe_sites(sites: DataFrame) -> DataFrame:
 
 def _as_one_cell(sites: DataFrame) -> DataFrame:
     gathered = sites.agg(F.sort_array(F.collect_set(F.struct("*"))).alias("sites"))
-    return gathered.select(F.lit(_OFF_GLOBE).cast("long").alias("_cell"), "sites")
+    return gathered.select(F.expr(_OFF_GLOBE).alias("_cell"), "sites")
 
 
 def _refine(sites: DataFrame, count: int, task_sites: int) -> DataFrame:

@@ -4,18 +4,19 @@ An *event* has ``latitude``, ``longitude``, ``time_us`` (epoch microseconds) and
 A *search* has a ``search_id``, ``latitude``, ``longitude``, an inclusive period from ``from_us``
 to ``to_us``, and exclusive bounds ``above`` and ``below`` on the strength.
 
-Both are placed in blocks of space and time and meet in an equi-join on the block. The work of
+Both are placed in blocks of space and time and meet in an equi-join on the block. The work in
 each block is counted beforehand. A heavy block is shared out among tasks, and a swarm is searched
 in a way that never lists most of its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +28,22 @@ from emberquake.operators.joins import lookup_join, union_all
 _SPACE = ("x", "y", "z")
 _DIMENSIONS = (*_SPACE, "time_us", "strength")
 
-# Each refinement halves a block in space and strength, and cuts its period in this many parts.
+# Each refinement halves a block in space and strength, and cuts its period into this many parts.
 _TIME_PARTS = 8
 
 # By then a block lasts under a millisecond; whatever is still heavy is only shared out.
 _MAX_REFINEMENTS = 10
 
-Corner = Callable[[str], Column]
+# Stands for any event where it cannot be found twice, so that matches add up before the shuffle.
+_ANY_EVENT = -1
+
+
+class _Blocks(NamedTuple):
+    """Searches and events with their ``block``, and the heavy blocks if there are any."""
+
+    searches: DataFrame
+    events: DataFrame
+    heavy: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -42,59 +52,75 @@ class Neighbourhood:
 
     radius_km: float
     longest_period: timedelta
-    task_pairs: int = 4_000_000
-    block_events: int = 2_048
+    task_pairs: int = 2_000_000
+    block_events: int = 1_024
 
     def summarize(self, searches: DataFrame, events: DataFrame, nearest: bool = False) -> DataFrame:
-        """Per ``search_id`` with matches: ``event_count``, ``first_us`` and ``strongest``.
+        """For every ``search_id``: ``event_count``, ``first_us`` and ``strongest`` of its matches.
 
-        Events must be distinct and carry their multiplicity as ``weight``. If an id has several
-        searches, an event that matches any of them counts once. With ``nearest``, the result
-        also has ``nearest_km``.
+        If an id has several searches, an event that matches any of them counts once. With
+        ``nearest``, the result also has ``nearest_km``.
 
-        A block with too many events is replaced by the bounding boxes of its parts. A box wholly
-        inside a search is counted from its totals, and only boxes on the border are opened.
+        A heavy block with many events is replaced by the bounding boxes of its parts. A box that
+        lies wholly inside a search is counted from its totals; only those on the border are opened.
         """
-        # ``counted`` marks a search that goes on only to find an event closer than ``closest``.
-        searches = self._place_searches(_mark_shared(searches), self._period_us).withColumns(
-            {"counted": F.lit(False), "closest": F.lit(self._reach if nearest else -1.0)}
+        ids = searches.groupBy("search_id").agg((F.count("*") > 1).alias("shared"))
+        ids = _numbered(ids, "search_no")
+        # A search is ``counted`` in a block if it looks only for an event nearer than ``closest``.
+        searches = lookup_join(searches, ids, ["search_id"]).drop("search_id")
+        searches = searches.withColumns(
+            {"counted": F.lit(False), "closest": F.lit(self._reach if nearest else 0.0)}
         )
-        events = self._place_events(events, self._period_us)
+        blocks = self._place(searches, _numbered(events, "event_no"), self._period_us)
         found = []
-        for level in range(1, _MAX_REFINEMENTS + 2):
-            heavy = self._heavy_blocks(searches, events)
-            dense = heavy and heavy.where(F.col("events") > self.block_events)
-            if dense is None or level > _MAX_REFINEMENTS or dense.isEmpty():
-                found.append(_as_found(self._matches(searches, events, heavy)))
+        for level in range(1, _MAX_REFINEMENTS + 1):
+            if blocks.heavy is None:
                 break
-            sparse = lookup_join(events, dense, ["block"], "left_anti")
-            found.append(_as_found(self._matches(searches, sparse, heavy)))
-            events = self._subdivide(events, dense, level).checkpoint()
-            whole_boxes, searches = self._visit_boxes(searches, events, dense)
+            dense = blocks.heavy.where(F.col("events") > self.block_events)
+            if dense.isEmpty():
+                break
+            sparse = lookup_join(blocks.events, dense, ["block"], "left_anti")
+            found.append(self._found_events(blocks._replace(events=sparse)))
+            whole_boxes, blocks = self._refine(blocks, dense, level)
             found.append(whole_boxes)
-            events = events.drop("block").withColumnRenamed("part", "block")
-        summary = _add_up(union_all(found))
-        return summary if nearest else summary.drop("nearest_km")
+        found.append(self._found_events(blocks))
+
+        totals = union_all(found).groupBy("search_no").agg(F.sum("weight").alias("weight"), *_extremes())
+        return ids.join(totals, "search_no", "left").select(
+            "search_id",
+            F.coalesce("weight", F.lit(0)).alias("event_count"),
+            F.col("time_us").alias("first_us"),
+            F.col("strength").alias("strongest"),
+            *([great_circle_km(F.col("distance")).alias("nearest_km")] if nearest else []),
+        )
 
     def latest(self, searches: DataFrame, events: DataFrame) -> DataFrame:
-        """Per search with matches, the ``label`` of the latest, then strongest, then least one.
+        """For each search with matches, the ``label`` of the latest, strongest, then least one.
 
         In a swarm nearly every search has a match just before its end. The searches therefore
         start with a look-back short enough for the heaviest block, and only those that find
         nothing look further.
         """
-        look_backs = [self._period_us]
-        probes, placed, heavy = self._look_back(searches, events, look_backs[-1])
-        while heavy is not None and len(look_backs) <= _MAX_REFINEMENTS:
-            look_backs.append(max(1, look_backs[-1] // _TIME_PARTS))
-            probes, placed, heavy = self._look_back(searches, events, look_backs[-1])
+        events = _numbered(events.orderBy("time_us", "strength", F.desc("label")), "event_no")
+
+        def within(look_back: int) -> _Blocks:
+            start = F.greatest("from_us", F.col("to_us") - look_back)
+            return self._place(searches.withColumn("from_us", start), events, look_back)
+
+        def best(blocks: _Blocks) -> DataFrame:
+            return self._matches(blocks).groupBy("search_id").agg(F.max("event_no").alias("event_no"))
 
-        found = [self._latest_match(probes, placed, heavy)]
+        look_backs = [self._period_us]
+        blocks = within(self._period_us)
+        while blocks.heavy is not None and len(look_backs) <= _MAX_REFINEMENTS:
+            look_backs.append(max(1, look_backs[-1] // (2 * _TIME_PARTS)))
+            blocks = within(look_backs[-1])
+        found = [best(blocks)]
         for look_back in reversed(look_backs[:-1]):
             found[-1] = found[-1].checkpoint()
             searches = searches.join(found[-1], "search_id", "left_anti").checkpoint()
-            found.append(self._latest_match(*self._look_back(searches, events, look_back)))
-        return union_all(found)
+            found.append(best(within(look_back)))
+        return lookup_join(union_all(found), events, ["event_no"]).select("search_id", "label")
 
     @property
     def _period_us(self) -> int:
@@ -106,36 +132,30 @@ class Neighbourhood:
 
     @property
     def _reach(self) -> float:
+        """The greatest squared distance between the unit vectors of a search and its match."""
         return self._chord**2
 
-    def _block_sides(self, period_us: int) -> dict[str, float]:
-        """Blocks twice as wide as a search, which then overlaps five of them on average."""
-        return {**dict.fromkeys(_SPACE, 4 * self._chord), "time_us": 2.0 * period_us}
-
-    def _place_events(self, events: DataFrame, period_us: int) -> DataFrame:
-        event = F.struct(*(part.alias(axis) for axis, part in unit_vector().items()), *_DIMENSIONS[3:])
-        sides = self._block_sides(period_us)
-        block = _block(*(F.floor(F.col("event")[name] / side) for name, side in sides.items()))
-        placed = events.withColumn("event", event).withColumn("block", block)
-        return placed.drop("latitude", "longitude", "time_us", "strength")
-
-    def _place_searches(self, searches: DataFrame, period_us: int) -> DataFrame:
-        """One row for each block that a search overlaps."""
-        searches = searches.withColumns(unit_vector()).drop("latitude", "longitude")
-        extents = {axis: (F.col(axis) - self._chord, F.col(axis) + self._chord) for axis in _SPACE}
-        extents["time_us"] = F.col("from_us"), F.col("to_us")
-        steps = [f"_{name}" for name in extents]
-        for step, (name, side) in zip(steps, self._block_sides(period_us).items()):
-            first, last = (F.floor(end / side) for end in extents[name])
-            searches = searches.withColumn(step, F.explode(F.sequence(first, last)))
-        return searches.withColumn("block", _block(*map(F.col, steps))).drop(*steps)
-
-    def _heavy_blocks(self, searches: DataFrame, events: DataFrame) -> DataFrame | None:
-        """The blocks with more pairs than one task should compare, or None if there are none."""
-        asking = searches.select("block", "below")
-        present = events.select("block", "event.strength")
+    def _place(self, searches: DataFrame, events: DataFrame, period_us: int) -> _Blocks:
+        """Put each event in one block, and each search in the five or so that it overlaps."""
+        sides = {**dict.fromkeys(_SPACE, 4 * self._chord), "time_us": 2.0 * period_us}
+        home = _block(*(F.floor(F.col(name) / side) for name, side in sides.items()))
+        events = events.withColumns(unit_vector()).withColumn("block", home)
+
+        searches = searches.withColumns({f"at_{axis}": at for axis, at in unit_vector().items()})
+        centres = [F.col(f"at_{axis}") for axis in _SPACE]
+        extents = [(at - self._chord, at + self._chord) for at in centres]
+        extents.append((F.col("from_us"), F.col("to_us")))
+        for (name, side), (low, high) in zip(sides.items(), extents):
+            steps = F.sequence(F.floor(low / side), F.floor(high / side))
+            searches = searches.withColumn(name, F.explode(steps))
+        searches = searches.withColumn("block", _block(*map(F.col, sides))).drop(*sides)
+        return self._weigh(*(rows.drop("latitude", "longitude") for rows in (searches, events)))
+
+    def _weigh(self, searches: DataFrame, events: DataFrame) -> _Blocks:
+        """Find the blocks with more pairs than one task should compare."""
         heavy = (
-            asking.unionByName(present, allowMissingColumns=True)
+            searches.select("block", "below")
+            .unionByName(events.select("block", "strength"), allowMissingColumns=True)
             .groupBy("block")
             .agg(
                 F.count("below").cast("double").alias("searches"),
@@ -145,156 +165,131 @@ class Neighbourhood:
             )
             .withColumn("shares", F.ceil(F.col("searches") * F.col("events") / self.task_pairs))
             .where(F.col("shares") > 1)
+            .checkpoint()
         )
-        return None if heavy.isEmpty() else heavy.checkpoint()
-
-    def _matches(self, searches: DataFrame, events: DataFrame, heavy: DataFrame | None) -> DataFrame:
-        event = F.col("event").getField
-        distance = reduce(add, ((F.col(axis) - event(axis)) ** 2 for axis in _SPACE))
-        pairs = _join_blocks(searches, events, heavy).withColumn("distance", distance)
-        return pairs.where(_within_bounds(event, event) & (F.col("distance") <= self._reach))
-
-    def _look_back(
-        self, searches: DataFrame, events: DataFrame, period_us: int
-    ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-        start = F.greatest("from_us", F.col("to_us") - period_us)
-        probes = self._place_searches(searches.withColumn("from_us", start), period_us)
-        placed = self._place_events(events, period_us)
-        return probes, placed, self._heavy_blocks(probes, placed)
-
-    def _latest_match(
-        self, searches: DataFrame, events: DataFrame, heavy: DataFrame | None
-    ) -> DataFrame:
-        preference = F.struct(-F.col("event.time_us"), -F.col("event.strength"), "label")
-        matches = self._matches(searches, events, heavy)
-        return matches.groupBy("search_id").agg(F.min(preference)["label"].alias("label"))
-
-    def _subdivide(self, events: DataFrame, dense: DataFrame, level: int) -> DataFrame:
-        """The events of the dense blocks, each with the ``part`` of its block that it lies in."""
-        scale = 2.0 ** (1 - level)
-        strength = F.col("event.strength")
-        part = _block(
-            *(F.floor(F.col("event")[axis] / (self._chord * scale)) for axis in _SPACE),
-            F.floor(F.col("event.time_us") / (self._period_us / _TIME_PARTS**level)),
-            # Events weaker than every bound need not be told apart by strength.
-            F.floor(F.when(strength >= F.col("lowest_bound"), strength / scale).otherwise(-1e18)),
-        )
-        chosen = lookup_join(events, dense.select("block", "lowest_bound"), ["block"])
-        return chosen.withColumn("part", part).drop("lowest_bound")
+        return _Blocks(searches, events, None if heavy.isEmpty() else heavy)
+
+    def _matches(self, blocks: _Blocks) -> DataFrame:
+        distance = _squared_length(F.col(f"at_{axis}") - F.col(axis) for axis in _SPACE)
+        pairs = _join_blocks(*blocks).withColumn("distance", distance)
+        return pairs.where(_within_bounds("", "") & (F.col("distance") <= self._reach))
+
+    def _found_events(self, blocks: _Blocks) -> DataFrame:
+        wanted = ~F.col("counted") | (F.col("distance") < F.col("closest"))
+        return _merge_found(self._matches(blocks).where(wanted).withColumn("weight", F.lit(1)))
 
-    def _visit_boxes(
-        self, searches: DataFrame, events: DataFrame, dense: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The boxes that count as a whole, and the searches that must look inside a box."""
+    def _refine(self, blocks: _Blocks, dense: DataFrame, level: int) -> tuple[DataFrame, _Blocks]:
+        """Cut up the dense blocks. Returns the parts that count as a whole, and those to open."""
+        events = lookup_join(blocks.events, dense.select("block", "lowest_bound"), ["block"])
+        events = events.withColumn("part", self._part(level)).drop("lowest_bound").checkpoint()
         boxes = events.groupBy("block", "part").agg(
-            F.struct(*(F.min(f"event.{name}").alias(name) for name in _DIMENSIONS)).alias("low"),
-            F.struct(*(F.max(f"event.{name}").alias(name) for name in _DIMENSIONS)).alias("high"),
-            F.sum("weight").alias("weight"),
+            *(F.min(name).alias(f"low_{name}") for name in _DIMENSIONS),
+            *(F.max(name).alias(f"high_{name}") for name in _DIMENSIONS),
+            F.count("*").alias("weight"),
+            F.min("event_no").alias("event_no"),
         )
-        low, high = F.col("low").getField, F.col("high").getField
-        gaps = [(low(axis) - F.col(axis), F.col(axis) - high(axis)) for axis in _SPACE]
-        near = reduce(add, (F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
-        far = reduce(add, (F.least(*gap) ** 2 for gap in gaps))
+        gaps = [
+            (F.col(f"low_{axis}") - F.col(f"at_{axis}"), F.col(f"at_{axis}") - F.col(f"high_{axis}"))
+            for axis in _SPACE
+        ]
+        near = _squared_length(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
+        far = _squared_length(F.least(*gap) for gap in gaps)
+        is_touched = _within_bounds("high_", "low_") & (near <= self._reach)
+        is_whole = _within_bounds("low_", "high_") & (far <= self._reach)
 
         shares = F.ceil(F.col("searches") * self.block_events / self.task_pairs)
-        visitors = lookup_join(searches, dense, ["block"], "left_semi")
-        visits = _join_blocks(visitors, boxes, dense.withColumn("shares", shares)).where(
-            _within_bounds(high, low) & (near <= self._reach)
-        )
-        is_whole = _within_bounds(low, high) & (far <= self._reach)
-        whole = visits.where(is_whole).select(
-            "search_id",
-            F.when(F.col("shared"), F.col("low")).alias("event"),
-            F.when(~F.col("counted"), F.col("weight")).alias("weight"),
-            low("time_us").alias("first_us"),
-            high("strength").alias("strongest"),
-            far.alias("distance"),
-        )
-        whole = _merge_found(whole).checkpoint()
-
-        by_sibling = whole.select("search_id", F.col("event").alias("low"), F.lit(True).alias("_done"))
-        bounds = whole.groupBy("search_id").agg(F.min("distance").alias("_bound"))
-        onward = visits.where(~(is_whole | F.col("counted")) | (near <= F.col("closest")))
-        onward = lookup_join(onward, by_sibling.dropna(), ["search_id", "low"], "left")
-        onward = lookup_join(onward, bounds, ["search_id"], "left").withColumns(
+        visitors = lookup_join(blocks.searches, dense, ["block"], "left_semi")
+        visits = _join_blocks(visitors, boxes, dense.withColumn("shares", shares)).where(is_touched)
+        as_event = {"time_us": F.col("low_time_us"), "strength": F.col("high_strength")}
+        whole = _merge_found(visits.where(is_whole).withColumns({**as_event, "distance": far}))
+        whole = whole.checkpoint()
+
+        # A box that one search of an id holds wholly is counted for its other searches too.
+        done = whole.where(F.col("event_no") != _ANY_EVENT)
+        done = done.select("search_no", "event_no", F.lit(True).alias("_done"))
+        bounds = whole.groupBy("search_no").agg(F.min("distance").alias("_bound"))
+        goes_on = ~F.col("counted") | (near < F.col("closest"))
+        onward = visits.withColumn("counted", F.col("counted") | is_whole).where(goes_on)
+        onward = lookup_join(onward, done, ["search_no", "event_no"], "left")
+        onward = lookup_join(onward, bounds, ["search_no"], "left").withColumns(
             {
-                "counted": F.col("counted") | is_whole | F.col("_done").isNotNull(),
+                "counted": F.col("counted") | F.col("_done").isNotNull(),
                 "closest": F.least("closest", "_bound"),
                 "block": F.col("part"),
             }
         )
-        onward = onward.where(~F.col("counted") | (near < F.col("closest")))
-        return whole, onward.select(*searches.columns).checkpoint()
+        searches = onward.where(goes_on).select(*blocks.searches.columns).checkpoint()
+        return whole, self._weigh(searches, events.withColumn("block", F.col("part")).drop("part"))
 
+    def _part(self, level: int) -> Column:
+        """The address of an event's block after so many refinements."""
+        scale = 2.0 ** (1 - level)
+        # Events that are weaker than every bound need not be told apart by strength.
+        matters = F.col("strength") >= F.col("lowest_bound")
+        return _block(
+            *(F.floor(F.col(axis) / (self._chord * scale)) for axis in _SPACE),
+            F.floor(F.col("time_us") / (self._period_us / _TIME_PARTS**level)),
+            F.xxhash64("block.strength", F.when(matters, F.floor(F.col("strength") / scale))),
+        )
 
-def _block(*steps: Column) -> Column:
-    """A block's address: its step along each dimension, 0 where none is given."""
-    padded = [*steps, F.lit(0)][: len(_DIMENSIONS)]
-    return F.struct(*(step.cast("long").alias(name) for step, name in zip(padded, _DIMENSIONS)))
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number that rises with the rows' order and survives a recomputation."""
+    return rows.withColumn(name, F.monotonically_increasing_id()).checkpoint()
 
-def _within_bounds(low: Corner, high: Corner) -> Column:
-    """Whether all of a box has the wanted time and strength; with corners swapped, any of it."""
-    in_period = (low("time_us") >= F.col("from_us")) & (high("time_us") <= F.col("to_us"))
-    return in_period & (low("strength") > F.col("above")) & (high("strength") < F.col("below"))
 
+def _block(*steps: Column) -> Column:
+    """A block's address: its step along each dimension, 0 where none is given."""
+    padded = zip([*steps, F.lit(0)], _DIMENSIONS)
+    return F.struct(*(step.cast("long").alias(name) for step, name in padded))
 
-def _join_blocks(searches: DataFrame, items: DataFrame, heavy: DataFrame | None) -> DataFrame:
-    """Join on the block. The searches of a heavy block are dealt out to copies of its items."""
-    if heavy is None:
-        return searches.join(items, "block")
-    shares = F.coalesce("shares", F.lit(1))
-    searches = (
-        lookup_join(searches, heavy.select("block", "shares", "strongest"), ["block"], "left")
-        .where(F.coalesce(F.col("strongest") > F.col("above"), F.lit(True)))
-        .withColumn("_share", F.pmod(F.xxhash64("search_id", *_SPACE, "to_us"), shares))
-        .drop("shares", "strongest")
-    )
-    items = (
-        lookup_join(items, heavy.select("block", "shares"), ["block"], "left")
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        .drop("shares")
-    )
-    return searches.hint("merge").join(items, ["block", "_share"])
 
+def _squared_length(parts: Iterable[Column]) -> Column:
+    return reduce(add, (part * part for part in parts))
 
-def _mark_shared(searches: DataFrame) -> DataFrame:
-    """Add ``shared``: whether other searches have the same id and may find the same events."""
-    repeated = searches.groupBy("search_id").count().where(F.col("count") > 1)
-    marked = lookup_join(searches, repeated, ["search_id"], "left")
-    return marked.withColumn("shared", F.col("count").isNotNull()).drop("count")
 
+def _within_bounds(low: str, high: str) -> Column:
+    """Whether time and strength are as wanted, given the column prefixes of a box's corners.
 
-def _as_found(matches: DataFrame) -> DataFrame:
-    """Matches in the form that is added up. Only a shared id needs to know which event it was."""
-    return matches.select(
-        "search_id",
-        F.when(F.col("shared"), F.col("event")).alias("event"),
-        F.when(~F.col("counted"), F.col("weight")).alias("weight"),
-        F.col("event.time_us").alias("first_us"),
-        F.col("event.strength").alias("strongest"),
-        "distance",
+    This holds for all of the box; with the corners swapped, it may hold for some of it.
+    """
+    return (
+        (F.col(f"{low}time_us") >= F.col("from_us"))
+        & (F.col(f"{high}time_us") <= F.col("to_us"))
+        & (F.col(f"{low}strength") > F.col("above"))
+        & (F.col(f"{high}strength") < F.col("below"))
     )
 
 
-def _extremes() -> list[Column]:
-    return [
-        F.min("first_us").alias("first_us"),
-        F.max("strongest").alias("strongest"),
-        F.min("distance").alias("distance"),
-    ]
+def _join_blocks(searches: DataFrame, items: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Join on the block. The searches of a heavy block are dealt out to copies of its items."""
+    keys = ["block"]
+    if heavy is not None:
+        keys.append("_share")
+        shares = F.coalesce("shares", F.lit(1))
+        searches = (
+            lookup_join(searches, heavy.select("block", "shares", "strongest"), ["block"], "left")
+            .where(F.coalesce(F.col("strongest") > F.col("above"), F.lit(True)))
+            .select(*searches.columns, F.pmod(F.xxhash64(*searches.columns), shares).alias("_share"))
+        )
+        items = lookup_join(items, heavy.select("block", "shares"), ["block"], "left").select(
+            *items.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share")
+        )
+    # Few bytes can mean many pairs, so adaptive execution must not merge these partitions.
+    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searches, items = (rows.repartition(tasks, *keys) for rows in (searches, items))
+    return searches.join(items.hint("merge"), keys)
 
 
-def _merge_found(found: DataFrame) -> DataFrame:
-    """Count each named event once per id, and sum up the unnamed ones."""
-    weight = F.when(F.col("event").isNull(), F.sum("weight")).otherwise(F.max("weight"))
-    return found.groupBy("search_id", "event").agg(weight.alias("weight"), *_extremes())
+def _extremes() -> list[Column]:
+    picks = {"time_us": F.min, "strength": F.max, "distance": F.min}
+    return [pick(name).alias(name) for name, pick in picks.items()]
 
 
-def _add_up(found: DataFrame) -> DataFrame:
-    totals = _merge_found(found).groupBy("search_id")
-    return (
-        totals.agg(F.sum("weight").alias("event_count"), *_extremes())
-        .withColumn("nearest_km", great_circle_km(F.col("distance")))
-        .drop("distance")
-    )
+def _merge_found(matches: DataFrame) -> DataFrame:
+    """Add up each id's matches. Where searches share an id, each event is taken only once."""
+    event_no = F.when(F.col("shared"), F.col("event_no")).otherwise(_ANY_EVENT)
+    weight = F.when(~F.col("counted"), F.col("weight"))
+    total = F.when(F.col("event_no") == _ANY_EVENT, F.sum(weight)).otherwise(F.max(weight))
+    by_event = matches.withColumn("event_no", event_no).groupBy("search_no", "event_no")
+    return by_event.agg(total.alias("weight"), *_extremes())

@@ -48,8 +48,9 @@ def admit_with_quota(
     in_order = within_reach.repartition(*source, "_episode").sortWithinPartitions(
         *source, "_episode", "_turn", "_rank"
     )
-    take_turns = partial(_take_turns, key=key, quota=quota, columns=sightings.columns)
-    return in_order.mapInArrow(take_turns, sightings.schema.toNullable())
+    take_turns = partial(_take_turns, quota=quota, columns=sightings.columns)
+    as_text = in_order.withColumn("_key", F.col(key).cast("string"))
+    return as_text.mapInArrow(take_turns, sightings.schema.toNullable())
 
 
 def _turns(
@@ -73,14 +74,14 @@ def _turns(
 
 
 def _take_turns(
-    batches: Iterator[pa.RecordBatch], key: str, quota: int, columns: list[str]
+    batches: Iterator[pa.RecordBatch], quota: int, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """Stream through sorted episodes, remembering only the keys that the current one admitted."""
     admitted: set = set()
     limit = 0
     for batch in batches:
         taken = []
-        listed = zip(*(batch[name].to_pylist() for name in ("_turn", "_rank", key)))
+        listed = zip(*(batch[name].to_pylist() for name in ("_turn", "_rank", "_key")))
         for row, (turn, rank, value) in enumerate(listed):
             if rank == 1:
                 if turn == 1:

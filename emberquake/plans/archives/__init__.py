@@ -26,7 +26,7 @@ def csv_archive_to_table(
 ) -> DataFrame:
     """Fold the archives' small CSV files into tables by event date, and count each day's rows."""
     folder = output or working_folder(spark)
-    maintenance.convert_archives(spark, archive_folders(spark, data_dir, folder), folder)
+    maintenance.archive_converter(spark, archive_folders(spark, data_dir, folder), folder).run()
     return maintenance.conversion_report(spark, folder)
 
 
@@ -52,8 +52,10 @@ def upsert_quake_revisions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the feed's latest revisions into a table of current quakes made from the archive."""
-    table = KeyedTable(spark, f"{output or working_folder(spark)}/current_quakes", ["id"])
-    table.upsert(maintenance.current_versions(load_table(spark, data_dir, "quake_archive")), 0)
+    archived = maintenance.current_versions(load_table(spark, data_dir, "quake_archive"))
+    path = f"{output or working_folder(spark)}/current_quakes"
+    table = KeyedTable(spark, path, archived.schema, ["id"])
+    table.upsert(archived, batch_id=0)
     merged = maintenance.merge_revisions(table, load_table(spark, data_dir, "quake_features"))
     return merged.select("id", "magnitude", "depth", "status", "event_time", "outcome")
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from emberquake.hazards import FIRE, QUAKE
-from emberquake.plans.recording import load_geocoder, replay_table
-from emberquake.sources.folders import working_folder
+from emberquake.plans.recording import load_geocoder
 from emberquake.sources.messages import decode_events
+from emberquake.sources.replay import Replay
 from emberquake.streaming import live_tables
 
 
@@ -17,68 +15,63 @@ def stream_quakes_per_minute(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the quake timeline current from the topic; late messages correct earlier minutes."""
-
-    def job(messages: DataFrame, folder: str) -> DataFrame:
-        return live_tables.quake_timeline(decode_events(messages, QUAKE), folder)
-
-    return _follow(spark, data_dir, output, job, "topic_messages")
+    replay = Replay(spark, data_dir, output)
+    quakes = decode_events(replay.stream("topic_messages"), QUAKE)
+    return _final(replay, live_tables.quake_timeline(quakes, replay.folder))
 
 
 def stream_region_magnitudes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each region's quake count and mean magnitude over a sliding hour."""
-    return _follow(spark, data_dir, output, live_tables.region_magnitudes, "quake_archive")
+    replay = Replay(spark, data_dir, output)
+    quakes = replay.stream("quake_archive")
+    return _final(replay, live_tables.region_magnitudes(quakes, replay.folder))
 
 
 def stream_top_regions_daily(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each day's ten busiest quake regions current."""
-    return _follow(spark, data_dir, output, live_tables.top_regions_daily, "quake_archive")
+    replay = Replay(spark, data_dir, output)
+    quakes = replay.stream("quake_archive")
+    return _final(replay, live_tables.top_regions_daily(quakes, replay.folder))
 
 
 def stream_fire_countries_hourly(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Geocode fire messages as they arrive, and keep hourly counts per country."""
+    replay = Replay(spark, data_dir, output)
+    fires = decode_events(replay.stream("topic_messages"), FIRE)
     geocoder = load_geocoder(spark, data_dir)
-
-    def job(messages: DataFrame, folder: str) -> DataFrame:
-        return live_tables.fire_countries_hourly(decode_events(messages, FIRE), folder, geocoder)
-
-    return _follow(spark, data_dir, output, job, "topic_messages")
+    return _final(replay, live_tables.fire_countries_hourly(fires, replay.folder, geocoder))
 
 
 def stream_current_quakes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a typed table of each quake's newest version, with upserts and deletions."""
-    return _follow(spark, data_dir, output, live_tables.current_quakes, "topic_messages")
+    replay = Replay(spark, data_dir, output)
+    messages = replay.stream("topic_messages")
+    return _final(replay, live_tables.current_quakes(messages, replay.folder))
 
 
 def stream_quake_swarms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track swarms: runs of quakes in one grid cell that follow each other within six hours."""
-    return _follow(spark, data_dir, output, live_tables.quake_swarms, "quake_archive")
+    replay = Replay(spark, data_dir, output)
+    return _final(replay, live_tables.quake_swarms(replay.stream("quake_archive"), replay.folder))
 
 
 def stream_compound_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch both hazards for areas with a quake alert and a fire alert on the same day."""
-    job = live_tables.compound_alerts
-    return _follow(spark, data_dir, output, job, "quake_archive", "fire_archive")
+    replay = Replay(spark, data_dir, output)
+    quakes, fires = replay.stream("quake_archive"), replay.stream("fire_archive")
+    return _final(replay, live_tables.compound_alerts(quakes, fires, replay.folder))
 
 
-def _follow(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    job: Callable[..., DataFrame],
-    *tables: str,
-) -> DataFrame:
-    """Run ``job(*streams, folder)`` after each instalment of the tables; return its last result."""
-    folder = output or working_folder(spark)
-    for streams in zip(*(replay_table(spark, data_dir, name, folder) for name in tables)):
-        table = job(*streams, folder)
-    return table
+def _final(replay: Replay, table: live_tables.LiveTable) -> DataFrame:
+    replay.drive(table.run)
+    return table.read()

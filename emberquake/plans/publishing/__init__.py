@@ -5,7 +5,6 @@ Every query here stops halfway through its input and is restarted from its check
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,35 +13,28 @@ from pyspark.sql import functions as F
 from emberquake.analytics.recent import recent_fires, recent_quakes
 from emberquake.functions.numbers import nan_to_null
 from emberquake.hazards import FIRE, QUAKE, Hazard
-from emberquake.plans.recording import RECORDED_AT, load_geocoder, replay_table
+from emberquake.plans.recording import RECORDED_AT, load_geocoder
 from emberquake.sources.archive import read_archive
-from emberquake.sources.fire_feed import from_stored_detections
-from emberquake.sources.folders import working_folder
+from emberquake.sources.fire_feed import from_stored_detections, normalize_fires
 from emberquake.sources.messages import decode_messages
 from emberquake.sources.quake_feed import normalize_quakes
-from emberquake.sources.topics import FolderTopic, Topic
+from emberquake.sources.replay import Replay
+from emberquake.sources.topics import FolderTopic
 from emberquake.streaming.dedup import NewFires, NewQuakes
 from emberquake.streaming.processor import archive_and_alert
-from emberquake.streaming.publishers import publish_fires, publish_quakes
-from emberquake.streaming.runner import batch_sink, run_streams
+from emberquake.streaming.publishers import fire_publisher, quake_publisher
 
 
 def quake_feed_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one message per quake from the overlapping snapshots; return them decoded."""
-    folder = output or working_folder(spark)
-    topic = FolderTopic(spark, QUAKE.topic, folder)
-    for polls in replay_table(spark, data_dir, "quake_polls", folder):
-        publish_quakes(polls, folder, topic)
+    topic = _publish(spark, Replay(spark, data_dir, output), QUAKE)
     messages = decode_messages(topic.read(), QUAKE)
     return messages.select(F.col("msg_key").cast("string"), *QUAKE.fields)
 
 
 def fire_feed_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each poller's fresh detections once, at most 50 per poll; return them decoded."""
-    folder = output or working_folder(spark)
-    topic = FolderTopic(spark, FIRE.topic, folder)
-    for polls in replay_table(spark, data_dir, "fire_polls", folder):
-        publish_fires(polls, folder, topic)
+    topic = _publish(spark, Replay(spark, data_dir, output), FIRE)
     return decode_messages(topic.read(), FIRE).select(
         "headers.product",
         "headers.area",
@@ -56,23 +48,22 @@ def stream_dedup_quakes_horizon(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """De-duplicate quakes in bounded memory, forgetting an id two hours after it was last seen."""
-    folder = output or working_folder(spark)
-    new_quakes = NewQuakes(spark, folder)
-    for features in replay_table(spark, data_dir, "quake_features", folder):
-        run_streams({"quakes": batch_sink(normalize_quakes(features), new_quakes)}, folder)
-    return new_quakes.emitted.read().select("poll_id", "seq", "polled_at", "id", "magnitude")
+    replay = Replay(spark, data_dir, output)
+    new_quakes = NewQuakes(normalize_quakes(replay.stream("quake_features")), replay.folder)
+    replay.drive(new_quakes.job().run)
+    return new_quakes.read().select("poll_id", "seq", "polled_at", "id", "magnitude")
 
 
 def stream_dedup_fires_uncapped(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Let every fresh detection through once across all pollers, for ingest at full volume."""
-    folder = output or working_folder(spark)
-    new_fires = NewFires(spark, folder, cap=None, scope=())
-    for stored in replay_table(spark, data_dir, "fire_detections", folder):
-        run_streams({"fires": batch_sink(from_stored_detections(stored), new_fires)}, folder)
+    replay = Replay(spark, data_dir, output)
+    detections = from_stored_detections(replay.stream("fire_detections"))
+    new_fires = NewFires(detections, replay.folder, cap=None, scope=())
+    replay.drive(new_fires.job().run)
     brightness = nan_to_null("brightness").alias("brightness")
-    return new_fires.emitted.read().select(
+    return normalize_fires(new_fires.read()).select(
         "msg_key", "poll_id", "seq", "acquired_at", brightness, "confidence"
     )
 
@@ -81,7 +72,7 @@ def quake_feed_to_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Take quakes from the feed over topic and archive to the last day's counts per region."""
-    archive = _feed_to_archive(spark, data_dir, output, QUAKE, publish_quakes)
+    archive = _feed_to_archive(spark, Replay(spark, data_dir, output), QUAKE)
     return (
         recent_quakes(archive, as_of)
         .groupBy("region")
@@ -97,7 +88,7 @@ def fire_feed_to_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Take fires from the feed over topic and archive to today's counts per country."""
-    archive = _feed_to_archive(spark, data_dir, output, FIRE, publish_fires)
+    archive = _feed_to_archive(spark, Replay(spark, data_dir, output), FIRE)
     return (
         load_geocoder(spark, data_dir)
         .with_country(recent_fires(archive, as_of))
@@ -106,16 +97,15 @@ def fire_feed_to_dashboard(
     )
 
 
-def _feed_to_archive(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    hazard: Hazard,
-    publish: Callable[[DataFrame, str, Topic], None],
-) -> DataFrame:
-    folder = output or working_folder(spark)
-    topic = FolderTopic(spark, hazard.topic, folder)
-    for polls in replay_table(spark, data_dir, f"{hazard.name}_polls", folder):
-        publish(polls, f"{folder}/publisher", topic)
-    archive_and_alert({hazard: topic.read_stream()}, f"{folder}/processor")
-    return read_archive(spark, hazard, f"{folder}/processor")
+def _publish(spark: SparkSession, replay: Replay, hazard: Hazard) -> FolderTopic:
+    topic = FolderTopic(spark, hazard.topic, f"{replay.folder}/topics")
+    publisher = quake_publisher if hazard is QUAKE else fire_publisher
+    polls = replay.stream(f"{hazard.name}_polls")
+    replay.drive(publisher(polls, f"{replay.folder}/publisher", topic).run)
+    return topic
+
+
+def _feed_to_archive(spark: SparkSession, replay: Replay, hazard: Hazard) -> DataFrame:
+    topic, folder = _publish(spark, replay, hazard), f"{replay.folder}/processor"
+    archive_and_alert({hazard: topic.read_stream()}, folder).run()
+    return read_archive(spark, hazard, folder)

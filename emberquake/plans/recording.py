@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from emberquake.analytics.geocoding import Geocoder
 from emberquake.sources.archive import restore_archives
 from emberquake.sources.folders import exists
-from emberquake.sources.replay import replay
 from emberquake.sources.tables import load_table, spread
 
 # The moment at which the live tables end, and the years that the catalogue covers.
 RECORDED_AT = datetime(2024, 1, 30, 18, tzinfo=timezone.utc)
 CATALOGUE_YEARS = range(2014, 2024)
 
-_ARRIVAL = {
-    "quake_polls": "polled_at",
-    "fire_polls": "polled_at",
-    "quake_features": "polled_at",
-    "fire_detections": "polled_at",
-    "topic_messages": "sent_at",
-    "quake_archive": "event_time",
-    "fire_archive": "event_time",
-}
-
 
 def load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of texts that are costly to parse, spread over all cores."""
@@ -42,8 +30,3 @@ def archive_folders(spark: SparkSession, data_dir: str, folder: str) -> str:
     """The recorded archive files as real archive folders, restored in the folder on first use."""
     files, root = load_table(spark, data_dir, "archive_files"), f"{folder}/archives"
     return root if exists(spark, root) else restore_archives(files, root)
-
-
-def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> Iterator[DataFrame]:
-    """A table as a stream, yielded once halfway through and once when it is complete."""
-    return replay(load_table(spark, data_dir, name), _ARRIVAL[name], f"{folder}/inbox/{name}")

@@ -12,46 +12,46 @@ from emberquake.analytics import delivery
 from emberquake.hazards import FIRE, HAZARDS, QUAKE, Hazard
 from emberquake.jobs.quarantine import quarantine
 from emberquake.operators.joins import union_all
-from emberquake.plans.recording import load_raw, replay_table
+from emberquake.plans.recording import load_raw
 from emberquake.sources.archive import read_archive
 from emberquake.sources.database import MESSAGE_ADDRESS, Database, offset_ranges
 from emberquake.sources.folders import working_folder
 from emberquake.sources.messages import check_messages
+from emberquake.sources.replay import Replay
 from emberquake.sources.tables import load_table, write_table
 from emberquake.streaming import processor
-from emberquake.streaming.runner import run_streams
 
 
 def quake_topic_to_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append every quake message to a CSV archive exactly once; return the archive."""
-    return _to_archive(spark, data_dir, output or working_folder(spark), QUAKE)
+    return _to_archive(spark, Replay(spark, data_dir, output), QUAKE)
 
 
 def fire_topic_to_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append every fire message to a CSV archive exactly once; return the archive."""
-    return _to_archive(spark, data_dir, output or working_folder(spark), FIRE)
+    return _to_archive(spark, Replay(spark, data_dir, output), FIRE)
 
 
 def quake_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for every quake message with a magnitude above 3.5."""
-    return _to_alerts(spark, data_dir, output or working_folder(spark), QUAKE)
+    return _to_alerts(spark, Replay(spark, data_dir, output), QUAKE)
 
 
 def fire_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for every fire message whose confidence is ``nominal``."""
-    return _to_alerts(spark, data_dir, output or working_folder(spark), FIRE)
+    return _to_alerts(spark, Replay(spark, data_dir, output), FIRE)
 
 
 def archive_and_alert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both archives and both alert streams as one job, and report what each received."""
-    folder = output or working_folder(spark)
-    for messages in replay_table(spark, data_dir, "topic_messages", folder):
-        processor.archive_and_alert(dict.fromkeys(HAZARDS, messages), folder)
-    return processor.delivery_report(spark, folder)
+    replay = Replay(spark, data_dir, output)
+    topics = dict.fromkeys(HAZARDS, replay.stream("topic_messages"))
+    replay.drive(processor.archive_and_alert(topics, replay.folder).run)
+    return processor.delivery_report(spark, replay.folder)
 
 
 def topics_to_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,10 +59,10 @@ def topics_to_database(spark: SparkSession, data_dir: str, output: str | None =
 
     The setting ``spark.emberquake.jdbc.url`` names the database.
     """
-    folder = output or working_folder(spark)
-    database = Database.from_settings(spark, folder)
-    for messages in replay_table(spark, data_dir, "topic_messages", folder):
-        processor.store_in_database(dict.fromkeys(HAZARDS, messages), folder, database)
+    replay = Replay(spark, data_dir, output)
+    database = Database.from_settings(spark, replay.folder)
+    topics = dict.fromkeys(HAZARDS, replay.stream("topic_messages"))
+    replay.drive(processor.database_loader(topics, replay.folder, database).run)
     ranges = offset_ranges(load_table(spark, data_dir, "topic_messages"))
     return union_all(
         database.read(hazard.topic, ranges)
@@ -102,13 +102,11 @@ def publish_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.publish_delays(load_raw(spark, data_dir, "topic_messages"))
 
 
-def _to_archive(spark: SparkSession, data_dir: str, folder: str, hazard: Hazard) -> DataFrame:
-    for messages in replay_table(spark, data_dir, "topic_messages", folder):
-        run_streams(processor.archive_sink(messages, folder, hazard), folder)
-    return read_archive(spark, hazard, folder)
+def _to_archive(spark: SparkSession, replay: Replay, hazard: Hazard) -> DataFrame:
+    replay.drive(processor.archiver(replay.stream("topic_messages"), replay.folder, hazard).run)
+    return read_archive(spark, hazard, replay.folder)
 
 
-def _to_alerts(spark: SparkSession, data_dir: str, folder: str, hazard: Hazard) -> DataFrame:
-    for messages in replay_table(spark, data_dir, "topic_messages", folder):
-        run_streams(processor.alert_sink(messages, folder, hazard), folder)
-    return processor.read_alerts(spark, hazard, folder)
+def _to_alerts(spark: SparkSession, replay: Replay, hazard: Hazard) -> DataFrame:
+    replay.drive(processor.alerter(replay.stream("topic_messages"), replay.folder, hazard).run)
+    return processor.read_alerts(spark, hazard, replay.folder)

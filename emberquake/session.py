@@ -30,6 +30,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, opening a file is cheap, and Hadoop's FileContext starts a process per rename.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def create_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session and prepare it for this library."""
@@ -51,6 +60,7 @@ def configure(spark: SparkSession) -> SparkSession:
     settings = dict(PREFERRED_SETTINGS)
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
+        settings |= LOCAL_SETTINGS
         settings["spark.sql.shuffle.partitions"] = cores
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for name, value in settings.items():

@@ -85,26 +85,25 @@ def field_count(line: str = "line") -> Column:
     return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ","))
 
 
-def rejected_lines(lines: DataFrame, hazard: Hazard) -> DataFrame:
-    """The lines that do not have the archive's number of fields."""
-    return lines.where(field_count() != len(hazard.archive_schema))
-
-
 def parse_lines(lines: DataFrame, hazard: Hazard) -> DataFrame:
-    """The other lines as typed archive rows, each with its ``source_file``.
+    """The lines as typed archive rows, each with its ``source_file``.
 
     Empty fields, NaN and words in place of numbers are null. The event time is derived afresh
-    from the record, since the stored one depends on the time zone of whoever wrote it.
+    from the record, since the stored one depends on the time zone of whoever wrote it. A line
+    with the wrong number of fields gives null fields and is kept as ``rejected_line``.
     """
-    texts = ", ".join(f"{name} STRING" for name in hazard.archive_schema.names)
+    layout = ", ".join(f"{name} STRING" for name in hazard.archive_schema.names)
+    fits = field_count() == len(hazard.archive_schema)
+    cells = F.col("cells")
     return (
-        lines.where(field_count() == len(hazard.archive_schema))
-        .withColumn("cells", once(F.from_csv("line", texts, CSV_OPTIONS)))
+        lines.withColumn("cells", once(F.when(fits, F.from_csv("line", layout, CSV_OPTIONS))))
+        .withColumns({name: _typed(cells[name], kind) for name, kind in hazard.fields.items()})
         .select(
-            *(_typed(F.col("cells")[name], kind).alias(name) for name, kind in hazard.fields.items()),
+            *hazard.fields,
+            once(hazard.event_time()).alias("event_time"),
             "source_file",
+            F.when(cells.isNull(), F.col("line")).alias("rejected_line"),
         )
-        .select(*hazard.fields, once(hazard.event_time()).alias("event_time"), "source_file")
     )
 
 

@@ -54,9 +54,10 @@ class BatchLog:
         """The rows of one batch."""
         return self.spark.read.schema(schema).parquet(self.folder(batch_id))
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | str) -> DataFrame:
         """The rows of all batches stored so far."""
-        return self.spark.read.parquet(self.path, recursiveFileLookup=True)
+        folder = make_folder(self.spark, self.path)
+        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
     def read_stream(self, schema: StructType | str) -> DataFrame:
         """The rows as a stream that follows new batches."""
@@ -73,9 +74,15 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 25
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 25,
     ) -> None:
         self._spark = spark
+        self._stored_schema = StructType(list(schema)).add("_batch_id", "long")
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
         self._changes = BatchLog(spark, f"{path}/changes")
@@ -97,7 +104,8 @@ class KeyedTable:
         folders = [*map(self._snapshots.folder, snapshot), *map(self._changes.folder, later)]
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
         return (
-            self._spark.read.parquet(*folders)
+            self._spark.read.schema(self._stored_schema)
+            .parquet(*folders)
             .withColumn("_age", F.rank().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_age", "_batch_id")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from emberquake.functions.evaluation import once
-from emberquake.functions.numbers import to_number
+from emberquake.functions.geo import SPOT
+from emberquake.functions.numbers import nan_to_null, to_number
 from emberquake.functions.text import fire_key, first_reason, location_text, unpadded_time
 from emberquake.functions.times import acquisition_time, parse_day
 from emberquake.hazards import FIRE
@@ -116,11 +117,19 @@ def is_fresh(look_back: timedelta = LOOK_BACK) -> Column:
     return F.col("acquired_at") >= F.col("polled_at") - F.lit(look_back)
 
 
+def identity() -> Column:
+    """What makes two lines the same detection: spot and minute, whichever satellite saw it."""
+    spot = [(nan_to_null(axis) + 0.0).alias(axis) for axis in SPOT]
+    return F.struct(*spot, F.unix_seconds("acquired_at").alias("second"))
+
+
 def fresh_detections(detections: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """The detections that their poll may publish, with their identity as ``msg_key``."""
-    return detections.where(is_fresh(look_back)).withColumn("msg_key", fire_key())
+    """The detections that their poll may publish, with their identity as ``detection``."""
+    return detections.where(is_fresh(look_back)).withColumn("detection", identity())
 
 
 def normalize_fires(detections: DataFrame) -> DataFrame:
-    """Complete detections to fire records: unpadded ``acq_time``, and ``location``."""
-    return detections.withColumns({"acq_time": unpadded_time(), "location": location_text()})
+    """Complete detections to fire records: unpadded ``acq_time``, ``location`` and ``msg_key``."""
+    return detections.withColumns(
+        {"acq_time": unpadded_time(), "location": location_text(), "msg_key": fire_key()}
+    )

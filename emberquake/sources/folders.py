@@ -39,6 +39,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder. An existing target is an error."""
+    file_system, destination = _locate(spark, target)
+    _, source = _locate(spark, path)
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"Could not publish {target}; is another run writing to the same place?")
+
+
 def working_folder(spark: SparkSession) -> str:
     """A new folder in the shared checkpoint folder, which lasts until the application ends."""
     path = make_folder(spark, f"{shared_folder(spark)}/emberquake-{uuid.uuid4().hex}")
@@ -56,8 +64,6 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """
     staging = f"{target.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
     yield f"{staging}/data"
-    file_system, destination = _locate(spark, target)
-    _, written = _locate(spark, f"{staging}/data")
-    if file_system.exists(destination) or not file_system.rename(written, destination):
-        raise OSError(f"Could not publish {target}; is another run writing to the same place?")
-    file_system.delete(written.getParent(), False)
+    move(spark, f"{staging}/data", target)
+    file_system, emptied = _locate(spark, staging)
+    file_system.delete(emptied, False)

@@ -1,34 +1,73 @@
-"""Turn a recorded table into a stream, to rehearse a streaming job or to work off a backlog."""
+"""Play recorded tables back as streams, to rehearse a streaming job or to work off a backlog."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberquake.sources.batches import BatchLog
+from emberquake.sources.folders import exists, make_folder, move, staged, working_folder
+from emberquake.sources.tables import load_table, spread
 
+INSTALMENTS_SETTING = "spark.emberquake.replay.instalments"
 
-def replay(recording: DataFrame, arrival: str, inbox: str, parts: int = 2) -> Iterator[DataFrame]:
-    """Deliver all rows to an inbox in order of arrival, yielding its stream after each part.
+_ARRIVAL = {
+    "quake_polls": "polled_at",
+    "fire_polls": "polled_at",
+    "quake_features": "polled_at",
+    "fire_detections": "polled_at",
+    "topic_messages": "sent_at",
+    "quake_archive": "event_time",
+    "fire_archive": "event_time",
+}
 
-    A job that is run on each yielded stream until it has caught up resumes from its checkpoints
-    exactly as it would after an outage.
+
+class Replay:
+    """Delivers every row of some tables to a job, in instalments and in order of arrival.
+
+    The job is started after each instalment and stops when it has caught up, so it resumes from
+    its checkpoints exactly as it would after an outage. There are two instalments unless
+    ``spark.emberquake.replay.instalments`` says otherwise; a single one needs no copy, as the
+    tables are then streamed where they lie.
     """
-    log = BatchLog(recording.sparkSession, inbox)
-    for number, rows in enumerate(split_by_time(recording, arrival, parts)):
-        log.append(rows, number)
-        yield log.read_stream(recording.schema)
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
+        self.folder = folder or working_folder(spark)
+        self._spark = spark
+        self._data_dir = data_dir
+        self._instalments = int(spark.conf.get(INSTALMENTS_SETTING, "2"))
+        self._queues: list[str] = []
+
+    def stream(self, name: str) -> DataFrame:
+        """The stream on which the table's rows will arrive."""
+        table = load_table(self._spark, self._data_dir, name)
+        reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        if self._instalments == 1:
+            # A stream cannot name a single file, but it can name a pattern that matches one.
+            return reader.parquet(f"{self._data_dir}/{name}[.]parquet")
+
+        queue = f"{self.folder}/replay/{name}"
+        if not exists(self._spark, f"{queue}/waiting"):
+            instalment = _equal_periods(table, _ARRIVAL[name], self._instalments)
+            rows = spread(table) if "body" in table.columns else table
+            with staged(self._spark, f"{queue}/waiting") as folder:
+                rows.withColumn("part", instalment).write.parquet(folder, partitionBy="part")
+        self._queues.append(queue)
+        return reader.parquet(make_folder(self._spark, f"{queue}/arrived"))
+
+    def drive(self, run_job: Callable[[], None]) -> None:
+        """Deliver one instalment of every table, run the job, and repeat until all are through."""
+        for part in range(self._instalments):
+            for queue in self._queues:
+                if exists(self._spark, f"{queue}/waiting/part={part}"):
+                    move(self._spark, f"{queue}/waiting/part={part}", f"{queue}/arrived/{part}")
+            run_job()
 
 
-def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
-    """Cut a table into consecutive periods of equal length; rows without a time go last."""
+def _equal_periods(rows: DataFrame, time: str, periods: int) -> Column:
+    """The number of a row's period, of so many equally long ones; rows without a time go last."""
     extent = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     first, last = (moment or 0 for moment in extent)
-    periods = []
-    for part in range(1, parts):
-        before = F.col(time) < F.timestamp_micros(F.lit(first + (last - first) * part // parts))
-        periods.append(rows.where(before))
-        rows = rows.where(~before | F.col(time).isNull())
-    return [*periods, rows]
+    period = F.floor((F.unix_micros(time) - first) / ((last - first + 1) / periods))
+    return F.least(period, F.lit(periods - 1))

@@ -107,4 +107,4 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages published so far, with their headers."""
-        return self._log.read()
+        return self._log.read(f"{MESSAGE_SCHEMA}, headers MAP<STRING, STRING>")

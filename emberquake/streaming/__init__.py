@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each job keeps its checkpoints and tables in the ``folder`` that it is given and resumes from
-there. With ``every`` (such as ``"20 seconds"``) it runs until it is stopped; without, it works
-off what has arrived and returns.
+The functions here only describe a job. Its ``run()`` works off what has arrived and returns;
+``run(every="20 seconds")`` goes on until it is stopped. A job keeps its checkpoints and tables in
+the folder that it was given, and resumes from there.
 """

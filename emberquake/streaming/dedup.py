@@ -5,10 +5,11 @@ Polls must arrive in order of ``polled_at``. How they are cut into micro-batches
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberquake.analytics.feed_health import cap_per_poll
@@ -18,6 +19,7 @@ from emberquake.operators.keys import first_per_key
 from emberquake.sources import fire_feed
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.polls import FEED_ORDER
+from emberquake.streaming.runner import StreamJob, batch_sink
 
 QUAKE_HORIZON = timedelta(hours=2)
 
@@ -37,21 +39,35 @@ def first_sightings(quakes: DataFrame) -> DataFrame:
     return first_per_key(stamped, ["id"], FEED_ORDER, is_new).where("is_new").select(*quakes.columns)
 
 
-class _RememberingFilter:
+class _RememberingFilter(ABC):
     """A micro-batch filter that stores what it emitted and what the next batch has to know.
 
     A batch reads only the memory of the batch before it, so its cost does not grow with the age
     of the stream, and a batch that is replayed after a failure gives the same rows again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.emitted = BatchLog(spark, f"{folder}/emitted")
-        self.memory = BatchLog(spark, f"{folder}/memory")
+    def __init__(self, stream: DataFrame, folder: str) -> None:
+        self.stream = stream
+        self._folder = folder
+        self._emitted = BatchLog(stream.sparkSession, f"{folder}/emitted")
+        self._memory = BatchLog(stream.sparkSession, f"{folder}/memory")
+
+    @abstractmethod
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows that one micro-batch of ``stream`` lets through."""
+
+    def job(self) -> StreamJob:
+        """A job that only filters the stream."""
+        return StreamJob(self._folder, {"emitted": batch_sink(self.stream, self)})
+
+    def read(self) -> DataFrame:
+        """All rows that have been let through."""
+        return self._emitted.read(self.stream.schema)
 
     def _recall(self, batch_id: int, like: DataFrame) -> DataFrame:
         if batch_id == 0:
             return like.limit(0)
-        return self.memory.read_batch(batch_id - 1, like.schema)
+        return self._memory.read_batch(batch_id - 1, like.schema)
 
 
 class NewFires(_RememberingFilter):
@@ -63,45 +79,42 @@ class NewFires(_RememberingFilter):
 
     def __init__(
         self,
-        spark: SparkSession,
+        detections: DataFrame,
         folder: str,
         cap: int | None = fire_feed.POLL_CAP,
         scope: Sequence[str] = fire_feed.POLLER,
     ) -> None:
         if cap is not None and tuple(scope) != fire_feed.POLLER:
             raise ValueError("A cap applies to each poller by itself")
-        super().__init__(spark, folder)
+        super().__init__(fire_feed.fresh_detections(detections), folder)
         self._cap = cap
-        self._keys = [*scope, "msg_key"]
+        self._keys = [*scope, "detection"]
 
-    def __call__(self, detections: DataFrame, batch_id: int) -> DataFrame:
-        fresh = fire_feed.fresh_detections(detections)
-        known = self._recall(batch_id, fresh.select(*self._keys, "acquired_at"))
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        known = self._recall(batch_id, batch.select(*self._keys, "acquired_at"))
         if self._cap is None:
-            new = unseen(first_per_key(fresh, self._keys, FEED_ORDER), known, self._keys)
+            new = unseen(first_per_key(batch, self._keys, FEED_ORDER), known, self._keys)
         else:
-            new = cap_per_poll(unseen(fresh, known, self._keys).checkpoint(), self._cap)
-        emitted = self.emitted.append(new, batch_id)
+            new = cap_per_poll(unseen(batch, known, self._keys).checkpoint(), self._cap)
+        emitted = self._emitted.append(new, batch_id)
 
         now = emitted.agg(F.max("polled_at")).scalar()
         expired = F.col("acquired_at") < now - F.lit(fire_feed.LOOK_BACK + POLLER_LAG)
         remembered = known.union(emitted.select(*known.columns))
-        self.memory.append(remembered.where(~expired.eqNullSafe(True)), batch_id)
+        self._memory.append(remembered.where(~expired.eqNullSafe(True)), batch_id)
         return emitted
 
 
 class NewQuakes(_RememberingFilter):
     """Emits a quake when its id is new, or has not been listed for longer than the horizon."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, horizon: timedelta = QUAKE_HORIZON
-    ) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, quakes: DataFrame, folder: str, horizon: timedelta = QUAKE_HORIZON) -> None:
+        super().__init__(quakes, folder)
         self._horizon = horizon
 
-    def __call__(self, quakes: DataFrame, batch_id: int) -> DataFrame:
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # No pause longer than the horizon fits in a slot, so only a slot's first row can be new.
-        slotted = quakes.withColumn("slot", time_slot("polled_at", self._horizon))
+        slotted = batch.withColumn("slot", time_slot("polled_at", self._horizon))
         last_seen = F.max("polled_at").alias("last_seen")
         slots = first_per_key(slotted, ["id", "slot"], FEED_ORDER, last_seen)
         known = self._recall(batch_id, slots.select("id", "last_seen"))
@@ -115,8 +128,8 @@ class NewQuakes(_RememberingFilter):
 
         horizon = F.lit(self._horizon)
         is_new = F.coalesce(F.col("polled_at") > F.col("seen_before") + horizon, F.lit(True))
-        new = history.where(F.col("slot").isNotNull() & is_new).select(*quakes.columns)
+        new = history.where(F.col("slot").isNotNull() & is_new).select(*batch.columns)
         now = history.agg(F.max("last_seen")).scalar()
         alive = history.where(F.col("is_latest") & (F.col("last_seen") >= now - horizon))
-        self.memory.append(alive.select(*known.columns), batch_id)
-        return self.emitted.append(new, batch_id)
+        self._memory.append(alive.select(*known.columns), batch_id)
+        return self._emitted.append(new, batch_id)

@@ -7,6 +7,7 @@ the state holds one entry per result row, and a batch writes only the rows that
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -26,56 +27,59 @@ from emberquake.operators.joins import lookup_join
 from emberquake.operators.ranking import top_k_per_group
 from emberquake.sources.batches import KeyedTable
 from emberquake.sources.messages import decode_messages
-from emberquake.streaming.runner import batch_sink, run_streams
+from emberquake.streaming.runner import StreamJob, batch_sink
 
 SWARM_GAP = timedelta(hours=6)
 SWARM_MIN_QUAKES = 3
 
 
-def keep_table(
-    aggregates: DataFrame, keys: Sequence[str], folder: str, every: str | None
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into ``<folder>/table``; return it."""
-    table = KeyedTable(aggregates.sparkSession, f"{folder}/table", keys)
-    run_streams({"table": batch_sink(aggregates, table.upsert, "update")}, folder, every)
-    return table.read()
+@dataclass(frozen=True)
+class LiveTable(StreamJob):
+    """A job that keeps a table current, and ``read``, which gives the table as it stands."""
 
+    read: Callable[[], DataFrame]
 
-def keep_derived_table(
+
+def live_table(aggregates: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
+    """Upsert the changed rows of a streaming aggregation into ``<folder>/table``."""
+    table = KeyedTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema, keys)
+    return LiveTable(folder, {"table": batch_sink(aggregates, table.upsert, "update")}, table.read)
+
+
+def derived_table(
     aggregates: DataFrame,
     group: Sequence[str],
     member: str,
     derive: Callable[[DataFrame], DataFrame],
     folder: str,
-    every: str | None,
-) -> DataFrame:
-    """Keep a table that is derived group by group from a streaming aggregation; return it.
+) -> LiveTable:
+    """Keep a table that is derived group by group from a streaming aggregation.
 
     The aggregation is keyed by ``group`` and ``member``. A batch derives only the groups that it
     touched anew, and their new rows replace all their old ones.
     """
-    totals = KeyedTable(aggregates.sparkSession, f"{folder}/totals", [*group, member])
-    table = KeyedTable(aggregates.sparkSession, f"{folder}/table", group)
+    spark = aggregates.sparkSession
+    totals = KeyedTable(spark, f"{folder}/totals", aggregates.schema, [*group, member])
+    table = KeyedTable(spark, f"{folder}/table", derive(totals.read()).schema, group)
 
     def refresh(changes: DataFrame, batch_id: int) -> None:
         touched = totals.upsert(changes, batch_id).select(*group).distinct()
         table.upsert(derive(lookup_join(totals.read(), touched, group, "left_semi")), batch_id)
 
-    run_streams({"table": batch_sink(aggregates, refresh, "update")}, folder, every)
-    return table.read()
+    return LiveTable(folder, {"table": batch_sink(aggregates, refresh, "update")}, table.read)
 
 
-def quake_timeline(quakes: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def quake_timeline(quakes: DataFrame, folder: str) -> LiveTable:
     """Complete quakes and their alerts per minute."""
     counts = (
         complete_quakes(quakes.dropna(subset="event_time"))
         .groupBy(floor_minute("event_time").alias("minute_start"))
         .agg(F.count("*").alias("quake_count"), F.count_if(is_quake_alert()).alias("alert_count"))
     )
-    return keep_table(counts, ["minute_start"], folder, every)
+    return live_table(counts, ["minute_start"], folder)
 
 
-def region_magnitudes(quakes: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def region_magnitudes(quakes: DataFrame, folder: str) -> LiveTable:
     """Count, mean and greatest magnitude per region in one-hour windows, one every quarter hour."""
     windows = (
         quakes.where(is_finite("magnitude"))
@@ -87,10 +91,10 @@ def region_magnitudes(quakes: DataFrame, folder: str, every: str | None = None)
             F.max("magnitude").alias("max_magnitude"),
         )
     )
-    return keep_table(windows, ["region", "window_start"], folder, every)
+    return live_table(windows, ["region", "window_start"], folder)
 
 
-def top_regions_daily(quakes: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def top_regions_daily(quakes: DataFrame, folder: str) -> LiveTable:
     """Each day's ten regions with the most quakes; ties go by name."""
     counts = (
         complete_quakes(quakes.dropna(subset="event_time"))
@@ -102,12 +106,10 @@ def top_regions_daily(quakes: DataFrame, folder: str, every: str | None = None)
         ranked = top_k_per_group(days, ["event_date"], [F.desc("quake_count"), "region"], TOP_COUNT)
         return ranked.select("event_date", "rank_no", "region", "quake_count")
 
-    return keep_derived_table(counts, ["event_date"], "region", rank, folder, every)
+    return derived_table(counts, ["event_date"], "region", rank, folder)
 
 
-def fire_countries_hourly(
-    fires: DataFrame, folder: str, geocoder: Geocoder, every: str | None = None
-) -> DataFrame:
+def fire_countries_hourly(fires: DataFrame, folder: str, geocoder: Geocoder) -> LiveTable:
     """Detections and alerts per country and hour of acquisition."""
     hour = F.date_trunc("hour", acquisition_time())
     located = (
@@ -120,10 +122,10 @@ def fire_countries_hourly(
         .groupBy("country", "hour_start")
         .agg(F.count("*").alias("fire_count"), F.count_if(is_fire_alert()).alias("alert_count"))
     )
-    return keep_table(counts, ["country", "hour_start"], folder, every)
+    return live_table(counts, ["country", "hour_start"], folder)
 
 
-def current_quakes(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def current_quakes(messages: DataFrame, folder: str) -> LiveTable:
     """The newest readable version of each key of the quake topic.
 
     A deleted key stays in the state and, marked ``deleted``, in the stored table, so that an older
@@ -136,11 +138,15 @@ def current_quakes(messages: DataFrame, folder: str, every: str | None = None) -
         .where(deleted | F.col("well_formed"))
         .select("msg_key", "msg_partition", *fields, deleted.alias("deleted"))
     )
-    table = keep_table(newest_messages(versions), ["msg_key"], folder, every)
-    return table.where(~F.col("deleted")).select(F.col("msg_key").cast("string"), *fields)
+    table = live_table(newest_messages(versions), ["msg_key"], folder)
+
+    def read() -> DataFrame:
+        return table.read().where(~F.col("deleted")).select(F.col("msg_key").cast("string"), *fields)
+
+    return replace(table, read=read)
 
 
-def quake_swarms(quakes: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def quake_swarms(quakes: DataFrame, folder: str) -> LiveTable:
     """Runs of at least three quakes in a one-degree cell with pauses of at most six hours.
 
     A run cannot end inside a slot as long as the pause, so the state keeps one total per slot and
@@ -156,7 +162,7 @@ def quake_swarms(quakes: DataFrame, folder: str, every: str | None = None) -> Da
             F.max("magnitude").alias("max_magnitude"),
         )
     )
-    return keep_derived_table(slots, CELL, "slot", _string_slots_together, folder, every)
+    return derived_table(slots, CELL, "slot", _string_slots_together, folder)
 
 
 def _string_slots_together(slots: DataFrame) -> DataFrame:
@@ -176,9 +182,7 @@ def _string_slots_together(slots: DataFrame) -> DataFrame:
     )
 
 
-def compound_alerts(
-    quakes: DataFrame, fires: DataFrame, folder: str, every: str | None = None
-) -> DataFrame:
+def compound_alerts(quakes: DataFrame, fires: DataFrame, folder: str) -> LiveTable:
     """The five-degree cells and days that have alerts of both hazards.
 
     The streams are united and counted rather than joined, so no pairs arise and either may lead.
@@ -196,4 +200,4 @@ def compound_alerts(
         )
     )
     both = counts.where((F.col("quake_alerts") > 0) & (F.col("fire_alerts") > 0))
-    return keep_table(both, [*CELL, "event_date"], folder, every)
+    return live_table(both, [*CELL, "event_date"], folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberquake.hazards import FIRE, Hazard
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.http import Transport, fetch, fire_requests, quake_requests
-from emberquake.streaming.runner import batch_sink, run_streams
+from emberquake.streaming.runner import StreamJob, batch_sink
 
 # How often each feed is asked by default.
 POLL_EVERY = {"quake": "20 seconds", "fire": "600 seconds"}
@@ -37,7 +37,7 @@ def poll_feed(
 
     if every:
         clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        run_streams({"clock": batch_sink(clock, poll)}, folder, every)
+        StreamJob(folder, {"clock": batch_sink(clock, poll)}).run(every)
     else:
         poll()
     return polls

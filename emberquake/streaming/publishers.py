@@ -10,10 +10,10 @@ from emberquake.sources import fire_feed, quake_feed
 from emberquake.sources.messages import encode_messages
 from emberquake.sources.topics import Topic
 from emberquake.streaming.dedup import NewFires, first_sightings
-from emberquake.streaming.runner import batch_sink, run_streams, table_sink
+from emberquake.streaming.runner import StreamJob, batch_sink, table_sink
 
 
-def publish_quakes(polls: DataFrame, folder: str, topic: Topic, every: str | None = None) -> None:
+def quake_publisher(polls: DataFrame, folder: str, topic: Topic) -> StreamJob:
     """Publish the first valid version of every quake, keyed by its id.
 
     What cannot be published goes to the tables ``bad_polls`` and ``bad_features`` in the folder.
@@ -27,22 +27,19 @@ def publish_quakes(polls: DataFrame, folder: str, topic: Topic, every: str | Non
         "bad_polls": table_sink(bad_polls, f"{folder}/bad_polls"),
         "bad_features": table_sink(bad_features.dropna(subset="reason"), f"{folder}/bad_features"),
     }
-    run_streams(sinks, folder, every)
+    return StreamJob(folder, sinks)
 
 
-def publish_fires(
-    polls: DataFrame,
-    folder: str,
-    topic: Topic,
-    every: str | None = None,
-    cap: int | None = fire_feed.POLL_CAP,
-) -> None:
+def fire_publisher(
+    polls: DataFrame, folder: str, topic: Topic, cap: int | None = fire_feed.POLL_CAP
+) -> StreamJob:
     """Publish each poller's fresh detections once, at most ``cap`` per poll (None for all).
 
     A message's headers name its poller and poll. What cannot be published goes to the tables
     ``bad_polls`` and ``bad_lines`` in the folder.
     """
-    new_fires = NewFires(polls.sparkSession, folder, cap)
+    lines = fire_feed.parse_fire_polls(polls)
+    new_fires = NewFires(fire_feed.good_lines(lines), folder, cap)
 
     def publish(detections: DataFrame, batch_id: int) -> None:
         records = fire_feed.normalize_fires(new_fires(detections, batch_id))
@@ -51,11 +48,10 @@ def publish_fires(
         headers = [*fire_feed.POLLER, "poll_id"]
         topic.publish(encode_messages(records, FIRE, "msg_key", headers), batch_id)
 
-    lines = fire_feed.parse_fire_polls(polls)
     bad_polls = fire_feed.check_fire_polls(polls).dropna(subset="reason")
     sinks = {
-        "messages": batch_sink(fire_feed.good_lines(lines).where(fire_feed.is_fresh()), publish),
+        "messages": batch_sink(new_fires.stream, publish),
         "bad_polls": table_sink(bad_polls, f"{folder}/bad_polls"),
         "bad_lines": table_sink(fire_feed.bad_lines(lines), f"{folder}/bad_lines"),
     }
-    run_streams(sinks, folder, every)
+    return StreamJob(folder, sinks)

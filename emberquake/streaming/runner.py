@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,22 +11,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 _WATCH_SECONDS = 0.1
 
 
-def run_streams(sinks: Mapping[str, DataStreamWriter], folder: str, every: str | None = None) -> None:
-    """Start all sinks, each with its own checkpoint, and wait for them.
-
-    If one fails, the others are stopped and its error is raised.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    running: list[StreamingQuery] = []
-    try:
-        for name, sink in sinks.items():
-            checkpoint = f"{folder}/checkpoints/{name}"
-            running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
-        while running:
-            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+@dataclass(frozen=True)
+class StreamJob:
+    """Named sinks that run side by side, each with its own checkpoint in the folder."""
+
+    folder: str
+    sinks: Mapping[str, DataStreamWriter]
+
+    def run(self, every: str | None = None) -> None:
+        """Process what has arrived, or go on at an interval such as ``"20 seconds"``.
+
+        If one sink fails, the others are stopped and its error is raised.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        running: list[StreamingQuery] = []
+        try:
+            for name, sink in self.sinks.items():
+                checkpoint = f"{self.folder}/checkpoints/{name}"
+                running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
+            while running:
+                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+        finally:
+            for query in running:
+                query.stop()
 
 
 def batch_sink(
