@@ -143,7 +143,8 @@ def frequent_places(quakes: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant keeps tasks without rows from emitting a sketch that has no type.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from emberquake.functions.geo import on_globe
-from emberquake.operators.joins import lookup_join, sized_join
+from emberquake.operators.joins import lookup_join, sized_join, union_all
 
 # A cell is split while it has more candidates than this.
 CELL_SITES = 12
@@ -50,17 +50,10 @@ class SiteIndex:
     def build(cls, sites: DataFrame, task_sites: int = TASK_SITES) -> SiteIndex:
         """Index sites with finite coordinates. Their first column orders a cell's candidates."""
         count = sites.count()
-        off_globe = _off_globe_sites(sites)
-        if count == 0:
-            return cls(_as_one_cell(off_globe), [], 0)
         cells = _refine(sites, count, task_sites).checkpoint()
-        levels, size = cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first()
-
-        # The straight line from a spot off the globe to its nearest site crosses the globe's
-        # border at a spot with the same nearest site.
-        at_border = cells.where(_touches_border()).select(F.inline("sites"))
+        levels, listed = cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first()
         keyed = cells.select(F.expr(_key(*_ADDRESS)).alias("_cell"), "sites")
-        return cls(keyed.union(_as_one_cell(at_border.union(off_globe))), sorted(levels), size + count)
+        return cls(keyed.union(_off_globe_cell(sites, cells)), sorted(levels), (listed or 0) + count)
 
     def candidates(self, spots: DataFrame) -> DataFrame:
         """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites."""
@@ -102,23 +95,23 @@ def _key(level: int | str, row: str, col: str) -> str:
     return f"(({level} + 1L) * {span} + {row}) * {span} + {col}"
 
 
-def _touches_border() -> Column:
+def _off_globe_cell(sites: DataFrame, cells: DataFrame) -> DataFrame:
+    """The candidates for spots whose coordinates are out of range.
+
+    The straight line from such a spot to its nearest site crosses the globe's border at a spot
+    with the same nearest site, unless the site is off the globe itself. At infinite distance all
+    sites tie, and the first wins.
+    """
     side = _ROOT_DEGREES / F.pow(F.lit(2), "level")
     reach_lat, reach_lon = (side * F.greatest(-F.col(at), F.col(at) + 1) for at in ("row", "col"))
-    return (reach_lat >= 90) | (reach_lon >= 180)
-
-
-def _off_globe_sites(sites: DataFrame) -> DataFrame:
-    """Sites that leave the globe, and the first site, which wins at infinite distance."""
+    at_border = cells.where((reach_lat >= 90) | (reach_lon >= 180)).select(F.inline("sites"))
     inside = on_globe("lat", "lon")
     if "end_lat" in sites.columns:
         inside &= on_globe("end_lat", "end_lon")
-    return sites.where(~inside).union(sites.orderBy(sites.columns[0]).limit(1))
-
-
-def _as_one_cell(sites: DataFrame) -> DataFrame:
-    gathered = sites.agg(F.sort_array(F.collect_set(F.struct("*"))).alias("sites"))
-    return gathered.select(F.expr(_OFF_GLOBE).alias("_cell"), "sites")
+    first = sites.orderBy(sites.columns[0]).limit(1)
+    return union_all([at_border, sites.where(~inside), first]).agg(
+        F.expr(_OFF_GLOBE).alias("_cell"), F.sort_array(F.collect_set(F.struct("*"))).alias("sites")
+    )
 
 
 def _refine(sites: DataFrame, count: int, task_sites: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from emberquake.functions.numbers import is_finite
 from emberquake.session import cached, is_local
+from emberquake.sources.folders import make_folder
 
 MESSAGE_ADDRESS = ("msg_partition", "msg_offset")
 
@@ -49,7 +50,7 @@ class Database:
             return cls(spark, settings.pop("url"), settings)
         if not is_local(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
-        path = urlparse(fallback_folder).path
+        path = urlparse(make_folder(spark, fallback_folder)).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(spark, f"jdbc:derby:{path}/database;create=true")
 

@@ -10,9 +10,6 @@ from emberquake.sources.batches import BatchLog
 from emberquake.sources.http import Transport, fetch, fire_requests, quake_requests
 from emberquake.streaming.runner import StreamJob, batch_sink
 
-# How often each feed is asked by default.
-POLL_EVERY = {"quake": "20 seconds", "fire": "600 seconds"}
-
 
 def poll_feed(
     pollers: DataFrame, folder: str, hazard: Hazard, transport: Transport, every: str | None = None
@@ -20,7 +17,8 @@ def poll_feed(
     """Make one request per poller and trigger, and append the polls to ``<folder>/polls``.
 
     A quake poller is a row with a name in ``poller``; a fire poller has ``product`` and ``area``.
-    Without ``every`` the feed is polled once.
+    Without ``every`` the feed is polled once. Usual intervals are 20 seconds for quakes and
+    10 minutes for fires.
     """
     spark = pollers.sparkSession
     polls = BatchLog(spark, f"{folder}/polls")

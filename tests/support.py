@@ -1,14 +1,20 @@
-"""Helpers for comparing results, whatever the order of their rows."""
+"""Helpers for building small tables and for comparing results in any row order."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from emberquake.sources.tables import SCHEMAS
 
@@ -18,6 +24,53 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
+    """Rows in the layout of one of the recorded tables; what a row leaves out is null."""
+    schema = SCHEMAS[name]
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
+    """Write a full set of tables, of which those not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+class Inbox:
+    """A stream in the layout of a recorded table, to which a test delivers rows."""
+
+    def __init__(self, spark: SparkSession, folder: Path, name: str) -> None:
+        self._name, self._folder = name, folder / f"inbox-{name}"
+        self._folder.mkdir()
+        self.stream = spark.readStream.schema(SCHEMAS[name]).parquet(str(self._folder))
+
+    def deliver(self, *rows: Mapping) -> None:
+        number = len(list(self._folder.iterdir()))
+        pq.write_table(arrow_table(self._name, rows), self._folder / f"{number}.parquet")
+
+
+def haversine_km(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
+    """The great-circle distance, by another formula than the library's."""
+    lat_a, lon_a, lat_b, lon_b = map(math.radians, (lat_a, lon_a, lat_b, lon_b))
+    across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across)))
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -30,11 +83,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC and nulls first."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    return sorted(zip(*(column.to_pylist() for column in result.columns)), key=_sort_key)
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
