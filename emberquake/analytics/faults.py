@@ -53,7 +53,7 @@ def _fault_distances(quakes: DataFrame, faults: DataFrame) -> DataFrame:
     """
     index = SiteIndex.build(fault_segments(faults))
     return (
-        index.candidates(quakes.repartition("id").distinct())
+        index.candidates(quakes.dropDuplicates(["id"]))
         .withColumn("segment", F.explode_outer("sites"))
         .groupBy(*quakes.columns, F.col("segment.fault_id").alias("fault_id"))
         .agg(F.min(segment_distance(F.col("segment"))).alias("distance_deg"))

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberquake.functions.times import micros, time_slot
 from emberquake.operators.joins import lookup_join
 from emberquake.operators.quota import admit_with_quota
 from emberquake.operators.ranking import top_k_per_group
@@ -32,7 +29,8 @@ def quake_poll_counts(features: DataFrame) -> DataFrame:
     fetched = features.groupBy(*POLL_ORDER).agg(
         F.count("*").alias("fetched_count"), F.count(feature_problem()).alias("invalid_count")
     )
-    first_polls = valid_features(features).groupBy("id").agg(F.min(F.struct(*POLL_ORDER)).alias("at"))
+    earliest = F.min(F.struct(*POLL_ORDER)).alias("at")
+    first_polls = valid_features(features).groupBy("id").agg(earliest)
     new = first_polls.select("at.*").groupBy(*POLL_ORDER).agg(F.count("*").alias("new_count"))
     repeated = F.col("fetched_count") - F.col("invalid_count") - F.col("new_count")
     return (
@@ -66,8 +64,9 @@ def fire_poll_counts(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
     poll, this_poll = [*POLLER, *POLL_ORDER], F.struct(*POLL_ORDER)
     fresh = _fresh_keys(detections)
     published = cap_per_poll(fresh, cap).select(*POLLER, "detection", this_poll.alias("sent_in"))
+    listed = fresh.select(*poll, "detection").distinct()
     fates = (
-        lookup_join(fresh.select(*poll, "detection").distinct(), published, [*POLLER, "detection"], "left")
+        lookup_join(listed, published, [*POLLER, "detection"], "left")
         .groupBy(*poll)
         .agg(
             F.count_if(F.col("sent_in") == this_poll).alias("published_count"),
@@ -111,41 +110,45 @@ def preview(items: DataFrame, lines: int = 5) -> DataFrame:
     return first.withColumnRenamed("rank_no", "line_no").join(sizes, "poll_id")
 
 
-def blind_spots(polls: DataFrame, look_back: timedelta) -> DataFrame:
-    """The gaps between a ``poller``'s successful polls that the feed's look-back does not cover.
+def blind_spots(polls: DataFrame) -> DataFrame:
+    """The gaps between a poller's successful polls that its feed's look-back does not cover.
 
-    No such gap fits in a slot of one look-back, so the polls are first reduced to one row per
-    slot, and only those rows are put in order.
+    Each poll names its ``hazard``, its ``poller`` and the feed's ``look_back`` in seconds. No gap
+    fits in a slot of one look-back, so the polls are first reduced to one row per slot, and only
+    those rows are put in order.
     """
-    slot = ["poller", "slot"]
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK) & has_body()
+    poller = ["hazard", "poller", "look_back"]
+    slot = [*poller, "slot"]
     polls = polls.select(
-        "poller", "polled_at", time_slot("polled_at", look_back).alias("slot"), succeeded.alias("ok")
+        *poller,
+        "polled_at",
+        F.floor(F.unix_seconds("polled_at") / F.col("look_back")).alias("slot"),
+        (F.col("http_status").eqNullSafe(HTTP_OK) & has_body()).alias("ok"),
     ).checkpoint()
     successes = (
         polls.where("ok")
         .groupBy(*slot)
         .agg(F.min("polled_at").alias("first_ok"), F.max("polled_at").alias("last_ok"))
     )
-    failed = ~F.col("ok")
     slots = (
         lookup_join(polls, successes, slot, "left")
         .groupBy(*slot, "first_ok", "last_ok")
         .agg(
-            F.count_if(failed).alias("failed"),
+            F.count_if(~F.col("ok")).alias("failed"),
             F.count_if(F.col("polled_at") < F.col("first_ok")).alias("leading"),
             F.count_if(F.col("polled_at") > F.col("last_ok")).alias("trailing"),
         )
     )
-    in_order = Window.partitionBy("poller").orderBy("slot")
+    in_order = Window.partitionBy(*poller).orderBy("slot")
     failed_before_first = F.col("failed_so_far") - F.col("failed") + F.col("leading")
     failed_up_to_last = F.col("failed_so_far") - F.col("trailing")
     gap_start = F.lag("last_ok").over(in_order)
-    blind_us = F.unix_micros("first_ok") - F.unix_micros(gap_start) - micros(look_back)
+    blind_us = F.unix_micros("first_ok") - F.unix_micros(gap_start) - F.col("look_back") * 1e6
     return (
         slots.withColumn("failed_so_far", F.sum("failed").over(in_order))
         .dropna(subset="first_ok")
         .select(
+            "hazard",
             "poller",
             gap_start.alias("gap_start"),
             F.col("first_ok").alias("gap_end"),

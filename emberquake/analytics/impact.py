@@ -24,7 +24,7 @@ FIRE_FOLLOW_UP = timedelta(hours=48)
 
 
 def _located_alerts(quakes: DataFrame) -> DataFrame:
-    return quakes.where(F.col("id").isNotNull() & is_quake_alert() & is_finite("magnitude") & on_globe())
+    return quakes.dropna(subset="id").where(is_quake_alert() & is_finite("magnitude") & on_globe())
 
 
 def daily_by_country(quakes: DataFrame, fires: DataFrame, geocoder: Geocoder) -> DataFrame:
@@ -55,22 +55,21 @@ def places_near_alerts(
     Only a quake that was reported at several spots can reach a place twice. All others give up
     their id and are added up before the shuffle.
     """
-    reports = _located_alerts(quakes).groupBy("id", *SPOT).agg(F.max("magnitude").alias("magnitude"))
-    moved = reports.groupBy("id").count().where(F.col("count") > 1).withColumn("moved_id", F.col("id"))
+    strongest = F.max("magnitude").alias("magnitude")
+    reports = _located_alerts(quakes).groupBy("id", *SPOT).agg(strongest)
+    moved = reports.groupBy("id").count().where(F.col("count") > 1)
     spots = (
-        lookup_join(reports, moved, ["id"], "left")
+        lookup_join(reports, moved.withColumn("moved_id", F.col("id")), ["id"], "left")
         .groupBy("moved_id", *SPOT)
-        .agg(F.count("*").alias("quakes"), F.max("magnitude").alias("magnitude"))
+        .agg(F.count("*").alias("quakes"), strongest)
     )
+    unmoved = F.sum(F.when(F.col("moved_id").isNull(), F.col("quakes")).otherwise(0))
     sites = places.select("place_id", F.col("cc").alias("country"), "lat", "lon")
     return (
         sites_within_km(spots, sites, radius_km)
         .groupBy("place_id", "country")
         .agg(
-            (
-                F.sum(F.when(F.col("moved_id").isNull(), F.col("quakes")).otherwise(0))
-                + F.count_distinct("moved_id")
-            ).alias("quake_count"),
+            (unmoved + F.count_distinct("moved_id")).alias("quake_count"),
             F.max("magnitude").alias("max_magnitude"),
             F.min("distance_km").alias("nearest_km"),
         )
@@ -119,7 +118,8 @@ def rate_spikes(quakes: DataFrame, min_count: int = 3, factor: int = 3) -> DataF
     count = F.col("quake_count")
     return (
         quakes.dropna(subset=["id", "event_time"])
-        .groupBy(region_of().alias("region"), F.date_trunc("hour", "event_time").alias("hour_start"))
+        .withColumn("region", region_of())
+        .groupBy("region", F.date_trunc("hour", "event_time").alias("hour_start"))
         .agg(F.count_distinct("id").alias("quake_count"))
         .withColumn("previous_day_count", F.coalesce(F.sum(count).over(day_before), F.lit(0)))
         .where((count >= min_count) & (24 * count > factor * F.col("previous_day_count")))

@@ -32,7 +32,8 @@ def located_fires(fires: DataFrame) -> DataFrame:
 
 def recent_quakes(quakes: DataFrame, as_of: datetime, horizon: timedelta = HORIZON) -> DataFrame:
     """The complete, recent quakes with their ``region``. Repeated rows stay."""
-    return complete_quakes(quakes.where(is_recent(as_of, horizon))).withColumn("region", region_of())
+    recent = complete_quakes(quakes.where(is_recent(as_of, horizon)))
+    return recent.withColumn("region", region_of())
 
 
 def recent_fires(fires: DataFrame, as_of: datetime, horizon: timedelta = HORIZON) -> DataFrame:

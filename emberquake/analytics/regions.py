@@ -38,9 +38,9 @@ def monthly_trend(history: DataFrame, years: range) -> DataFrame:
 
 def strongest_quakes(history: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` strongest quakes of each region and year; ties go to the earlier, then by id."""
-    quakes = each_once(
-        history.where(is_finite("magnitude")), region_of().alias("region"), "magnitude", "event_time"
-    ).withColumn("event_year", F.year("event_time"))
+    usable = history.where(is_finite("magnitude"))
+    year = F.year("event_time").alias("event_year")
+    quakes = each_once(usable, region_of().alias("region"), year, "magnitude", "event_time")
     order = [F.desc("magnitude"), "event_time", "id"]
     return top_k_per_group(quakes, ["region", "event_year"], order, k).select(
         "region", "event_year", "rank_no", "id", "magnitude", "event_time"
@@ -66,7 +66,9 @@ def magnitude_depth_fit(history: DataFrame) -> DataFrame:
     )
 
 
-def approximate_percentiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def approximate_percentiles(
+    history: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Magnitude and depth percentiles per region, from summaries that merge before the shuffle.
 
     Each estimate is a value that occurs, and is within 0.1 percent of the wanted rank.

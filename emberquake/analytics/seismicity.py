@@ -16,6 +16,7 @@ from emberquake.operators.clustering import Centre, k_means
 from emberquake.operators.graphs import label_areas
 from emberquake.operators.sequences import fill_periods
 from emberquake.session import cached
+from emberquake.sources.tables import small_table
 
 RISK_CELL_DEGREES = 5
 ZONE_CELLS_PER_DEGREE = 2
@@ -98,8 +99,8 @@ def monthly_cells(history: DataFrame, years: range) -> DataFrame:
 
 def earlier_sum(value: Column | str, months: int | None = None) -> Column:
     """In :func:`monthly_cells`, a cell's total over so many preceding months, or all of them."""
-    start = Window.unboundedPreceding if months is None else -months
-    earlier = Window.partitionBy(*CELL).orderBy("month").rowsBetween(start, -1)
+    in_order = Window.partitionBy(*CELL).orderBy("month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding if months is None else -months, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
@@ -140,15 +141,16 @@ def zones(history: DataFrame, min_quakes: int = 3) -> DataFrame:
 
 def hotspot_centers(history: DataFrame, k: int = 12, iterations: int = 10) -> DataFrame:
     """``k`` centres of the epicentres by k-means, starting from the busiest cells."""
-    spots = each_once(history.where(on_globe()), *SPOT).groupBy(*SPOT).agg(F.count("*").alias("weight"))
-    with cached(spots):
+    quakes = each_once(history.where(on_globe()), *SPOT)
+    with cached(quakes.groupBy(*SPOT).agg(F.count("*").alias("weight"))) as spots:
         busiest = spots.groupBy(*grid_cell(RISK_CELL_DEGREES)).agg(F.sum("weight").alias("quakes"))
         starts = [
             Centre((row + 0.5) * RISK_CELL_DEGREES, (col + 0.5) * RISK_CELL_DEGREES)
             for row, col, _ in busiest.orderBy(F.desc("quakes"), *CELL).take(k)
         ]
         centres = k_means(spots, starts, iterations)
-    return history.sparkSession.createDataFrame(
+    return small_table(
+        history.sparkSession,
         [(number, *centre) for number, centre in enumerate(centres, start=1)],
         "center_no INT, center_lat DOUBLE, center_lon DOUBLE, quake_count BIGINT",
     )

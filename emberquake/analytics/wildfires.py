@@ -81,7 +81,8 @@ def burning_streaks(fires: DataFrame, min_days: int = 3) -> DataFrame:
 
 def complexes(fires: DataFrame) -> DataFrame:
     """Groups of burning cells that touch in space and from day to day, named by their first."""
-    nodes = _cell_days(fires, wrap=True).select(F.unix_date("day").alias("layer"), *CELL, "detections")
+    layer = F.unix_date("day").alias("layer")
+    nodes = _cell_days(fires, wrap=True).select(layer, *CELL, "detections")
     return (
         label_areas(nodes, columns=360 * CELLS_PER_DEGREE)
         .groupBy(F.date_from_unix_date("area_layer").alias("first_date"), "area_lat", "area_lon")

@@ -1,4 +1,4 @@
-"""Forecasts of seismic activity, each beside the outcome and a naive baseline to judge it by.
+"""Forecasts of seismic activity, each beside the outcome and a naive baseline for comparison.
 
 The catalogue is first reduced to counts per area and period, so the cost of training does not
 depend on the number of quakes. Every input of a forecast comes from earlier periods only.

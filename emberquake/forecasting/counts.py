@@ -85,11 +85,11 @@ def region_counts(
     def mean_level(since: int) -> Column:
         return F.avg(F.log1p("quake_count")).over(in_order.rowsBetween(since, -1))
 
-    outcomes = F.array(*(F.lead("quake_count", step).over(in_order) for step in range(months_ahead)))
+    outcomes = [F.lead("quake_count", step).over(in_order) for step in range(months_ahead)]
     starts = series.select(
         "region",
         "month",
-        outcomes.alias("outcomes"),
+        F.array(*outcomes).alias("outcomes"),
         F.lag("quake_count").over(in_order).alias("baseline_count"),
         mean_level(Window.unboundedPreceding).alias("level"),
         *(mean_level(-months).alias(f"level_{months}") for months in (1, 3, 12, 36)),

@@ -15,7 +15,7 @@ from emberquake.functions.geo import CELL
 from emberquake.functions.times import month_number, month_start
 from emberquake.operators.joins import union_all
 from emberquake.session import run_together
-from emberquake.sources.tables import write_table
+from emberquake.sources.tables import small_table, write_table
 
 # The number of values that a model is given for each case.
 INPUT_WIDTH = 6
@@ -28,8 +28,8 @@ MODELS = {
 }
 
 
-def _log_odds(share: Column) -> Column:
-    return F.log(share / (1 - share))
+def _log_odds(share: str) -> Column:
+    return F.log(F.col(share) / (1 - F.col(share)))
 
 
 def hotspot_cases(history: DataFrame, years: range) -> DataFrame:
@@ -38,17 +38,17 @@ def hotspot_cases(history: DataFrame, years: range) -> DataFrame:
     ``is_case`` says that the cell had a quake before the month's year, and ``baseline`` is its
     share of hot months until then. The first of the ``inputs`` is the long-run log odds.
     """
-    elapsed = F.col("month") - month_number(years.start)
-    hot = F.col("label")
+    elapsed, share = F.col("month") - month_number(years.start), F.col("share")
     # Half a hot month is added to the long-run share, and recent shares lean on it, so that a
     # quiet cell never gets a share of exactly 0.
-    share = (earlier_sum(hot) + 0.5) / (F.greatest(elapsed, F.lit(0)) + 1)
-    recent_shares = [
-        (earlier_sum(hot, months) + 6 * share) / (F.least(elapsed, F.lit(months)) + 6)
-        for months in (12, 36)
-    ]
+    long_run_share = (earlier_sum("label") + 0.5) / (F.greatest(elapsed, F.lit(0)) + 1)
+
+    def recent_share(months: int) -> Column:
+        return (earlier_sum("label", months) + 6 * share) / (F.least(elapsed, F.lit(months)) + 6)
+
+    recent_shares = {f"share_{months}": recent_share(months) for months in (12, 36)}
     counts = [earlier_sum("strong", 1), earlier_sum("quakes", 12), earlier_sum("neighbours", 12)]
-    inputs = F.array(*map(_log_odds, [share, *recent_shares]), *map(F.log1p, counts))
+    inputs = F.array(*map(_log_odds, ["share", *recent_shares]), *map(F.log1p, counts))
     earlier_years = (
         Window.partitionBy(*CELL).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -56,13 +56,15 @@ def hotspot_cases(history: DataFrame, years: range) -> DataFrame:
         monthly_cells(history, years)
         .withColumn("year", F.floor(F.col("month") / 12).cast("int"))
         .withColumn("label", F.when(elapsed >= 0, (F.col("strong") > 0).cast("double")))
+        .withColumn("share", long_run_share)
+        .withColumns(recent_shares)
         .select(
             *CELL,
             "year",
             month_start("month").alias("month_start"),
             "label",
             inputs.alias("inputs"),
-            F.coalesce(F.avg(hot).over(earlier_years), F.lit(0.0)).alias("baseline"),
+            F.coalesce(F.avg("label").over(earlier_years), F.lit(0.0)).alias("baseline"),
             (F.sum("quakes").over(earlier_years) > 0).alias("is_case"),
         )
         .where(F.col("year") >= years.start)
@@ -72,9 +74,9 @@ def hotspot_cases(history: DataFrame, years: range) -> DataFrame:
 
 def as_forecast(scored: DataFrame) -> DataFrame:
     """Scored cases as ``observed``, ``baseline`` and ``probability`` per cell and month."""
-    probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("probability")
     observed = (F.col("label") == 1).alias("observed")
-    return scored.select(*CELL, "month_start", observed, "baseline", probability.alias("probability"))
+    return scored.select(*CELL, "month_start", observed, "baseline", probability)
 
 
 def forecast_year(
@@ -83,7 +85,8 @@ def forecast_year(
     """Month-ahead forecasts for a year, from one of the ``MODELS`` trained on the years before."""
     cases = cases.where("is_case")
     earlier, later = cases.where(F.col("year") < year), cases.where(F.col("year") == year)
-    return as_forecast(fit_and_score(MODELS[model](), earlier, later, model_path, F.col("baseline")))
+    scored = fit_and_score(MODELS[model](), earlier, later, model_path, default=F.col("baseline"))
+    return as_forecast(scored)
 
 
 def backtest(
@@ -114,5 +117,5 @@ def backtest(
             error("probability").alias("model_error"),
         )
     )
-    wanted = spark.createDataFrame(trials, "model STRING, test_year INT")
+    wanted = small_table(spark, trials, "model STRING, test_year INT")
     return wanted.join(scores, wanted.columns, "left").fillna(0, ["case_count", "hot_count"])

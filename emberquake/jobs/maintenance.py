@@ -34,10 +34,10 @@ def archive_converter(spark: SparkSession, archives: str, folder: str) -> Stream
     The file source remembers which files it has read, and the file sink commits each run as a
     whole. Bad lines go to the partition ``rejected=true`` in the same pass.
     """
+    layout = {"rejected": F.col("rejected_line").isNotNull(), "event_date": F.to_date("event_time")}
     sinks = {}
     for hazard in HAZARDS:
         rows = parse_lines(read_lines(spark, hazard, archives, streaming=True), hazard)
-        layout = {"rejected": F.col("rejected_line").isNotNull(), "event_date": F.to_date("event_time")}
         # Gathers small days into few files and splits a large day among several tasks.
         rows = rows.withColumns(layout).hint("rebalance", *layout)
         sinks[hazard.name] = table_sink(rows, f"{folder}/{hazard.name}").partitionBy(*layout)
@@ -99,7 +99,8 @@ def current_versions(archive: DataFrame) -> DataFrame:
 
 def merge_revisions(table: KeyedTable, features: DataFrame) -> DataFrame:
     """Upsert each quake's last valid version, and return the table with every id's ``outcome``."""
-    versions = normalize_quakes(features).withColumn("event_time", epoch_ms_to_time(F.col("time_ms")))
+    event_time = epoch_ms_to_time(F.col("time_ms"))
+    versions = normalize_quakes(features).withColumn("event_time", event_time)
     latest = last_per_key(versions.select("id", *_REVISED, *FEED_ORDER), ["id"], FEED_ORDER)
     stored = table.read().select("id", F.struct(*_REVISED).alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
@@ -110,7 +111,8 @@ def merge_revisions(table: KeyedTable, features: DataFrame) -> DataFrame:
         .checkpoint()
     )
     table.upsert(changes.drop("outcome"))
-    return table.read().join(changes.select("id", "outcome"), "id", "left").fillna({"outcome": "kept"})
+    merged = table.read().join(changes.select("id", "outcome"), "id", "left")
+    return merged.fillna({"outcome": "kept"})
 
 
 def deduplicate_fires(archive: DataFrame, folder: str) -> DataFrame:

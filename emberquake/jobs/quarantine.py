@@ -34,19 +34,18 @@ def quarantine(checked: DataFrame, path: str) -> Sorted:
 
 def audit_archive_files(files: DataFrame, rejects_path: str) -> DataFrame:
     """A verdict on every file of a bundle of archive files. Bad lines go to ``rejects_path``."""
-    lines = F.when(F.col("fields").isNotNull(), F.array_remove(F.split("file_text", "\n"), ""))
-    listed = files.withColumn("fields", expected_fields()).withColumn("lines", lines)
-    rejected = (
-        listed.select("file_path", "fields", F.explode("lines").alias("line"))
-        .where(field_count() != F.col("fields"))
-        .drop("fields")
+    text = F.when(F.col("fields").isNotNull(), F.col("file_text")).otherwise("")
+    bad_lines = F.filter("lines", lambda line: field_count(line) != F.col("fields"))
+    checked = (
+        files.withColumn("fields", expected_fields())
+        .withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
+        .select("file_path", "fields", F.size("lines").alias("line_count"), bad_lines.alias("bad"))
+        .checkpoint()
     )
-    bad_counts = (
-        write_table(rejected, rejects_path)
-        .groupBy("file_path")
-        .agg(F.count("*").alias("rejected_lines"))
-    )
-    good, bad = F.col("line_count") - F.col("rejected_lines"), F.col("rejected_lines")
+    checked.select("file_path", F.explode("bad").alias("line")).write.parquet(rejects_path)
+
+    bad = F.size("bad").cast("long")
+    good = F.col("line_count") - bad
     verdict = first_reason(
         ignored=F.col("fields").isNull(),
         empty=F.col("line_count") == 0,
@@ -54,9 +53,6 @@ def audit_archive_files(files: DataFrame, rejects_path: str) -> DataFrame:
         unreadable=good == 0,
         damaged=F.lit(True),
     )
-    return (
-        listed.select("file_path", "fields", F.array_size("lines").alias("line_count"))
-        .join(bad_counts, "file_path", "left")
-        .fillna(0, ["line_count", "rejected_lines"])
-        .select("file_path", verdict.alias("verdict"), good.alias("good_lines"), "rejected_lines")
+    return checked.select(
+        "file_path", verdict.alias("verdict"), good.alias("good_lines"), bad.alias("rejected_lines")
     )

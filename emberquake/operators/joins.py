@@ -35,6 +35,11 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup_join(rows, seen.select(*keys).distinct(), keys, "left_anti")
 
 
+def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to multiply, which adaptive execution would take for small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same column names, repeats included."""
     return reduce(DataFrame.unionByName, parts)

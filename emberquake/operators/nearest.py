@@ -40,7 +40,10 @@ _OFF_GLOBE = "-1L"
 
 @dataclass(frozen=True)
 class SiteIndex:
-    """Cells with their candidate sites. Build it once and use it for any number of tables."""
+    """Cells with their candidate sites. Build it once and use it for any number of tables.
+
+    ``size`` is a measured upper bound on the listed sites, and decides about broadcasting.
+    """
 
     cells: DataFrame
     levels: list[int]
@@ -53,7 +56,8 @@ class SiteIndex:
         cells = _refine(sites, count, task_sites).checkpoint()
         levels, listed = cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first()
         keyed = cells.select(F.expr(_key(*_ADDRESS)).alias("_cell"), "sites")
-        return cls(keyed.union(_off_globe_cell(sites, cells)), sorted(levels), (listed or 0) + count)
+        size = (listed or 0) + count
+        return cls(keyed.union(_off_globe_cell(sites, cells)), sorted(levels), size)
 
     def candidates(self, spots: DataFrame) -> DataFrame:
         """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites."""
@@ -150,7 +154,7 @@ def _refine(sites: DataFrame, count: int, task_sites: int) -> DataFrame:
 
 
 def _split(cell: pa.Table, cell_sites: int, depth: int) -> Iterator[pa.Table]:
-    """Quarter one cell, at most ``depth`` times over, and yield the finished cells of each level."""
+    """Quarter a cell, at most ``depth`` times over, and yield each level's finished cells."""
     sites = cell["site"].combine_chunks()
     sites = sites.sort(by=sites.type[0].name)
     start = _coordinates(sites, "lat", "lon")

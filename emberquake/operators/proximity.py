@@ -11,6 +11,7 @@ in a way that never lists most of its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from emberquake.functions.geo import chord_of, great_circle_km, unit_vector
 from emberquake.functions.times import micros
-from emberquake.operators.joins import lookup_join, union_all
+from emberquake.operators.joins import fan_out, lookup_join, union_all
 
 _SPACE = ("x", "y", "z")
 _DIMENSIONS = (*_SPACE, "time_us", "strength")
@@ -48,12 +49,17 @@ class _Blocks(NamedTuple):
 
 @dataclass(frozen=True)
 class Neighbourhood:
-    """What counts as near, and how much work a task may get. The limits never change a result."""
+    """What counts as near, and limits on the work that never change a result.
+
+    A block is heavy above ``task_pairs``. It is worth cutting up if it has more than
+    ``block_events`` events, unless it has only a ``few`` searches.
+    """
 
     radius_km: float
     longest_period: timedelta
     task_pairs: int = 2_000_000
     block_events: int = 1_024
+    few: int = 64
 
     def summarize(self, searches: DataFrame, events: DataFrame, nearest: bool = False) -> DataFrame:
         """For every ``search_id``: ``event_count``, ``first_us`` and ``strongest`` of its matches.
@@ -74,10 +80,8 @@ class Neighbourhood:
         blocks = self._place(searches, _numbered(events, "event_no"), self._period_us)
         found = []
         for level in range(1, _MAX_REFINEMENTS + 1):
-            if blocks.heavy is None:
-                break
-            dense = blocks.heavy.where(F.col("events") > self.block_events)
-            if dense.isEmpty():
+            dense = self._crowded(blocks, self.block_events)
+            if dense is None:
                 break
             sparse = lookup_join(blocks.events, dense, ["block"], "left_anti")
             found.append(self._found_events(blocks._replace(events=sparse)))
@@ -85,7 +89,8 @@ class Neighbourhood:
             found.append(whole_boxes)
         found.append(self._found_events(blocks))
 
-        totals = union_all(found).groupBy("search_no").agg(F.sum("weight").alias("weight"), *_extremes())
+        weight = F.sum("weight").alias("weight")
+        totals = union_all(found).groupBy("search_no").agg(weight, *_extremes())
         return ids.join(totals, "search_no", "left").select(
             "search_id",
             F.coalesce("weight", F.lit(0)).alias("event_count"),
@@ -108,11 +113,12 @@ class Neighbourhood:
             return self._place(searches.withColumn("from_us", start), events, look_back)
 
         def best(blocks: _Blocks) -> DataFrame:
-            return self._matches(blocks).groupBy("search_id").agg(F.max("event_no").alias("event_no"))
+            last = F.max("event_no").alias("event_no")
+            return self._matches(blocks).groupBy("search_id").agg(last)
 
         look_backs = [self._period_us]
         blocks = within(self._period_us)
-        while blocks.heavy is not None and len(look_backs) <= _MAX_REFINEMENTS:
+        while len(look_backs) <= _MAX_REFINEMENTS and self._crowded(blocks, self.few) is not None:
             look_backs.append(max(1, look_backs[-1] // (2 * _TIME_PARTS)))
             blocks = within(look_backs[-1])
         found = [best(blocks)]
@@ -136,14 +142,13 @@ class Neighbourhood:
         return self._chord**2
 
     def _place(self, searches: DataFrame, events: DataFrame, period_us: int) -> _Blocks:
-        """Put each event in one block, and each search in the five or so that it overlaps."""
-        sides = {**dict.fromkeys(_SPACE, 4 * self._chord), "time_us": 2.0 * period_us}
+        """Put each event in one block, and each search in the three or so that it overlaps."""
+        sides = {**dict.fromkeys(_SPACE, 8 * self._chord), "time_us": 2.0 * period_us}
         home = _block(*(F.floor(F.col(name) / side) for name, side in sides.items()))
         events = events.withColumns(unit_vector()).withColumn("block", home)
 
         searches = searches.withColumns({f"at_{axis}": at for axis, at in unit_vector().items()})
-        centres = [F.col(f"at_{axis}") for axis in _SPACE]
-        extents = [(at - self._chord, at + self._chord) for at in centres]
+        extents = [(at - self._chord, at + self._chord) for at in _centre().values()]
         extents.append((F.col("from_us"), F.col("to_us")))
         for (name, side), (low, high) in zip(sides.items(), extents):
             steps = F.sequence(F.floor(low / side), F.floor(high / side))
@@ -152,26 +157,60 @@ class Neighbourhood:
         return self._weigh(*(rows.drop("latitude", "longitude") for rows in (searches, events)))
 
     def _weigh(self, searches: DataFrame, events: DataFrame) -> _Blocks:
-        """Find the blocks with more pairs than one task should compare."""
+        """Find the blocks with more pairs, or more rows on one side, than a task should get."""
         heavy = (
             searches.select("block", "below")
             .unionByName(events.select("block", "strength"), allowMissingColumns=True)
             .groupBy("block")
             .agg(
-                F.count("below").cast("double").alias("searches"),
+                F.count("below").alias("searches"),
                 F.count("strength").alias("events"),
                 F.min("below").alias("lowest_bound"),
                 F.max("strength").alias("strongest"),
             )
-            .withColumn("shares", F.ceil(F.col("searches") * F.col("events") / self.task_pairs))
-            .where(F.col("shares") > 1)
+            .where((F.col("searches") + 1.0) * (F.col("events") + 1.0) > self.task_pairs)
             .checkpoint()
         )
         return _Blocks(searches, events, None if heavy.isEmpty() else heavy)
 
+    def _crowded(self, blocks: _Blocks, events: int) -> DataFrame | None:
+        """The heavy blocks with more than so many events and a few searches, if there are any."""
+        if blocks.heavy is None:
+            return None
+        crowded = blocks.heavy.where((F.col("events") > events) & (F.col("searches") > self.few))
+        return None if crowded.isEmpty() else crowded
+
+    def _join(self, blocks: _Blocks) -> DataFrame:
+        """Join on the block. Both sides of a heavy block are dealt into shares that all meet."""
+        searches, events, heavy = blocks
+        keys = ["block"]
+        if heavy is not None:
+            # No search gets anything from a block that is not stronger than its lower bound.
+            hopeless = (F.col("block") == F.col("_block")) & (F.col("strongest") <= F.col("above"))
+            limits = heavy.select(F.col("block").alias("_block"), "strongest")
+            searches = searches.join(limits, hopeless, "left_anti")
+            searches = self._deal(searches, heavy, "searches", "events")
+            events = self._deal(events, heavy, "events", "searches")
+            keys += ["_searches_share", "_events_share"]
+        searches, events = (fan_out(rows, keys) for rows in (searches, events))
+        return searches.join(events.hint("merge"), keys)
+
+    def _deal(self, rows: DataFrame, heavy: DataFrame, own: str, other: str) -> DataFrame:
+        """Give each row one share of its own side, and a copy for every share of the other."""
+
+        def shares(dealt: str, met: str) -> Column:
+            met_per_share = F.least(F.col(met) + 1, F.lit(math.sqrt(self.task_pairs)))
+            return F.greatest(F.ceil(F.col(dealt) * met_per_share / self.task_pairs), F.lit(1))
+
+        return lookup_join(rows, heavy.select("block", own, other), ["block"], "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), shares(own, other)).alias(f"_{own}_share"),
+            F.explode(F.sequence(F.lit(0), shares(other, own) - 1)).alias(f"_{other}_share"),
+        )
+
     def _matches(self, blocks: _Blocks) -> DataFrame:
-        distance = _squared_length(F.col(f"at_{axis}") - F.col(axis) for axis in _SPACE)
-        pairs = _join_blocks(*blocks).withColumn("distance", distance)
+        distance = _squared_length(centre - F.col(axis) for axis, centre in _centre().items())
+        pairs = self._join(blocks).withColumn("distance", distance)
         return pairs.where(_within_bounds("", "") & (F.col("distance") <= self._reach))
 
     def _found_events(self, blocks: _Blocks) -> DataFrame:
@@ -189,17 +228,18 @@ class Neighbourhood:
             F.min("event_no").alias("event_no"),
         )
         gaps = [
-            (F.col(f"low_{axis}") - F.col(f"at_{axis}"), F.col(f"at_{axis}") - F.col(f"high_{axis}"))
-            for axis in _SPACE
+            (F.col(f"low_{axis}") - centre, centre - F.col(f"high_{axis}"))
+            for axis, centre in _centre().items()
         ]
         near = _squared_length(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
         far = _squared_length(F.least(*gap) for gap in gaps)
         is_touched = _within_bounds("high_", "low_") & (near <= self._reach)
         is_whole = _within_bounds("low_", "high_") & (far <= self._reach)
 
-        shares = F.ceil(F.col("searches") * self.block_events / self.task_pairs)
         visitors = lookup_join(blocks.searches, dense, ["block"], "left_semi")
-        visits = _join_blocks(visitors, boxes, dense.withColumn("shares", shares)).where(is_touched)
+        # For sharing out the visits, a rough number of boxes per block will do.
+        as_boxes = dense.withColumn("events", F.lit(self.block_events))
+        visits = self._join(_Blocks(visitors, boxes, as_boxes)).where(is_touched)
         as_event = {"time_us": F.col("low_time_us"), "strength": F.col("high_strength")}
         whole = _merge_found(visits.where(is_whole).withColumns({**as_event, "distance": far}))
         whole = whole.checkpoint()
@@ -261,24 +301,9 @@ def _within_bounds(low: str, high: str) -> Column:
     )
 
 
-def _join_blocks(searches: DataFrame, items: DataFrame, heavy: DataFrame | None) -> DataFrame:
-    """Join on the block. The searches of a heavy block are dealt out to copies of its items."""
-    keys = ["block"]
-    if heavy is not None:
-        keys.append("_share")
-        shares = F.coalesce("shares", F.lit(1))
-        searches = (
-            lookup_join(searches, heavy.select("block", "shares", "strongest"), ["block"], "left")
-            .where(F.coalesce(F.col("strongest") > F.col("above"), F.lit(True)))
-            .select(*searches.columns, F.pmod(F.xxhash64(*searches.columns), shares).alias("_share"))
-        )
-        items = lookup_join(items, heavy.select("block", "shares"), ["block"], "left").select(
-            *items.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share")
-        )
-    # Few bytes can mean many pairs, so adaptive execution must not merge these partitions.
-    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    searches, items = (rows.repartition(tasks, *keys) for rows in (searches, items))
-    return searches.join(items.hint("merge"), keys)
+def _centre() -> dict[str, Column]:
+    """The unit vector of a placed search."""
+    return {axis: F.col(f"at_{axis}") for axis in _SPACE}
 
 
 def _extremes() -> list[Column]:

@@ -9,6 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberquake.operators.joins import sized_join
+
+# A poll with more sightings than this is ranked by several tasks.
+TASK_SIGHTINGS = 1_000_000
+
 
 def admit_with_quota(
     sightings: DataFrame,
@@ -19,8 +24,9 @@ def admit_with_quota(
     key: str,
     cohort: str,
     quota: int,
+    task_sightings: int = TASK_SIGHTINGS,
 ) -> DataFrame:
-    """The sightings that admit their key.
+    """The sightings that admit their key. The input is read twice, so checkpoint a costly one.
 
     The polls of a source take turns in the order of the ``poll`` columns. Each admits, by
     ``position``, the first ``quota`` keys that the source has not admitted yet; the other keys
@@ -32,44 +38,56 @@ def admit_with_quota(
     * The polls are cut into episodes wherever no cohort is listed on both sides of the cut.
       Episodes share no keys and run in parallel.
     * Before its n-th turn an episode has admitted at most ``quota * (n - 1)`` keys, so that poll
-      never gets past its first ``quota * n`` distinct keys.
+      never gets past its first ``quota * n`` distinct keys, nor those of any share of its keys.
     """
-    in_poll = [*source, *poll]
-    copy_no = F.row_number().over(Window.partitionBy(*in_poll, key).orderBy(position))
-    rank = F.row_number().over(Window.partitionBy(*in_poll).orderBy(position))
+    in_share = ["_episode", "_turn", "_share"]
+    turns = _turns(sightings, source, poll, cohort).checkpoint()
+    share = F.pmod(F.xxhash64(key), F.ceil(F.col("_sightings") / task_sightings))
+    copy_no = F.row_number().over(Window.partitionBy(*in_share, key).orderBy(position))
+    rank = F.row_number().over(Window.partitionBy(*in_share).orderBy(position))
     within_reach = (
-        sightings.repartition(*in_poll)
+        sized_join(sightings, turns, [*source, *poll], turns.count())
+        .withColumn("_share", share)
+        .repartition(*in_share)
         .withColumn("_copy_no", copy_no)
         .where(F.col("_copy_no") == 1)
         .withColumn("_rank", rank)
-        .join(_turns(sightings, source, poll, cohort), in_poll)
         .where(F.col("_rank") <= F.col("_turn") * quota)
     )
-    in_order = within_reach.repartition(*source, "_episode").sortWithinPartitions(
-        *source, "_episode", "_turn", "_rank"
-    )
     take_turns = partial(_take_turns, quota=quota, columns=sightings.columns)
-    as_text = in_order.withColumn("_key", F.col(key).cast("string"))
-    return as_text.mapInArrow(take_turns, sightings.schema.toNullable())
+    return (
+        within_reach.repartition("_episode")
+        .sortWithinPartitions("_episode", "_turn", position)
+        .withColumn("_key", F.col(key).cast("string"))
+        .mapInArrow(take_turns, sightings.schema.toNullable())
+    )
 
 
 def _turns(
     sightings: DataFrame, source: Sequence[str], poll: Sequence[str], cohort: str
 ) -> DataFrame:
-    """One row per poll, with its ``_episode`` and its ``_turn`` in that episode."""
+    """One row per poll: its ``_sightings``, its ``_episode`` and its ``_turn`` in that episode."""
     this_poll = F.struct(*poll)
     in_order = Window.partitionBy(*source).orderBy(*poll)
     listed_until = F.max("_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_episode = F.coalesce(listed_until < this_poll, F.lit(True))
-    number = F.row_number().over(in_order).cast("long")
+    first_of_episode = F.max(F.when(starts_episode, F.struct("_number", "_id"))).over(in_order)
     return (
-        sightings.select(*source, *poll, cohort)
-        .distinct()
+        sightings.groupBy(*source, *poll, cohort)
+        .count()
         .withColumn("_until", F.max(this_poll).over(Window.partitionBy(*source, cohort)))
         .groupBy(*source, *poll)
-        .agg(F.max("_until").alias("_until"))
-        .withColumn("_episode", F.max(F.when(starts_episode, number)).over(in_order))
-        .select(*source, *poll, "_episode", (number - F.col("_episode") + 1).alias("_turn"))
+        .agg(F.max("_until").alias("_until"), F.sum("count").alias("_sightings"))
+        .withColumn("_number", F.row_number().over(in_order).cast("long"))
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_first", first_of_episode)
+        .select(
+            *source,
+            *poll,
+            "_sightings",
+            F.col("_first._id").alias("_episode"),
+            (F.col("_number") - F.col("_first._number") + 1).alias("_turn"),
+        )
     )
 
 
@@ -77,17 +95,18 @@ def _take_turns(
     batches: Iterator[pa.RecordBatch], quota: int, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """Stream through sorted episodes, remembering only the keys that the current one admitted."""
-    admitted: set = set()
-    limit = 0
+    admitted: set[str] = set()
+    current_episode = current_turn = limit = None
     for batch in batches:
         taken = []
-        listed = zip(*(batch[name].to_pylist() for name in ("_turn", "_rank", "_key")))
-        for row, (turn, rank, value) in enumerate(listed):
-            if rank == 1:
-                if turn == 1:
-                    admitted.clear()
-                limit = len(admitted) + quota
-            if len(admitted) < limit and value not in admitted:
-                admitted.add(value)
+        listed = zip(*(batch[name].to_pylist() for name in ("_episode", "_turn", "_key")))
+        for row, (episode, turn, key) in enumerate(listed):
+            if episode != current_episode:
+                current_episode, current_turn = episode, None
+                admitted.clear()
+            if turn != current_turn:
+                current_turn, limit = turn, len(admitted) + quota
+            if len(admitted) < limit and key not in admitted:
+                admitted.add(key)
                 taken.append(row)
         yield batch.select(columns).take(pa.array(taken, pa.int64()))

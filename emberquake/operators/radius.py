@@ -25,20 +25,21 @@ from emberquake.operators.joins import sized_join
 def sites_within_km(spots: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """One row per spot and site (``lat``, ``lon``) within the radius, with ``distance_km``."""
     chord = chord_of(radius_km)
-    listings = sites.where(is_finite("lat") & is_finite("lon"))
+    spot_vector = {f"_spot_{axis}": part for axis, part in unit_vector().items()}
+    site_vector = {f"_site_{axis}": part for axis, part in unit_vector("lat", "lon").items()}
+    cubes = [f"_cube_{axis}" for axis in unit_vector()]
+    spots = spots.withColumns(spot_vector)
+    listings = sites.where(is_finite("lat") & is_finite("lon")).withColumns(site_vector)
     squared = F.lit(0.0)
-    for (axis, of_spot), of_site in zip(unit_vector().items(), unit_vector("lat", "lon").values()):
-        spot, site = F.col(f"_spot_{axis}"), F.col(f"_site_{axis}")
-        spots = spots.withColumn(f"_spot_{axis}", of_spot)
-        spots = spots.withColumn(f"_cube_{axis}", F.floor(spot / (2 * chord)))
-        listings = listings.withColumn(f"_site_{axis}", of_site)
-        listings = listings.withColumn(f"_cube_{axis}", _steps(site - chord, site + chord, 2 * chord))
-        squared += (spot - site) ** 2
+    for cube, spot, site in zip(cubes, map(F.col, spot_vector), map(F.col, site_vector)):
+        spots = spots.withColumn(cube, F.floor(spot / (2 * chord)))
+        listings = listings.withColumn(cube, _steps(site - chord, site + chord, 2 * chord))
+        squared += (spot - site) * (spot - site)
 
     # A ball overlaps eight cubes that are as wide as itself.
-    pairs = sized_join(spots, listings, ["_cube_x", "_cube_y", "_cube_z"], 8 * sites.count())
+    pairs = sized_join(spots, listings, cubes, 8 * sites.count())
     pairs = pairs.where(squared <= chord**2).withColumn("distance_km", great_circle_km(squared))
-    return pairs.drop(*(f"_{kind}_{axis}" for kind in ("spot", "site", "cube") for axis in "xyz"))
+    return pairs.drop(*cubes, *spot_vector, *site_vector)
 
 
 def lines_within_degrees(

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberquake.operators.joins import lookup_join
 from emberquake.operators.keys import Order
 from emberquake.operators.sequences import SLICE, ordered_slices
 
@@ -56,7 +55,7 @@ def exact_percentiles(
     )
     reached = F.col("_before") + F.sum(count).over(Window.partitionBy(*in_slice).orderBy(value))
     return (
-        lookup_join(values, slices.where(wanted), in_slice)
+        values.join(slices.where(wanted), in_slice)
         .withColumn("_reached", reached)
         .groupBy(*keys)
         .agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.operators.ranking import top_k_per_group
@@ -19,12 +19,17 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     clocks still running, the wait for the next is exponential with rate n.
     """
     content = rows.columns
+
+    def add_wait(time: Column, rung: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("_seed", rung), 12) + 0.5) / 2.0**52
+        return time - F.log(uniform) / (F.col("_copies") - rung)
+
     groups = rows.groupBy(*content).agg(F.count("*").alias("_copies"))
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *content, "_ring"), 11)
-    wait = -F.log((bits + 0.5) / 2.0**53) / (F.col("_copies") - F.col("_ring"))
-    rings = groups.withColumn(
-        "_ring", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1))
-    ).withColumn("_time", F.sum(wait).over(Window.partitionBy(*content).orderBy("_ring")))
+    rings = (
+        groups.withColumn("_seed", F.xxhash64(F.lit(seed), *content))
+        .withColumn("_ring", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
+        .withColumn("_time", F.aggregate(F.sequence(F.lit(0), "_ring"), F.lit(0.0), add_wait))
+    )
     sizes = groups.groupBy(stratum).agg(F.sum("_copies").alias("stratum_size"))
     return (
         top_k_per_group(rings, [stratum], ["_time", *content], size)

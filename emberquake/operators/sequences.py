@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberquake.operators.joins import lookup_join
+from emberquake.operators.joins import fan_out
 
 SLICE = "_slice"
 
@@ -58,7 +58,7 @@ def value_runs(
     # Each piece counts towards its own run and tells the run before it where that one ends.
     own = F.col("_back") == 0
     return (
-        lookup_join(pieces, offsets, in_slice)
+        pieces.join(offsets, in_slice)
         .withColumn("_back", F.explode(F.lit([0, 1])))
         .withColumn("run_no", F.col("_offset") + F.col("_piece") - F.col("_back"))
         .where(F.col("run_no") > 0)
@@ -79,7 +79,8 @@ def fill_periods(counts: DataFrame, keys: Sequence[str], period: str, periods: r
     """
     measures = [name for name in counts.columns if name not in (*keys, period)]
     entry = F.struct(period, F.struct(*measures))
-    series = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_series"))
+    by_period = F.map_from_entries(F.collect_list(entry)).alias("_series")
+    series = fan_out(counts, keys).groupBy(*keys).agg(by_period)
     calendar = F.sequence(F.lit(periods[0]), F.lit(periods[-1]))
     found = F.try_element_at("_series", period)
     return series.withColumn(period, F.explode(calendar)).select(

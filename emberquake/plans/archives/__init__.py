@@ -16,7 +16,7 @@ from emberquake.sources.tables import load_table, write_table
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every archive file clean, empty, damaged, unreadable or no data file."""
+    """Report whether each archive file is clean, empty, damaged, unreadable or no data file."""
     files = load_table(spark, data_dir, "archive_files")
     return audit_archive_files(files, f"{output or working_folder(spark)}/rejected_lines")
 

@@ -1,6 +1,7 @@
 -- uses: checked_features
 WITH stored AS (
-  SELECT id, {magnitude: if(isnan(magnitude), NULL, magnitude), depth: if(isnan(depth), NULL, depth),
+  SELECT id, {magnitude: if(isnan(magnitude), NULL, magnitude),
+              depth: if(isnan(depth), NULL, depth),
               status: status, event_time: event_time} AS old
   FROM quake_archive
   WHERE id IS NOT NULL

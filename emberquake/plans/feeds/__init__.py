@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberquake.analytics import feed_health
 from emberquake.hazards import FIRE, QUAKE
-from emberquake.operators.joins import union_all
 from emberquake.jobs.quarantine import quarantine
+from emberquake.operators.joins import union_all
 from emberquake.plans.recording import load_raw
 from emberquake.session import run_together
 from emberquake.sources import fire_feed, http, quake_feed
@@ -24,7 +26,8 @@ def fetch_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     quakes = http.quake_requests(load_table(spark, data_dir, "quake_polls"))
     fires = http.fire_requests(load_table(spark, data_dir, "fire_polls"))
-    responses = http.fetch(quakes.unionByName(fires, allowMissingColumns=True), http.recorded_response)
+    requests = quakes.unionByName(fires, allowMissingColumns=True)
+    responses = http.fetch(requests, http.recorded_response)
     stored = write_table(responses, f"{output or working_folder(spark)}/polls")
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     return stored.select(
@@ -88,9 +91,8 @@ def feed_poll_quarantine(
             F.lit(hazard).alias("hazard"), "poll_id", "polled_at", "http_status", "reason"
         )
 
-    return union_all(
-        run_together(spark, lambda: bad_polls(QUAKE.name, quakes), lambda: bad_polls(FIRE.name, fires))
-    )
+    both = partial(bad_polls, QUAKE.name, quakes), partial(bad_polls, FIRE.name, fires)
+    return union_all(run_together(spark, *both))
 
 
 def rejected_quake_features(
@@ -144,10 +146,11 @@ def feed_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     quakes = load_table(spark, data_dir, "quake_polls")
     fires = load_table(spark, data_dir, "fire_polls")
     fires = fires.withColumn("poller", F.concat_ws("/", *fire_feed.POLLER))
-    return union_all(
-        feed_health.blind_spots(polls, feed.LOOK_BACK).select(F.lit(name).alias("hazard"), "*")
+    quakes, fires = (
+        polls.withColumns({"hazard": F.lit(name), "look_back": F.lit(feed.LOOK_BACK).cast("long")})
         for name, polls, feed in ((QUAKE.name, quakes, quake_feed), (FIRE.name, fires, fire_feed))
     )
+    return feed_health.blind_spots(quakes.unionByName(fires, allowMissingColumns=True))
 
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Forecasts for the catalogue's last years, held out from training so that they can be judged."""
+"""Forecasts for the catalogue's last years, which are held out from training."""
 
 from __future__ import annotations
 

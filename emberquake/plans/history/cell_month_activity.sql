@@ -6,7 +6,8 @@ WITH months AS (
   WHERE year(event_time) BETWEEN 2014 AND 2023
   GROUP BY ALL),
 calendar AS (
-  SELECT *, unnest(range(DATE '2015-01-01', DATE '2024-01-01', INTERVAL 1 MONTH))::DATE AS month_start
+  SELECT *, unnest(range(DATE '2015-01-01', DATE '2024-01-01', INTERVAL 1 MONTH))::DATE
+    AS month_start
   FROM (SELECT DISTINCT cell_lat, cell_lon FROM months)),
 around AS (
   SELECT c.*, quakes, strong, date_diff('month', m.month_start, c.month_start) AS age,

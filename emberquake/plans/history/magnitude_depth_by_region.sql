@@ -1,6 +1,7 @@
 -- uses: catalogue
 WITH fits AS (
-  SELECT region, count(*) AS quake_count, avg(depth) AS mean_depth, avg(magnitude) AS mean_magnitude,
+  SELECT region, count(*) AS quake_count, avg(depth) AS mean_depth,
+    avg(magnitude) AS mean_magnitude,
     corr(depth, magnitude) AS correlation, regr_slope(magnitude, depth) AS slope,
     count(DISTINCT depth) > 1 AND count(DISTINCT magnitude) > 1 AS both_vary
   FROM catalogue

@@ -4,7 +4,8 @@ WITH quakes AS (
   FROM catalogue
   WHERE year(event_time) BETWEEN 2014 AND 2023),
 calendar AS (
-  SELECT *, unnest(range(DATE '2014-01-01', DATE '2024-01-01', INTERVAL 1 MONTH))::DATE AS month_start
+  SELECT *, unnest(range(DATE '2014-01-01', DATE '2024-01-01', INTERVAL 1 MONTH))::DATE
+    AS month_start
   FROM (SELECT DISTINCT region FROM quakes))
 SELECT region, month_start, count(id) AS quake_count,
   CASE WHEN month_start >= DATE '2014-12-01'

@@ -23,7 +23,8 @@ def country_hazard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_near_quake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every gazetteer place, the alert-level quakes that struck within 100 km."""
-    return impact.places_near_alerts(_quakes(spark, data_dir), load_table(spark, data_dir, "places"))
+    places = load_table(spark, data_dir, "places")
+    return impact.places_near_alerts(_quakes(spark, data_dir), places)
 
 
 def fires_after_quakes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: alerting_quakes, acquired_fires
 WITH fires AS (
-  SELECT * FROM acquired_fires WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180),
+  SELECT * FROM acquired_fires
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180),
 matches AS (
   SELECT id, acquired_at, (acquired_at, f.latitude, f.longitude) AS detection,
     2 * 6371 * asin(least(1, sqrt(

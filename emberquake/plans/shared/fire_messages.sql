@@ -16,7 +16,8 @@ SELECT *,
   CASE WHEN regexp_full_match(acq_date, '\d{4}-\d\d-\d\d')
        THEN try_cast(acq_date AS DATE)::TIMESTAMPTZ END AS event_time,
   CASE WHEN regexp_full_match(acq_date || ' ' || acq_time, '\d{4}-\d\d-\d\d \d{1,4}')
-       THEN try_strptime(acq_date || printf(' %02d:%02d', acq_time::INT // 100, acq_time::INT % 100),
-                         '%Y-%m-%d %H:%M')::TIMESTAMPTZ END AS acquired_at
+       THEN try_strptime(
+         acq_date || printf(' %02d:%02d', acq_time::INT // 100, acq_time::INT % 100),
+         '%Y-%m-%d %H:%M')::TIMESTAMPTZ END AS acquired_at
 FROM parsed_messages
 WHERE topic = 'wildfires'

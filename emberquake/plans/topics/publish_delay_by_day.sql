@@ -1,6 +1,7 @@
 -- uses: quake_messages, fire_messages
 WITH delays AS (
-  SELECT topic, sent_at::DATE AS sent_date, (epoch_us(sent_at) - epoch_us(event_time)) / 1e6 AS delay
+  SELECT topic, sent_at::DATE AS sent_date,
+    (epoch_us(sent_at) - epoch_us(event_time)) / 1e6 AS delay
   FROM (SELECT topic, sent_at, event_time FROM quake_messages
         UNION ALL
         SELECT topic, sent_at, acquired_at FROM fire_messages)

@@ -80,7 +80,7 @@ def read_lines(
     )
 
 
-def field_count(line: str = "line") -> Column:
+def field_count(line: Column | str) -> Column:
     """The number of fields in a CSV line. Commas inside quotes do not separate fields."""
     return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ","))
 
@@ -93,7 +93,7 @@ def parse_lines(lines: DataFrame, hazard: Hazard) -> DataFrame:
     with the wrong number of fields gives null fields and is kept as ``rejected_line``.
     """
     layout = ", ".join(f"{name} STRING" for name in hazard.archive_schema.names)
-    fits = field_count() == len(hazard.archive_schema)
+    fits = field_count("line") == len(hazard.archive_schema)
     cells = F.col("cells")
     return (
         lines.withColumn("cells", once(F.when(fits, F.from_csv("line", layout, CSV_OPTIONS))))

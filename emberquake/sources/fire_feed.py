@@ -17,7 +17,7 @@ from emberquake.functions.numbers import nan_to_null, to_number
 from emberquake.functions.text import fire_key, first_reason, location_text, unpadded_time
 from emberquake.functions.times import acquisition_time, parse_day
 from emberquake.hazards import FIRE
-from emberquake.sources.polls import FEED_ORDER, HTTP_OK, POLL_ORDER, poll_problem
+from emberquake.sources.polls import FEED_ORDER, POLL_ORDER, poll_problem
 
 # A poller asks for one product over one area. Each poll publishes at most ``POLL_CAP``
 # detections, none older than ``LOOK_BACK``.
@@ -52,42 +52,50 @@ def check_fire_polls(polls: DataFrame) -> DataFrame:
     return polls.withColumn("reason", poll_problem(_names_time_columns(_header())))
 
 
-def parse_fire_polls(polls: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header of every readable snapshot.
+def unpack_fire_polls(polls: DataFrame) -> DataFrame:
+    """One row per non-empty line after a snapshot's header, or one without ``seq`` for a bad poll.
 
-    A row has its poller, its place in the feed, ``raw_line``, the typed fields, ``acquired_at``
-    and, if the line is bad, a ``reason``: ``field_count``, ``bad_date`` or ``bad_time``.
+    A row has its poller, its place in the feed, ``raw_line``, the typed fields and
+    ``acquired_at``. A bad line has the ``reason`` ``field_count``, ``bad_date`` or ``bad_time``;
+    a bad poll has its own reason, and its whole body as ``raw_line``.
     """
-    header = F.col("header")
+    header, is_readable = F.col("header"), F.col("reason").isNull()
     layout = F.struct(
         F.size(header).alias("width"),
         *(_position(header, name).alias(name) for name in _FEED_FIELDS),
     )
-    texts = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    lines = (
-        polls.where(F.col("http_status") == HTTP_OK)
-        .withColumn("header", once(_header()))
-        .where(_names_time_columns(header))
+    lines = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    numbered = F.posexplode(F.when(is_readable, lines).otherwise(F.array("body")))
+    typed = (
+        polls.withColumn("header", once(_header()))
+        .withColumn("reason", once(poll_problem(_names_time_columns(header))))
         .withColumn("layout", once(layout))
-        .select(*POLLER, *POLL_ORDER, "layout", F.posexplode(texts).alias("line_no", "raw_line"))
-        .where(F.col("line_no") > 0)
-        .withColumn("cells", once(F.split("raw_line", ",")))
+        .select(*POLLER, *POLL_ORDER, "reason", "layout", numbered.alias("line_no", "raw_line"))
+        .where((F.col("line_no") > 0) | ~is_readable)
+        .withColumn("cells", once(F.when(is_readable, F.split("raw_line", ","))))
+        .withColumns({name: _cell(name) for name in _FEED_FIELDS})
+        .withColumn("acquired_at", once(acquisition_time()))
     )
-    typed = lines.select(
-        *POLLER,
-        *POLL_ORDER,
-        (F.col("line_no") - 1).cast("long").alias("seq"),
-        "raw_line",
-        (F.size("cells") != F.col("layout.width")).alias("misfit"),
-        *(_cell(name).alias(name) for name in _FEED_FIELDS),
-    ).withColumn("acquired_at", once(acquisition_time()))
     untimed = F.col("acquired_at").isNull()
-    reason = first_reason(
-        field_count=F.col("misfit"),
+    line_problem = first_reason(
+        field_count=F.size("cells") != F.col("layout.width"),
         bad_date=untimed & parse_day(F.col("acq_date")).isNull(),
         bad_time=untimed,
     )
-    return typed.withColumn("reason", reason).drop("misfit")
+    return typed.select(
+        *POLLER,
+        *POLL_ORDER,
+        F.when(is_readable, F.col("line_no") - 1).cast("long").alias("seq"),
+        *_FEED_FIELDS,
+        "acquired_at",
+        F.coalesce("reason", line_problem).alias("reason"),
+        "raw_line",
+    )
+
+
+def parse_fire_polls(polls: DataFrame) -> DataFrame:
+    """The lines of the readable snapshots, good and bad; see :func:`unpack_fire_polls`."""
+    return unpack_fire_polls(polls).where(F.col("seq").isNotNull())
 
 
 def _cell(field: str) -> Column:
@@ -95,14 +103,14 @@ def _cell(field: str) -> Column:
     return to_number(text) if _FEED_FIELDS[field] == DoubleType() else F.nullif(text, F.lit(""))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be used, as they stood in the snapshot."""
+def rejects(lines: DataFrame) -> DataFrame:
+    """The unpacked rows that cannot be used, as they stood in the feed."""
     rejected = lines.where(F.col("reason").isNotNull())
     return rejected.select(*POLLER, *FEED_ORDER, "reason", "raw_line")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that are detections with a valid acquisition time."""
+    """The unpacked rows that are detections with a valid acquisition time."""
     return lines.where(F.col("reason").isNull()).drop("reason", "raw_line")
 
 

@@ -63,7 +63,9 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     needs a file system with atomic renames.
     """
     staging = f"{target.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
-    yield f"{staging}/data"
-    move(spark, f"{staging}/data", target)
-    file_system, emptied = _locate(spark, staging)
-    file_system.delete(emptied, False)
+    file_system, own_folder = _locate(spark, make_folder(spark, staging))
+    try:
+        yield f"{staging}/data"
+        move(spark, f"{staging}/data", target)
+    finally:
+        file_system.delete(own_folder, True)

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from emberquake.functions.evaluation import once
 
-STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def parse_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
@@ -21,12 +21,12 @@ def parse_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFram
     # is a syntax error or a second item.
     envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     typed = StructType().add("items", ArrayType(schema)).add("closed", "boolean")
-    parsed = F.from_json(envelope, typed.add("error", "string"), STRICT_JSON)
+    parsed = F.from_json(envelope, typed.add("error", "string"), _STRICT)
     failed = F.col("_parsed.error").isNotNull()
 
     # Only texts that failed are parsed again, this time with a schema that any object fits.
-    untyped = F.from_json(envelope, "items ARRAY<STRING>, closed BOOLEAN, error STRING", STRICT_JSON)
-    is_object = _holds_one_item(untyped) & text.rlike(r"^\s*\{")
+    untyped = "items ARRAY<STRING>, closed BOOLEAN, error STRING"
+    is_object = _holds_one_item(F.from_json(envelope, untyped, _STRICT)) & text.rlike(r"^\s*\{")
     well_formed = F.when(failed, is_object).otherwise(_holds_one_item(F.col("_parsed")))
     return (
         rows.withColumn("_parsed", once(parsed))

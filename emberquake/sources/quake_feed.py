@@ -12,7 +12,7 @@ from emberquake.functions.numbers import nan_to_null, to_number
 from emberquake.functions.text import first_reason, flag_text
 from emberquake.functions.times import epoch_ms_to_iso
 from emberquake.sources.json_objects import parse_objects
-from emberquake.sources.polls import FEED_ORDER, HTTP_OK, poll_problem
+from emberquake.sources.polls import FEED_ORDER, HTTP_OK, POLL_ORDER, poll_problem
 
 # Each snapshot lists the quakes of this much time before the poll.
 LOOK_BACK = timedelta(hours=1)
@@ -38,21 +38,37 @@ def check_quake_polls(polls: DataFrame) -> DataFrame:
 
 def parse_quake_polls(polls: DataFrame) -> DataFrame:
     """One row per feature of every readable snapshot, with its position ``seq``."""
+    return _unpack(polls).where(F.col("seq").isNotNull()).drop("reason", "body")
+
+
+def quake_rejects(polls: DataFrame) -> DataFrame:
+    """What cannot be published and why: invalid features, and bad polls with their ``body``."""
+    of_feature = F.when(F.col("seq").isNotNull(), feature_problem())
+    items = _unpack(polls).withColumn("reason", F.coalesce("reason", of_feature))
+    return items.where(F.col("reason").isNotNull())
+
+
+def _unpack(polls: DataFrame) -> DataFrame:
+    """A row per feature, or a row without ``seq`` for a poll that has none."""
     snapshot = StructType.fromDDL(f"features ARRAY<{_FEATURE.format(coordinate='DOUBLE')}>")
-    parsed = parse_objects(polls.where(F.col("http_status") == HTTP_OK), F.col("body"), snapshot)
-    features = F.when(F.col("mistyped"), _parse_one_by_one("body")).otherwise(
-        F.col("record.features")
-    )
-    listed = parsed.select("poll_id", "polled_at", features.alias("features")).select(
-        "poll_id", "polled_at", F.posexplode_outer("features").alias("seq", "feature")
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    reason = poll_problem(F.col("well_formed"))
+    features = F.when(F.col("mistyped"), _parse_one_by_one("body"))
+    parsed = parse_objects(polls, body, snapshot).select(
+        *POLL_ORDER,
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("body")).alias("body"),
+        features.otherwise(F.col("record.features")).alias("features"),
     )
-    return listed.where(F.col("seq").isNotNull()).select(
+    return parsed.select("*", F.posexplode_outer("features").alias("seq", "feature")).select(
         "poll_id",
         F.col("seq").cast("long"),
         "polled_at",
         "feature.id",
         F.col("feature.properties").cast(_PROPERTIES).alias("properties"),
         "feature.geometry",
+        "reason",
+        "body",
     )
 
 

@@ -36,7 +36,8 @@ def first_sightings(quakes: DataFrame) -> DataFrame:
     """
     stamped = quakes.withColumn("batch_time", F.current_timestamp())
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return first_per_key(stamped, ["id"], FEED_ORDER, is_new).where("is_new").select(*quakes.columns)
+    firsts = first_per_key(stamped, ["id"], FEED_ORDER, is_new)
+    return firsts.where("is_new").select(*quakes.columns)
 
 
 class _RememberingFilter(ABC):
@@ -47,22 +48,22 @@ class _RememberingFilter(ABC):
     """
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
-        self.stream = stream
+        self._stream = stream
         self._folder = folder
         self._emitted = BatchLog(stream.sparkSession, f"{folder}/emitted")
         self._memory = BatchLog(stream.sparkSession, f"{folder}/memory")
 
     @abstractmethod
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the rows that one micro-batch of ``stream`` lets through."""
+        """Store and return the rows that one micro-batch of the stream lets through."""
 
     def job(self) -> StreamJob:
         """A job that only filters the stream."""
-        return StreamJob(self._folder, {"emitted": batch_sink(self.stream, self)})
+        return StreamJob(self._folder, {"emitted": batch_sink(self._stream, self)})
 
     def read(self) -> DataFrame:
         """All rows that have been let through."""
-        return self._emitted.read(self.stream.schema)
+        return self._emitted.read(self._stream.schema)
 
     def _recall(self, batch_id: int, like: DataFrame) -> DataFrame:
         if batch_id == 0:
@@ -86,16 +87,17 @@ class NewFires(_RememberingFilter):
     ) -> None:
         if cap is not None and tuple(scope) != fire_feed.POLLER:
             raise ValueError("A cap applies to each poller by itself")
-        super().__init__(fire_feed.fresh_detections(detections), folder)
+        super().__init__(detections, folder)
         self._cap = cap
         self._keys = [*scope, "detection"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        known = self._recall(batch_id, batch.select(*self._keys, "acquired_at"))
+        fresh = fire_feed.fresh_detections(batch)
+        known = self._recall(batch_id, fresh.select(*self._keys, "acquired_at"))
         if self._cap is None:
-            new = unseen(first_per_key(batch, self._keys, FEED_ORDER), known, self._keys)
+            new = unseen(first_per_key(fresh, self._keys, FEED_ORDER), known, self._keys)
         else:
-            new = cap_per_poll(unseen(batch, known, self._keys).checkpoint(), self._cap)
+            new = cap_per_poll(unseen(fresh, known, self._keys), self._cap)
         emitted = self._emitted.append(new, batch_id)
 
         now = emitted.agg(F.max("polled_at")).scalar()

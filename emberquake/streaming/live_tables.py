@@ -83,7 +83,8 @@ def region_magnitudes(quakes: DataFrame, folder: str) -> LiveTable:
     """Count, mean and greatest magnitude per region in one-hour windows, one every quarter hour."""
     windows = (
         quakes.where(is_finite("magnitude"))
-        .select(region_of().alias("region"), "magnitude", F.window("event_time", "1 hour", "15 minutes"))
+        .withColumn("region", region_of())
+        .select("region", "magnitude", F.window("event_time", "1 hour", "15 minutes"))
         .groupBy("region", F.col("window.start").alias("window_start"))
         .agg(
             F.count("*").alias("quake_count"),
@@ -141,7 +142,8 @@ def current_quakes(messages: DataFrame, folder: str) -> LiveTable:
     table = live_table(newest_messages(versions), ["msg_key"], folder)
 
     def read() -> DataFrame:
-        return table.read().where(~F.col("deleted")).select(F.col("msg_key").cast("string"), *fields)
+        present = table.read().where(~F.col("deleted"))
+        return present.select(F.col("msg_key").cast("string"), *fields)
 
     return replace(table, read=read)
 
@@ -187,10 +189,10 @@ def compound_alerts(quakes: DataFrame, fires: DataFrame, folder: str) -> LiveTab
 
     The streams are united and counted rather than joined, so no pairs arise and either may lead.
     """
-    quakes = QUAKE.alerts(quakes.where(is_finite("magnitude"))).select(*SPOT, "event_time", "magnitude")
-    fires = FIRE.alerts(fires).select(*SPOT, "event_time")
     counts = (
-        quakes.unionByName(fires, allowMissingColumns=True)
+        QUAKE.alerts(quakes.where(is_finite("magnitude")))
+        .select(*SPOT, "event_time", "magnitude")
+        .unionByName(FIRE.alerts(fires).select(*SPOT, "event_time"), allowMissingColumns=True)
         .where(on_globe() & F.col("event_time").isNotNull())
         .groupBy(*grid_cell(5), F.to_date("event_time").alias("event_date"))
         .agg(

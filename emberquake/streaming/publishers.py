@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.hazards import FIRE, QUAKE
+from emberquake.session import run_together
 from emberquake.sources import fire_feed, quake_feed
+from emberquake.sources.batches import BatchLog
 from emberquake.sources.messages import encode_messages
 from emberquake.sources.topics import Topic
 from emberquake.streaming.dedup import NewFires, first_sightings
@@ -16,16 +18,12 @@ from emberquake.streaming.runner import StreamJob, batch_sink, table_sink
 def quake_publisher(polls: DataFrame, folder: str, topic: Topic) -> StreamJob:
     """Publish the first valid version of every quake, keyed by its id.
 
-    What cannot be published goes to the tables ``bad_polls`` and ``bad_features`` in the folder.
+    Bad polls and invalid features go to the table ``<folder>/rejects``.
     """
-    features = quake_feed.parse_quake_polls(polls)
-    quakes = first_sightings(quake_feed.normalize_quakes(features))
-    bad_polls = quake_feed.check_quake_polls(polls).dropna(subset="reason")
-    bad_features = features.withColumn("reason", quake_feed.feature_problem())
+    quakes = first_sightings(quake_feed.normalize_quakes(quake_feed.parse_quake_polls(polls)))
     sinks = {
         "messages": batch_sink(encode_messages(quakes, QUAKE, "id"), topic.publish, "update"),
-        "bad_polls": table_sink(bad_polls, f"{folder}/bad_polls"),
-        "bad_features": table_sink(bad_features.dropna(subset="reason"), f"{folder}/bad_features"),
+        "rejects": table_sink(quake_feed.quake_rejects(polls), f"{folder}/rejects"),
     }
     return StreamJob(folder, sinks)
 
@@ -35,11 +33,13 @@ def fire_publisher(
 ) -> StreamJob:
     """Publish each poller's fresh detections once, at most ``cap`` per poll (None for all).
 
-    A message's headers name its poller and poll. What cannot be published goes to the tables
-    ``bad_polls`` and ``bad_lines`` in the folder.
+    A message's headers name its poller and poll. Bad polls and bad lines go to the batch log
+    ``<folder>/rejects``.
     """
-    lines = fire_feed.parse_fire_polls(polls)
+    spark = polls.sparkSession
+    lines = fire_feed.unpack_fire_polls(polls)
     new_fires = NewFires(fire_feed.good_lines(lines), folder, cap)
+    rejects = BatchLog(spark, f"{folder}/rejects")
 
     def publish(detections: DataFrame, batch_id: int) -> None:
         records = fire_feed.normalize_fires(new_fires(detections, batch_id))
@@ -48,10 +48,13 @@ def fire_publisher(
         headers = [*fire_feed.POLLER, "poll_id"]
         topic.publish(encode_messages(records, FIRE, "msg_key", headers), batch_id)
 
-    bad_polls = fire_feed.check_fire_polls(polls).dropna(subset="reason")
-    sinks = {
-        "messages": batch_sink(new_fires.stream, publish),
-        "bad_polls": table_sink(bad_polls, f"{folder}/bad_polls"),
-        "bad_lines": table_sink(fire_feed.bad_lines(lines), f"{folder}/bad_lines"),
-    }
-    return StreamJob(folder, sinks)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.checkpoint()
+        run_together(
+            spark,
+            lambda: publish(fire_feed.good_lines(parsed), batch_id),
+            lambda: rejects.append(fire_feed.rejects(parsed), batch_id),
+        )
+
+    relevant = lines.where(fire_feed.is_fresh() | F.col("reason").isNotNull())
+    return StreamJob(folder, {"messages": batch_sink(relevant, handle)})

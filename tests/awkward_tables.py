@@ -136,7 +136,7 @@ TOPIC_MESSAGES = [
 
 
 def _quake_line(magnitude: str, depth: str, place: str = '"Orla, Westland"') -> str:
-    return f"a,{place},{magnitude},ml,{NOON_MS},{NOON.isoformat()},10,20,{depth},0,1,x,y,,,ignored\n"
+    return f"a,{place},{magnitude},ml,{NOON_MS},{NOON.isoformat()},10,20,{depth},0,1,x,y,,,unused\n"
 
 
 FIRE_LINE = '1.0,0.0,NaN,1,1,2024-01-30,2400,K, nominal,,,D,"1.0,0.0",ignored\n'
@@ -169,7 +169,7 @@ QUAKE_ARCHIVE = [
 ]
 
 FIRE_ARCHIVE = [
-    *(fire(20.0, 10.0, day, brightness=300.0 + day) for day in (21, 22, 23, 25, 26, 28, 29, 30, 31)),
+    *(fire(20.0, 10.0, day, brightness=300.0 + day) for day in {*range(21, 32)} - {24, 27}),
     fire(20.0, 10.0, brightness=330.0, satellite="B"),
     fire(20.0, 10.0, brightness=nan, satellite="A"),
     *(fire(lat, lon) for lat, lon in SPOTS),
@@ -199,7 +199,7 @@ QUAKE_HISTORY = [
         _historic(f"s{at}", 6.0 - at / 4, f"2021-03-0{at + 1}", latitude=lat, longitude=lon)
         for at, (lat, lon) in enumerate(SPOTS)
     ),
-    *(_historic(f"p{at}", 3.5, "2023-12-31 23:59:59", place=text) for at, text in enumerate(PLACES)),
+    *(_historic(f"p{at}", 3.5, "2023-12-31 23:59", place=text) for at, text in enumerate(PLACES)),
     *(_historic(f"n{at}", size, "2014-01-01", depth=size) for at, size in enumerate(BAD_NUMBERS)),
     _historic("before", 4.0, "2013-12-31", latitude=-40.0),
     _historic("beyond", 4.0, "2024-01-01", latitude=24.0, longitude=15.0),
@@ -229,7 +229,9 @@ AWKWARD_TABLES = {
     "quake_features": QUAKE_FEATURES,
     "fire_detections": FIRE_DETECTIONS,
     "topic_messages": TOPIC_MESSAGES,
-    "archive_files": [{"file_path": path, "file_text": text} for path, text in ARCHIVE_FILES.items()],
+    "archive_files": [
+        {"file_path": path, "file_text": text} for path, text in ARCHIVE_FILES.items()
+    ],
     "quake_archive": QUAKE_ARCHIVE,
     "fire_archive": FIRE_ARCHIVE,
     "quake_history": QUAKE_HISTORY,

@@ -17,7 +17,8 @@ def flood_fill(nodes: set[Node], columns: int) -> list[list[Node]]:
         area = [left.pop()]
         for layer, row, col in area:
             for up, north, east in product((-1, 0, 1), repeat=3):
-                other = layer + up, row + north, (col + east + columns // 2) % columns - columns // 2
+                wrapped = (col + east + columns // 2) % columns - columns // 2
+                other = layer + up, row + north, wrapped
                 if other in left:
                     left.remove(other)
                     area.append(other)

@@ -37,7 +37,9 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tables_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
+def tables_of(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[[str], str]:
     """The folder of a dataset: one that the tests build, or one under ``TEST_DATA_DIR``."""
     built = {"awkward": AWKWARD_TABLES, "empty": {}}
 

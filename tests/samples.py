@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from tests.support import utc
 
 NOON = utc("2024-01-30 12:00:00")
+FIRE_POLLER = {"product": "P", "area": "world"}
 FIRE_HEADER = "latitude,longitude,bright_ti4,acq_date,acq_time,confidence"
 
 
@@ -30,7 +31,7 @@ def quake_poll(poll_id: int, *features: dict | None, **columns) -> dict:
 
 def fire_poll(poll_id: int, *lines: str, header: str = FIRE_HEADER, **columns) -> dict:
     """A successful poll of the fire feed, ``poll_id`` minutes after noon."""
-    poll = {"poll_id": poll_id, "polled_at": after(minutes=poll_id), "product": "P", "area": "world"}
+    poll = {"poll_id": poll_id, "polled_at": after(minutes=poll_id)} | FIRE_POLLER
     return poll | {"http_status": 200, "body": "\n".join([header, *lines])} | columns
 
 
@@ -47,7 +48,7 @@ def stored_feature(poll_id: int, seq: int, quake_id: str | None, **properties) -
 
 def detection(poll_id: int, seq: int, **columns) -> dict:
     """A row of ``fire_detections``, polled ``poll_id`` minutes after noon."""
-    poll = {"poll_id": poll_id, "polled_at": after(minutes=poll_id), "product": "P", "area": "world"}
+    poll = {"poll_id": poll_id, "polled_at": after(minutes=poll_id)} | FIRE_POLLER
     seen = {"latitude": seq / 8, "longitude": 5.5, "acq_date": "2024-01-30", "acq_time": 1130}
     return poll | {"seq": seq} | seen | columns
 
@@ -62,7 +63,8 @@ def message(topic: str, offset: int, key: str | None, value: dict | str | None,
 def quake_message(offset: int, quake_id: str, **fields) -> dict:
     """A well-formed message of the quake topic."""
     record = {"id": quake_id, "magnitude": 2.0, "latitude": 20.0, "longitude": 10.0}
-    return message("earthquakes", offset, quake_id, record | {"time_str": NOON.isoformat()} | fields)
+    record["time_str"] = NOON.isoformat()
+    return message("earthquakes", offset, quake_id, record | fields)
 
 
 def fire_message(offset: int, **fields) -> dict:

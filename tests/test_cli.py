@@ -29,7 +29,7 @@ def test_a_query_runs_for_another_moment(spark, tables_of, tmp_path):
         main([*command, "--output", str(tmp_path)])
 
 
-def test_the_stages_carry_events_from_the_feeds_to_the_views(spark, tables_of, tmp_path, monkeypatch):
+def test_stages_carry_events_from_feeds_to_views(spark, tables_of, tmp_path, monkeypatch):
     now = datetime.now(timezone.utc)
     quake = feature("a", mag=4.5, place="Orla, Westland", time=int(now.timestamp() * 1000))
     mirror = {
@@ -52,5 +52,5 @@ def test_the_stages_carry_events_from_the_feeds_to_the_views(spark, tables_of, t
     main(["dashboard", "--home", home, "--places", f"{tables_of('awkward')}/places.parquet"])
 
     assert rows_of(read_alerts(spark, QUAKE, f"{home}/archive").select("id")) == [("a",)]
-    assert rows_of(read_view(spark, f"{home}/dashboard", "top_quake_regions")) == [(1, "Westland", 1)]
-    assert rows_of(read_view(spark, f"{home}/dashboard", "top_fire_countries")) == [(1, "AA", 1)]
+    for view, leader in (("top_quake_regions", "Westland"), ("top_fire_countries", "AA")):
+        assert rows_of(read_view(spark, f"{home}/dashboard", view)) == [(1, leader, 1)]

@@ -47,12 +47,14 @@ def test_bad_quake_polls_get_the_first_reason_that_applies(spark):
 
 
 def test_fire_lines_are_read_by_their_own_header(spark):
+    one_layout = "acq_time,acq_date,longitude,latitude,brightness"
+    another = "acq_date,acq_time,brightness,bright_ti4\r"
     polls = [
-        fire_poll(1, "5,2024-01-30,2.5,1.5,310", header="acq_time,acq_date,longitude,latitude,brightness"),
-        fire_poll(2, "2024-01-30,0130,310,\r", "", header="acq_date,acq_time,brightness,bright_ti4\r"),
+        fire_poll(1, "5,2024-01-30,2.5,1.5,310", header=one_layout),
+        fire_poll(2, "2024-01-30,0130,310,\r", "", header=another),
     ]
     lines = fire_feed.parse_fire_polls(table(spark, "fire_polls", polls))
-    assert rows_of(lines.select("poll_id", "latitude", "longitude", "brightness", "acquired_at")) == [
+    assert rows_of(lines["poll_id", "latitude", "longitude", "brightness", "acquired_at"]) == [
         (1, 1.5, 2.5, 310.0, utc("2024-01-30 00:05")),
         (2, None, None, None, utc("2024-01-30 01:30")),
     ]
@@ -60,7 +62,7 @@ def test_fire_lines_are_read_by_their_own_header(spark):
 
 def test_bad_fire_lines_are_rejected_one_by_one(spark):
     lines = fire_feed.parse_fire_polls(table(spark, "fire_polls", FIRE_POLLS))
-    reasons = [reason for _, reason in rows_of(fire_feed.bad_lines(lines).select("seq", "reason"))]
+    reasons = [reason for _, reason in rows_of(fire_feed.rejects(lines).select("seq", "reason"))]
     assert reasons == ["bad_date", *["bad_time"] * 3, *["field_count"] * 2]
 
 

@@ -1,5 +1,7 @@
 """The batch jobs keep what they promise about their outputs and about being run again."""
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -69,7 +71,7 @@ def test_conversion_loads_each_file_once_and_prunes_by_date(spark, tmp_path):
     today = rows.where("event_date = DATE '2024-01-30'")
     files = [(f"{FIRE.archive_folder}/part-{number}.csv",) for number in (0, 1)]
     assert rows_of(today.select("source_file")) == rows_of(bad_lines.select("source_file")) == files
-    assert any("PartitionFilters" in line and "2024-01-30" in line for line in plan_of(today).split("\n"))
+    assert re.search("PartitionFilters: .*2024-01-30", plan_of(today))
     assert maintenance.read_converted(spark, QUAKE, f"{tmp_path}/tables").passed.count() == 0
 
 

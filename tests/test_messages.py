@@ -113,7 +113,8 @@ def write_archive(spark, folder, quakes):
 def test_archive_returns_any_text_and_number_unchanged(spark, tmp_path):
     quakes = [*hostile_quakes('a"\\,\n\r\t #é'), quake("n", nan, depth=-inf, gap=inf), {}]
     write_archive(spark, tmp_path, quakes)
-    assert_same_table(read_archive(spark, QUAKE, str(tmp_path)), table(spark, "quake_archive", quakes))
+    archived = read_archive(spark, QUAKE, str(tmp_path))
+    assert_same_table(archived, table(spark, "quake_archive", quakes))
 
 
 def test_line_reader_agrees_with_the_writer_and_skips_uncommitted_files(spark, tmp_path):

@@ -44,7 +44,14 @@ def test_quota_equals_taking_turns_by_hand(spark, settings):
     rows = spark.createDataFrame(sightings, "source STRING, poll INT, at INT, key INT, cohort INT")
 
     taken = admit_with_quota(
-        rows, source=["source"], poll=["poll"], position="at", key="key", cohort="cohort", quota=3
+        rows,
+        source=["source"],
+        poll=["poll"],
+        position="at",
+        key="key",
+        cohort="cohort",
+        quota=3,
+        task_sightings=15,
     )
 
     assert_same_rows(rows_of(taken), expected)
@@ -118,7 +125,7 @@ def test_roots_of_a_long_chain_and_a_wide_star(spark):
 
 
 def test_top_k_is_ordered_and_breaks_ties_by_name(spark):
-    counts = spark.createDataFrame([(name, 1) for name in "cabZ"] + [("z", 2)], "name STRING, n INT")
+    counts = spark.createDataFrame(list(zip("cabZz", [1, 1, 1, 1, 2])), "name STRING, n INT")
     ranked = top_k(counts, [F.desc("n"), "name"], 3).collect()
     assert [(row.rank_no, row.name) for row in ranked] == [(1, "z"), (2, "Z"), (3, "a")]
 

@@ -24,7 +24,8 @@ def folder(tables_of, dataset):
 
 
 def wrapped_cell(latitude, longitude, per_degree):
-    return floor(latitude * per_degree), floor((-180 if longitude == 180 else longitude) * per_degree)
+    longitude = -180 if longitude == 180 else longitude
+    return floor(latitude * per_degree), floor(longitude * per_degree)
 
 
 def test_fire_complexes(spark, folder):
@@ -77,7 +78,8 @@ def test_distinct_fires_are_within_five_percent(spark, folder):
 
 def test_distinct_estimates_ignore_repeats_and_partitioning(spark, folder):
     def estimates(fires):
-        return rows_of(wildfires.distinct_estimates(wildfires.daily_sketches(fires)).drop("row_count"))
+        sketches = wildfires.daily_sketches(fires)
+        return rows_of(wildfires.distinct_estimates(sketches).drop("row_count"))
 
     fires = load_table(spark, folder, "fire_archive")
     assert estimates(fires.union(fires).repartition(5)) == estimates(fires)
@@ -94,7 +96,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
 
     found = rows_of(history.approx_quake_quantiles(spark, folder))
 
-    assert [row[:3] for row in found] == [(*key, pct) for key in sorted(values) for pct in (50, 90, 99)]
+    wanted = [(*key, pct) for key in sorted(values) for pct in (50, 90, 99)]
+    assert [row[:3] for row in found] == wanted
     for region, metric, pct, count, estimate in found:
         ordered = sorted(values[region, metric])
         first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
@@ -130,7 +133,8 @@ def test_scatter_sample_represents_each_stratum(spark, folder):
         assert weight == size / min(size, 100)
 
     for stratum, rows in strata.items():
-        assert len(draws[stratum]) == min(len(rows), 100) and Counter(draws[stratum]) <= Counter(rows)
+        assert len(draws[stratum]) == min(len(rows), 100)
+        assert Counter(draws[stratum]) <= Counter(rows)
         depths, drawn = (np.sort([row[1] for row in part]) for part in (rows, draws[stratum]))
         gaps = depths.searchsorted(depths) / len(depths) - drawn.searchsorted(depths) / len(drawn)
         assert abs(gaps).max() <= 0.25

@@ -96,8 +96,8 @@ def fault_map(spark):
     def distance(trace):
         starts, steps = trace, np.diff(trace, axis=0, append=trace[-1:])
         offsets = spots[:, None] - starts
-        share = ((offsets * steps).sum(axis=2) / np.maximum((steps**2).sum(axis=1), 1e-99)).clip(0, 1)
-        return np.linalg.norm(offsets - share[..., None] * steps, axis=2).min(axis=1)
+        share = (offsets * steps).sum(axis=2) / np.maximum((steps**2).sum(axis=1), 1e-99)
+        return np.linalg.norm(offsets - share.clip(0, 1)[..., None] * steps, axis=2).min(axis=1)
 
     lines = [
         {"fault_id": at, "trace": [{"lat": lat, "lon": lon} for lat, lon in trace]}
@@ -162,10 +162,10 @@ def matches(search, events):
     }
 
 
-LIMITS = [{}, {"task_pairs": 300, "block_events": 8}]
+LIMITS = [{}, {"task_pairs": 300, "block_events": 8, "few": 2}, {"task_pairs": 300}]
 
 
-@pytest.mark.parametrize("limits", LIMITS, ids=["direct", "refined"])
+@pytest.mark.parametrize("limits", LIMITS, ids=["direct", "refined", "shared_out"])
 def test_summaries_equal_brute_force(spark, swarm, limits):
     origins = swarm[::4]
     searches = origins[["latitude", "longitude"]].assign(
@@ -195,7 +195,7 @@ def test_summaries_equal_brute_force(spark, swarm, limits):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("limits", LIMITS, ids=["direct", "stepwise"])
+@pytest.mark.parametrize("limits", LIMITS, ids=["direct", "stepwise", "shared_out"])
 def test_latest_match_equals_brute_force(spark, swarm, limits):
     searches = swarm[["latitude", "longitude"]].assign(
         search_id=swarm.label,

@@ -10,7 +10,7 @@ from emberquake import session
 from emberquake.sources.batches import BatchLog, KeyedTable
 from emberquake.sources.database import SETTINGS_PREFIX, Database
 from emberquake.sources.folders import staged, working_folder
-from emberquake.sources.tables import write_table
+from emberquake.sources.tables import small_table, write_table
 from tests.support import rows_of
 
 
@@ -73,7 +73,7 @@ def test_database_settings_stay_out_of_its_description(spark, tmp_path, settings
 def test_database_takes_each_message_once(spark, tmp_path):
     def messages(*offsets):
         rows = [(offset // 3, offset, "a\0b", float("nan")) for offset in offsets]
-        return spark.createDataFrame(rows, "msg_partition LONG, msg_offset LONG, t STRING, x DOUBLE")
+        return small_table(spark, rows, "msg_partition LONG, msg_offset LONG, t STRING, x DOUBLE")
 
     database = Database.from_settings(spark, str(tmp_path))
     for batch in (messages(1, 4), messages(0, 1, 2, 3, 4), messages(), messages(2)):

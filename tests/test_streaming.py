@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberquake.hazards import FIRE, QUAKE
 from emberquake.plans import live
+from emberquake.plans.publishing import fire_feed_to_dashboard, quake_feed_to_dashboard
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.fire_feed import from_stored_detections
 from emberquake.sources.quake_feed import normalize_quakes
@@ -55,16 +56,17 @@ def test_quakes_are_published_once_despite_restart_and_failure(spark, tmp_path):
 
     published = [(record["id"], record["magnitude"]) for record in topic.records()]
     assert published == [("a", 1), ("b", 4), ("c", 6)]
-    for name, expected in (("bad_polls", (4, "bad_status")), ("bad_features", (3, "bad_time"))):
-        assert rows_of(spark.read.parquet(f"{tmp_path}/{name}")["poll_id", "reason"]) == [expected]
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").select("poll_id", "id", "reason")
+    assert rows_of(rejects) == [(3, "b", "bad_time"), (4, None, "bad_status")]
 
 
 def test_capped_fires_wait_for_later_polls_despite_a_failure(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "fire_polls")
     topic = UnreliableTopic(spark, FIRE.topic, str(tmp_path))
     job = fire_publisher(inbox.stream, str(tmp_path), topic)
-    first, second, *rest = (samples.fire_poll(at, "cut", *samples.fire_lines(120)) for at in range(4))
-    inbox.deliver(first)
+    lines = ["cut off", *samples.fire_lines(120)]
+    first, second, *rest = (samples.fire_poll(minute, *lines) for minute in range(4))
+    inbox.deliver(first, samples.fire_poll(-1, *lines, http_status=429))
     job.run()
     inbox.deliver(second)
     with pytest.raises(StreamingQueryException, match="made-up outage"):
@@ -76,7 +78,14 @@ def test_capped_fires_wait_for_later_polls_despite_a_failure(spark, tmp_path):
     assert rows_of(per_poll) == [("0", 50), ("1", 50), ("2", 20)]
     assert len({record["location"] for record in topic.records()}) == 120
     assert topic.records()[0]["acq_time"] == 1130
-    assert spark.read.parquet(f"{tmp_path}/bad_lines").count() == 4
+    rejects = BatchLog(spark, f"{tmp_path}/rejects").read("reason STRING")
+    assert rows_of(rejects.groupBy("reason").count()) == [("bad_status", 1), ("field_count", 4)]
+
+
+@pytest.mark.parametrize("query", [quake_feed_to_dashboard, fire_feed_to_dashboard])
+def test_a_rerun_from_feed_to_dashboard_adds_nothing(spark, tables_of, tmp_path, query):
+    first, second = (rows_of(query(spark, tables_of("awkward"), str(tmp_path))) for _ in range(2))
+    assert first and first == second
 
 
 def remembered(spark, folder, column):
@@ -173,7 +182,10 @@ def test_one_failing_sink_ends_the_whole_job(spark, tmp_path):
 
     inbox = Inbox(spark, tmp_path, "quake_archive")
     inbox.deliver(quake("a"))
-    sinks = {"good": table_sink(inbox.stream, f"{tmp_path}/t"), "bad": batch_sink(inbox.stream, fail)}
+    sinks = {
+        "healthy": table_sink(inbox.stream, f"{tmp_path}/table"),
+        "failing": batch_sink(inbox.stream, fail),
+    }
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         StreamJob(str(tmp_path), sinks).run(every="1 second")
     assert spark.streams.active == []

@@ -45,7 +45,8 @@ def test_the_map_centre_is_a_plain_mean(quakes_with):
 
 def test_magnitude_bins_come_in_order_and_can_be_open_ended(quakes_with):
     quakes = quakes_with("magnitude", [-1, -0.5, 1, 2, 5, 5.1])
-    assert [row.quake_count for row in views.magnitude_histogram(quakes).collect()] == [2, 1, 0, 0, 1]
+    bins = views.magnitude_histogram(quakes).collect()
+    assert [row.quake_count for row in bins] == [2, 1, 0, 0, 1]
     assert rows_of(views.magnitude_histogram(quakes, (2, inf))) == [(1, "(2, inf]", 2)]
 
 
