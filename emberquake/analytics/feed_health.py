@@ -59,6 +59,11 @@ def _fresh_keys(detections: DataFrame) -> DataFrame:
     return fresh.select(*POLLER, *FEED_ORDER, "detection", "acquired_at").checkpoint()
 
 
+def published_lines(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
+    """Of all lines, those that publish a detection: their place in the feed and their key."""
+    return cap_per_poll(_fresh_keys(detections), cap)
+
+
 def fire_poll_counts(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
     """Per poll: the lines fetched and fresh, and the detections published and held back."""
     poll, this_poll = [*POLLER, *POLL_ORDER], F.struct(*POLL_ORDER)
@@ -90,7 +95,7 @@ def fire_detection_losses(detections: DataFrame, cap: int = POLL_CAP) -> DataFra
         .agg(F.count("*").alias("detection_count"), F.count_if("was_fresh").alias("fresh_count"))
     )
     published = (
-        cap_per_poll(_fresh_keys(detections), cap)
+        published_lines(detections, cap)
         .groupBy(*POLLER, F.date_format("acquired_at", "yyyy-MM-dd").alias("acq_date"))
         .agg(F.count("*").alias("published_count"))
     )

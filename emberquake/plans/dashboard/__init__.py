@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberquake.analytics import views, wildfires
 from emberquake.analytics.recent import recent_fires, recent_quakes
+from emberquake.hazards import FIRE, QUAKE
 from emberquake.jobs import dashboard
+from emberquake.operators.joins import union_all
 from emberquake.plans.recording import RECORDED_AT, archive_folders, load_geocoder
 from emberquake.sources.folders import working_folder
 from emberquake.sources.tables import load_table
@@ -78,8 +81,7 @@ def top_fire_countries(
     spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """The ten countries with the most fire detections today."""
-    fires = load_geocoder(spark, data_dir).with_country(_fires(spark, data_dir, as_of))
-    return views.top_countries(fires)
+    return views.top_countries(_geocoded_fires(spark, data_dir, as_of))
 
 
 def depth_histogram(spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT) -> DataFrame:
@@ -94,6 +96,25 @@ def magnitude_vs_depth(
     return views.magnitude_vs_depth(_quakes(spark, data_dir, as_of))
 
 
+def map_center(spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT) -> DataFrame:
+    """Where each hazard's map opens, without its points; no row for a hazard without events."""
+    recent = {QUAKE: _quakes(spark, data_dir, as_of), FIRE: _fires(spark, data_dir, as_of)}
+    return union_all(
+        views.map_center(events).select(F.lit(hazard.name).alias("hazard"), "*")
+        for hazard, events in recent.items()
+    )
+
+
+def region_counts(spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT) -> DataFrame:
+    """The last day's quakes in every region, not only in the ten busiest."""
+    return views.region_counts(_quakes(spark, data_dir, as_of))
+
+
+def country_counts(spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT) -> DataFrame:
+    """Today's fire detections in every country, not only in the ten with the most."""
+    return views.country_counts(_geocoded_fires(spark, data_dir, as_of))
+
+
 def hazard_heat_grid(
     spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
@@ -120,3 +141,7 @@ def _quakes(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 def _fires(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return recent_fires(load_table(spark, data_dir, "fire_archive"), as_of)
+
+
+def _geocoded_fires(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return load_geocoder(spark, data_dir).with_country(_fires(spark, data_dir, as_of))

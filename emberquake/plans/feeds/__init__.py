@@ -15,7 +15,7 @@ from emberquake.plans.recording import load_raw
 from emberquake.session import run_together
 from emberquake.sources import fire_feed, http, quake_feed
 from emberquake.sources.folders import working_folder
-from emberquake.sources.polls import HTTP_OK
+from emberquake.sources.polls import FEED_ORDER, HTTP_OK
 from emberquake.sources.tables import load_table, write_table
 
 
@@ -78,6 +78,25 @@ def scan_fire_feed(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def normalize_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid feature as the flat record that would be published, revisions included."""
+    return quake_feed.normalize_quakes(load_table(spark, data_dir, "quake_features"))
+
+
+def normalize_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fresh fire line as the keyed record that would be published, repeats included."""
+    records = fire_feed.normalize_fires(fire_feed.fresh_detections(_detections(spark, data_dir)))
+    return records.select("poll_id", "seq", "msg_key", *FIRE.fields)
+
+
+def cap_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out in one batch which line publishes each detection under the cap of 50 per poll."""
+    published = feed_health.published_lines(_detections(spark, data_dir))
+    return published.select(
+        *fire_feed.POLLER, *FEED_ORDER, "acquired_at", "detection.latitude", "detection.longitude"
+    )
+
+
 def feed_poll_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
