@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberquake.functions.evaluation import once
+
 
 class Centre(NamedTuple):
     """A cluster centre in planar degrees, and the weight that was last assigned to it."""
@@ -28,8 +30,10 @@ def k_means(spots: DataFrame, centres: Sequence[Centre], iterations: int) -> lis
     nearest = _nearest_centre(len(centres))
     for _ in range(iterations if centres else 0):
         coordinates = ", ".join(f"{value!r}D" for centre in centres for value in centre[:2])
-        assigned = spots.withColumn("_centres", F.expr(f"array({coordinates})")).groupBy(nearest)
-        moved = {number: Centre(*rest) for number, *rest in assigned.agg(*means, weight).collect()}
+        # Kept from being folded into constants, the centres let every iteration reuse its code.
+        assigned = spots.withColumn("_centres", once(F.expr(f"array({coordinates})")))
+        totals = assigned.groupBy(nearest).agg(*means, weight).collect()
+        moved = {number: Centre(*rest) for number, *rest in totals}
         centres = [moved.get(at, centre._replace(weight=0)) for at, centre in enumerate(centres, 1)]
     return list(centres)
 

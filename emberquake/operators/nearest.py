@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from emberquake.functions.geo import on_globe
 from emberquake.operators.joins import lookup_join, sized_join, union_all
+from emberquake.session import run_together
 
 # A cell is split while it has more candidates than this.
 CELL_SITES = 12
@@ -54,10 +55,13 @@ class SiteIndex:
         """Index sites with finite coordinates. Their first column orders a cell's candidates."""
         count = sites.count()
         cells = _refine(sites, count, task_sites).checkpoint()
-        levels, listed = cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first()
+        (levels, listed), off_globe = run_together(
+            sites.sparkSession,
+            cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first,
+            lambda: _off_globe_cell(sites, cells).checkpoint(),
+        )
         keyed = cells.select(F.expr(_key(*_ADDRESS)).alias("_cell"), "sites")
-        size = (listed or 0) + count
-        return cls(keyed.union(_off_globe_cell(sites, cells)), sorted(levels), size)
+        return cls(keyed.union(off_globe), sorted(levels), size=(listed or 0) + count)
 
     def candidates(self, spots: DataFrame) -> DataFrame:
         """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites."""

@@ -21,7 +21,7 @@ def load_recent_quakes(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Load the CSV archive's complete quakes of the last 24 hours, each with its region."""
-    archives = archive_folders(spark, data_dir, working_folder(spark))
+    archives = archive_folders(spark, data_dir, working_folder(spark), [QUAKE])
     rejects = f"{output or working_folder(spark)}/rejected_lines"
     return dashboard.load_quakes(spark, archives, as_of, rejects)
 
@@ -30,7 +30,7 @@ def load_recent_fires(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Load the CSV archive's located fires of the current day, each with its country."""
-    archives = archive_folders(spark, data_dir, working_folder(spark))
+    archives = archive_folders(spark, data_dir, working_folder(spark), [FIRE])
     rejects = f"{output or working_folder(spark)}/rejected_lines"
     places = load_table(spark, data_dir, "places")
     return dashboard.load_fires(spark, archives, as_of, rejects, places)

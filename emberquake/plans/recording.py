@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberquake.analytics.geocoding import Geocoder
+from emberquake.hazards import HAZARDS, Hazard
 from emberquake.sources.archive import restore_archives
 from emberquake.sources.folders import exists
 from emberquake.sources.tables import load_table, spread
@@ -26,7 +28,11 @@ def load_geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
     return Geocoder(load_table(spark, data_dir, "places"))
 
 
-def archive_folders(spark: SparkSession, data_dir: str, folder: str) -> str:
+def archive_folders(
+    spark: SparkSession, data_dir: str, folder: str, hazards: Sequence[Hazard] = HAZARDS
+) -> str:
     """The recorded archive files as real archive folders, restored in the folder on first use."""
     files, root = load_table(spark, data_dir, "archive_files"), f"{folder}/archives"
-    return root if exists(spark, root) else restore_archives(files, root)
+    if not exists(spark, root):
+        restore_archives(files, root, hazards)
+    return root

@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# Applied only where the cluster has made no choice of its own.
+# For the sessions that the library starts itself.
+APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The legacy INT96 encoding has no usable statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# For any session, but only where it has made no choice of its own.
 PREFERRED_SETTINGS = {
     # Size estimates are far too low once bodies are parsed and exploded, so a join side is
     # broadcast automatically only after adaptive execution has measured it.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The legacy INT96 encoding has no usable statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state lives on disk and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,14 +50,8 @@ LOCAL_SETTINGS = {
 
 def create_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session and prepare it for this library."""
-    builder = (
-        SparkSession.builder.appName("emberquake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("emberquake")
+    builder = builder.config(map=APPLICATION_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

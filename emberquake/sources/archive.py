@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from pathlib import PurePosixPath
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -111,38 +110,38 @@ def _typed(text: Column, kind: DataType) -> Column:
     return to_number(text) if kind == DoubleType() else F.nullif(text, F.lit("")).try_cast(kind)
 
 
-def expected_fields(file_path: str = "file_path") -> Column:
-    """How many fields the lines of a data file have; null for a path that is no data file."""
+def expected_fields(hazards: Sequence[Hazard] = HAZARDS) -> Column:
+    """How many fields the lines at ``file_path`` have; null if that is no hazard's data file."""
     return F.coalesce(
         *(
             F.when(
-                F.col(file_path).rlike(rf"^{hazard.archive_folder}/part-[^/]*\.csv\z"),
+                F.col("file_path").rlike(rf"^{hazard.archive_folder}/part-[^/]*\.csv\z"),
                 len(hazard.archive_schema),
             )
-            for hazard in HAZARDS
+            for hazard in hazards
         )
     )
 
 
-def restore_archives(files: DataFrame, root: str) -> str:
+def restore_archives(files: DataFrame, root: str, hazards: Sequence[Hazard] = HAZARDS) -> None:
     """Unpack the data files of a bundle (``file_path``, ``file_text``) into new archive folders.
 
     The executors write the files, and ``root`` appears only when all of them are complete.
     """
     spark = files.sparkSession
     with staged(spark, root) as folder:
-        address = make_folder(spark, folder)
-        for hazard in HAZARDS:
+        # Arrow names two of the file systems differently from Hadoop.
+        address = make_folder(spark, folder).removeprefix("file:").replace("s3a://", "s3://")
+        for hazard in hazards:
             make_folder(spark, archive_path(hazard, folder))
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = FileSystem.from_uri(address.removeprefix("file:"))
+            file_system, base = FileSystem.from_uri(address)
             for batch in batches:
                 for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                    with file_system.open_output_stream(str(PurePosixPath(base, path))) as file:
+                    with file_system.open_output_stream(f"{base}/{path}") as file:
                         file.write(text.as_buffer())
                 yield batch.select(["file_path"])
 
-        data_files = files.where(expected_fields().isNotNull())
+        data_files = files.where(expected_fields(hazards).isNotNull())
         data_files.mapInArrow(write, "file_path STRING").write.format("noop").mode("append").save()
-    return root

@@ -1,6 +1,7 @@
 """Let each event through once, although the feeds list it in poll after poll.
 
-Polls must arrive in order of ``polled_at``. How they are cut into micro-batches changes nothing.
+As long as polls arrive in order of ``polled_at``, it does not matter how they are cut into
+micro-batches.
 """
 
 from __future__ import annotations
@@ -18,14 +19,12 @@ from emberquake.operators.joins import unseen
 from emberquake.operators.keys import first_per_key
 from emberquake.sources import fire_feed
 from emberquake.sources.batches import BatchLog
+from emberquake.sources.folders import exists
 from emberquake.sources.polls import FEED_ORDER
 from emberquake.streaming.runner import StreamJob, batch_sink
 
 QUAKE_HORIZON = timedelta(hours=2)
 
-# Fire keys are kept this much longer than needed, so that a poller may lag behind the others.
-POLLER_LAG = timedelta(hours=6)
-
 
 def first_sightings(quakes: DataFrame) -> DataFrame:
     """The first row of each id in a stream, emitted once. Use it in ``update`` mode.
@@ -41,17 +40,17 @@ def first_sightings(quakes: DataFrame) -> DataFrame:
 
 
 class _RememberingFilter(ABC):
-    """A micro-batch filter that stores what it emitted and what the next batch has to know.
+    """A micro-batch filter with its memory in ``<folder>/memory``.
 
-    A batch reads only the memory of the batch before it, so its cost does not grow with the age
-    of the stream, and a batch that is replayed after a failure gives the same rows again.
+    What it lets through is stored per batch, so a batch that is replayed after a failure gives
+    the same rows again.
     """
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
+        self._spark = stream.sparkSession
         self._stream = stream
         self._folder = folder
-        self._emitted = BatchLog(stream.sparkSession, f"{folder}/emitted")
-        self._memory = BatchLog(stream.sparkSession, f"{folder}/memory")
+        self._emitted = BatchLog(self._spark, f"{folder}/emitted")
 
     @abstractmethod
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -65,17 +64,13 @@ class _RememberingFilter(ABC):
         """All rows that have been let through."""
         return self._emitted.read(self._stream.schema)
 
-    def _recall(self, batch_id: int, like: DataFrame) -> DataFrame:
-        if batch_id == 0:
-            return like.limit(0)
-        return self._memory.read_batch(batch_id - 1, like.schema)
-
 
 class NewFires(_RememberingFilter):
     """Emits each fresh detection once per poller, at most ``cap`` per poll.
 
-    With ``cap=None`` there is no limit, and with ``scope=()`` all pollers share one memory. A key
-    is forgotten once it is too old to be fresh again.
+    With ``cap=None`` there is no limit, and with ``scope=()`` all pollers share one memory. No key
+    is ever forgotten, but the keys are filed by day of acquisition and a batch reads only the days
+    that it mentions, so its cost does not grow with the age of the stream.
     """
 
     def __init__(
@@ -93,45 +88,56 @@ class NewFires(_RememberingFilter):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         fresh = fire_feed.fresh_detections(batch)
-        known = self._recall(batch_id, fresh.select(*self._keys, "acquired_at"))
         if self._cap is None:
-            new = unseen(first_per_key(fresh, self._keys, FEED_ORDER), known, self._keys)
+            new = self._unknown(first_per_key(fresh, self._keys, FEED_ORDER).checkpoint())
         else:
-            new = cap_per_poll(unseen(fresh, known, self._keys), self._cap)
+            new = cap_per_poll(self._unknown(fresh), self._cap)
         emitted = self._emitted.append(new, batch_id)
-
-        now = emitted.agg(F.max("polled_at")).scalar()
-        expired = F.col("acquired_at") < now - F.lit(fire_feed.LOOK_BACK + POLLER_LAG)
-        remembered = known.union(emitted.select(*known.columns))
-        self._memory.append(remembered.where(~expired.eqNullSafe(True)), batch_id)
+        # A replay appends the same keys again, which does no harm.
+        keys = emitted.select(*self._keys, "acq_date")
+        keys.write.parquet(f"{self._folder}/memory", mode="append", partitionBy="acq_date")
         return emitted
 
+    def _unknown(self, fresh: DataFrame) -> DataFrame:
+        days = fresh.select("acq_date").distinct().collect()
+        folders = [f"{self._folder}/memory/acq_date={day.acq_date}" for day in days]
+        stored = [folder for folder in folders if exists(self._spark, folder)]
+        if not stored:
+            return fresh
+        known = self._spark.read.schema(fresh.select(*self._keys).schema).parquet(*stored)
+        return unseen(fresh, known, self._keys).checkpoint()
+
 
 class NewQuakes(_RememberingFilter):
-    """Emits a quake when its id is new, or has not been listed for longer than the horizon."""
+    """Emits a quake when its id is new, or has not been listed for longer than the horizon.
+
+    Each batch hands the next one only the ids that are still within their horizon.
+    """
 
     def __init__(self, quakes: DataFrame, folder: str, horizon: timedelta = QUAKE_HORIZON) -> None:
         super().__init__(quakes, folder)
         self._horizon = horizon
+        self._memory = BatchLog(self._spark, f"{folder}/memory")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # No pause longer than the horizon fits in a slot, so only a slot's first row can be new.
         slotted = batch.withColumn("slot", time_slot("polled_at", self._horizon))
         last_seen = F.max("polled_at").alias("last_seen")
         slots = first_per_key(slotted, ["id", "slot"], FEED_ORDER, last_seen)
-        known = self._recall(batch_id, slots.select("id", "last_seen"))
+        if batch_id > 0:
+            known = self._memory.read_batch(batch_id - 1, "id STRING, last_seen TIMESTAMP")
+            slots = slots.unionByName(known, allowMissingColumns=True)
         by_id = Window.partitionBy("id").orderBy(F.asc_nulls_first("slot"))
         history = (
-            slots.unionByName(known, allowMissingColumns=True)
-            .withColumn("seen_before", F.lag("last_seen").over(by_id))
+            slots.withColumn("seen_before", F.lag("last_seen").over(by_id))
             .withColumn("is_latest", F.lead("last_seen").over(by_id).isNull())
             .checkpoint()
         )
 
         horizon = F.lit(self._horizon)
-        is_new = F.coalesce(F.col("polled_at") > F.col("seen_before") + horizon, F.lit(True))
-        new = history.where(F.col("slot").isNotNull() & is_new).select(*batch.columns)
         now = history.agg(F.max("last_seen")).scalar()
         alive = history.where(F.col("is_latest") & (F.col("last_seen") >= now - horizon))
-        self._memory.append(alive.select(*known.columns), batch_id)
+        self._memory.append(alive.select("id", "last_seen"), batch_id)
+        is_new = F.coalesce(F.col("polled_at") > F.col("seen_before") + horizon, F.lit(True))
+        new = history.where(F.col("slot").isNotNull() & is_new).select(*batch.columns)
         return self._emitted.append(new, batch_id)

@@ -20,7 +20,8 @@ def quake_publisher(polls: DataFrame, folder: str, topic: Topic) -> StreamJob:
 
     Bad polls and invalid features go to the table ``<folder>/rejects``.
     """
-    quakes = first_sightings(quake_feed.normalize_quakes(quake_feed.parse_quake_polls(polls)))
+    features = quake_feed.valid_features(quake_feed.parse_quake_polls(polls))
+    quakes = quake_feed.normalize_quakes(first_sightings(features))
     sinks = {
         "messages": batch_sink(encode_messages(quakes, QUAKE, "id"), topic.publish, "update"),
         "rejects": table_sink(quake_feed.quake_rejects(polls), f"{folder}/rejects"),

@@ -88,19 +88,14 @@ def test_a_rerun_from_feed_to_dashboard_adds_nothing(spark, tables_of, tmp_path,
     assert first and first == second
 
 
-def remembered(spark, folder, column):
-    memory = BatchLog(spark, f"{folder}/memory")
-    last = spark.read.parquet(memory.folder(memory.next_id() - 1))
-    return [value for value, in rows_of(last.select(column))]
-
-
 def test_quake_ids_are_forgotten_after_the_horizon(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "quake_features")
     new_quakes = NewQuakes(normalize_quakes(inbox.stream), str(tmp_path))
     for minute, ids in [(0, "ab"), (120, "a"), (121, "c")]:
         inbox.deliver(*(samples.stored_feature(minute, *listed) for listed in enumerate(ids)))
         new_quakes.job().run()
-    assert remembered(spark, tmp_path, "id") == ["a", "c"]
+    remembered = BatchLog(spark, f"{tmp_path}/memory").read_batch(2, "id STRING")
+    assert rows_of(remembered) == [("a",), ("c",)]
 
     inbox.deliver(samples.stored_feature(240, 0, "a"), samples.stored_feature(240, 1, "b"))
     new_quakes.job().run()
@@ -108,17 +103,16 @@ def test_quake_ids_are_forgotten_after_the_horizon(spark, tmp_path):
     assert emitted == [("a", 0), ("b", 0), ("b", 240), ("c", 121)]
 
 
-def test_fire_keys_are_forgotten_when_they_cannot_be_fresh_again(spark, tmp_path):
+def test_a_fire_poll_that_is_delivered_again_a_day_later_adds_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "fire_detections")
     new_fires = NewFires(from_stored_detections(inbox.stream), str(tmp_path), cap=None, scope=())
     ahead = {"acq_date": "2024-01-31"}
-    inbox.deliver(samples.detection(0, 0), samples.detection(0, 1, **ahead))
-    new_fires.job().run()
-    inbox.deliver(*(samples.detection(1440, seq, product="Q", **ahead) for seq in (1, 2)))
-    new_fires.job().run()
-
+    first_poll = [samples.detection(0, 0, latitude=None), samples.detection(0, 1, **ahead)]
+    next_day = [samples.detection(1440, seq, product="Q", **ahead) for seq in (1, 2)]
+    for poll in (first_poll, next_day, first_poll):
+        inbox.deliver(*poll)
+        new_fires.job().run()
     assert rows_of(new_fires.read().select("poll_id", "seq")) == [(0, 0), (0, 1), (1440, 2)]
-    assert remembered(spark, tmp_path, "detection.latitude") == [0.125, 0.25]
 
 
 def test_a_late_quake_joins_two_swarms(spark, tmp_path):
