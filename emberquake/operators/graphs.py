@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.operators.joins import lookup_join
+from emberquake.sources.tables import materialize
 
 # The number of edges that one task connects in memory; 16 bytes each.
 TASK_EDGES = 1_000_000
@@ -114,7 +115,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     parents = links.select(F.col("parent_id").alias("id")).distinct()
     inner = links.join(parents, "id", "left_semi")
     while True:
-        inner = _jump(inner, inner).checkpoint()
+        inner = materialize(_jump(inner, inner))
         if inner.where("moved").isEmpty():
             return _jump(links, inner).drop("moved")
 

@@ -23,11 +23,13 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def sized_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """An inner :func:`lookup_join` that never shuffles ``rows`` if the measured size allows."""
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int, how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` that does not shuffle ``rows`` if the measured size allows."""
     if size <= BROADCAST_ROWS:
-        return rows.join(lookup.hint("broadcast"), list(keys))
-    return lookup_join(rows, lookup, keys)
+        return rows.join(lookup.hint("broadcast"), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:

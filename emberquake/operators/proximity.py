@@ -11,20 +11,20 @@ in a way that never lists most of its pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 from operator import add
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.functions.geo import chord_of, great_circle_km, unit_vector
 from emberquake.functions.times import micros
-from emberquake.operators.joins import fan_out, lookup_join, union_all
+from emberquake.operators.blocks import Blocks, WorkLimits
+from emberquake.operators.joins import lookup_join, union_all
+from emberquake.sources.tables import materialize
 
 _SPACE = ("x", "y", "z")
 _DIMENSIONS = (*_SPACE, "time_us", "strength")
@@ -32,34 +32,20 @@ _DIMENSIONS = (*_SPACE, "time_us", "strength")
 # Each refinement halves a block in space and strength, and cuts its period into this many parts.
 _TIME_PARTS = 8
 
-# By then a block lasts under a millisecond; whatever is still heavy is only shared out.
+# By then a block lasts under a millisecond; whatever is still crowded is only shared out.
 _MAX_REFINEMENTS = 10
 
 # Stands for any event where it cannot be found twice, so that matches add up before the shuffle.
 _ANY_EVENT = -1
 
 
-class _Blocks(NamedTuple):
-    """Searches and events with their ``block``, and the heavy blocks if there are any."""
-
-    searches: DataFrame
-    events: DataFrame
-    heavy: DataFrame | None
-
-
 @dataclass(frozen=True)
 class Neighbourhood:
-    """What counts as near, and limits on the work that never change a result.
-
-    A block is heavy above ``task_pairs``. It is worth cutting up if it has more than
-    ``block_events`` events, unless it has only a ``few`` searches.
-    """
+    """How far a search reaches, and the longest period that it may have."""
 
     radius_km: float
     longest_period: timedelta
-    task_pairs: int = 2_000_000
-    block_events: int = 1_024
-    few: int = 64
+    limits: WorkLimits = WorkLimits()
 
     def summarize(self, searches: DataFrame, events: DataFrame, nearest: bool = False) -> DataFrame:
         """For every ``search_id``: ``event_count``, ``first_us`` and ``strongest`` of its matches.
@@ -67,8 +53,8 @@ class Neighbourhood:
         If an id has several searches, an event that matches any of them counts once. With
         ``nearest``, the result also has ``nearest_km``.
 
-        A heavy block with many events is replaced by the bounding boxes of its parts. A box that
-        lies wholly inside a search is counted from its totals; only those on the border are opened.
+        A crowded block is replaced by the bounding boxes of its parts. A box that lies wholly
+        inside a search is counted from its totals; only those on the border are opened.
         """
         ids = searches.groupBy("search_id").agg((F.count("*") > 1).alias("shared"))
         ids = _numbered(ids, "search_no")
@@ -80,11 +66,12 @@ class Neighbourhood:
         blocks = self._place(searches, _numbered(events, "event_no"), self._period_us)
         found = []
         for level in range(1, _MAX_REFINEMENTS + 1):
-            dense = self._crowded(blocks, self.block_events)
+            dense = blocks.crowded(self.limits.box_events)
             if dense is None:
                 break
-            sparse = lookup_join(blocks.events, dense, ["block"], "left_anti")
-            found.append(self._found_events(blocks._replace(events=sparse)))
+            others = blocks.look_up(blocks.searches, dense, "left_anti")
+            sparse = blocks.look_up(blocks.events, dense, "left_anti")
+            found.append(self._found_events(replace(blocks, searches=others, events=sparse)))
             whole_boxes, blocks = self._refine(blocks, dense, level)
             found.append(whole_boxes)
         found.append(self._found_events(blocks))
@@ -103,28 +90,28 @@ class Neighbourhood:
         """For each search with matches, the ``label`` of the latest, strongest, then least one.
 
         In a swarm nearly every search has a match just before its end. The searches therefore
-        start with a look-back short enough for the heaviest block, and only those that find
+        start with a look-back short enough for the crowded blocks, and only those that find
         nothing look further.
         """
         events = _numbered(events.orderBy("time_us", "strength", F.desc("label")), "event_no")
 
-        def within(look_back: int) -> _Blocks:
+        def within(look_back: int) -> Blocks:
             start = F.greatest("from_us", F.col("to_us") - look_back)
             return self._place(searches.withColumn("from_us", start), events, look_back)
 
-        def best(blocks: _Blocks) -> DataFrame:
+        def best(blocks: Blocks) -> DataFrame:
             last = F.max("event_no").alias("event_no")
             return self._matches(blocks).groupBy("search_id").agg(last)
 
         look_backs = [self._period_us]
         blocks = within(self._period_us)
-        while len(look_backs) <= _MAX_REFINEMENTS and self._crowded(blocks, self.few) is not None:
+        while len(look_backs) <= _MAX_REFINEMENTS and blocks.crowded() is not None:
             look_backs.append(max(1, look_backs[-1] // (2 * _TIME_PARTS)))
             blocks = within(look_backs[-1])
         found = [best(blocks)]
         for look_back in reversed(look_backs[:-1]):
             found[-1] = found[-1].checkpoint()
-            searches = searches.join(found[-1], "search_id", "left_anti").checkpoint()
+            searches = materialize(searches.join(found[-1], "search_id", "left_anti"))
             found.append(best(within(look_back)))
         return lookup_join(union_all(found), events, ["event_no"]).select("search_id", "label")
 
@@ -141,7 +128,7 @@ class Neighbourhood:
         """The greatest squared distance between the unit vectors of a search and its match."""
         return self._chord**2
 
-    def _place(self, searches: DataFrame, events: DataFrame, period_us: int) -> _Blocks:
+    def _place(self, searches: DataFrame, events: DataFrame, period_us: int) -> Blocks:
         """Put each event in one block, and each search in the three or so that it overlaps."""
         sides = {**dict.fromkeys(_SPACE, 8 * self._chord), "time_us": 2.0 * period_us}
         home = _block(*(F.floor(F.col(name) / side) for name, side in sides.items()))
@@ -154,73 +141,22 @@ class Neighbourhood:
             steps = F.sequence(F.floor(low / side), F.floor(high / side))
             searches = searches.withColumn(name, F.explode(steps))
         searches = searches.withColumn("block", _block(*map(F.col, sides))).drop(*sides)
-        return self._weigh(*(rows.drop("latitude", "longitude") for rows in (searches, events)))
-
-    def _weigh(self, searches: DataFrame, events: DataFrame) -> _Blocks:
-        """Find the blocks with more pairs, or more rows on one side, than a task should get."""
-        heavy = (
-            searches.select("block", "below")
-            .unionByName(events.select("block", "strength"), allowMissingColumns=True)
-            .groupBy("block")
-            .agg(
-                F.count("below").alias("searches"),
-                F.count("strength").alias("events"),
-                F.min("below").alias("lowest_bound"),
-                F.max("strength").alias("strongest"),
-            )
-            .where((F.col("searches") + 1.0) * (F.col("events") + 1.0) > self.task_pairs)
-            .checkpoint()
-        )
-        return _Blocks(searches, events, None if heavy.isEmpty() else heavy)
-
-    def _crowded(self, blocks: _Blocks, events: int) -> DataFrame | None:
-        """The heavy blocks with more than so many events and a few searches, if there are any."""
-        if blocks.heavy is None:
-            return None
-        crowded = blocks.heavy.where((F.col("events") > events) & (F.col("searches") > self.few))
-        return None if crowded.isEmpty() else crowded
-
-    def _join(self, blocks: _Blocks) -> DataFrame:
-        """Join on the block. Both sides of a heavy block are dealt into shares that all meet."""
-        searches, events, heavy = blocks
-        keys = ["block"]
-        if heavy is not None:
-            # No search gets anything from a block that is not stronger than its lower bound.
-            hopeless = (F.col("block") == F.col("_block")) & (F.col("strongest") <= F.col("above"))
-            limits = heavy.select(F.col("block").alias("_block"), "strongest")
-            searches = searches.join(limits, hopeless, "left_anti")
-            searches = self._deal(searches, heavy, "searches", "events")
-            events = self._deal(events, heavy, "events", "searches")
-            keys += ["_searches_share", "_events_share"]
-        searches, events = (fan_out(rows, keys) for rows in (searches, events))
-        return searches.join(events.hint("merge"), keys)
-
-    def _deal(self, rows: DataFrame, heavy: DataFrame, own: str, other: str) -> DataFrame:
-        """Give each row one share of its own side, and a copy for every share of the other."""
-
-        def shares(dealt: str, met: str) -> Column:
-            met_per_share = F.least(F.col(met) + 1, F.lit(math.sqrt(self.task_pairs)))
-            return F.greatest(F.ceil(F.col(dealt) * met_per_share / self.task_pairs), F.lit(1))
-
-        return lookup_join(rows, heavy.select("block", own, other), ["block"], "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), shares(own, other)).alias(f"_{own}_share"),
-            F.explode(F.sequence(F.lit(0), shares(other, own) - 1)).alias(f"_{other}_share"),
-        )
+        searches, events = (rows.drop("latitude", "longitude") for rows in (searches, events))
+        return Blocks.weigh(searches, events, self.limits)
 
-    def _matches(self, blocks: _Blocks) -> DataFrame:
+    def _matches(self, blocks: Blocks) -> DataFrame:
         distance = _squared_length(centre - F.col(axis) for axis, centre in _centre().items())
-        pairs = self._join(blocks).withColumn("distance", distance)
+        pairs = blocks.pairs().withColumn("distance", distance)
         return pairs.where(_within_bounds("", "") & (F.col("distance") <= self._reach))
 
-    def _found_events(self, blocks: _Blocks) -> DataFrame:
+    def _found_events(self, blocks: Blocks) -> DataFrame:
         wanted = ~F.col("counted") | (F.col("distance") < F.col("closest"))
         return _merge_found(self._matches(blocks).where(wanted).withColumn("weight", F.lit(1)))
 
-    def _refine(self, blocks: _Blocks, dense: DataFrame, level: int) -> tuple[DataFrame, _Blocks]:
+    def _refine(self, blocks: Blocks, dense: DataFrame, level: int) -> tuple[DataFrame, Blocks]:
         """Cut up the dense blocks. Returns the parts that count as a whole, and those to open."""
-        events = lookup_join(blocks.events, dense.select("block", "lowest_bound"), ["block"])
-        events = events.withColumn("part", self._part(level)).drop("lowest_bound").checkpoint()
+        events = blocks.look_up(blocks.events, dense.select("block", "lowest_bound"))
+        events = materialize(events.withColumn("part", self._part(level)).drop("lowest_bound"))
         boxes = events.groupBy("block", "part").agg(
             *(F.min(name).alias(f"low_{name}") for name in _DIMENSIONS),
             *(F.max(name).alias(f"high_{name}") for name in _DIMENSIONS),
@@ -236,10 +172,10 @@ class Neighbourhood:
         is_touched = _within_bounds("high_", "low_") & (near <= self._reach)
         is_whole = _within_bounds("low_", "high_") & (far <= self._reach)
 
-        visitors = lookup_join(blocks.searches, dense, ["block"], "left_semi")
+        visitors = blocks.look_up(blocks.searches, dense, "left_semi")
         # For sharing out the visits, a rough number of boxes per block will do.
-        as_boxes = dense.withColumn("events", F.lit(self.block_events))
-        visits = self._join(_Blocks(visitors, boxes, as_boxes)).where(is_touched)
+        as_boxes = dense.withColumn("events", F.lit(self.limits.box_events))
+        visits = replace(blocks, searches=visitors, events=boxes, busy=as_boxes).pairs()
         as_event = {"time_us": F.col("low_time_us"), "strength": F.col("high_strength")}
         whole = _merge_found(visits.where(is_whole).withColumns({**as_event, "distance": far}))
         whole = whole.checkpoint()
@@ -249,8 +185,8 @@ class Neighbourhood:
         done = done.select("search_no", "event_no", F.lit(True).alias("_done"))
         bounds = whole.groupBy("search_no").agg(F.min("distance").alias("_bound"))
         goes_on = ~F.col("counted") | (near < F.col("closest"))
-        onward = visits.withColumn("counted", F.col("counted") | is_whole).where(goes_on)
-        onward = lookup_join(onward, done, ["search_no", "event_no"], "left")
+        onward = visits.where(is_touched).withColumn("counted", F.col("counted") | is_whole)
+        onward = lookup_join(onward.where(goes_on), done, ["search_no", "event_no"], "left")
         onward = lookup_join(onward, bounds, ["search_no"], "left").withColumns(
             {
                 "counted": F.col("counted") | F.col("_done").isNotNull(),
@@ -258,8 +194,9 @@ class Neighbourhood:
                 "block": F.col("part"),
             }
         )
-        searches = onward.where(goes_on).select(*blocks.searches.columns).checkpoint()
-        return whole, self._weigh(searches, events.withColumn("block", F.col("part")).drop("part"))
+        searches = materialize(onward.where(goes_on).select(*blocks.searches.columns))
+        events = events.withColumn("block", F.col("part")).drop("part")
+        return whole, Blocks.weigh(searches, events, self.limits)
 
     def _part(self, level: int) -> Column:
         """The address of an event's block after so many refinements."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from emberquake.hazards import FIRE, QUAKE
 from emberquake.session import configure
+from emberquake.sources.folders import working_folder
 
 SCHEMAS = {
     "quake_polls": """
@@ -71,3 +72,12 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared folder. Use it for what a loop carries on.
+
+    ``checkpoint()`` keeps Spark's size estimate, which every join multiplies. After a few passes
+    that number has so many digits that planning never ends; a table starts from its real size.
+    """
+    return write_table(rows, f"{working_folder(rows.sparkSession)}/rows")

@@ -10,6 +10,7 @@ import pytest
 from emberquake.analytics import faults
 from emberquake.analytics.geocoding import Geocoder
 from emberquake.operators import joins
+from emberquake.operators.blocks import WorkLimits
 from emberquake.operators.nearest import SiteIndex, nearest_point
 from emberquake.operators.proximity import Neighbourhood
 from emberquake.operators.radius import lines_within_degrees, sites_within_km
@@ -162,7 +163,11 @@ def matches(search, events):
     }
 
 
-LIMITS = [{}, {"task_pairs": 300, "block_events": 8, "few": 2}, {"task_pairs": 300}]
+LIMITS = [
+    WorkLimits(),
+    WorkLimits(task_pairs=300, crowd=2, box_events=8, pass_pairs=0),
+    WorkLimits(task_pairs=300),
+]
 
 
 @pytest.mark.parametrize("limits", LIMITS, ids=["direct", "refined", "shared_out"])
@@ -175,7 +180,7 @@ def test_summaries_equal_brute_force(spark, swarm, limits):
         above=-math.inf,
         below=origins.strength,
     )
-    nearby = Neighbourhood(50, timedelta(hours=24), **limits)
+    nearby = Neighbourhood(50, timedelta(hours=24), limits)
 
     found = nearby.summarize(*map(spark.createDataFrame, (searches, swarm)), nearest=True)
 
@@ -204,7 +209,7 @@ def test_latest_match_equals_brute_force(spark, swarm, limits):
         above=swarm.strength,
         below=math.inf,
     )
-    nearby = Neighbourhood(50, timedelta(hours=24), **limits)
+    nearby = Neighbourhood(50, timedelta(hours=24), limits)
 
     found = nearby.latest(*map(spark.createDataFrame, (searches, swarm)))
 

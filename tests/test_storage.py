@@ -1,5 +1,6 @@
 """Writes are all or nothing, can be repeated, and never destroy what is there."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,8 @@ from emberquake import session
 from emberquake.sources.batches import BatchLog, KeyedTable
 from emberquake.sources.database import SETTINGS_PREFIX, Database
 from emberquake.sources.folders import staged, working_folder
-from emberquake.sources.tables import small_table, write_table
-from tests.support import rows_of
+from emberquake.sources.tables import materialize, small_table, write_table
+from tests.support import plan_of, rows_of
 
 
 def test_a_failed_batch_leaves_no_rows_and_can_be_written_again(spark, tmp_path):
@@ -50,6 +51,13 @@ def test_existing_folders_are_never_replaced(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/table").count() == 3
 
 
+def test_materializing_keeps_size_estimates_from_growing(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", plan_of(rows, "cost"))
+
+
 def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = working_folder(spark), working_folder(spark)
     assert first != second and session.shared_folder(spark) in first
