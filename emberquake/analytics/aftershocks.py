@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberquake.analytics.catalogue import each_once, measured
@@ -24,6 +24,11 @@ def _quakes(history: DataFrame) -> DataFrame:
     return each_once(measured(history), *SPOT, "magnitude", time_us).checkpoint()
 
 
+def _identical(quakes: DataFrame) -> GroupedData:
+    """The quakes that differ only in their id, which a search need not tell apart."""
+    return quakes.groupBy(*SPOT, "time_us", F.col("magnitude").alias("strength"))
+
+
 def aftershock_counts(
     history: DataFrame,
     min_magnitude: float = MAIN_SHOCK_MAGNITUDE,
@@ -43,7 +48,7 @@ def aftershock_counts(
         F.lit(-math.inf).alias("above"),
         F.col("magnitude").alias("below"),
     )
-    events = quakes.select(*SPOT, "time_us", F.col("magnitude").alias("strength"))
+    events = _identical(quakes).agg(F.count("*").alias("weight"))
     return (
         nearby.summarize(searches, events)
         .select("search_id.*", "event_count", "strongest")
@@ -70,11 +75,7 @@ def aftershock_sequences(history: DataFrame, nearby: Neighbourhood = AFTERSHOCK_
         F.col("magnitude").alias("above"),
         F.lit(math.inf).alias("below"),
     )
-    events = (
-        quakes.where(is_quake_alert())
-        .groupBy(*SPOT, "time_us", F.col("magnitude").alias("strength"))
-        .agg(F.min("id").alias("label"))
-    )
+    events = _identical(quakes.where(is_quake_alert())).agg(F.min("id").alias("label"))
     links = trace_roots(nearby.latest(searches, events).toDF("id", "parent_id"))
     return quakes.join(links, "id", "left").select(
         "id",

@@ -86,7 +86,7 @@ def refresh(
 def read_view(spark: SparkSession, output: str, name: str) -> DataFrame:
     """One view of the newest edition in ``output``."""
     editions = BatchLog(spark, output)
-    return spark.read.parquet(f"{editions.folder(editions.next_id() - 1)}/{name}")
+    return spark.read.parquet(f"{editions.folder(editions.last_id())}/{name}")
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:

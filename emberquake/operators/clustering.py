@@ -25,10 +25,12 @@ def k_means(spots: DataFrame, centres: Sequence[Centre], iterations: int) -> lis
     Each iteration is one aggregation that returns a row per centre. Ties go to the earlier
     centre, and a centre without spots stays where it is. Cache ``spots`` beforehand.
     """
+    if not centres:
+        return []
     weight = F.sum("weight")
     means = [F.sum(F.col(axis) * F.col("weight")) / weight for axis in ("latitude", "longitude")]
     nearest = _nearest_centre(len(centres))
-    for _ in range(iterations if centres else 0):
+    for _ in range(iterations):
         coordinates = ", ".join(f"{value!r}D" for centre in centres for value in centre[:2])
         # Kept from being folded into constants, the centres let every iteration reuse its code.
         assigned = spots.withColumn("_centres", once(F.expr(f"array({coordinates})")))

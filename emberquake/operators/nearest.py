@@ -9,18 +9,17 @@ are never shuffled while the cells fit a broadcast, and they may be a stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from emberquake.functions.geo import on_globe
 from emberquake.operators.joins import lookup_join, sized_join, union_all
+from emberquake.operators.quadtree import ADDRESS, FINEST_LEVEL, ROOT_DEGREES, split_cell
 from emberquake.session import run_together
+from emberquake.sources.tables import materialize
 
 # A cell is split while it has more candidates than this.
 CELL_SITES = 12
@@ -28,14 +27,6 @@ CELL_SITES = 12
 # The most sites that one task refines; larger cells are first split by several tasks.
 TASK_SITES = 200_000
 
-# Level 0 is four cells that meet at (0, 0). Each level halves the side, down to about 200 m.
-_ROOT_DEGREES = 256.0
-_FINEST_LEVEL = 17
-
-# Keeps every site within 1e-9 degrees of the nearest, and absorbs rounding.
-_TOLERANCE = 1e-8
-
-_ADDRESS = ("level", "row", "col")
 _OFF_GLOBE = "-1L"
 
 
@@ -52,7 +43,7 @@ class SiteIndex:
 
     @classmethod
     def build(cls, sites: DataFrame, task_sites: int = TASK_SITES) -> SiteIndex:
-        """Index sites with finite coordinates. Their first column orders a cell's candidates."""
+        """Index sites with finite coordinates. Of coinciding sites, the least first column wins."""
         count = sites.count()
         cells = _refine(sites, count, task_sites).checkpoint()
         (levels, listed), off_globe = run_together(
@@ -60,12 +51,12 @@ class SiteIndex:
             cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first,
             lambda: _off_globe_cell(sites, cells).checkpoint(),
         )
-        keyed = cells.select(F.expr(_key(*_ADDRESS)).alias("_cell"), "sites")
+        keyed = cells.select(F.expr(_key(*ADDRESS)).alias("_cell"), "sites")
         return cls(keyed.union(off_globe), sorted(levels), size=(listed or 0) + count)
 
     def candidates(self, spots: DataFrame) -> DataFrame:
         """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites."""
-        sides = {level: _ROOT_DEGREES / 2**level for level in self.levels}
+        sides = {level: ROOT_DEGREES / 2**level for level in self.levels}
         keys = ", ".join(
             _key(level, f"floor(latitude / {side}D)", f"floor(longitude / {side}D)")
             for level, side in sides.items()
@@ -99,7 +90,7 @@ def nearest_point(spots: DataFrame, index: SiteIndex) -> DataFrame:
 
 def _key(level: int | str, row: str, col: str) -> str:
     """SQL for a cell's address as one positive number."""
-    span = 2 << _FINEST_LEVEL
+    span = 2 << FINEST_LEVEL
     return f"(({level} + 1L) * {span} + {row}) * {span} + {col}"
 
 
@@ -110,7 +101,7 @@ def _off_globe_cell(sites: DataFrame, cells: DataFrame) -> DataFrame:
     with the same nearest site, unless the site is off the globe itself. At infinite distance all
     sites tie, and the first wins.
     """
-    side = _ROOT_DEGREES / F.pow(F.lit(2), "level")
+    side = ROOT_DEGREES / F.pow(F.lit(2), "level")
     reach_lat, reach_lon = (side * F.greatest(-F.col(at), F.col(at) + 1) for at in ("row", "col"))
     at_border = cells.where((reach_lat >= 90) | (reach_lon >= 180)).select(F.inline("sites"))
     inside = on_globe("lat", "lon")
@@ -126,101 +117,34 @@ def _refine(sites: DataFrame, count: int, task_sites: int) -> DataFrame:
     """The finished cells: ``level``, ``row``, ``col`` and ``sites``."""
     schema = StructType.fromDDL("level LONG, row LONG, col LONG")
     schema = schema.add("sites", ArrayType(sites.schema.toNullable()))
-
-    def split_once(cell: pa.Table) -> pa.Table:
-        return pa.concat_tables(_split(cell, cell_sites=0, depth=1))
-
-    def split_fully(cell: pa.Table) -> pa.Table:
-        return pa.concat_tables(_split(cell, CELL_SITES, _FINEST_LEVEL))
-
     members = (
         sites.select(F.lit(0).alias("level"), F.struct("*").alias("site"))
         .withColumn("row", F.explode(F.lit([-1, 0])))
         .withColumn("col", F.explode(F.lit([-1, 0])))
     )
-    # A site that loses within any share of a cell's sites loses within all of them, so an
-    # oversized cell can be split share by share.
-    for _ in range(_FINEST_LEVEL if count > task_sites else 0):
-        oversized = members.groupBy(*_ADDRESS).count().where(F.col("count") > task_sites)
+    if count > task_sites:
+        members = _split_oversized(members, task_sites, schema)
+    return members.groupBy(*ADDRESS).applyInArrow(lambda cell: split_cell(cell, CELL_SITES), schema)
+
+
+def _split_oversized(members: DataFrame, task_sites: int, schema: StructType) -> DataFrame:
+    """Split cells until each fits a task.
+
+    A site that loses within any share of a cell's sites loses within all of them, so a cell can
+    be split share by share.
+    """
+    share = F.pmod(F.xxhash64("site"), F.ceil(F.col("count") / task_sites))
+    for _ in range(FINEST_LEVEL):
+        oversized = members.groupBy(*ADDRESS).count().where(F.col("count") > task_sites)
         if oversized.isEmpty():
             break
-        share = F.pmod(F.xxhash64("site"), F.ceil(F.col("count") / task_sites))
         children = (
-            lookup_join(members, oversized, _ADDRESS)
+            lookup_join(members, oversized, ADDRESS)
             .withColumn("share", share)
-            .groupBy(*_ADDRESS, "share")
-            .applyInArrow(split_once, schema)
-            .select(*_ADDRESS, F.explode("sites").alias("site"))
+            .groupBy(*ADDRESS, "share")
+            .applyInArrow(lambda cell: split_cell(cell, cell_sites=0, depth=1), schema)
+            .select(*ADDRESS, F.explode("sites").alias("site"))
         )
-        others = lookup_join(members, oversized, _ADDRESS, "left_anti")
-        members = others.unionByName(children).checkpoint()
-    return members.groupBy(*_ADDRESS).applyInArrow(split_fully, schema)
-
-
-def _split(cell: pa.Table, cell_sites: int, depth: int) -> Iterator[pa.Table]:
-    """Quarter a cell, at most ``depth`` times over, and yield each level's finished cells."""
-    sites = cell["site"].combine_chunks()
-    sites = sites.sort(by=sites.type[0].name)
-    start = _coordinates(sites, "lat", "lon")
-    is_segment = sites.type.get_field_index("end_lat") >= 0
-    along = _coordinates(sites, "end_lat", "end_lon") - start if is_segment else None
-    level, row, col = (cell[name][0].as_py() for name in _ADDRESS)
-    last_level = min(level + depth, _FINEST_LEVEL)
-
-    # ``members`` lists the candidates of all open cells, one cell after the other.
-    corners = np.array([complex(col, row)])
-    counts, members = np.array([len(sites)]), np.arange(len(sites))
-    while True:
-        done = (counts <= cell_sites) | (level == last_level)
-        is_done = np.repeat(done, counts)
-        offsets = pa.array(np.append(0, np.cumsum(counts[done])), pa.int32())
-        yield pa.table(
-            {
-                "level": np.full(done.sum(), level),
-                "row": corners[done].imag.astype(np.int64),
-                "col": corners[done].real.astype(np.int64),
-                "sites": pa.ListArray.from_arrays(offsets, sites.take(members[is_done])),
-            }
-        )
-        if done.all():
-            return
-        level += 1
-        side = _ROOT_DEGREES / 2**level
-        corners = np.concatenate([2 * corners[~done] + step for step in (0, 1, 1j, 1 + 1j)])
-        counts, members = np.tile(counts[~done], 4), np.tile(members[~is_done], 4)
-        centres = (corners + (0.5 + 0.5j)) * side
-        needed = (abs(centres.imag) <= 90 + side / 2) & (abs(centres.real) <= 180 + side / 2)
-        offset = np.repeat(centres, counts) - start[members]
-        if is_segment:
-            offset = _from_segment(offset, along[members])
-        keep = _may_be_nearest(offset, counts, side, is_segment) & np.repeat(needed, counts)
-        counts = np.add.reduceat(keep, np.cumsum(counts) - counts)[needed]
-        corners, members = corners[needed], members[keep]
-
-
-def _coordinates(sites: pa.StructArray, lat: str, lon: str) -> np.ndarray:
-    """Plane vectors as complex numbers: longitude is the real part."""
-    return sites.field(lon).to_numpy() + 1j * sites.field(lat).to_numpy()
-
-
-def _from_segment(from_start: np.ndarray, along: np.ndarray) -> np.ndarray:
-    """Turn offsets from the start of a segment into offsets from its nearest point."""
-    share = np.divide(from_start, along, out=np.zeros_like(along), where=along != 0).real
-    return from_start - np.clip(share, 0, 1) * along
-
-
-def _may_be_nearest(
-    offset: np.ndarray, counts: np.ndarray, side: float, is_segment: bool
-) -> np.ndarray:
-    """Which candidates could beat, anywhere in their cell, the one that is nearest to its centre.
-
-    Between two points, the difference of the squared distances is linear in the spot, so its
-    extreme is at a corner. A segment can gain at most the squared half diagonal on top of that.
-    """
-    squared = offset.real**2 + offset.imag**2
-    firsts = np.cumsum(counts) - counts
-    least = np.repeat(np.minimum.reduceat(squared, firsts), counts)
-    winners = np.maximum.reduceat(np.where(squared == least, np.arange(len(offset)), 0), firsts)
-    apart = offset - np.repeat(offset[winners], counts)
-    gain = side * (abs(apart.real) + abs(apart.imag)) + is_segment * side**2 / 2
-    return squared <= least + gain + _TOLERANCE * (1 + least)
+        others = lookup_join(members, oversized, ADDRESS, "left_anti")
+        members = materialize(others.unionByName(children))
+    return members

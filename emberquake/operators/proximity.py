@@ -5,7 +5,7 @@ A *search* has a ``search_id``, ``latitude``, ``longitude``, an inclusive period
 to ``to_us``, and exclusive bounds ``above`` and ``below`` on the strength.
 
 Both are placed in blocks of space and time and meet in an equi-join on the block. The work in
-each block is counted beforehand. A heavy block is shared out among tasks, and a swarm is searched
+each block is counted beforehand. A large block is shared out among tasks, and a swarm is searched
 in a way that never lists most of its pairs.
 """
 
@@ -50,8 +50,8 @@ class Neighbourhood:
     def summarize(self, searches: DataFrame, events: DataFrame, nearest: bool = False) -> DataFrame:
         """For every ``search_id``: ``event_count``, ``first_us`` and ``strongest`` of its matches.
 
-        If an id has several searches, an event that matches any of them counts once. With
-        ``nearest``, the result also has ``nearest_km``.
+        An event counts as often as its ``weight`` says, but no more if several searches of the id
+        match it. With ``nearest``, the result also has ``nearest_km``.
 
         A crowded block is replaced by the bounding boxes of its parts. A box that lies wholly
         inside a search is counted from its totals; only those on the border are opened.
@@ -151,7 +151,7 @@ class Neighbourhood:
 
     def _found_events(self, blocks: Blocks) -> DataFrame:
         wanted = ~F.col("counted") | (F.col("distance") < F.col("closest"))
-        return _merge_found(self._matches(blocks).where(wanted).withColumn("weight", F.lit(1)))
+        return _merge_found(self._matches(blocks).where(wanted))
 
     def _refine(self, blocks: Blocks, dense: DataFrame, level: int) -> tuple[DataFrame, Blocks]:
         """Cut up the dense blocks. Returns the parts that count as a whole, and those to open."""
@@ -160,7 +160,7 @@ class Neighbourhood:
         boxes = events.groupBy("block", "part").agg(
             *(F.min(name).alias(f"low_{name}") for name in _DIMENSIONS),
             *(F.max(name).alias(f"high_{name}") for name in _DIMENSIONS),
-            F.count("*").alias("weight"),
+            F.sum("weight").alias("weight"),
             F.min("event_no").alias("event_no"),
         )
         gaps = [

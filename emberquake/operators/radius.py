@@ -21,6 +21,9 @@ from emberquake.functions.geo import (
 from emberquake.functions.numbers import is_finite
 from emberquake.operators.joins import sized_join
 
+# Finer cells would list a long segment too often.
+_LEAST_CELL_DEGREES = 0.5
+
 
 def sites_within_km(spots: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """One row per spot and site (``lat``, ``lon``) within the radius, with ``distance_km``."""
@@ -51,14 +54,15 @@ def lines_within_degrees(
     however many of its segments are near.
     """
     segment = F.struct("lat", "lon", "end_lat", "end_lon")
+    side = max(distance, _LEAST_CELL_DEGREES)
     reached = segments
     for cell, centre, start, limit in zip(CELL, SPOT, ("lat", "lon"), (90.0, 180.0)):
         low = F.greatest(F.least(start, f"end_{start}") - distance, F.lit(-limit))
         high = F.least(F.greatest(start, f"end_{start}") + distance, F.lit(limit))
-        reached = reached.where(low <= high).withColumn(cell, _steps(low, high, distance))
-        reached = reached.withColumn(centre, (F.col(cell) + 0.5) * distance)
+        reached = reached.where(low <= high).withColumn(cell, _steps(low, high, side))
+        reached = reached.withColumn(centre, (F.col(cell) + 0.5) * side)
     # A little over the distance plus half the diagonal of a cell.
-    from_centre = 1.71 * distance
+    from_centre = distance + 0.71 * side
     listings = (
         reached.where(segment_distance(segment) <= from_centre)
         .groupBy(*(F.col(cell).cast("int").alias(cell) for cell in CELL), line_id)
@@ -67,7 +71,7 @@ def lines_within_degrees(
     )
     size = listings.agg(F.sum(F.size("_segments"))).first()[0] or 0
     return (
-        sized_join(spots.select("*", *grid_cell(distance)), listings, CELL, size)
+        sized_join(spots.select("*", *grid_cell(side)), listings, CELL, size)
         .where(F.exists("_segments", lambda near: segment_distance(near) <= distance))
         .drop(*CELL, "_segments")
     )

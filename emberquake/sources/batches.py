@@ -34,9 +34,13 @@ class BatchLog:
         names = list_names(self.spark, self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
+    def last_id(self) -> int:
+        """The number of the last stored batch; -1 if there is none."""
+        return max(self.batch_ids(), default=-1)
+
     def next_id(self) -> int:
-        """The number after that of the last stored batch."""
-        return max(self.batch_ids(), default=-1) + 1
+        """The number for a new batch."""
+        return self.last_id() + 1
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store rows as a batch, unless it is stored already, and return the stored batch."""
@@ -99,9 +103,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot = self._snapshots.batch_ids()[-1:]
-        later = [number for number in self._changes.batch_ids() if [number] > snapshot]
-        folders = [*map(self._snapshots.folder, snapshot), *map(self._changes.folder, later)]
+        snapshot = self._snapshots.last_id()
+        folders = [self._changes.folder(at) for at in self._changes.batch_ids() if at > snapshot]
+        if snapshot >= 0:
+            folders.append(self._snapshots.folder(snapshot))
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
         return (
             self._spark.read.schema(self._stored_schema)

@@ -77,7 +77,9 @@ class Database:
         """
         with cached(_storable(rows)) as batch:
             ranges = offset_ranges(batch)
-            for attempt in range(1, attempts + 1 if ranges else 0):
+            if not ranges:
+                return
+            for attempt in range(1, attempts + 1):
                 stored = self.read(table, ranges).select(*MESSAGE_ADDRESS)
                 missing = batch.join(stored, list(MESSAGE_ADDRESS), "left_anti")
                 writer = missing.repartition(self.connections).write

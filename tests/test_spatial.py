@@ -83,6 +83,21 @@ def test_geocoder_has_no_distance_limit_and_loses_no_row(spark, places, country)
     assert [row[-1] for row in rows_of(located)] == ["Unknown", country, country, "Unknown"]
 
 
+def test_sites_that_always_tie_keep_the_index_small(spark):
+    one_spot = [{"place_id": at, "lat": 1.0, "lon": 2.0} for at in range(500, 0, -1)]
+    places = SiteIndex.build(table(spark, "places", one_spot).select("place_id", "lat", "lon"))
+    fan = [
+        {"fault_id": at, "trace": [{"lat": 0.0, "lon": 0.0}, {"lat": 1.0, "lon": at / 100}]}
+        for at in range(1, 51)
+    ]
+    lines = table(spark, "fault_lines", fan)
+    spot = frame(spark, [(-40.0, -30.0)], "id", "latitude", "longitude")
+
+    assert places.size < 600 and SiteIndex.build(faults.fault_segments(lines)).size < 30_000
+    assert rows_of(nearest_point(spot, places).select("site.place_id")) == [(1,)]
+    assert rows_of(faults.nearest_fault(spot, lines)) == [(0, 1, 50.0)]
+
+
 @pytest.fixture(scope="module")
 def fault_map(spark):
     """Random traces, quakes around them, and the distance of every quake to every trace."""
@@ -148,6 +163,7 @@ def swarm():
     return events.assign(
         time_us=generator.integers(0, 72, len(spots)) * HOUR_US,
         strength=generator.integers(0, 12, len(spots)) / 2,
+        weight=generator.integers(1, 4, len(spots)),
         label=[f"e{number}" for number in range(len(spots))],
     )
 
@@ -191,7 +207,7 @@ def test_summaries_equal_brute_force(spark, swarm, limits):
         expected.append(
             (
                 search_id,
-                len(events),
+                sum(event.weight for event in events),
                 min((event.time_us for event in events), default=None),
                 max((event.strength for event in events), default=None),
                 min((distance for _, distance in hits), default=None),
