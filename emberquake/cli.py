@@ -36,7 +36,10 @@ _HAZARDS = {hazard.name: hazard for hazard in HAZARDS}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except KeyboardInterrupt:
+        raise SystemExit("Stopped. A stage resumes from its checkpoints when run again.") from None
 
 
 def queries(_options: Namespace) -> None:

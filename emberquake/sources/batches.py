@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,9 +73,9 @@ class BatchLog:
 class KeyedTable:
     """A table in which each batch replaces the rows of the keys that it mentions.
 
-    A batch stores only its changes, so an update costs as much as the change and not as much as
-    the table. Every ``snapshot_every`` batches the table is also stored in full, which bounds
-    what a reader has to merge.
+    Batches are numbered from 0 without gaps. A batch stores only its changes, so an update costs
+    as much as the change and not as much as the table. Every ``snapshot_every`` batches the table
+    is also stored in full, which bounds what a reader has to merge.
     """
 
     def __init__(
@@ -104,9 +105,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot = self._snapshots.last_id()
-        folders = [self._changes.folder(at) for at in self._changes.batch_ids() if at > snapshot]
+        folders = list(map(self._changes.folder, takewhile(self._changes.has, count(snapshot + 1))))
         if snapshot >= 0:
             folders.append(self._snapshots.folder(snapshot))
+        if not folders:
+            return self._spark.createDataFrame([], self._stored_schema).drop("_batch_id")
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
         return (
             self._spark.read.schema(self._stored_schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,10 @@ def poll_feed(
     spark = pollers.sparkSession
     polls = BatchLog(spark, f"{folder}/polls")
     requests = fire_requests if hazard is FIRE else quake_requests
+    batch_ids = count(polls.next_id())
 
     def poll(*_tick: object) -> None:
-        batch_id = polls.next_id()
+        batch_id = next(batch_ids)
         planned = pollers.select(
             F.xxhash64(F.lit(batch_id), *pollers.columns).alias("poll_id"),
             F.current_timestamp().alias("polled_at"),

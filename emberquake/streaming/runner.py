@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_WATCH_SECONDS = 0.1
+_WATCH_SECONDS = 0.03
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,11 @@ class StreamJob:
                 checkpoint = f"{self.folder}/checkpoints/{name}"
                 running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
-                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+                # Sleeping here and not inside the JVM lets an interrupt stop the job cleanly.
+                time.sleep(_WATCH_SECONDS)
+                for ended in [query for query in running if not query.isActive]:
+                    running.remove(ended)
+                    ended.awaitTermination()
         finally:
             for query in running:
                 query.stop()
