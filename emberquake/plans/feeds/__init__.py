@@ -16,7 +16,7 @@ from emberquake.session import run_together
 from emberquake.sources import fire_feed, http, quake_feed
 from emberquake.sources.folders import working_folder
 from emberquake.sources.polls import FEED_ORDER, HTTP_OK
-from emberquake.sources.tables import load_table, write_table
+from emberquake.sources.tables import load_table, spread, write_table
 
 
 def fetch_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def fetch_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     quakes = http.quake_requests(load_table(spark, data_dir, "quake_polls"))
     fires = http.fire_requests(load_table(spark, data_dir, "fire_polls"))
-    requests = quakes.unionByName(fires, allowMissingColumns=True)
+    requests = spread(quakes.unionByName(fires, allowMissingColumns=True))
     responses = http.fetch(requests, http.recorded_response)
     stored = write_table(responses, f"{output or working_folder(spark)}/polls")
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))

@@ -100,13 +100,18 @@ class Database:
             connection.createStatement().executeUpdate(statement)
 
 
-def offset_ranges(messages: DataFrame) -> list[str]:
-    """One SQL condition per topic partition that spans the offsets of the messages."""
-    spans = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
-    return [
-        f'"msg_partition" = {partition} AND "msg_offset" BETWEEN {first} AND {last}'
-        for partition, first, last in spans.collect()
-    ]
+def offset_ranges(messages: DataFrame, range_rows: int = 1_000_000) -> list[str]:
+    """Disjoint SQL conditions that span the messages' offsets; several for a large partition."""
+    pieces = F.ceil(F.count("*") / range_rows)
+    spans = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"), pieces)
+    conditions = []
+    for partition, first, last, count in spans.collect():
+        width = (last - first) // count + 1
+        conditions += [
+            f'"msg_partition" = {partition} AND "msg_offset" BETWEEN {low} AND {low + width - 1}'
+            for low in range(first, last + 1, width)
+        ]
+    return conditions
 
 
 def _storable(rows: DataFrame) -> DataFrame:

@@ -137,7 +137,10 @@ def fresh_detections(detections: DataFrame, look_back: timedelta = LOOK_BACK) ->
 
 
 def normalize_fires(detections: DataFrame) -> DataFrame:
-    """Complete detections to fire records: unpadded ``acq_time``, ``location`` and ``msg_key``."""
-    return detections.withColumns(
-        {"acq_time": unpadded_time(), "location": location_text(), "msg_key": fire_key()}
-    )
+    """Complete detections to fire records: unpadded ``acq_time``, ``location`` and ``msg_key``.
+
+    A NaN coordinate becomes null, since the key does not tell the two apart either.
+    """
+    spot = {axis: nan_to_null(axis) for axis in SPOT}
+    texts = {"acq_time": unpadded_time(), "location": location_text(), "msg_key": fire_key()}
+    return detections.withColumns(spot | texts)

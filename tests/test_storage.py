@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberquake import session
 from emberquake.sources.batches import BatchLog, KeyedTable
-from emberquake.sources.database import SETTINGS_PREFIX, Database
+from emberquake.sources.database import MESSAGE_ADDRESS, SETTINGS_PREFIX, Database, offset_ranges
 from emberquake.sources.folders import staged, working_folder
 from emberquake.sources.tables import materialize, small_table, write_table
 from tests.support import plan_of, rows_of
@@ -78,6 +78,14 @@ def test_database_settings_stay_out_of_its_description(spark, tmp_path, settings
     assert "made-up" not in repr(database)
 
 
+def test_offset_ranges_split_a_large_partition_without_overlap(spark):
+    offsets = spark.range(5, 700, 7).toDF("msg_offset")
+    messages = offsets.withColumn("msg_partition", (F.col("msg_offset") > 30).cast("long"))
+    ranges = offset_ranges(messages, range_rows=30)
+    hits = sum(F.expr(condition.replace('"', "")).cast("int") for condition in ranges)
+    assert len(ranges) == 5 and rows_of(messages.select(hits).distinct()) == [(1,)]
+
+
 def test_database_takes_each_message_once(spark, tmp_path):
     def messages(*offsets):
         rows = [(offset // 3, offset, "a\0b", float("nan")) for offset in offsets]
@@ -89,3 +97,19 @@ def test_database_takes_each_message_once(spark, tmp_path):
         database.insert_new("events", batch)
     stored = database.read("events").select("msg_offset", "t", "x")
     assert rows_of(stored) == [(offset, "a\ufffdb", None) for offset in range(5)]
+
+
+def test_database_recovers_when_an_insert_meets_its_own_rows(spark, tmp_path, monkeypatch):
+    batch = spark.range(20).select(F.lit(0).cast("long"), "id").toDF(*MESSAGE_ADDRESS)
+    database = Database.from_settings(spark, str(tmp_path))
+    database.create_table("events", batch.schema)
+    database.insert_new("events", batch.where("msg_offset < 5"))
+    # The first look at the table misses those rows, as if a lost task committed them just after.
+    stale_reads, read = [batch.limit(0)], Database.read
+    monkeypatch.setattr(
+        Database, "read", lambda *arguments: stale_reads.pop() if stale_reads else read(*arguments)
+    )
+
+    database.insert_new("events", batch)
+
+    assert rows_of(database.read("events")) == rows_of(batch)
