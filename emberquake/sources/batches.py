@@ -97,6 +97,8 @@ class KeyedTable:
         """Apply a batch of changes, at most once per ``batch_id``, and return them as stored."""
         if batch_id is None:
             batch_id = self._changes.next_id()
+        elif batch_id > 0 and not self._changes.has(batch_id - 1):
+            raise ValueError(f"Batch {batch_id - 1} is missing from {self._changes.path}")
         stored = self._changes.append(self._stamped(rows, batch_id), batch_id)
         if (batch_id + 1) % self._snapshot_every == 0 and not self._snapshots.has(batch_id):
             self._snapshots.append(self._stamped(self.read(), batch_id), batch_id)

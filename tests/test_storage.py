@@ -37,6 +37,8 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_snapshots(spark, tmp_path
     table.upsert(rows(("a", 3)))
     table.upsert(rows(("b", 4), ("b", 5)))
     table.upsert(rows(("a", 99)), batch_id=1)
+    with pytest.raises(ValueError, match="Batch 3 is missing"):
+        table.upsert(rows(("a", 99)), batch_id=4)
 
     assert rows_of(table.read()) == [(None, 1), ("a", 3), ("b", 4), ("b", 5)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
