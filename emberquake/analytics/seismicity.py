@@ -100,8 +100,10 @@ def monthly_cells(history: DataFrame, years: range) -> DataFrame:
 def earlier_sum(value: Column | str, months: int | None = None) -> Column:
     """In :func:`monthly_cells`, a cell's total over so many preceding months, or all of them."""
     in_order = Window.partitionBy(*CELL).orderBy("month")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding if months is None else -months, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    so_far = F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.coalesce(so_far, F.lit(0))
+    # Spark adds a sliding frame up afresh for every row; two running totals are cheaper.
+    return total if months is None else total - F.lag(total, months, 0).over(in_order)
 
 
 def cell_month_activity(history: DataFrame, years: range) -> DataFrame:

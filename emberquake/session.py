@@ -61,7 +61,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session: UTC, a checkpoint folder and the preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     settings = dict(PREFERRED_SETTINGS)
-    if is_local(spark):
+    if is_one_machine(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         settings |= LOCAL_SETTINGS
         settings["spark.sql.shuffle.partitions"] = cores
@@ -74,8 +74,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors share this machine's disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether the tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
@@ -84,7 +89,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    if not is_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emberquake-"))
     return spark.sparkContext.getCheckpointDir()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberquake.functions.numbers import is_finite
-from emberquake.session import cached, is_local
+from emberquake.session import cached, is_one_process
 from emberquake.sources.folders import make_folder
 
 MESSAGE_ADDRESS = ("msg_partition", "msg_offset")
@@ -48,7 +48,7 @@ class Database:
         }
         if "url" in settings:
             return cls(spark, settings.pop("url"), settings)
-        if not is_local(spark):
+        if not is_one_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         path = urlparse(make_folder(spark, fallback_folder)).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")

@@ -1,5 +1,8 @@
 """Fetching and parsing the two feeds. All feed content and the key are made up."""
 
+import io
+from urllib.error import HTTPError
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +100,13 @@ def test_fetch_records_failures_and_never_shows_the_key(planned_polls, tmp_path)
 def test_fetch_keeps_bytes_that_are_not_text(planned_polls):
     responses = http.fetch(planned_polls, lambda request: (200, b"\xff\x00"))
     assert rows_of(responses.select(F.col("body").cast("binary"))) == [(b"\xff\x00",)] * 2
+
+
+def test_a_refusal_keeps_its_status_and_page(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(f"No: {url}".encode()))
+
+    monkeypatch.setattr(http, "urlopen", refuse)
+    transport = http.HttpTransport("made-up-key", fire_url="https://example.org")
+    answer = transport({"hazard": "fire", "request_path": "P"})
+    assert answer == (429, b"No: https://example.org/<key>/P")
