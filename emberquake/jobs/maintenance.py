@@ -75,7 +75,7 @@ def catch_up_quakes(archive: BatchLog, messages: DataFrame) -> DataFrame:
     order = ["sent_at", "msg_partition", "msg_offset"]
     published = decode_messages(messages, QUAKE).select(*QUAKE.archive_schema.names, *order)
     firsts = first_per_key(published.dropna(subset="id"), ["id"], order)
-    missing = unseen(firsts, archive.read("id STRING"), ["id"]).checkpoint()
+    missing = unseen(firsts, archive.read("id STRING"), ["id"], unique=True).checkpoint()
     archive.append(missing.select(*QUAKE.archive_schema.names))
     return missing
 
@@ -83,10 +83,13 @@ def catch_up_quakes(archive: BatchLog, messages: DataFrame) -> DataFrame:
 def backfill_fires(archive: BatchLog, detections: DataFrame) -> DataFrame:
     """Append the first sighting of every detection that the archive lacks; return those rows."""
     key = ["acquired_at", *SPOT]
-    firsts = first_per_key(located_fires(detections).dropna(subset="acquired_at"), key, FEED_ORDER)
-    archived = located_fires(archive.read(FIRE.archive_schema))
+    usable = located_fires(detections).dropna(subset="acquired_at")
+    firsts = first_per_key(usable, key, FEED_ORDER).checkpoint()
+    # A backfill covers days and the archive years; this filter lets the scan skip the rest.
+    days = firsts.agg(F.min("acq_date"), F.max("acq_date")).first()
+    archived = archive.read(FIRE.archive_schema).where(F.col("acq_date").between(*days))
     archived = archived.withColumn("acquired_at", once(acquisition_time()))
-    missing = normalize_fires(unseen(firsts, archived, key))
+    missing = normalize_fires(unseen(firsts, archived, key, unique=True))
     return archive.append(missing.select(*FIRE.fields, FIRE.event_time().alias("event_time")))
 
 

@@ -32,9 +32,17 @@ def sized_join(
     return lookup_join(rows, lookup, keys, how)
 
 
-def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``seen``, where keys may repeat any number of times."""
-    return lookup_join(rows, seen.select(*keys).distinct(), keys, "left_anti")
+def unseen(
+    rows: DataFrame, seen: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """The rows whose key does not occur in ``seen``, where keys may repeat any number of times.
+
+    Promising that ``rows`` are ``unique`` by key spares the shuffles that guard against skew.
+    """
+    known = seen.select(*keys).distinct()
+    if unique:
+        return rows.join(known, list(keys), "left_anti")
+    return lookup_join(rows, known, keys, "left_anti")
 
 
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -105,7 +105,7 @@ class NewFires(_RememberingFilter):
         if not stored:
             return fresh
         known = self._spark.read.schema(fresh.select(*self._keys).schema).parquet(*stored)
-        return unseen(fresh, known, self._keys).checkpoint()
+        return unseen(fresh, known, self._keys, unique=self._cap is None).checkpoint()
 
 
 class NewQuakes(_RememberingFilter):
