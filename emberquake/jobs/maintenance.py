@@ -1,4 +1,4 @@
-"""Repair and reorganise the archives. Every job can be run again after a failure."""
+"""Repair and reorganise the archives. A merge or conversion that runs again adds nothing twice."""
 
 from __future__ import annotations
 

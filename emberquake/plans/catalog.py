@@ -30,17 +30,20 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == area.__name__ and name[0] != "_"
 }
 
-_SHARED_SQL = Path(__file__).with_name("shared")
+_PLANS = Path(__file__).parent
+_SHARED_SQL = _PLANS / "shared"
+_STATEMENTS = {path.stem: path for path in _PLANS.glob("*/*.sql") if path.parent != _SHARED_SQL}
 
 
 def sql_for(name: str) -> str | None:
-    """The query's result stated in DuckDB SQL over the same tables, if it can be.
+    """The DuckDB statement of that name over the same tables, if there is one.
 
-    A file that starts with ``-- uses: a, b AS c`` can read ``shared/a.sql`` and ``shared/b.sql``
-    as the tables ``a`` and ``c``.
+    A statement named after a query gives that query's result. The others give the exact figures
+    that an approximate, iterative or learned result is checked against. A file that starts with
+    ``-- uses: a, b AS c`` can read ``shared/a.sql`` and ``shared/b.sql`` as the tables ``a``
+    and ``c``.
     """
-    path = Path(inspect.getfile(QUERIES[name])).with_name(f"{name}.sql")
-    return _with_shared_tables(path) if path.exists() else None
+    return _with_shared_tables(_STATEMENTS[name]) if name in _STATEMENTS else None
 
 
 def _with_shared_tables(path: Path) -> str:

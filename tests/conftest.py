@@ -10,9 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from emberquake.plans.catalog import sql_for
 from emberquake.session import create_session
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import write_tables
+from tests.support import rows_of, run_sql, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -52,6 +53,12 @@ def tables_of(
     return folder
 
 
+@pytest.fixture
+def exact(tables_of: Callable[[str], str], dataset: str) -> Callable[[str], list[tuple]]:
+    """The rows that one of the library's SQL statements gives on the dataset."""
+    return lambda name: rows_of(run_sql(sql_for(name), tables_of(dataset)))
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -4,7 +4,6 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -12,21 +11,11 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from emberquake.forecasting.lstm import Lstm
 from emberquake.plans import forecasts
-from tests.support import assert_same_rows, rows_of, run_sql, utc
+from tests.support import assert_same_rows, rows_of, utc
 
 HOTSPOT_QUERIES = [forecasts.hotspot_forecast, forecasts.recurrent_hotspot_forecast]
 COUNT_QUERIES = [forecasts.risk_zone_forecast, forecasts.region_count_forecast]
 
-CELL_MONTHS = """
-    WITH months AS (
-      SELECT floor(latitude / 5) AS lat, floor(longitude / 5) AS lon,
-        date_trunc('month', event_time)::DATE AS start,
-        count(DISTINCT id) FILTER (magnitude > 3.5) AS strong
-      FROM quake_history
-      WHERE isfinite(magnitude + latitude + longitude)
-        AND abs(latitude) <= 90 AND abs(longitude) <= 180
-      GROUP BY ALL)"""
-
 
 @pytest.fixture(scope="module")
 def outcome(spark, tables_of, tmp_path_factory):
@@ -41,45 +30,23 @@ def outcome(spark, tables_of, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", HOTSPOT_QUERIES)
-def test_hotspot_cases_are_the_known_cells(outcome, tables_of, dataset, query):
-    cases = f"""{CELL_MONTHS},
-        cells AS (
-          SELECT lat, lon, list(start) FILTER (strong > 0) AS hot,
-            count(*) FILTER (strong > 0 AND year(start) BETWEEN 2014 AND 2022) / 108 AS baseline,
-            make_date(2023, unnest(range(1, 13)), 1) AS month_start
-          FROM months GROUP BY lat, lon HAVING year(min(start)) < 2023)
-        SELECT lat, lon, month_start, coalesce(month_start IN hot, false), baseline FROM cells"""
+def test_hotspot_cases_are_the_known_cells(outcome, exact, dataset, query):
     found = rows_of(outcome(query, dataset)[0])
-    assert_same_rows([row[:-1] for row in found], rows_of(run_sql(cases, tables_of(dataset))))
+    expected = [case for case in exact("hotspot_cases") if case[2].year == 2023]
+    assert_same_rows([row[:-1] for row in found], expected)
     assert all(0 <= row[-1] <= 1 for row in found)
 
 
-def test_risk_zones_are_the_known_cells_in_order_of_risk(outcome, tables_of, dataset):
-    cases = f"""{CELL_MONTHS}
-        SELECT lat, lon, sum(if(year(start) BETWEEN 2021 AND 2023, strong, 0))::BIGINT,
-          sum(if(year(start) BETWEEN 2018 AND 2020, strong, 0))::BIGINT
-        FROM months GROUP BY lat, lon HAVING year(min(start)) < 2021"""
+def test_risk_zones_are_the_known_cells_in_order_of_risk(outcome, exact, dataset):
     found = rows_of(outcome(forecasts.risk_zone_forecast, dataset)[0])
-    assert_same_rows([row[:4] for row in found], rows_of(run_sql(cases, tables_of(dataset))))
+    assert_same_rows([row[:4] for row in found], exact("risk_zone_cases"))
     by_risk = sorted(found, key=lambda row: -row[4])
     assert [row[5] for row in by_risk] == list(range(1, len(found) + 1))
 
 
-def test_region_cases_are_the_known_regions(outcome, tables_of, dataset):
-    distinct = "SELECT DISTINCT id, place, date_trunc('month', event_time)::DATE FROM quake_history"
-    months = {}
-    for _, place, month in rows_of(run_sql(distinct, tables_of(dataset))):
-        region = place.rpartition(",")[2].strip() if "," in (place or "") else "Unknown"
-        months.setdefault(region, []).append(month)
-    june, *ahead = (utc(f"2023-{month:02}-01").date() for month in range(6, 13))
-    expected = [
-        (region, month, seen.count(month), seen.count(june))
-        for region, seen in months.items()
-        for month in ahead
-        if min(seen) <= june
-    ]
+def test_region_cases_are_the_known_regions(outcome, exact, dataset):
     found = rows_of(outcome(forecasts.region_count_forecast, dataset)[0])
-    assert_same_rows([row[:4] for row in found], expected)
+    assert_same_rows([row[:4] for row in found], exact("region_count_cases"))
     assert all(0 <= row[4] < np.inf for row in found)
 
 
@@ -125,10 +92,11 @@ def test_the_saved_model_can_be_loaded(outcome):
     assert GeneralizedLinearRegressionModel.load(f"{output}/model").coefficients[0] > 0
 
 
-def test_backtest_errors_follow_from_the_stored_cases(outcome, dataset):
+def test_backtest_errors_follow_from_the_stored_cases(outcome, exact, dataset):
     scores, output = outcome(forecasts.hotspot_backtest, dataset)
-    cases = pd.read_parquet(output / "cases")
-    expected = []
+    stored = pq.read_table(output / "cases")
+    assert_same_rows([row[:5] for row in rows_of(stored)], exact("hotspot_cases"))
+    cases, expected = stored.to_pandas(), []
     for year in (2021, 2022, 2023):
         tested = cases[cases.test_year == year]
         errors = tested[["baseline", "probability"]].sub(tested.observed, axis=0).pow(2).mean()

@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
-from math import floor, isfinite
+from math import floor
 
 import numpy as np
 import pytest
@@ -12,10 +12,7 @@ from emberquake.analytics import wildfires
 from emberquake.plans import dashboard, history, impact
 from emberquake.sources.tables import load_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
-
-ON_GLOBE = "isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180"
-EPICENTRES = f"SELECT DISTINCT latitude, longitude, id FROM quake_history WHERE {ON_GLOBE}"
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -23,15 +20,8 @@ def folder(tables_of, dataset):
     return tables_of(dataset)
 
 
-def wrapped_cell(latitude, longitude, per_degree):
-    longitude = -180 if longitude == 180 else longitude
-    return floor(latitude * per_degree), floor(longitude * per_degree)
-
-
-def test_fire_complexes(spark, folder):
-    located = f"FROM fire_archive WHERE {ON_GLOBE} AND event_time IS NOT NULL"
-    fires = rows_of(run_sql(f"SELECT event_time, latitude, longitude {located}", folder))
-    nodes = Counter((time.toordinal(), *wrapped_cell(lat, lon, 16)) for time, lat, lon in fires)
+def test_fire_complexes(spark, folder, exact):
+    nodes = {(day.toordinal(), *cell): count for day, *cell, count in exact("burning_cell_days")}
     expected = [
         (
             date.fromordinal(min(area)[0]),
@@ -45,33 +35,25 @@ def test_fire_complexes(spark, folder):
     assert_same_rows(rows_of(impact.fire_complexes(spark, folder)), expected)
 
 
-def test_seismic_zones(spark, folder):
-    quakes = rows_of(run_sql(EPICENTRES, folder))
-    cells = Counter((0, *wrapped_cell(lat, lon, 2)) for lat, lon, _ in quakes)
+def test_seismic_zones(spark, folder, exact):
+    cells = {(0, *cell): count for *cell, count in exact("dense_cells")}
     expected = [
         (*cell[1:], cells[cell], *min(zone)[1:], len(zone), sum(map(cells.get, zone)))
-        for zone in brute_force.flood_fill({cell for cell in cells if cells[cell] >= 3}, 720)
+        for zone in brute_force.flood_fill(set(cells), 720)
         for cell in zone
     ]
     assert_same_rows(rows_of(history.seismic_zones(spark, folder)), expected)
 
 
-def test_hotspot_centers(spark, folder):
-    spots = np.array([row[:2] for row in rows_of(run_sql(EPICENTRES, folder))])
+def test_hotspot_centers(spark, folder, exact):
+    spots = np.array(exact("epicentres"))
     found = history.hotspot_centers(spark, folder)
     assert_same_rows(rows_of(found), brute_force.hotspot_centres(spots))
 
 
-def test_distinct_fires_are_within_five_percent(spark, folder):
-    exact = """
-        SELECT coalesce(event_time::DATE::TEXT, 'all'), count(*),
-          count(DISTINCT (acq_date, acq_time, latitude, longitude)),
-          count(DISTINCT (latitude, longitude))
-        FROM fire_archive
-        WHERE isfinite(latitude + longitude) AND event_time || acq_date || acq_time IS NOT NULL
-        GROUP BY ROLLUP (event_time::DATE)"""
+def test_distinct_fires_are_within_five_percent(spark, folder, exact):
     estimates = rows_of(impact.approx_distinct_fires(spark, folder))
-    for estimate, truth in zip(estimates, rows_of(run_sql(exact, folder)), strict=True):
+    for estimate, truth in zip(estimates, exact("exact_distinct_fires"), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
@@ -85,47 +67,36 @@ def test_distinct_estimates_ignore_repeats_and_partitioning(spark, folder):
     assert estimates(fires.union(fires).repartition(5)) == estimates(fires)
 
 
-def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
-    values = defaultdict(list)
-    quakes = run_sql("SELECT DISTINCT place, magnitude, depth, id FROM quake_history", folder)
-    for place, *numbers, _ in rows_of(quakes):
-        region = place.rpartition(",")[2].strip() if "," in (place or "") else "Unknown"
-        for metric, number in zip(("magnitude", "depth"), numbers):
-            if number is not None and isfinite(number):
-                values[region, metric].append(number)
+def test_quantiles_are_within_one_percent_of_their_rank(spark, folder, exact):
+    values = {row[:2]: row[2] for row in exact("sorted_region_values")}
 
     found = rows_of(history.approx_quake_quantiles(spark, folder))
 
     wanted = [(*key, pct) for key in sorted(values) for pct in (50, 90, 99)]
     assert [row[:3] for row in found] == wanted
     for region, metric, pct, count, estimate in found:
-        ordered = sorted(values[region, metric])
+        ordered = values[region, metric]
         first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
         slack = count / 100 + 1
         assert count == len(ordered) and first <= last
         assert first - slack <= count * pct / 100 <= last + slack
 
 
-def test_frequent_places_are_complete_and_close(spark, folder):
-    counted = "SELECT place, count(*) FROM quake_archive WHERE place IS NOT NULL GROUP BY place"
-    exact = dict(rows_of(run_sql(counted, folder)))
-    total = sum(exact.values())
+def test_frequent_places_are_complete_and_close(spark, folder, exact):
+    truth = dict(exact("exact_place_counts"))
+    total = sum(truth.values())
 
     found = rows_of(impact.frequent_quake_places(spark, folder))
 
-    assert {place for place in exact if exact[place] >= 0.002 * total} <= {row[0] for row in found}
+    assert {place for place in truth if truth[place] >= 0.002 * total} <= {row[0] for row in found}
     for place, count, total_rows in found:
-        assert total_rows == total and exact[place] >= 0.001 * total
-        assert abs(count - exact[place]) <= 0.001 * total
+        assert total_rows == total and truth[place] >= 0.001 * total
+        assert abs(count - truth[place]) <= 0.001 * total
 
 
-def test_scatter_sample_represents_each_stratum(spark, folder):
-    recent = """
-        SELECT id, depth, magnitude, event_time FROM quake_archive
-        WHERE isfinite(magnitude) AND isfinite(depth) AND NOT isnan(latitude + longitude)
-          AND event_time > TIMESTAMPTZ '2024-01-29 18:00:00+00'"""
+def test_scatter_sample_represents_each_stratum(spark, folder, exact):
     strata, draws = defaultdict(list), defaultdict(list)
-    for row in rows_of(run_sql(recent, folder)):
+    for row in exact("scatter_population"):
         strata[floor(row[2])].append(row)
     for stratum, number, size, weight, *row in rows_of(dashboard.scatter_sample(spark, folder)):
         draws[stratum].append(tuple(row))
