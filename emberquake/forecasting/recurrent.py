@@ -22,55 +22,73 @@ from emberquake.session import cached
 
 # The grid has about 2,700 cells, so a shard holds a few hundred sequences at most.
 SHARDS = 8
-LOCAL_STEPS = 8
-LEARNING_RATE = 1.0
-MOMENTUM = 0.8
+LOCAL_STEPS = 10
+LEARNING_RATE = 0.02
+
+# How slowly Adam forgets the mean and the mean square of the gradient.
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 _NETWORK = Lstm(INPUT_WIDTH)
 
 
 def forecast_year(cases: DataFrame, year: int, model_path: str, passes: int = 4) -> DataFrame:
     """Month-ahead forecasts for a year, from a network trained on the years before and saved."""
-    sharded = cases.withColumn("shard", F.pmod(F.xxhash64(*CELL), F.lit(SHARDS)))
-    weights = train(sharded.where(F.col("year") < year), passes)
-    model = cases.sparkSession.createDataFrame(pa.table({"weights": [weights]}))
-    model.write.parquet(model_path)
+    weights = train(cases.where(F.col("year") < year), passes)
+    cases.sparkSession.createDataFrame(pa.table({"weights": [weights]})).write.parquet(model_path)
+    return predict_year(cases, year, model_path)
+
+
+def predict_year(cases: DataFrame, year: int, model_path: str) -> DataFrame:
+    """Month-ahead forecasts for a year from a saved network."""
+    saved = cases.sparkSession.read.schema("weights ARRAY<DOUBLE>").parquet(model_path)
+    weights = np.array(saved.first().weights)
 
     def score(shard: pa.Table) -> pa.Table:
         shard, inputs = _sequences(shard)
         return shard.append_column("prediction", [_NETWORK.predict(weights, inputs).ravel()])
 
-    schema = StructType(list(sharded.schema)).add("prediction", "double")
-    scored = sharded.where(F.col("year") <= year).groupBy("shard").applyInArrow(score, schema)
+    shards = _in_shards(cases.where(F.col("year") <= year))
+    schema = StructType(list(shards.schema)).add("prediction", "double")
+    scored = shards.groupBy("shard").applyInArrow(score, schema)
     return as_forecast(scored.where(F.col("is_case") & (F.col("year") == year)))
 
 
 def train(cases: DataFrame, passes: int) -> np.ndarray:
     """The network's weights after so many passes of local descent and averaging."""
     weights = _NETWORK.initial_weights()
-    with cached(cases.repartition(SHARDS, "shard")) as shards:
+    mean = F.sum(F.col("weight") * F.col("cases")) / F.sum("cases")
+    with cached(_in_shards(cases)) as shards:
         for _ in range(passes):
             improved = shards.groupBy("shard").applyInArrow(
                 _descend_from(weights), "position LONG, weight DOUBLE, cases LONG"
             )
-            mean = F.sum(F.col("weight") * F.col("cases")) / F.sum("cases")
             averaged = improved.where(F.col("cases") > 0).groupBy("position").agg(mean).collect()
-            weights = np.array([weight for _, weight in sorted(averaged)] or weights)
+            if not averaged:
+                break
+            weights = np.array([weight for _, weight in sorted(averaged)])
     return weights
 
 
+def _in_shards(cases: DataFrame) -> DataFrame:
+    shard = F.pmod(F.xxhash64(*CELL), F.lit(SHARDS))
+    return cases.withColumn("shard", shard).repartition(SHARDS, "shard")
+
+
 def _descend_from(start: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    """A task that takes a few steps of gradient descent with momentum on its shard."""
+    """A task that takes a few steps of Adam (Kingma and Ba, 2015) on its shard."""
 
     def descend(shard: pa.Table) -> pa.Table:
         shard, inputs = _sequences(shard)
         labels, counts = (
             shard[name].to_numpy().reshape(inputs.shape[:2]) for name in ("label", "is_case")
         )
-        weights, velocity = start, 0.0
-        for _ in range(LOCAL_STEPS):
-            velocity = MOMENTUM * velocity + _NETWORK.gradient(weights, inputs, labels, counts)
-            weights = weights - LEARNING_RATE * velocity
+        weights, mean, square = start, 0.0, 0.0
+        for step in range(1, LOCAL_STEPS + 1):
+            gradient = _NETWORK.gradient(weights, inputs, labels, counts)
+            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
+            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
+            scale = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8
+            weights = weights - LEARNING_RATE * mean / (1 - _MEAN_DECAY**step) / scale
         cases = np.full(len(weights), counts.sum())
         return pa.table({"position": np.arange(len(weights)), "weight": weights, "cases": cases})
 

@@ -11,7 +11,8 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from emberquake.forecasting.lstm import Lstm
 from emberquake.plans import forecasts
-from tests.support import assert_same_rows, rows_of, utc
+from tests.samples import quake
+from tests.support import assert_same_rows, rows_of, utc, write_tables
 
 HOTSPOT_QUERIES = [forecasts.hotspot_forecast, forecasts.recurrent_hotspot_forecast]
 COUNT_QUERIES = [forecasts.risk_zone_forecast, forecasts.region_count_forecast]
@@ -92,6 +93,20 @@ def test_the_saved_model_can_be_loaded(outcome):
     assert GeneralizedLinearRegressionModel.load(f"{output}/model").coefficients[0] > 0
 
 
+def test_the_network_learns_a_rhythm_that_a_plain_rate_cannot(spark, tmp_path):
+    # Every cell is hot in every third month, each in its own phase.
+    quakes = [
+        quake(f"{cell}-{day}", 4.0, longitude=cell * 15.0, event_time=utc(day))
+        for cell in range(-12, 12)
+        for year in range(2014, 2024)
+        for day in (f"{year}-{month:02}-15" for month in range(1 + cell % 3, 13, 3))
+    ]
+    folder = write_tables(tmp_path, {"quake_history": quakes})
+    cases = forecasts.recurrent_hotspot_forecast(spark, folder).toArrow().to_pandas()
+    errors = cases[["probability", "baseline"]].sub(cases.observed, axis=0).pow(2).mean()
+    assert errors.probability < errors.baseline / 2
+
+
 def test_backtest_errors_follow_from_the_stored_cases(outcome, exact, dataset):
     scores, output = outcome(forecasts.hotspot_backtest, dataset)
     stored = pq.read_table(output / "cases")
