@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,6 +39,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing one is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename a folder. An existing target is an error."""
     file_system, destination = _locate(spark, target)
