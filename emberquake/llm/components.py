@@ -1,0 +1,49 @@
+"""Connected components of a graph of any size, by alternating large and small stars.
+
+See Kiveris and others, "Connected components in MapReduce and beyond" (2014).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberquake.llm.corpus import settle
+from emberquake.operators.joins import lookup_join
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For each ``node`` but the smallest of a component, that smallest one as its ``root``.
+
+    ``links`` has the same two columns, with ``root`` below ``node``. No step gathers a node's
+    neighbours: minima are aggregated before the shuffle, and the joins can split a hub.
+    """
+    links = settle(links.distinct())
+    while not _are_stars(links):
+        links = settle(_small_star(_large_star(links)))
+    return links
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link to the least neighbour of that end."""
+    above = _least_neighbours(links).withColumnRenamed("node", "root")
+    moved = lookup_join(links, above, ["root"], "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all its lower neighbours, to the least of those neighbours."""
+    upper_end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    joined = lookup_join(links, _least_neighbours(links), ["node"])
+    return joined.select(upper_end.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two roots, or has a root and is one."""
+    ends = links.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (node, has_root, is_root)")
+    roles = ends.groupBy("node").agg((F.sum("has_root") + F.max("is_root")).alias("roles"))
+    return roles.filter(F.col("roles") > 1).count() == 0
