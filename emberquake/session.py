@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,7 +25,11 @@ APPLICATION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# For any session, but only where it has made no choice of its own.
+# A micro-batch reads files of about this many bytes at most; by default one split for each core.
+BATCH_BYTES_SETTING = "spark.emberquake.stream.batchBytes"
+_SPLIT_BYTES = 128 << 20
+
+# For those sessions and for the streams that the library starts, where no other choice was made.
 PREFERRED_SETTINGS = {
     # Size estimates are far too low once bodies are parsed and exploded, so a join side is
     # broadcast automatically only after adaptive execution has measured it.
@@ -47,31 +52,57 @@ LOCAL_SETTINGS = {
     ),
 }
 
+_settings_lock = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start or join a session and prepare it for this library."""
+    """Start or join a session, and tune it for this library."""
     builder = SparkSession.builder.appName("emberquake")
     builder = builder.config(map=APPLICATION_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    for name, value in _missing_preferences(spark).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare an existing session: UTC, a checkpoint folder and the preferred settings."""
+    """Give any session what right results need, UTC and a checkpoint folder, and nothing else."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return spark
+
+
+@contextmanager
+def preferred_settings(spark: SparkSession) -> Iterator[None]:
+    """Tune a session for the length of a block. A stream that starts in it keeps the settings."""
+    with _settings_lock:
+        missing = _missing_preferences(spark)
+        try:
+            for name, value in missing.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
+def _missing_preferences(spark: SparkSession) -> dict[str, str]:
     settings = dict(PREFERRED_SETTINGS)
     if is_one_machine(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         settings |= LOCAL_SETTINGS
         settings["spark.sql.shuffle.partitions"] = cores
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return spark
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch. A backlog is worked off in several, and nothing is dropped."""
+    default = _SPLIT_BYTES * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
 
 
 def is_one_machine(spark: SparkSession) -> bool:

@@ -5,17 +5,33 @@ from types import SimpleNamespace
 
 import pytest
 
-from emberquake.session import configure, run_together, shared_folder
+from emberquake.session import (
+    PREFERRED_SETTINGS,
+    create_session,
+    preferred_settings,
+    run_together,
+    shared_folder,
+)
+from emberquake.sources.tables import load_table
 
 
 def test_only_the_time_zone_overrides_the_sessions_own_choice(spark, settings):
     settings("spark.sql.session.timeZone", "Asia/Kolkata")
     settings("spark.sql.autoBroadcastJoinThreshold", "1m")
-    configure(spark)
+    create_session()
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "1m"
 
 
+def test_reading_and_streaming_leave_a_foreign_session_untuned(spark, tables_of):
+    foreign = spark.newSession()
+    load_table(foreign, tables_of("awkward"), "places")
+    with preferred_settings(foreign):
+        assert {name: foreign.conf.get(name) for name in PREFERRED_SETTINGS} == PREFERRED_SETTINGS
+    assert {foreign.conf.get(name, None) for name in PREFERRED_SETTINGS} == {None}
+    assert foreign.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
