@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Spark's casts are lenient ("2024" is a timestamp to them), so the shape is checked first.
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = _DAY + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_INSTANT = _DAY + r"T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _HHMM = r"^(\d|([01]?\d|2[0-3])?[0-5]\d)\z"
 
 # Epoch milliseconds at the start of year 1 and the end of year 9999.
@@ -36,8 +36,10 @@ def epoch_ms_to_iso(milliseconds: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """An ISO 8601 instant with offset, with or without fraction; null for anything else."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    """An ISO 8601 instant with offset, with or without seconds; null for anything else."""
+    lacks_seconds = F.substring(text, 17, 1) != ":"
+    complete = F.when(lacks_seconds, F.overlay(text, F.lit(":00"), 17, 0)).otherwise(text)
+    return F.when(text.rlike(_INSTANT), complete.try_cast("timestamp"))
 
 
 def parse_day(text: Column) -> Column:

@@ -16,6 +16,7 @@ SELECT file_path,
   nullif(try_cast(cell[14] AS DOUBLE), 'NaN') AS gap,
   nullif(try_cast(cell[15] AS DOUBLE), 'NaN') AS rms,
   CASE WHEN regexp_full_match(time_str, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
-       THEN try_cast(time_str AS TIMESTAMPTZ) END AS event_time
+       THEN try_cast(regexp_replace(time_str, '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS TIMESTAMPTZ)
+  END AS event_time
 FROM archive_lines
 WHERE width = 16 AND len(cell) = 16

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from emberquake.functions.evaluation import once
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+# Field names that no sender can know, so that no text can pass for a part of the envelope below.
+_SEAL = f"seal{secrets.token_hex(8)}"
+_ERROR = f"{_SEAL}_error"
+
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
 def parse_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
@@ -17,27 +23,35 @@ def parse_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFram
     ``well_formed`` says that the text is exactly one JSON object; otherwise ``record`` is null.
     ``mistyped`` says that a field did not fit the schema, which nulls only that field.
     """
-    # ``from_json`` ignores whatever follows the first value. Inside an envelope, such a remainder
-    # is a syntax error or a second item.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    typed = StructType().add("items", ArrayType(schema)).add("closed", "boolean")
-    parsed = F.from_json(envelope, typed.add("error", "string"), _STRICT)
-    failed = F.col("_parsed.error").isNotNull()
-
-    # Only texts that failed are parsed again, this time with a schema that any object fits.
-    untyped = "items ARRAY<STRING>, closed BOOLEAN, error STRING"
-    is_object = _holds_one_item(F.from_json(envelope, untyped, _STRICT)) & text.rlike(r"^\s*\{")
-    well_formed = F.when(failed, is_object).otherwise(_holds_one_item(F.col("_parsed")))
+    # ``from_json`` ignores whatever follows the first value. In an envelope, such a remainder is
+    # a syntax error or parts the text from the seal that must follow it.
+    seal = f'{{"{_SEAL}":true}}'
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    item = StructType(list(schema)).add(_SEAL, "boolean")
+    typed = StructType().add(_SEAL, ArrayType(item)).add(_ERROR, "string")
+    items, failed = F.col("_parsed")[_SEAL], F.col("_parsed")[_ERROR].isNotNull()
+    is_sealed = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_SEAL]
+
+    # Only texts that failed are parsed again, this time with a schema that any value fits.
+    untyped = F.from_json(envelope, f"{_SEAL} ARRAY<STRING>, {_ERROR} STRING", _STRICT)
+    is_object = text.rlike(r"^\s*\{") & (F.get(untyped[_SEAL], 1) == seal)
+    well_formed = F.when(failed, is_object).otherwise(is_sealed)
     return (
-        rows.withColumn("_parsed", once(parsed))
+        rows.withColumn("_parsed", once(F.from_json(envelope, typed, _STRICT)))
         .withColumn("well_formed", once(F.coalesce(well_formed, F.lit(False))))
         .withColumn("mistyped", F.col("well_formed") & failed)
-        .withColumn("record", F.when(F.col("well_formed"), F.get("_parsed.items", 0)))
+        .withColumn("record", F.when(F.col("well_formed"), F.get(items, 0)))
         .drop("_parsed")
     )
 
 
-def _holds_one_item(envelope: Column) -> Column:
-    items = envelope["items"]
-    intact = envelope["error"].isNull() & envelope["closed"]
-    return intact & (F.size(items) == 1) & F.get(items, 0).isNotNull()
+def json_type(value: Column) -> Column:
+    """``null``, ``integer``, ``number``, ``string`` or ``other``, for a value read as VARIANT."""
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BIGINT", "integer")
+        .when(kind == "VOID", "null")
+        .when(kind.rlike("^(DECIMAL|DOUBLE)"), "number")
+        .otherwise("other")
+    )

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from emberquake.functions.evaluation import once
 from emberquake.functions.numbers import is_finite, is_number
 from emberquake.functions.text import first_reason
 from emberquake.hazards import Hazard
-from emberquake.sources.json_objects import parse_objects
+from emberquake.sources.json_objects import json_type, parse_objects
 
 
 def encode_messages(
@@ -45,30 +43,47 @@ def decode_messages(messages: DataFrame, hazard: Hazard) -> DataFrame:
     """The messages of the hazard's topic, with their record fields and ``event_time`` added.
 
     No message is lost. A value that is not one JSON object gives null fields and a false
-    ``well_formed``; a field of the wrong type is null by itself and sets ``mistyped``.
+    ``well_formed``. A numeric field that holds no JSON number is null and sets ``mistyped``; an
+    integer field takes a whole number in any notation, and is null for any other number.
     """
     text = F.col("msg_value").cast("string")
     parsed = parse_objects(
         messages.where(F.col("topic") == hazard.topic), text, hazard.message_schema
     )
     fields = {name: F.col("record")[hazard.json_name(name)] for name in hazard.fields}
-    words = {
-        name: _is_quoted_word(fields[name], hazard.json_name(name), text)
-        for name, kind in hazard.fields.items()
-        if kind == DoubleType()
-    }
-    numbers = {name: F.when(~is_word, fields[name]) for name, is_word in words.items()}
-    mistyped = F.coalesce(reduce(or_, words.values(), F.col("mistyped")), F.lit(False))
+    numeric = [name for name, kind in hazard.fields.items() if kind != StringType()]
+
+    # Spark refuses 1.0 as an integer, yet reads the strings "NaN" and "Infinity" as numbers. The
+    # few messages in doubt are parsed again, keeping the JSON types of their numeric fields.
+    largest = F.greatest(*(F.abs(fields[name].cast("double")) for name in numeric))
+    in_doubt = F.col("mistyped") | (largest >= math.inf)
+    reparsed = F.when(in_doubt, _json_numbers(text, [hazard.json_name(name) for name in numeric]))
+    numbers = F.col("numbers")
+    for at, name in enumerate(numeric):
+        if hazard.fields[name] == LongType():
+            whole = F.when(numbers[at] % 1 == 0, numbers[at]).try_cast("long")
+            fields[name] = F.coalesce(fields[name], whole)
+        else:
+            fields[name] = F.when(numbers.isNull() | numbers[at].isNotNull(), fields[name])
+    mistyped = numbers.isNotNull() & sum(numbers[at] for at in range(len(numeric))).isNull()
     return (
-        parsed.withColumns({**fields, **numbers, "mistyped": mistyped})
-        .drop("record")
+        parsed.withColumn("numbers", once(reparsed))
+        .withColumns({**fields, "mistyped": mistyped})
+        .drop("record", "numbers")
         .withColumn("event_time", once(hazard.event_time()))
     )
 
 
-def _is_quoted_word(number: Column, json_name: str, text: Column) -> Column:
-    """Spark reads the strings "NaN" and "Infinity" as numbers; only the bare words are."""
-    return (F.abs(number) >= math.inf) & text.rlike(rf'"{json_name}"\s*:\s*"')
+def _json_numbers(text: Column, names: Sequence[str]) -> Column:
+    """The named fields as doubles: NaN for a missing one, and null for one of another type."""
+
+    def number(value: Column) -> Column:
+        is_legal = ~json_type(value).isin("string", "other")
+        return F.when(is_legal, F.coalesce(value.try_cast("double"), F.lit(math.nan)))
+
+    record = F.from_json(text, ", ".join(f"{name} VARIANT" for name in names))
+    values = F.transform(F.array(record), lambda own: F.array(*(own[name] for name in names)))
+    return F.transform(values[0], number)
 
 
 def decode_events(messages: DataFrame, hazard: Hazard) -> DataFrame:
