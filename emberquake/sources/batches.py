@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberquake.sources.folders import exists, list_names, make_folder, staged
+from emberquake.session import batch_bytes
+from emberquake.sources.folders import OwnFolders, exists, list_names, make_folder, staged
 
 _PREFIX = "batch-"
 
 
-@dataclass(frozen=True)
 class BatchLog:
     """An append-only table with one folder per batch. Nothing in it is ever overwritten."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is, or would be, stored."""
@@ -43,7 +44,9 @@ class BatchLog:
         """The number for a new batch."""
         return self.last_id() + 1
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Store rows as a batch, unless it is stored already, and return the stored batch."""
         if batch_id is None:
             batch_id = self.next_id()
@@ -51,8 +54,8 @@ class BatchLog:
             # A stateful stream commits its state only when its batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            with staged(self.spark, self.folder(batch_id)) as folder:
-                rows.write.parquet(folder)
+            with self._publish(self.folder(batch_id)) as folder:
+                rows.write.parquet(folder, partitionBy=partition_by)
         return self.read_batch(batch_id, rows.schema)
 
     def read_batch(self, batch_id: int, schema: StructType | str) -> DataFrame:
@@ -65,9 +68,28 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
     def read_stream(self, schema: StructType | str) -> DataFrame:
-        """The rows as a stream that follows new batches."""
-        folder = make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+        """The rows as a stream that follows new batches, oldest files first."""
+        reader = self.spark.readStream.schema(schema)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return reader.parquet(make_folder(self.spark, self.path), recursiveFileLookup=True)
+
+    def _publish(self, target: str) -> AbstractContextManager[str]:
+        return staged(self.spark, target)
+
+
+class RollingLog(BatchLog):
+    """A log whose later batches supersede the earlier ones."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._own = OwnFolders(spark)
+
+    def retire_before(self, batch_id: int) -> None:
+        """Remove the earlier batches that this object wrote. Those of other runs stay."""
+        self._own.remove(lambda folder: folder < self.folder(batch_id))
+
+    def _publish(self, target: str) -> AbstractContextManager[str]:
+        return self._own.publish(target)
 
 
 class KeyedTable:
@@ -75,7 +97,11 @@ class KeyedTable:
 
     Batches are numbered from 0 without gaps. A batch stores only its changes, so an update costs
     as much as the change and not as much as the table. Every ``snapshot_every`` batches the table
-    is also stored in full, which bounds what a reader has to merge.
+    is also stored in full, which bounds what a reader has to merge. What the snapshot before that
+    had already superseded is then retired, so a running reader is not disturbed.
+
+    ``part`` is an integer expression of the keys with a bounded range. Rows are filed by it, so
+    that a reader of a few keys skips the rest.
     """
 
     def __init__(
@@ -85,13 +111,15 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 25,
+        part: Column | None = None,
     ) -> None:
         self._spark = spark
         self._stored_schema = StructType(list(schema)).add("_batch_id", "long")
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots")
+        self._part = part
+        self._changes = RollingLog(spark, f"{path}/changes")
+        self._snapshots = RollingLog(spark, f"{path}/snapshots")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Apply a batch of changes, at most once per ``batch_id``, and return them as stored."""
@@ -99,28 +127,40 @@ class KeyedTable:
             batch_id = self._changes.next_id()
         elif batch_id > 0 and not self._changes.has(batch_id - 1):
             raise ValueError(f"Batch {batch_id - 1} is missing from {self._changes.path}")
-        stored = self._changes.append(self._stamped(rows, batch_id), batch_id)
+        stored = self._store(self._changes, rows, batch_id)
         if (batch_id + 1) % self._snapshot_every == 0 and not self._snapshots.has(batch_id):
-            self._snapshots.append(self._stamped(self.read(), batch_id), batch_id)
-        return stored.drop("_batch_id")
+            self._store(self._snapshots, self.read(), batch_id)
+            self._snapshots.retire_before(batch_id - self._snapshot_every)
+            self._changes.retire_before(batch_id - self._snapshot_every)
+        return stored
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; given rows to be ``near``, only the parts that hold their keys."""
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
+        ranked = self._versions(near).withColumn("_age", F.rank().over(newest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age", "_batch_id")
+
+    def keys(self) -> DataFrame:
+        """The keys that the table holds, some perhaps more than once, without a shuffle."""
+        return self._versions(None).select(*self._keys)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def _versions(self, near: DataFrame | None) -> DataFrame:
         snapshot = self._snapshots.last_id()
         folders = list(map(self._changes.folder, takewhile(self._changes.has, count(snapshot + 1))))
         if snapshot >= 0:
             folders.append(self._snapshots.folder(snapshot))
+        if near is not None and self._part is not None:
+            wanted = {f"part={part}" for part, in near.select(self._part).distinct().collect()}
+            present = {folder: wanted & set(list_names(self._spark, folder)) for folder in folders}
+            folders = [f"{folder}/{name}" for folder, names in present.items() for name in names]
         if not folders:
-            return self._spark.createDataFrame([], self._stored_schema).drop("_batch_id")
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
-        return (
-            self._spark.read.schema(self._stored_schema)
-            .parquet(*folders)
-            .withColumn("_age", F.rank().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_age", "_batch_id")
-        )
-
-    @staticmethod
-    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+            return self._spark.createDataFrame([], self._stored_schema).limit(0)
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _store(self, log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
+        stamped = rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+        if self._part is None:
+            return log.append(stamped, batch_id).select(rows.columns)
+        parted = stamped.withColumn("part", self._part).repartition("part")
+        return log.append(parted, batch_id, partition_by="part").select(rows.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -39,11 +39,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. An existing one is an error."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def new_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file, and give a function that appends to it. An existing one is an error."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(content)
+        yield stream.write
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing one is an error."""
+    with new_file(spark, path) as write:
+        write(content)
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
@@ -76,3 +89,25 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
         move(spark, f"{staging}/data", target)
     finally:
         file_system.delete(own_folder, True)
+
+
+class OwnFolders:
+    """The folders that one object has published in this run, which alone it may remove again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._published: list[str] = []
+
+    @contextmanager
+    def publish(self, target: str) -> Iterator[str]:
+        """Like :func:`staged`, which fails unless the target is new."""
+        with staged(self._spark, target) as folder:
+            yield folder
+        self._published.append(target)
+
+    def remove(self, is_obsolete: Callable[[str], bool]) -> None:
+        """Remove those of them that are obsolete."""
+        for folder in list(filter(is_obsolete, self._published)):
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+            self._published.remove(folder)

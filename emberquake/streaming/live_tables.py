@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberquake.analytics.delivery import newest_messages
@@ -32,6 +32,10 @@ from emberquake.streaming.runner import StreamJob, batch_sink
 SWARM_GAP = timedelta(hours=6)
 SWARM_MIN_QUAKES = 3
 
+# Totals are filed by day, in so many folders in turn, or by tiles of so many cells a side.
+_DAY_PARTS = 1024
+_TILE_CELLS = 45
+
 
 @dataclass(frozen=True)
 class LiveTable(StreamJob):
@@ -50,21 +54,24 @@ def derived_table(
     aggregates: DataFrame,
     group: Sequence[str],
     member: str,
+    part: Column,
     derive: Callable[[DataFrame], DataFrame],
     folder: str,
 ) -> LiveTable:
     """Keep a table that is derived group by group from a streaming aggregation.
 
     The aggregation is keyed by ``group`` and ``member``. A batch derives only the groups that it
-    touched anew, and their new rows replace all their old ones.
+    touched anew, and their new rows replace all their old ones. The totals are filed by ``part``,
+    a bounded number that depends on the group, and a batch reads only the parts that it touched.
     """
     spark = aggregates.sparkSession
-    totals = KeyedTable(spark, f"{folder}/totals", aggregates.schema, [*group, member])
+    totals = KeyedTable(spark, f"{folder}/totals", aggregates.schema, [*group, member], part=part)
     table = KeyedTable(spark, f"{folder}/table", derive(totals.read()).schema, group)
 
     def refresh(changes: DataFrame, batch_id: int) -> None:
         touched = totals.upsert(changes, batch_id).select(*group).distinct()
-        table.upsert(derive(lookup_join(totals.read(), touched, group, "left_semi")), batch_id)
+        members = lookup_join(totals.read(near=touched), touched, group, "left_semi")
+        table.upsert(derive(members), batch_id)
 
     return LiveTable(folder, {"table": batch_sink(aggregates, refresh, "update")}, table.read)
 
@@ -107,7 +114,8 @@ def top_regions_daily(quakes: DataFrame, folder: str) -> LiveTable:
         ranked = top_k_per_group(days, ["event_date"], [F.desc("quake_count"), "region"], TOP_COUNT)
         return ranked.select("event_date", "rank_no", "region", "quake_count")
 
-    return derived_table(counts, ["event_date"], "region", rank, folder)
+    day = F.pmod(F.unix_date("event_date"), F.lit(_DAY_PARTS))
+    return derived_table(counts, ["event_date"], "region", day, rank, folder)
 
 
 def fire_countries_hourly(fires: DataFrame, folder: str, geocoder: Geocoder) -> LiveTable:
@@ -164,7 +172,8 @@ def quake_swarms(quakes: DataFrame, folder: str) -> LiveTable:
             F.max("magnitude").alias("max_magnitude"),
         )
     )
-    return derived_table(slots, CELL, "slot", _string_slots_together, folder)
+    tile = F.floor(F.col("cell_lat") / _TILE_CELLS) * 100 + F.floor(F.col("cell_lon") / _TILE_CELLS)
+    return derived_table(slots, CELL, "slot", tile, _string_slots_together, folder)
 
 
 def _string_slots_together(slots: DataFrame) -> DataFrame:
