@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberquake.operators.joins import lookup_join
-from emberquake.operators.quota import admit_with_quota
+from emberquake.operators.quota import Quota
 from emberquake.operators.ranking import top_k_per_group
-from emberquake.sources.fire_feed import POLL_CAP, POLLER, fresh_detections, identity, is_fresh
+from emberquake.sources.fire_feed import POLLER, fresh_detections, identity, is_fresh
 from emberquake.sources.polls import FEED_ORDER, HTTP_OK, POLL_ORDER, has_body
 from emberquake.sources.quake_feed import feature_problem, valid_features
 
@@ -41,17 +41,10 @@ def quake_poll_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def cap_per_poll(fresh: DataFrame, cap: int = POLL_CAP) -> DataFrame:
+def cap_per_poll(fresh: DataFrame, cap: int) -> DataFrame:
     """The fresh detections that get published: once per poller, and at most ``cap`` per poll."""
-    return admit_with_quota(
-        fresh,
-        source=POLLER,
-        poll=POLL_ORDER,
-        position="seq",
-        key="detection",
-        cohort="acquired_at",
-        quota=cap,
-    )
+    quota = Quota(source=POLLER, poll=POLL_ORDER, position="seq", key="detection", limit=cap)
+    return quota.admit(fresh)
 
 
 def _fresh_keys(detections: DataFrame) -> DataFrame:
@@ -59,12 +52,12 @@ def _fresh_keys(detections: DataFrame) -> DataFrame:
     return fresh.select(*POLLER, *FEED_ORDER, "detection", "acquired_at").checkpoint()
 
 
-def published_lines(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
+def published_lines(detections: DataFrame, cap: int) -> DataFrame:
     """Of all lines, those that publish a detection: their place in the feed and their key."""
     return cap_per_poll(_fresh_keys(detections), cap)
 
 
-def fire_poll_counts(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
+def fire_poll_counts(detections: DataFrame, cap: int) -> DataFrame:
     """Per poll: the lines fetched and fresh, and the detections published and held back."""
     poll, this_poll = [*POLLER, *POLL_ORDER], F.struct(*POLL_ORDER)
     fresh = _fresh_keys(detections)
@@ -84,7 +77,7 @@ def fire_poll_counts(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
     return lines.join(fates, poll, "left").fillna({"published_count": 0, "deferred_count": 0})
 
 
-def fire_detection_losses(detections: DataFrame, cap: int = POLL_CAP) -> DataFrame:
+def fire_detection_losses(detections: DataFrame, cap: int) -> DataFrame:
     """Per poller and day: the distinct detections published, lost to the cap, or never fresh."""
     day = [*POLLER, "acq_date"]
     seen = (

@@ -3,110 +3,168 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberquake.operators.joins import sized_join
+from emberquake.operators.keys import first_per_key
 
-# A poll with more sightings than this is ranked by several tasks.
-TASK_SIGHTINGS = 1_000_000
-
-
-def admit_with_quota(
-    sightings: DataFrame,
-    *,
-    source: Sequence[str],
-    poll: Sequence[str],
-    position: str,
-    key: str,
-    cohort: str,
-    quota: int,
-    task_sightings: int = TASK_SIGHTINGS,
-) -> DataFrame:
-    """The sightings that admit their key. The input is read twice, so checkpoint a costly one.
-
-    The polls of a source take turns in the order of the ``poll`` columns. Each admits, by
-    ``position``, the first ``quota`` keys that the source has not admitted yet; the other keys
-    stay eligible. ``cohort`` is any column that all sightings of a key agree on.
-
-    Every poll depends on those before it, so the last step is a pass in order. Two exact
-    reductions keep that pass small for a source of any size:
-
-    * The polls are cut into episodes wherever no cohort is listed on both sides of the cut.
-      Episodes share no keys and run in parallel.
-    * Before its n-th turn an episode has admitted at most ``quota * (n - 1)`` keys, so that poll
-      never gets past its first ``quota * n`` distinct keys, nor those of any share of its keys.
+
+@dataclass(frozen=True, kw_only=True)
+class Quota:
+    """A limit on how many new keys one poll may let through.
+
+    The polls of a ``source`` take turns in the order of the ``poll`` columns. Each admits, by
+    ``position``, the first ``limit`` keys that its source has not admitted yet.
+
+    Most polls admit exactly the keys that they list first, which an aggregation finds. Only after
+    a poll has brought more new keys than the limit does one poll depend on another. Those
+    *stretches* are passed through in order, each by itself, with only the keys that are new in it.
+
+    A stretch ends once none of its keys is listed any more, or once those that still are have had
+    ``patience`` turns or no backlog for as long. That they got in by then is checked, and the work
+    is repeated with more patience if not. A poll with over ``task_sightings`` sightings is ranked
+    by several tasks. Neither number changes the result.
     """
-    in_share = ["_episode", "_turn", "_share"]
-    turns = _turns(sightings, source, poll, cohort).checkpoint()
-    share = F.pmod(F.xxhash64(key), F.ceil(F.col("_sightings") / task_sightings))
-    copy_no = F.row_number().over(Window.partitionBy(*in_share, key).orderBy(position))
-    rank = F.row_number().over(Window.partitionBy(*in_share).orderBy(position))
-    within_reach = (
-        sized_join(sightings, turns, [*source, *poll], turns.count())
-        .withColumn("_share", share)
-        .repartition(*in_share)
-        .withColumn("_copy_no", copy_no)
-        .where(F.col("_copy_no") == 1)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= F.col("_turn") * quota)
-    )
-    take_turns = partial(_take_turns, quota=quota, columns=sightings.columns)
-    return (
-        within_reach.repartition("_episode")
-        .sortWithinPartitions("_episode", "_turn", position)
-        .withColumn("_key", F.col(key).cast("string"))
-        .mapInArrow(take_turns, sightings.schema.toNullable())
-    )
-
-
-def _turns(
-    sightings: DataFrame, source: Sequence[str], poll: Sequence[str], cohort: str
-) -> DataFrame:
-    """One row per poll: its ``_sightings``, its ``_episode`` and its ``_turn`` in that episode."""
-    this_poll = F.struct(*poll)
-    in_order = Window.partitionBy(*source).orderBy(*poll)
-    listed_until = F.max("_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_episode = F.coalesce(listed_until < this_poll, F.lit(True))
-    first_of_episode = F.max(F.when(starts_episode, F.struct("_number", "_id"))).over(in_order)
-    return (
-        sightings.groupBy(*source, *poll, cohort)
-        .count()
-        .withColumn("_until", F.max(this_poll).over(Window.partitionBy(*source, cohort)))
-        .groupBy(*source, *poll)
-        .agg(F.max("_until").alias("_until"), F.sum("count").alias("_sightings"))
-        .withColumn("_number", F.row_number().over(in_order).cast("long"))
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_first", first_of_episode)
-        .select(
-            *source,
-            *poll,
-            "_sightings",
-            F.col("_first._id").alias("_episode"),
-            (F.col("_number") - F.col("_first._number") + 1).alias("_turn"),
+
+    source: Sequence[str]
+    poll: Sequence[str]
+    position: str
+    key: str
+    limit: int
+    patience: int = 32
+    task_sightings: int = 1_000_000
+
+    def admit(self, sightings: DataFrame) -> DataFrame:
+        """The sightings that admit their key. The input is read thrice; checkpoint a costly one."""
+        firsts = self.first_sightings(sightings).checkpoint()
+        patience = self.patience
+        while (admitted := self._try_to_admit(sightings, firsts, patience)) is None:
+            patience *= 8
+        return admitted
+
+    def first_sightings(self, sightings: DataFrame) -> DataFrame:
+        """Each key's first sighting, with a number as ``_key`` and its ``_last`` poll."""
+        last = F.max(F.struct(*self.poll)).alias("_last")
+        keys, order = [*self.source, self.key], [*self.poll, self.position]
+        firsts = first_per_key(sightings, keys, order, last)
+        return firsts.withColumn("_key", F.monotonically_increasing_id())
+
+    def stretches(self, sightings: DataFrame, firsts: DataFrame, patience: int) -> DataFrame:
+        """The polls that may have a backlog, with ``_stretch``, ``_turn`` and the stretch's end."""
+        this_poll, number = F.struct(*self.poll), F.col("_number")
+        in_order = Window.partitionBy(*self.source).orderBy(*self.poll)
+        in_episode = Window.partitionBy(*self.source, "_episode").orderBy(*self.poll)
+        listed_until = F.max("_until").over(in_order.rowsBetween(-patience, -1))
+        surplus = F.col("_new") - self.limit
+        # A queue is not empty while its running surplus lies above its lowest level so far.
+        has_backlog = F.col("_level") > F.min(F.col("_level") - surplus).over(in_episode)
+        last_backlog = F.max(F.when(F.col("_backlog"), number)).over(in_episode)
+        totals = [F.sum(name).alias(name) for name in ("_sightings", "_new")]
+        whole = Window.partitionBy(*self.source, "_episode", "_run")
+        return (
+            sightings.select(*self._poll_key, F.lit(1).alias("_listed"))
+            .unionByName(firsts.select(*self._poll_key, "_last"), allowMissingColumns=True)
+            .groupBy(*self._poll_key, "_last")
+            .agg(F.count("_listed").alias("_sightings"), F.count("_last").alias("_new"))
+            .repartition(*self.source)
+            .groupBy(*self._poll_key)
+            .agg(*totals, F.max("_last").alias("_until"))
+            .withColumn("_number", F.row_number().over(in_order))
+            .withColumn("_is_cut", listed_until < this_poll)
+            .withColumn("_episode", F.count_if("_is_cut").over(in_order))
+            .withColumn("_level", F.sum(surplus).over(in_episode))
+            .withColumn("_backlog", has_backlog)
+            .withColumn("_calm_turns", number - last_backlog)
+            .where(F.col("_calm_turns") <= patience)
+            .withColumn("_run", number - F.row_number().over(in_episode))
+            .withColumn("_id", F.monotonically_increasing_id())
+            .select(
+                *self._poll_key,
+                "_sightings",
+                "_new",
+                "_until",
+                F.min("_id").over(whole).alias("_stretch"),
+                (number - F.min(number).over(whole) + 1).cast("long").alias("_turn"),
+                F.max(this_poll).over(whole).alias("_end"),
+            )
+        )
+
+    @property
+    def _poll_key(self) -> list[str]:
+        return [*self.source, *self.poll]
+
+    def _try_to_admit(
+        self, sightings: DataFrame, firsts: DataFrame, patience: int
+    ) -> DataFrame | None:
+        """The result, or None if a stretch ended while a key that comes again was waiting."""
+        turns = self.stretches(sightings, firsts, patience).checkpoint()
+        outlasting = F.bool_or(F.col("_until") > F.col("_end"))
+        polls, keys, must_check = turns.agg(F.count("*"), F.sum("_new"), outlasting).first()
+        if not polls:
+            return firsts.select(*sightings.columns)
+
+        contested = sized_join(firsts, turns, self._poll_key, polls)
+        own_key = ["_stretch", self.key]
+        listed = sized_join(sightings, turns, self._poll_key, polls)
+        listed = sized_join(listed, contested.select(*own_key, "_key"), own_key, keys)
+        taken = self._take_turns(listed, [*sightings.columns, "_key"])
+        if must_check:
+            taken = taken.checkpoint()
+            listed_later = contested.where(F.col("_last") > F.col("_end"))
+            if not listed_later.join(taken, "_key", "left_anti").isEmpty():
+                return None
+        calm = sized_join(firsts, turns, self._poll_key, polls, "left_anti")
+        return calm.select(*sightings.columns).union(taken.drop("_key"))
+
+    def _take_turns(self, listed: DataFrame, columns: list[str]) -> DataFrame:
+        """Before its n-th turn a stretch has admitted at most ``limit * (n - 1)`` keys.
+
+        That poll thus never gets past the first ``limit * n`` keys of any share of its keys, and
+        only those enter the pass.
+        """
+        in_share = ["_stretch", "_turn", "_share"]
+        share = F.pmod(F.xxhash64("_key"), F.ceil(F.col("_sightings") / self.task_sightings))
+        copy_no = F.row_number().over(Window.partitionBy(*in_share, "_key").orderBy(self.position))
+        rank = F.row_number().over(Window.partitionBy(*in_share).orderBy(self.position))
+        take = partial(_admit_in_order, limit=self.limit, columns=columns)
+        return (
+            listed.select(*columns, "_stretch", "_turn", share.alias("_share"))
+            .repartition(*in_share)
+            .withColumn("_copy_no", copy_no)
+            .where(F.col("_copy_no") == 1)
+            .withColumn("_rank", rank)
+            .where(F.col("_rank") <= F.col("_turn") * self.limit)
+            .repartition("_stretch")
+            .sortWithinPartitions("_stretch", "_turn", self.position)
+            .mapInArrow(take, listed.select(*columns).schema.toNullable())
         )
-    )
 
 
-def _take_turns(
-    batches: Iterator[pa.RecordBatch], quota: int, columns: list[str]
+def _admit_in_order(
+    batches: Iterator[pa.RecordBatch], limit: int, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted episodes, remembering only the keys that the current one admitted."""
-    admitted: set[str] = set()
-    current_episode = current_turn = limit = None
+    """Stream through sorted stretches, a poll a step, keeping the current one's admitted keys."""
+    nothing = np.array([np.iinfo(np.int64).max])
+    admitted, stretch, turn, room = nothing, None, None, 0
     for batch in batches:
-        taken = []
-        listed = zip(*(batch[name].to_pylist() for name in ("_episode", "_turn", "_key")))
-        for row, (episode, turn, key) in enumerate(listed):
-            if episode != current_episode:
-                current_episode, current_turn = episode, None
-                admitted.clear()
-            if turn != current_turn:
-                current_turn, limit = turn, len(admitted) + quota
-            if len(admitted) < limit and key not in admitted:
-                admitted.add(key)
-                taken.append(row)
-        yield batch.select(columns).take(pa.array(taken, pa.int64()))
+        stretches, turns, keys = (batch[name].to_numpy() for name in ("_stretch", "_turn", "_key"))
+        starts = np.flatnonzero(np.diff(stretches, prepend=-1) | np.diff(turns, prepend=0))
+        taken = np.zeros(len(keys), bool)
+        for start, end in pairwise([*starts, len(keys)]):
+            if stretches[start] != stretch:
+                admitted, stretch, turn = nothing, stretches[start], None
+            if turns[start] != turn:
+                turn, room = turns[start], limit
+            listed = keys[start:end]
+            new = np.flatnonzero(admitted[admitted.searchsorted(listed)] != listed)[:room]
+            admitted = np.sort(np.append(admitted, listed[new]), kind="stable")
+            taken[start + new] = True
+            room -= len(new)
+        yield batch.select(columns).filter(taken)

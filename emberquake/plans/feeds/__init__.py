@@ -91,7 +91,7 @@ def normalize_fires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out in one batch which line publishes each detection under the cap of 50 per poll."""
-    published = feed_health.published_lines(_detections(spark, data_dir))
+    published = feed_health.published_lines(_detections(spark, data_dir), fire_feed.POLL_CAP)
     return published.select(
         *fire_feed.POLLER, *FEED_ORDER, "acquired_at", "detection.latitude", "detection.longitude"
     )
@@ -137,12 +137,12 @@ def quake_poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fire poll: the lines that were fetched, fresh, published or held back by the cap."""
-    return feed_health.fire_poll_counts(_detections(spark, data_dir))
+    return feed_health.fire_poll_counts(_detections(spark, data_dir), fire_feed.POLL_CAP)
 
 
 def fire_detection_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fire poller and day: the detections lost to the cap or listed too late to publish."""
-    return feed_health.fire_detection_losses(_detections(spark, data_dir))
+    return feed_health.fire_detection_losses(_detections(spark, data_dir), fire_feed.POLL_CAP)
 
 
 def fire_feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:

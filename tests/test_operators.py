@@ -7,12 +7,14 @@ from itertools import groupby, product
 import pytest
 from pyspark.sql import functions as F
 
+from emberquake.operators.components import component_roots
 from emberquake.operators.graphs import label_areas, trace_roots
 from emberquake.operators.joins import lookup_join, unseen
-from emberquake.operators.quota import admit_with_quota
+from emberquake.operators.quota import Quota
 from emberquake.operators.ranking import exact_percentiles, top_k, top_k_per_group
 from emberquake.operators.sampling import stratified_sample
 from emberquake.operators.sequences import SLICE, fill_periods, ordered_slices, value_runs
+from emberquake.sources.tables import small_table
 from tests.brute_force import flood_fill
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -23,16 +25,8 @@ def many_slices(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-def test_quota_equals_taking_turns_by_hand(spark, settings):
-    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    generator = random.Random(1)
-    sightings = [
-        (source, poll, position, key, key // 4)
-        for source, polls in (("hot", 120), ("other", 20), ("single", 1))
-        for poll in range(polls)
-        for position in range(generator.choice([1, 4, 40]))
-        for key in [poll // 10 * 100 + generator.randrange(60)]
-    ]
+def assert_quota_as_by_hand(spark, sightings, **tuning):
+    """Compare with taking turns in plain Python, and return the polls of each stretch."""
     admitted, expected = defaultdict(set), []
     for (source, _), listed in groupby(sightings, key=lambda row: row[:2]):
         limit = len(admitted[source]) + 3
@@ -40,21 +34,52 @@ def test_quota_equals_taking_turns_by_hand(spark, settings):
             if len(admitted[source]) < limit and row[3] not in admitted[source]:
                 admitted[source].add(row[3])
                 expected.append(row)
-    generator.shuffle(sightings)
-    rows = spark.createDataFrame(sightings, "source STRING, poll INT, at INT, key INT, cohort INT")
-
-    taken = admit_with_quota(
-        rows,
-        source=["source"],
-        poll=["poll"],
-        position="at",
-        key="key",
-        cohort="cohort",
-        quota=3,
-        task_sightings=15,
-    )
+    shuffled = random.Random(0).sample(sightings, len(sightings))
+    rows = small_table(spark, shuffled, "source STRING, poll INT, at INT, key INT")
+    quota = Quota(source=["source"], poll=["poll"], position="at", key="key", limit=3, **tuning)
+
+    assert_same_rows(rows_of(quota.admit(rows)), expected)
+    stretches = quota.stretches(rows, quota.first_sightings(rows), quota.patience)
+    return [polls for _, polls in rows_of(stretches.groupBy("_stretch").count())]
+
+
+@pytest.mark.parametrize("patience", [1, 32])
+def test_quota_equals_taking_turns_by_hand(spark, settings, patience):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    generator = random.Random(1)
+    sightings = [
+        (source, poll, position, poll // 10 * 100 + generator.randrange(60))
+        for source, polls in (("hot", 120), ("other", 20), ("single", 1))
+        for poll in range(polls)
+        for position in range(generator.choice([1, 4, 40]))
+    ]
+    assert_quota_as_by_hand(spark, sightings, patience=patience, task_sightings=15)
+
+
+def test_a_line_in_every_poll_does_not_fuse_a_hot_sources_stretches(spark):
+    sightings = [
+        ("hot", poll, position, key)
+        for poll in range(720)
+        for position, key in enumerate([*range(poll // 6 * 10, poll // 6 * 10 + 10), -1])
+    ]
+    stretches = assert_quota_as_by_hand(spark, sightings)
+    assert len(stretches) > 110 and max(stretches) == 36
+
+
+def test_only_the_polls_after_a_burst_are_passed_through_in_order(spark):
+    def listed(poll):
+        return [*range(poll, poll + 3), *(range(1000, 1010) if 200 <= poll < 210 else ())]
+
+    sightings = [("hot", poll, *line) for poll in range(500) for line in enumerate(listed(poll))]
+    assert assert_quota_as_by_hand(spark, sightings) == [4 + 32]
+
 
-    assert_same_rows(rows_of(taken), expected)
+def test_a_long_path_and_a_hub_become_stars(spark):
+    path = random.Random(0).sample(range(100), 100)
+    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
+    links += [(999, leaf) for leaf in range(200, 300)] * 2
+    expected = [(node, 0) for node in range(1, 100)] + [(n, 200) for n in (*range(201, 300), 999)]
+    assert rows_of(component_roots(small_table(spark, links, "node LONG, root LONG"))) == expected
 
 
 def test_runs_are_stitched_across_slices(spark, many_slices):
