@@ -37,27 +37,21 @@ def aftershock_counts(
     """For each quake of at least the magnitude: its aftershocks in all and on the first day."""
     quakes = _quakes(history)
     shocks = quakes.where(F.col("magnitude") >= min_magnitude)
-    whole_period = micros(nearby.longest_period)
-    first_day = min(micros(timedelta(days=1)), whole_period)
-    period = F.when(F.col("is_first_day"), first_day).otherwise(whole_period)
-    searches = shocks.withColumn("is_first_day", F.explode(F.lit([True, False]))).select(
-        F.struct("id", "magnitude", "is_first_day").alias("search_id"),
+    searches = shocks.select(
+        F.struct("id", "magnitude").alias("search_id"),
         *SPOT,
         (F.col("time_us") + 1).alias("from_us"),
-        (F.col("time_us") + period).alias("to_us"),
+        (F.col("time_us") + micros(timedelta(days=1))).alias("early_us"),
+        (F.col("time_us") + micros(nearby.longest_period)).alias("to_us"),
         F.lit(-math.inf).alias("above"),
         F.col("magnitude").alias("below"),
     )
     events = _identical(quakes).agg(F.count("*").alias("weight"))
-    return (
-        nearby.summarize(searches, events)
-        .select("search_id.*", "event_count", "strongest")
-        .groupBy("id", "magnitude")
-        .agg(
-            F.max("event_count").alias("aftershock_count"),
-            F.max(F.when(F.col("is_first_day"), F.col("event_count"))).alias("first_day_count"),
-            F.max("strongest").alias("max_aftershock"),
-        )
+    return nearby.summarize(searches, events).select(
+        "search_id.*",
+        F.col("event_count").alias("aftershock_count"),
+        F.col("early_count").alias("first_day_count"),
+        F.col("strongest").alias("max_aftershock"),
     )
 
 

@@ -14,16 +14,19 @@ class Geocoder:
     """Looks spots up in a gazetteer with the columns ``place_id``, ``lat``, ``lon`` and ``cc``.
 
     Distance is planar in degrees, without a limit and without wrapping at longitude 180. Ties go
-    to the lowest ``place_id``.
+    to the lowest ``place_id``. A saved ``index`` of an earlier geocoder can stand for the places.
     """
 
-    def __init__(self, places: DataFrame) -> None:
-        located = places.where(is_finite("lat") & is_finite("lon"))
-        self._index = SiteIndex.build(located.select("place_id", "lat", "lon", "cc"))
+    def __init__(self, places: DataFrame | SiteIndex) -> None:
+        if isinstance(places, SiteIndex):
+            self.index = places
+        else:
+            located = places.where(is_finite("lat") & is_finite("lon"))
+            self.index = SiteIndex.build(located.select("place_id", "lat", "lon", "cc"))
 
     def with_place(self, spots: DataFrame) -> DataFrame:
         """Add ``place_id``, ``country`` and ``distance_deg`` to a table or a stream."""
-        return nearest_point(spots, self._index).select(
+        return nearest_point(spots, self.index).select(
             *spots.columns,
             "site.place_id",
             F.coalesce("site.cc", F.lit(UNKNOWN)).alias("country"),

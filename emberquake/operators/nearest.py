@@ -10,16 +10,19 @@ are never shuffled while the cells fit a broadcast, and they may be a stream.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from emberquake.functions.geo import on_globe
+from emberquake.operators import joins
 from emberquake.operators.joins import lookup_join, sized_join, union_all
 from emberquake.operators.quadtree import ADDRESS, FINEST_LEVEL, ROOT_DEGREES, split_cell
 from emberquake.session import run_together
-from emberquake.sources.tables import materialize
+from emberquake.sources.folders import staged
+from emberquake.sources.tables import materialize, small_table
 
 # A cell is split while it has more candidates than this.
 CELL_SITES = 12
@@ -51,11 +54,31 @@ class SiteIndex:
             cells.agg(F.collect_set("level"), F.sum(F.size("sites"))).first,
             lambda: _off_globe_cell(sites, cells).checkpoint(),
         )
-        keyed = cells.select(F.expr(_key(*ADDRESS)).alias("_cell"), "sites")
-        return cls(keyed.union(off_globe), sorted(levels), size=(listed or 0) + count)
+        keyed = cells.withColumn("_cell", F.expr(_key(*ADDRESS)))
+        keyed = keyed.unionByName(off_globe, allowMissingColumns=True)
+        return cls(keyed, sorted(levels), size=(listed or 0) + count)
+
+    def save(self, path: str) -> None:
+        """Store the index in a new folder, so that later jobs need not build it."""
+        spark = self.cells.sparkSession
+        summary = small_table(spark, [(self.levels, self.size)], "levels ARRAY<LONG>, size LONG")
+        with staged(spark, path) as folder:
+            self.cells.write.parquet(f"{folder}/cells")
+            summary.write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SiteIndex:
+        """An index that :meth:`save` stored."""
+        levels, size = spark.read.parquet(f"{path}/summary").first()
+        return cls(spark.read.parquet(f"{path}/cells"), levels, size)
 
     def candidates(self, spots: DataFrame) -> DataFrame:
-        """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites."""
+        """Each row of ``spots`` with ``sites``, a short array that includes its nearest sites.
+
+        A spot tries its cell of every level against a broadcast, in which exactly one exists. If
+        the sites are too many for that, only addresses are broadcast, and one row per spot is
+        shuffled to its cell.
+        """
         sides = {level: ROOT_DEGREES / 2**level for level in self.levels}
         keys = ", ".join(
             _key(level, f"floor(latitude / {side}D)", f"floor(longitude / {side}D)")
@@ -63,8 +86,31 @@ class SiteIndex:
         )
         off_globe = F.expr(f"array({_OFF_GLOBE})")
         nested = F.when(on_globe(), F.expr(f"array({keys or _OFF_GLOBE})")).otherwise(off_globe)
-        probes = spots.withColumn("_cell", F.explode(nested))
-        return sized_join(probes, self.cells, ["_cell"], self.size).drop("_cell")
+        if self.size <= joins.BROADCAST_ROWS:
+            cells = self.cells.select("_cell", "sites").hint("broadcast")
+            return spots.withColumn("_cell", F.explode(nested)).join(cells, "_cell").drop("_cell")
+
+        cells, routes, count = self._routes
+        probes = spots.withColumn("_route", F.explode(nested))
+        routed = sized_join(probes, routes, ["_route"], count, "left_semi")
+        found = lookup_join(routed, cells, ["_route"])
+        return found.where(F.array_contains(nested, F.col("_cell"))).drop("_route", "_cell")
+
+    @cached_property
+    def _routes(self) -> tuple[DataFrame, DataFrame, int]:
+        """The cells with their ``_route``, the distinct routes, and their number.
+
+        A cell's route is its own address or, if even those are too many to broadcast, that of
+        the cell around it on the finest level that has few enough.
+        """
+        for finest in reversed(self.levels or [0]):
+            level = f"least(level, {finest})"
+            row, col = (f"shiftright({at}, int(level - {level}))" for at in ("row", "col"))
+            route = F.coalesce(F.expr(_key(level, row, col)), "_cell").alias("_route")
+            routes = self.cells.select(route).distinct().checkpoint()
+            if (count := routes.count()) <= joins.BROADCAST_ROWS:
+                break
+        return self.cells.select(route, "_cell", "sites"), routes, count
 
 
 def nearest_point(spots: DataFrame, index: SiteIndex) -> DataFrame:

@@ -38,6 +38,8 @@ _MAX_REFINEMENTS = 10
 # Stands for any event where it cannot be found twice, so that matches add up before the shuffle.
 _ANY_EVENT = -1
 
+_END_OF_TIME = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Neighbourhood:
@@ -51,11 +53,17 @@ class Neighbourhood:
         """For every ``search_id``: ``event_count``, ``first_us`` and ``strongest`` of its matches.
 
         An event counts as often as its ``weight`` says, but no more if several searches of the id
-        match it. With ``nearest``, the result also has ``nearest_km``.
+        match it. With ``nearest``, the result also has ``nearest_km``. If the searches have a time
+        ``early_us``, the same for all of an id, ``early_count`` counts the matches up to then.
 
         A crowded block is replaced by the bounding boxes of its parts. A box that lies wholly
         inside a search is counted from its totals; only those on the border are opened.
         """
+        counts = {"event_count": "weight"}
+        if "early_us" in searches.columns:
+            counts["early_count"] = "early_weight"
+        else:
+            searches = searches.withColumn("early_us", F.lit(_END_OF_TIME))
         ids = searches.groupBy("search_id").agg((F.count("*") > 1).alias("shared"))
         ids = _numbered(ids, "search_no")
         # A search is ``counted`` in a block if it looks only for an event nearer than ``closest``.
@@ -76,11 +84,11 @@ class Neighbourhood:
             found.append(whole_boxes)
         found.append(self._found_events(blocks))
 
-        weight = F.sum("weight").alias("weight")
-        totals = union_all(found).groupBy("search_no").agg(weight, *_extremes())
+        weights = [F.sum(name).alias(name) for name in counts.values()]
+        totals = union_all(found).groupBy("search_no").agg(*weights, *_extremes())
         return ids.join(totals, "search_no", "left").select(
             "search_id",
-            F.coalesce("weight", F.lit(0)).alias("event_count"),
+            *(F.coalesce(weight, F.lit(0)).alias(name) for name, weight in counts.items()),
             F.col("time_us").alias("first_us"),
             F.col("strength").alias("strongest"),
             *([great_circle_km(F.col("distance")).alias("nearest_km")] if nearest else []),
@@ -115,6 +123,11 @@ class Neighbourhood:
             found.append(best(within(look_back)))
         return lookup_join(union_all(found), events, ["event_no"]).select("search_id", "label")
 
+    def labels(self, searches: DataFrame, events: DataFrame) -> DataFrame:
+        """The distinct pairs of a ``search_id`` and the ``label`` of one of its matches."""
+        matches = self._matches(self._place(searches, events, self._period_us))
+        return matches.select("search_id", "label").distinct()
+
     @property
     def _period_us(self) -> int:
         return micros(self.longest_period)
@@ -129,13 +142,18 @@ class Neighbourhood:
         return self._chord**2
 
     def _place(self, searches: DataFrame, events: DataFrame, period_us: int) -> Blocks:
-        """Put each event in one block, and each search in the three or so that it overlaps."""
-        sides = {**dict.fromkeys(_SPACE, 8 * self._chord), "time_us": 2.0 * period_us}
+        """Put each event in one block, and each search in all that it overlaps.
+
+        A block is as wide and as long as a search, which keeps most compared pairs near a match.
+        """
+        sides = {**dict.fromkeys(_SPACE, 2 * self._chord), "time_us": float(period_us)}
         home = _block(*(F.floor(F.col(name) / side) for name, side in sides.items()))
         events = events.withColumns(unit_vector()).withColumn("block", home)
 
         searches = searches.withColumns({f"at_{axis}": at for axis, at in unit_vector().items()})
-        extents = [(at - self._chord, at + self._chord) for at in _centre().values()]
+        # On the sphere, a search hardly extends along an axis that it nearly lies on.
+        across = [(at, F.sqrt(F.abs(1 - at * at)) + self._chord) for at in _centre().values()]
+        extents = [(at - self._chord * share, at + self._chord * share) for at, share in across]
         extents.append((F.col("from_us"), F.col("to_us")))
         for (name, side), (low, high) in zip(sides.items(), extents):
             steps = F.sequence(F.floor(low / side), F.floor(high / side))
@@ -170,7 +188,8 @@ class Neighbourhood:
         near = _squared_length(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
         far = _squared_length(F.least(*gap) for gap in gaps)
         is_touched = _within_bounds("high_", "low_") & (near <= self._reach)
-        is_whole = _within_bounds("low_", "high_") & (far <= self._reach)
+        straddles = F.col("early_us").between(F.col("low_time_us"), F.col("high_time_us") - 1)
+        is_whole = _within_bounds("low_", "high_") & (far <= self._reach) & ~straddles
 
         visitors = blocks.look_up(blocks.searches, dense, "left_semi")
         # For sharing out the visits, a rough number of boxes per block will do.
@@ -252,6 +271,11 @@ def _merge_found(matches: DataFrame) -> DataFrame:
     """Add up each id's matches. Where searches share an id, each event is taken only once."""
     event_no = F.when(F.col("shared"), F.col("event_no")).otherwise(_ANY_EVENT)
     weight = F.when(~F.col("counted"), F.col("weight"))
-    total = F.when(F.col("event_no") == _ANY_EVENT, F.sum(weight)).otherwise(F.max(weight))
+    early_weight = F.when(F.col("time_us") <= F.col("early_us"), weight)
+
+    def total(amount: Column) -> Column:
+        return F.when(F.col("event_no") == _ANY_EVENT, F.sum(amount)).otherwise(F.max(amount))
+
+    totals = total(weight).alias("weight"), total(early_weight).alias("early_weight")
     by_event = matches.withColumn("event_no", event_no).groupBy("search_no", "event_no")
-    return by_event.agg(total.alias("weight"), *_extremes())
+    return by_event.agg(*totals, *_extremes())

@@ -9,7 +9,7 @@ import pytest
 
 from emberquake.analytics import faults
 from emberquake.analytics.geocoding import Geocoder
-from emberquake.operators import joins
+from emberquake.operators import joins, nearest
 from emberquake.operators.blocks import WorkLimits
 from emberquake.operators.nearest import SiteIndex, nearest_point
 from emberquake.operators.proximity import Neighbourhood
@@ -71,6 +71,29 @@ def test_nearest_place_equals_brute_force(spark, gazetteer, small_tasks, monkeyp
     assert_same_rows(rows_of(found.select("id", "site.place_id", "distance_deg")), list(expected))
 
 
+@pytest.mark.parametrize("broadcast_rows", [2_000, 40], ids=["own_cell", "cell_around"])
+def test_a_saved_index_too_large_to_broadcast_shuffles_one_row_per_spot(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    generator = np.random.default_rng(7)
+    gazetteer, spots = (scattered(generator, 600, [(48, 2), (-33, -70)], 3) for _ in range(2))
+    SiteIndex.build(frame(spark, gazetteer, "place_id", "lat", "lon")).save(f"{tmp_path}/index")
+    index = SiteIndex.load(spark, f"{tmp_path}/index")
+    shuffled = []
+
+    def counting_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return joins.lookup_join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(nearest, "lookup_join", counting_join)
+    found = nearest_point(frame(spark, spots, "id", "latitude", "longitude"), index)
+
+    expected = ((spots[:, None] - gazetteer) ** 2).sum(axis=2).argmin(axis=1)
+    assert rows_of(found.select("id", "site.place_id")) == list(enumerate(expected))
+    assert shuffled == [600] and "BroadcastHashJoin LeftSemi" in plan_of(found)
+
+
 @pytest.mark.parametrize(
     ("places", "country"),
     [([], "Unknown"), ([{"place_id": 1, "lat": 0.0, "lon": -170.0, "cc": "FAR"}], "FAR")],
@@ -193,6 +216,7 @@ def test_summaries_equal_brute_force(spark, swarm, limits):
         search_id=[min(number, 20 + number // 3, 60) for number in range(len(origins))],
         from_us=origins.time_us + 1,
         to_us=origins.time_us + 24 * HOUR_US,
+        early_us=31 * HOUR_US,
         above=-math.inf,
         below=origins.strength,
     )
@@ -208,6 +232,7 @@ def test_summaries_equal_brute_force(spark, swarm, limits):
             (
                 search_id,
                 sum(event.weight for event in events),
+                sum(event.weight for event in events if event.time_us <= 31 * HOUR_US),
                 min((event.time_us for event in events), default=None),
                 max((event.strength for event in events), default=None),
                 min((distance for _, distance in hits), default=None),
