@@ -11,82 +11,86 @@ from pyspark.sql import functions as F
 
 from emberquake.analytics import views
 from emberquake.analytics.geocoding import Geocoder
-from emberquake.analytics.recent import is_recent, recent_fires, recent_quakes
+from emberquake.analytics.recent import HORIZON, recent_fires, recent_quakes
 from emberquake.functions.numbers import plain_decimal
 from emberquake.hazards import FIRE, QUAKE, Hazard
+from emberquake.jobs.maintenance import archive_converter, read_converted
 from emberquake.operators.joins import union_all
 from emberquake.session import run_together
-from emberquake.sources.archive import parse_lines, read_lines
 from emberquake.sources.batches import BatchLog
-from emberquake.sources.folders import staged
+from emberquake.sources.folders import exists, move, staged
 
 
-def load_quakes(spark: SparkSession, archives: str, as_of: datetime, rejects: str) -> DataFrame:
-    """The recent quakes of the CSV archive. Bad lines go to the table ``<rejects>/quake``."""
-    return recent_quakes(_load(spark, QUAKE, archives, as_of, rejects), as_of)
+def load_quakes(spark: SparkSession, archives: str, as_of: datetime, output: str) -> DataFrame:
+    """The recent quakes of the CSV archive, by way of a table by date in ``<output>/tables``."""
+    return recent_quakes(_recent_days(spark, QUAKE, archives, as_of, output), as_of)
 
 
 def load_fires(
-    spark: SparkSession, archives: str, as_of: datetime, rejects: str, places: DataFrame
+    spark: SparkSession, archives: str, as_of: datetime, output: str, places: DataFrame
 ) -> DataFrame:
-    """The recent fires of the CSV archive, geocoded. Bad lines go to ``<rejects>/fire``."""
+    """The recent fires of the CSV archive, geocoded, by way of a table in ``<output>/tables``."""
     fires, geocoder = run_together(
-        spark, lambda: _load(spark, FIRE, archives, as_of, rejects), lambda: Geocoder(places)
+        spark, lambda: _recent_days(spark, FIRE, archives, as_of, output), lambda: Geocoder(places)
     )
     return geocoder.with_country(recent_fires(fires, as_of))
 
 
-def _load(
-    spark: SparkSession, hazard: Hazard, archives: str, as_of: datetime, rejects: str
+def rejected_lines(spark: SparkSession, hazard: Hazard, output: str) -> DataFrame:
+    """The bad lines that loading the hazard's archive has met so far, with their files."""
+    return read_converted(spark, hazard, f"{output}/tables").quarantined
+
+
+def _recent_days(
+    spark: SparkSession, hazard: Hazard, archives: str, as_of: datetime, output: str
 ) -> DataFrame:
-    """Read the archive once, keeping only its recent rows and its bad lines."""
-    is_bad = F.col("rejected_line").isNotNull()
-    rows = parse_lines(read_lines(spark, hazard, archives), hazard)
-    kept = rows.where(is_bad | is_recent(as_of)).hint("rebalance").checkpoint()
-    bad_lines = kept.where(is_bad).select("source_file", "rejected_line")
-    bad_lines.write.parquet(f"{rejects}/{hazard.name}")
-    return kept.where(~is_bad).select(*hazard.archive_schema.names)
+    """Parse only the files that are new, and read back only the days that can be recent."""
+    archive_converter(spark, archives, f"{output}/tables", [hazard]).run()
+    rows = read_converted(spark, hazard, f"{output}/tables").passed
+    first_day = F.to_date(F.lit(as_of - HORIZON))
+    return rows.where(F.col("event_date") >= first_day).select(*hazard.archive_schema.names)
 
 
 def refresh(
     spark: SparkSession, archives: str, places: DataFrame, as_of: datetime, output: str
 ) -> dict[str, DataFrame]:
-    """Publish all eight views for one moment, and return them as read back.
+    """Publish all eight views for one moment at ``<output>/views/<name>``, and read them back.
 
-    The views and the rejected lines appear together as a new edition in ``output``, which takes
-    the place of the one before for :func:`read_view`. A failed refresh leaves that one in place.
+    The views are written elsewhere and change places with the earlier ones together, so a failed
+    refresh leaves those in place. Replaced views are kept under ``<output>/editions``.
     """
-    editions = BatchLog(spark, output)
-    edition = editions.folder(editions.next_id())
-    with staged(spark, edition) as folder:
-        rejects = f"{folder}/rejected_lines"
-        quakes, fires = run_together(
-            spark,
-            lambda: load_quakes(spark, archives, as_of, rejects),
-            lambda: load_fires(spark, archives, as_of, rejects, places),
-        )
-        tables = {
-            "quake_heat_map": views.heat_map(quakes, "magnitude"),
-            "fire_heat_map": views.heat_map(fires),
-            "magnitude_histogram": views.magnitude_histogram(quakes),
-            "quakes_per_minute": views.quakes_per_minute(quakes),
-            "top_quake_regions": views.top_regions(quakes),
-            "top_fire_countries": views.top_countries(fires),
-            "depth_histogram": views.depth_histogram(quakes),
-            "magnitude_vs_depth": views.magnitude_vs_depth(quakes),
-        }
+    quakes, fires = run_together(
+        spark,
+        lambda: load_quakes(spark, archives, as_of, output),
+        lambda: load_fires(spark, archives, as_of, output, places),
+    )
+    tables = {
+        "quake_heat_map": views.heat_map(quakes, "magnitude"),
+        "fire_heat_map": views.heat_map(fires),
+        "magnitude_histogram": views.magnitude_histogram(quakes),
+        "quakes_per_minute": views.quakes_per_minute(quakes),
+        "top_quake_regions": views.top_regions(quakes),
+        "top_fire_countries": views.top_countries(fires),
+        "depth_histogram": views.depth_histogram(quakes),
+        "magnitude_vs_depth": views.magnitude_vs_depth(quakes),
+    }
+    editions, current = BatchLog(spark, f"{output}/editions"), f"{output}/views"
+    replaced, finished = (editions.folder(editions.next_id() + step) for step in (0, 1))
+    with staged(spark, finished) as folder:
         writes = [partial(view.write.parquet, f"{folder}/{name}") for name, view in tables.items()]
         run_together(spark, *writes)
+    if exists(spark, current):
+        move(spark, current, replaced)
+    move(spark, finished, current)
     return {
-        name: spark.read.schema(view.schema).parquet(f"{edition}/{name}")
+        name: spark.read.schema(view.schema).parquet(f"{current}/{name}")
         for name, view in tables.items()
     }
 
 
 def read_view(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """One view of the newest edition in ``output``."""
-    editions = BatchLog(spark, output)
-    return spark.read.parquet(f"{editions.folder(editions.last_id())}/{name}")
+    """One of the current views in ``output``."""
+    return spark.read.parquet(f"{output}/views/{name}")
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from emberquake.jobs.quarantine import Sorted
 from emberquake.operators.joins import union_all, unseen
 from emberquake.operators.keys import first_per_key, last_per_key
 from emberquake.session import run_together
-from emberquake.sources.archive import parse_lines, read_lines
+from emberquake.sources.archive import read_rows
 from emberquake.sources.batches import BatchLog, KeyedTable
 from emberquake.sources.fire_feed import normalize_fires
 from emberquake.sources.messages import decode_messages
@@ -28,7 +30,9 @@ from emberquake.streaming.runner import StreamJob, table_sink
 _REVISED = ("event_time", "magnitude", "depth", "status")
 
 
-def archive_converter(spark: SparkSession, archives: str, folder: str) -> StreamJob:
+def archive_converter(
+    spark: SparkSession, archives: str, folder: str, hazards: Sequence[Hazard] = HAZARDS
+) -> StreamJob:
     """Load the CSV files that are not loaded yet into Parquet tables partitioned by event date.
 
     The file source remembers which files it has read, and the file sink commits each run as a
@@ -36,8 +40,8 @@ def archive_converter(spark: SparkSession, archives: str, folder: str) -> Stream
     """
     layout = {"rejected": F.col("rejected_line").isNotNull(), "event_date": F.to_date("event_time")}
     sinks = {}
-    for hazard in HAZARDS:
-        rows = parse_lines(read_lines(spark, hazard, archives, streaming=True), hazard)
+    for hazard in hazards:
+        rows = read_rows(spark, hazard, archives, streaming=True)
         # Gathers small days into few files and splits a large day among several tasks.
         rows = rows.withColumns(layout).hint("rebalance", *layout)
         sinks[hazard.name] = table_sink(rows, f"{folder}/{hazard.name}").partitionBy(*layout)

@@ -21,29 +21,29 @@ def load_recent_quakes(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Load the CSV archive's complete quakes of the last 24 hours, each with its region."""
-    archives = archive_folders(spark, data_dir, working_folder(spark), [QUAKE])
-    rejects = f"{output or working_folder(spark)}/rejected_lines"
-    return dashboard.load_quakes(spark, archives, as_of, rejects)
+    folder = f"{output or working_folder(spark)}/recent_quakes"
+    archives = archive_folders(spark, data_dir, folder, [QUAKE])
+    return dashboard.load_quakes(spark, archives, as_of, folder)
 
 
 def load_recent_fires(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Load the CSV archive's located fires of the current day, each with its country."""
-    archives = archive_folders(spark, data_dir, working_folder(spark), [FIRE])
-    rejects = f"{output or working_folder(spark)}/rejected_lines"
+    folder = f"{output or working_folder(spark)}/recent_fires"
+    archives = archive_folders(spark, data_dir, folder, [FIRE])
     places = load_table(spark, data_dir, "places")
-    return dashboard.load_fires(spark, archives, as_of, rejects, places)
+    return dashboard.load_fires(spark, archives, as_of, folder, places)
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = RECORDED_AT
 ) -> DataFrame:
     """Load both CSV archives once, publish all eight views, and return an overview of them."""
-    archives = archive_folders(spark, data_dir, working_folder(spark))
+    folder = output or working_folder(spark)
+    archives = archive_folders(spark, data_dir, folder)
     places = load_table(spark, data_dir, "places")
-    tables = dashboard.refresh(spark, archives, places, as_of, output or working_folder(spark))
-    return dashboard.summarize(tables)
+    return dashboard.summarize(dashboard.refresh(spark, archives, places, as_of, folder))
 
 
 def quake_heat_map(spark: SparkSession, data_dir: str, as_of: datetime = RECORDED_AT) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql.types import DataType, DoubleType
 from emberquake.functions.evaluation import once
 from emberquake.functions.numbers import to_number
 from emberquake.hazards import HAZARDS, Hazard
+from emberquake.session import batch_bytes
 from emberquake.sources.folders import exists, make_folder, staged
 
 DATA_FILES = "part-*.csv"
+_COMMIT_LOG = "_spark_metadata"
 
 # Shared by writer and readers, so that text and times come back exactly as they went in.
 CSV_OPTIONS = {
@@ -55,27 +57,40 @@ def read_archive(spark: SparkSession, hazard: Hazard, root: str) -> DataFrame:
     return reader.csv(archive_path(hazard, root))
 
 
-def read_lines(
-    spark: SparkSession, hazard: Hazard, root: str, streaming: bool = False
-) -> DataFrame:
-    """The non-empty lines of an archive that may be damaged, as ``source_file`` and ``line``.
+def read_rows(spark: SparkSession, hazard: Hazard, root: str, streaming: bool = False) -> DataFrame:
+    """The typed rows of an archive that may be damaged, each with its ``source_file``.
 
-    Stray files are skipped, and so are uncommitted ones where the folder has a commit log.
+    A folder with a commit log is read by record, so a text may hold line breaks, and uncommitted
+    files are skipped. Any other folder is read by line, so an open quote costs only its own line:
+    one with the wrong number of fields gives null fields and is kept as ``rejected_line``.
+
+    Stray files are skipped. Empty fields, NaN and words in place of numbers are null. The event
+    time is derived afresh, since the stored one depends on the time zone of whoever wrote it.
     """
-    folder = archive_path(hazard, root)
-    if streaming:
-        make_folder(spark, folder)
-    elif not exists(spark, folder):
-        return spark.createDataFrame([], "source_file STRING, line STRING")
-    reader = spark.readStream if streaming else spark.read
+    folder = make_folder(spark, archive_path(hazard, root))
+    layout = ", ".join(f"{name} STRING" for name in hazard.archive_schema.names)
+    reader = (spark.readStream if streaming else spark.read).options(
+        pathGlobFilter=DATA_FILES, maxBytesPerTrigger=batch_bytes(spark), **CSV_OPTIONS
+    )
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return (
-        reader.text(folder, lineSep="\n", pathGlobFilter=DATA_FILES)
-        .where(F.col("value") != "")
-        .select(
-            F.concat(F.lit(f"{hazard.archive_folder}/"), file_name).alias("source_file"),
-            F.col("value").alias("line"),
-        )
+    source_file = F.concat(F.lit(f"{hazard.archive_folder}/"), file_name).alias("source_file")
+    if exists(spark, f"{folder}/{_COMMIT_LOG}"):
+        records = reader.schema(layout).csv(folder, multiLine=True)
+        no_line = F.lit(None).cast("string").alias("line")
+        rows = records.select(source_file, F.struct("*").alias("cells"), no_line)
+    else:
+        lines = reader.text(folder).select(source_file, F.col("value").alias("line"))
+        fits = field_count("line") == len(hazard.archive_schema)
+        parsed = once(F.when(fits, F.from_csv("line", layout, CSV_OPTIONS)))
+        rows = lines.where(F.col("line") != "").withColumn("cells", parsed)
+
+    cells = F.col("cells")
+    fields = {name: _typed(cells[name], kind) for name, kind in hazard.fields.items()}
+    return rows.withColumns(fields).select(
+        *hazard.fields,
+        once(hazard.event_time()).alias("event_time"),
+        "source_file",
+        F.when(cells.isNull(), F.col("line")).alias("rejected_line"),
     )
 
 
@@ -84,28 +99,6 @@ def field_count(line: Column | str) -> Column:
     return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ","))
 
 
-def parse_lines(lines: DataFrame, hazard: Hazard) -> DataFrame:
-    """The lines as typed archive rows, each with its ``source_file``.
-
-    Empty fields, NaN and words in place of numbers are null. The event time is derived afresh
-    from the record, since the stored one depends on the time zone of whoever wrote it. A line
-    with the wrong number of fields gives null fields and is kept as ``rejected_line``.
-    """
-    layout = ", ".join(f"{name} STRING" for name in hazard.archive_schema.names)
-    fits = field_count("line") == len(hazard.archive_schema)
-    cells = F.col("cells")
-    return (
-        lines.withColumn("cells", once(F.when(fits, F.from_csv("line", layout, CSV_OPTIONS))))
-        .withColumns({name: _typed(cells[name], kind) for name, kind in hazard.fields.items()})
-        .select(
-            *hazard.fields,
-            once(hazard.event_time()).alias("event_time"),
-            "source_file",
-            F.when(cells.isNull(), F.col("line")).alias("rejected_line"),
-        )
-    )
-
-
 def _typed(text: Column, kind: DataType) -> Column:
     return to_number(text) if kind == DoubleType() else F.nullif(text, F.lit("")).try_cast(kind)
 

@@ -21,6 +21,9 @@ MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 # Producer batching: wait up to 100 ms to fill 32 KiB.
 PRODUCER_OPTIONS = {"kafka.linger.ms": "100", "kafka.batch.size": "32768"}
 
+# A backlog is worked off in micro-batches of at most this many messages.
+CONSUMER_OPTIONS = {"maxOffsetsPerTrigger": "10000000"}
+
 # ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 
@@ -54,7 +57,7 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         """Subscribe to the topic."""
-        options = {**self._connection(), "subscribe": self.name}
+        options = {**CONSUMER_OPTIONS, **self._connection(), "subscribe": self.name}
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
     def _connection(self) -> dict[str, str]:

@@ -9,11 +9,14 @@ from emberquake.hazards import FIRE, QUAKE
 from emberquake.jobs import dashboard, maintenance
 from emberquake.jobs.quarantine import quarantine
 from emberquake.plans import archives
+from emberquake.plans.dashboard import load_recent_fires, load_recent_quakes
 from emberquake.plans.recording import RECORDED_AT, archive_folders
 from emberquake.sources.fire_feed import check_fire_polls
 from emberquake.sources.tables import load_table
+from emberquake.streaming.processor import archiver
 from tests.awkward_tables import FIRE_ARCHIVE, FIRE_LINE, QUAKE_ARCHIVE
-from tests.support import assert_same_table, plan_of, rows_of
+from tests.samples import quake_message
+from tests.support import Inbox, assert_same_table, plan_of, rows_of
 
 
 @pytest.fixture
@@ -86,8 +89,32 @@ def test_a_refresh_replaces_the_views_unless_it_fails(spark, awkward, tmp_path):
         dashboard.refresh(spark, root, places.drop("cc"), RECORDED_AT, output)
 
     assert rows_of(dashboard.read_view(spark, output, "fire_heat_map")) == [(1.0, 0.0, 1.0, 0.0)]
-    assert rows_of(dashboard.read_view(spark, output, "top_fire_countries")) == [(1, "SS", 1)]
-    assert rows_of(dashboard.read_view(spark, output, "rejected_lines/quake")) == [
+    assert rows_of(spark.read.parquet(f"{output}/views/top_fire_countries")) == [(1, "SS", 1)]
+    assert rows_of(dashboard.rejected_lines(spark, QUAKE, output)) == [
         ("earthquake_stream/part-1 +%.csv", "cut,off")
     ]
     assert not (tmp_path / "outside").exists()
+
+
+@pytest.mark.parametrize("load", [load_recent_quakes, load_recent_fires])
+def test_a_loader_can_run_again_into_the_same_output(spark, awkward, tmp_path, load):
+    first, second = (load(spark, awkward, str(tmp_path)).toArrow() for _ in range(2))
+    assert len(first) > 0
+    assert_same_table(second, first)
+
+
+def test_a_load_parses_only_new_files_and_keeps_line_breaks(spark, tmp_path):
+    inbox, root = Inbox(spark, tmp_path, "topic_messages"), tmp_path / "archive"
+
+    def load_after(message):
+        inbox.deliver(message)
+        archiver(inbox.stream, str(root), QUAKE).run()
+        return dashboard.load_quakes(spark, str(root), RECORDED_AT, f"{tmp_path}/dashboard")
+
+    load_after(quake_message(0, "a", place="two\nlines, Westland"))
+    for parsed_already in root.glob("*/part-*.csv"):
+        parsed_already.write_text("")
+    quakes = load_after(quake_message(1, "b"))
+
+    assert rows_of(quakes["id", "place"]) == [("a", "two\nlines, Westland"), ("b", None)]
+    assert re.search("PartitionFilters: .*2024-01-29", plan_of(quakes))

@@ -2,14 +2,22 @@
 
 import json
 import random
+import shutil
 from math import inf, nan
+from unittest.mock import MagicMock, patch
 
 from pyspark.sql import functions as F
 
 from emberquake.hazards import FIRE, QUAKE
-from emberquake.sources.archive import archive_writer, parse_lines, read_archive, read_lines
+from emberquake.sources.archive import archive_writer, read_archive, read_rows
 from emberquake.sources.messages import check_messages, decode_messages, encode_messages
-from emberquake.sources.topics import MESSAGE_SCHEMA, FolderTopic, from_kafka_rows, to_kafka_rows
+from emberquake.sources.topics import (
+    MESSAGE_SCHEMA,
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_rows,
+    to_kafka_rows,
+)
 from emberquake.streaming.runner import StreamJob
 from tests.awkward_tables import BROKEN_VALUES
 from tests.samples import after, fire_message, message, quake, quake_message
@@ -53,6 +61,34 @@ def test_only_one_whole_object_is_well_formed(spark):
     assert accepted == [(b' {"id": "a"}\n',), (b"{}",)]
 
 
+def test_a_value_cannot_break_out_of_the_parsers_envelope(spark):
+    alert = '{"id": "a", "magnitude": 9}'
+    tails = ['],"x":[1', ',{}],"x":[1', '],"items":[' + alert, ",{}]}", ',{"x":[1', '],"x":["']
+    values = [head + tail for head in (alert, '{"magnitude": "high"}') for tail in tails]
+    messages = [message(QUAKE.topic, at, None, value) for at, value in enumerate(values)]
+    messages = table(spark, "topic_messages", messages)
+    assert rows_of(check_messages(messages, QUAKE).select("reason")) == [("malformed",)] * 12
+    assert rows_of(QUAKE.alerts(decode_messages(messages, QUAKE))) == []
+
+
+def test_any_json_number_is_a_well_typed_time(spark):
+    times = [1706616000000, 1706616000000.0, 0.5, 1e30, nan, None, "1706616000000", True, {}]
+    messages = [quake_message(at, "a", time=time) for at, time in enumerate(times)]
+    decoded = decode_messages(table(spark, "topic_messages", messages), QUAKE)
+    assert [row[1:] for row in rows_of(decoded["msg_offset", "time_ms", "mistyped"])] == [
+        *[(1706616000000, False)] * 2,
+        *[(None, False)] * 4,
+        *[(None, True)] * 3,
+    ]
+
+
+def test_an_instant_needs_no_seconds(spark):
+    texts = ["2024-01-30T12:00+00:00", "2024-01-30T12:00Z", "2024-01-30T13:30+0130"]
+    messages = [quake_message(at, "a", time_str=text) for at, text in enumerate(texts)]
+    decoded = decode_messages(table(spark, "topic_messages", messages), QUAKE)
+    assert rows_of(decoded.select("event_time")) == [(after(),)] * 3
+
+
 def test_a_word_nulls_only_its_own_field(spark):
     values = [nan, inf, "NaN", "hot", [1], 7]
     messages = [fire_message(at, brightness=value) for at, value in enumerate(values)]
@@ -104,6 +140,24 @@ def test_kafka_rows_have_the_connectors_columns(spark):
     assert rows_of(decode_messages(incoming, QUAKE).select("id")) == [("a",)]
 
 
+def test_kafka_gets_its_options_without_a_broker(spark):
+    session, own = MagicMock(), {"kafka.linger.ms": "5", "startingOffsets": "earliest"}
+    topic = KafkaTopic(session, QUAKE.topic, "broker.example.org:9092", own)
+    messages = encode_messages(table(spark, "quake_archive", [quake("a")]), QUAKE, "id")
+    with patch.object(type(messages), "write", MagicMock()) as writer:
+        topic.publish(messages, 0)
+    topic.read_stream()
+
+    shared = own | {"kafka.bootstrap.servers": "broker.example.org:9092"}
+    for side, options in (
+        (writer, {"topic": "earthquakes", "kafka.batch.size": "32768"}),
+        (session.readStream, {"subscribe": "earthquakes", "maxOffsetsPerTrigger": "10000000"}),
+    ):
+        side.format.assert_called_once_with("kafka")
+        side.format().options.assert_called_once_with(**shared, **options)
+    writer.format().options().save.assert_called_once()
+
+
 def write_archive(spark, folder, quakes):
     inbox = Inbox(spark, folder, "quake_archive")
     inbox.deliver(*quakes)
@@ -117,15 +171,24 @@ def test_archive_returns_any_text_and_number_unchanged(spark, tmp_path):
     assert_same_table(archived, table(spark, "quake_archive", quakes))
 
 
-def test_line_reader_agrees_with_the_writer_and_skips_uncommitted_files(spark, tmp_path):
-    quakes = hostile_quakes('a"\\,\t #é')
+def test_a_committed_archive_is_read_by_record_without_uncommitted_files(spark, tmp_path):
+    quakes = hostile_quakes('a"\\,\n\r\t #é')
     write_archive(spark, tmp_path, quakes)
     (tmp_path / QUAKE.archive_folder / "part-uncommitted.csv").write_text("," * 15)
-    rows = parse_lines(read_lines(spark, QUAKE, str(tmp_path)), QUAKE)
+    rows, expected = read_rows(spark, QUAKE, str(tmp_path)), table(spark, "quake_archive", quakes)
+    assert_same_table(rows.select(*QUAKE.fields), expected.select(*QUAKE.fields))
+
+
+def test_line_reader_agrees_with_the_writer(spark, tmp_path):
+    quakes = hostile_quakes('a"\\,\t #é')
+    write_archive(spark, tmp_path, quakes)
+    folder, without_log = QUAKE.archive_folder, shutil.ignore_patterns("_*")
+    shutil.copytree(tmp_path / folder, tmp_path / "copy" / folder, ignore=without_log)
+    rows = read_rows(spark, QUAKE, f"{tmp_path}/copy")
     expected = table(spark, "quake_archive", quakes)
     assert_same_table(rows.select(*QUAKE.fields), expected.select(*QUAKE.fields))
 
 
 def test_a_missing_archive_is_empty(spark, tmp_path):
     assert read_archive(spark, FIRE, str(tmp_path)).count() == 0
-    assert parse_lines(read_lines(spark, FIRE, str(tmp_path)), FIRE).count() == 0
+    assert read_rows(spark, FIRE, str(tmp_path)).count() == 0
