@@ -1,13 +1,13 @@
-"""Forecasts for the catalogue's last years, which are held out from training."""
+"""Forecasts for the last recorded years or days, which are held out from training."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberquake.forecasting import counts, hotspots, recurrent
-from emberquake.plans.recording import CATALOGUE_YEARS
+from emberquake.forecasting import counts, hotspots, recurrent, spread
+from emberquake.plans.recording import CATALOGUE_YEARS, RECORDED_AT
 from emberquake.sources.folders import working_folder
 from emberquake.sources.tables import load_table
 
@@ -54,6 +54,15 @@ def region_count_forecast(
     return counts.region_counts(history, _FIRST_YEAR, start, 6, _model_path(spark, output))
 
 
+def fire_spread_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """For the last two whole days, the chance of fire in and beside the cells that were burning."""
+    first, last = (RECORDED_AT.date() - timedelta(days=back) for back in (2, 1))
+    fires = load_table(spark, data_dir, "fire_archive")
+    return spread.forecast_spread(fires, first, last, _model_path(spark, output))
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_cases(load_table(spark, data_dir, "quake_history"), CATALOGUE_YEARS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberquake.analytics import aftershocks, faults, regions, seismicity
+from emberquake.analytics import aftershocks, duplicates, faults, regions, seismicity
 from emberquake.plans.recording import CATALOGUE_YEARS, load_geocoder
 from emberquake.sources.tables import load_table
 
@@ -79,6 +79,11 @@ def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftershocks.aftershock_sequences(_history(spark, data_dir))
 
 
+def duplicate_catalogue_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quakes that the catalogue lists under several ids, with the id to keep."""
+    return duplicates.duplicate_quakes(_history(spark, data_dir))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "quake_history")
 

@@ -139,3 +139,22 @@ def test_lstm_gradient_equals_finite_differences():
 
     slopes = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in np.eye(len(weights)) * 1e-6]
     assert network.gradient(weights, inputs, labels, counts) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_spread_cases_are_the_burning_cells_and_their_neighbours(outcome, exact, dataset):
+    found = rows_of(outcome(forecasts.fire_spread_forecast, dataset)[0])
+    assert_same_rows([row[:-1] for row in found], exact("fire_spread_cases"))
+    assert all(0 <= row[-1] <= 1 for row in found)
+
+
+def test_spread_beats_the_base_rate_without_looking_ahead(spark, outcome, tables_of, tmp_path):
+    result, output = outcome(forecasts.fire_spread_forecast)
+    observed = result["observed"].to_numpy().astype(float)
+    assert np.mean((result["probability"].to_numpy() - observed) ** 2) <= 0.9 * observed.var()
+    assert (output / "model" / "metadata").exists()
+
+    fires = pq.read_table(f"{tables_of('sf0.01')}/fire_archive.parquet")
+    earlier = fires.filter(pc.less(fires["event_time"], utc("2024-01-29")))
+    pq.write_table(earlier, tmp_path / "fire_archive.parquet")
+    blind = rows_of(forecasts.fire_spread_forecast(spark, str(tmp_path)))
+    assert [row[-1] for row in blind] == pytest.approx([row[-1] for row in rows_of(result)])
