@@ -14,19 +14,18 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberquake.hazards import FIRE, HAZARDS, Hazard
+from emberquake.hazards import ALERT_CONFIDENCE, ALERT_MAGNITUDE, FIRE, HAZARDS, AlertRules, Hazard
 from emberquake.jobs.dashboard import refresh, summarize
 from emberquake.plans.catalog import QUERIES
 from emberquake.session import create_session
 from emberquake.sources import http
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.database import Database
-from emberquake.sources.fire_feed import POLL_CAP
 from emberquake.sources.tables import SCHEMAS
 from emberquake.sources.topics import FolderTopic, KafkaTopic, Topic
 from emberquake.streaming.pollers import poll_feed
 from emberquake.streaming.processor import archive_and_alert, database_loader
-from emberquake.streaming.publishers import fire_publisher, quake_publisher
+from emberquake.streaming.publishers import fire_publisher, quake_publisher, read_report
 
 FIRE_KEY_VARIABLE = "EMBERQUAKE_FIRE_KEY"
 
@@ -89,10 +88,17 @@ def publish(options: Namespace) -> None:
         quake_publisher(polls, folder, topic).run(options.every)
 
 
+def report(options: Namespace) -> None:
+    """Show what a feed's latest polls fetched, published, skipped and held back."""
+    polls = read_report(create_session(), f"{options.home}/{options.hazard}_publisher")
+    polls.orderBy("polled_at", "poll_id", ascending=False).show(truncate=False)
+
+
 def process(options: Namespace) -> None:
     """Archive both topics as CSV and raise their alerts."""
     topics = _both_topics(create_session(), options)
-    archive_and_alert(topics, f"{options.home}/archive", options.console).run(options.every)
+    rules = AlertRules(options.above, tuple(options.levels))
+    archive_and_alert(topics, f"{options.home}/archive", options.console, rules).run(options.every)
 
 
 def store(options: Namespace) -> None:
@@ -157,9 +163,16 @@ def _parser() -> ArgumentParser:
     polling.add_argument("--product", default=http.FIRE_PRODUCT)
     polling.add_argument("--area", action="append", help='"world" or west,south,east,north')
     publishing = add(publish, hazard, home, every, kafka)
-    publishing.add_argument("--cap", type=int, default=POLL_CAP, help="fires per poll; 0 for all")
+    publishing.add_argument("--cap", type=int, help="most fires per poll; by default all")
+    add(report, hazard, home)
     processing = add(process, home, every, kafka)
     processing.add_argument("--console", action="store_true", help="also print the alerts")
+    processing.add_argument(
+        "--above", type=float, default=ALERT_MAGNITUDE, help="magnitude above which a quake alerts"
+    )
+    processing.add_argument(
+        "--levels", nargs="+", default=ALERT_CONFIDENCE, help="confidences at which a fire alerts"
+    )
     add(store, home, every, kafka)
     viewing = add(dashboard, home, as_of)
     viewing.add_argument("--places", required=True, help="Parquet with place_id, lat, lon and cc")

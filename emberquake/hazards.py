@@ -33,6 +33,14 @@ def is_fire_alert(levels: Sequence[str] = ALERT_CONFIDENCE) -> Column:
     return F.col("confidence").isin(*levels)
 
 
+@dataclass(frozen=True)
+class AlertRules:
+    """Quakes alert ``above`` a magnitude, and fires at any of the confidence ``levels``."""
+
+    above: float = ALERT_MAGNITUDE
+    levels: Sequence[str] = ALERT_CONFIDENCE
+
+
 @dataclass(frozen=True, eq=False)
 class Hazard:
     """What the shared message, archive and alert code needs to know about one kind of event."""
@@ -43,7 +51,7 @@ class Hazard:
     fields: Mapping[str, DataType]
     json_names: Mapping[str, str]
     event_time: Callable[[], Column]
-    is_alert: Callable[[], Column]
+    alert_condition: Callable[[AlertRules], Column]
 
     @property
     def archive_schema(self) -> StructType:
@@ -62,9 +70,13 @@ class Hazard:
         """The name of a record field in JSON."""
         return self.json_names.get(field, field)
 
-    def alerts(self, events: DataFrame) -> DataFrame:
+    def is_alert(self, rules: AlertRules = AlertRules()) -> Column:
+        """True for an event that raises an alert."""
+        return self.alert_condition(rules)
+
+    def alerts(self, events: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
         """The events that raise an alert, with all their columns."""
-        return events.where(self.is_alert())
+        return events.where(self.is_alert(rules))
 
 
 QUAKE = Hazard(
@@ -90,7 +102,7 @@ QUAKE = Hazard(
     },
     json_names={"mag_type": "magType", "time_ms": "time", "event_type": "type"},
     event_time=lambda: parse_iso(F.col("time_str")),
-    is_alert=is_quake_alert,
+    alert_condition=lambda rules: is_quake_alert(rules.above),
 )
 
 FIRE = Hazard(
@@ -114,7 +126,7 @@ FIRE = Hazard(
     },
     json_names={"fire_type": "type"},
     event_time=lambda: parse_day(F.col("acq_date")),
-    is_alert=is_fire_alert,
+    alert_condition=lambda rules: is_fire_alert(rules.levels),
 )
 
 HAZARDS = (QUAKE, FIRE)

@@ -1,4 +1,4 @@
-"""Tables kept current by a stream. Each stops halfway, restarts, and returns its final table."""
+"""Tables kept current by a stream. Each works off its input and returns its final table."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def stream_quakes_per_minute(
     """Keep the quake timeline current from the topic; late messages correct earlier minutes."""
     replay = Replay(spark, data_dir, output)
     quakes = decode_events(replay.stream("topic_messages"), QUAKE)
-    return _final(replay, live_tables.quake_timeline(quakes, replay.folder))
+    return _final(live_tables.quake_timeline(quakes, replay.folder))
 
 
 def stream_region_magnitudes(
@@ -26,7 +26,7 @@ def stream_region_magnitudes(
     """Keep each region's quake count and mean magnitude over a sliding hour."""
     replay = Replay(spark, data_dir, output)
     quakes = replay.stream("quake_archive")
-    return _final(replay, live_tables.region_magnitudes(quakes, replay.folder))
+    return _final(live_tables.region_magnitudes(quakes, replay.folder))
 
 
 def stream_top_regions_daily(
@@ -35,7 +35,7 @@ def stream_top_regions_daily(
     """Keep each day's ten busiest quake regions current."""
     replay = Replay(spark, data_dir, output)
     quakes = replay.stream("quake_archive")
-    return _final(replay, live_tables.top_regions_daily(quakes, replay.folder))
+    return _final(live_tables.top_regions_daily(quakes, replay.folder))
 
 
 def stream_fire_countries_hourly(
@@ -45,7 +45,7 @@ def stream_fire_countries_hourly(
     replay = Replay(spark, data_dir, output)
     fires = decode_events(replay.stream("topic_messages"), FIRE)
     geocoder = load_geocoder(spark, data_dir)
-    return _final(replay, live_tables.fire_countries_hourly(fires, replay.folder, geocoder))
+    return _final(live_tables.fire_countries_hourly(fires, replay.folder, geocoder))
 
 
 def stream_current_quakes(
@@ -54,13 +54,13 @@ def stream_current_quakes(
     """Keep a typed table of each quake's newest version, with upserts and deletions."""
     replay = Replay(spark, data_dir, output)
     messages = replay.stream("topic_messages")
-    return _final(replay, live_tables.current_quakes(messages, replay.folder))
+    return _final(live_tables.current_quakes(messages, replay.folder))
 
 
 def stream_quake_swarms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track swarms: runs of quakes in one grid cell that follow each other within six hours."""
     replay = Replay(spark, data_dir, output)
-    return _final(replay, live_tables.quake_swarms(replay.stream("quake_archive"), replay.folder))
+    return _final(live_tables.quake_swarms(replay.stream("quake_archive"), replay.folder))
 
 
 def stream_compound_alerts(
@@ -69,9 +69,9 @@ def stream_compound_alerts(
     """Watch both hazards for areas with a quake alert and a fire alert on the same day."""
     replay = Replay(spark, data_dir, output)
     quakes, fires = replay.stream("quake_archive"), replay.stream("fire_archive")
-    return _final(replay, live_tables.compound_alerts(quakes, fires, replay.folder))
+    return _final(live_tables.compound_alerts(quakes, fires, replay.folder))
 
 
-def _final(replay: Replay, table: live_tables.LiveTable) -> DataFrame:
-    replay.drive(table.run)
+def _final(table: live_tables.LiveTable) -> DataFrame:
+    table.run()
     return table.read()

@@ -1,11 +1,12 @@
 """Stream the feeds onto the topics, and from there on to the dashboard.
 
-Every query here stops halfway through its input and is restarted from its checkpoints.
+Every query here takes its polls in order, a period at a time, and is restarted between periods.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,18 @@ from pyspark.sql import functions as F
 from emberquake.analytics.recent import recent_fires, recent_quakes
 from emberquake.functions.numbers import nan_to_null
 from emberquake.hazards import FIRE, QUAKE, Hazard
+from emberquake.operators.joins import union_all
 from emberquake.plans.recording import RECORDED_AT, load_geocoder
+from emberquake.session import run_together
 from emberquake.sources.archive import read_archive
-from emberquake.sources.fire_feed import from_stored_detections, normalize_fires
+from emberquake.sources.fire_feed import POLL_CAP, from_stored_detections, normalize_fires
 from emberquake.sources.messages import decode_messages
 from emberquake.sources.quake_feed import normalize_quakes
 from emberquake.sources.replay import Replay
 from emberquake.sources.topics import FolderTopic
 from emberquake.streaming.dedup import NewFires, NewQuakes
 from emberquake.streaming.processor import archive_and_alert
-from emberquake.streaming.publishers import fire_publisher, quake_publisher
+from emberquake.streaming.publishers import fire_publisher, quake_publisher, read_report
 
 
 def quake_feed_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,13 +47,28 @@ def fire_feed_to_topic(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def live_publisher_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run both publishers and report what each poll fetched, published, skipped or held back."""
+    replay = Replay(spark, data_dir, output)
+
+    def report(hazard: Hazard) -> DataFrame:
+        _publish(spark, replay, hazard)
+        polls = read_report(spark, f"{replay.folder}/{hazard.name}_publisher")
+        return polls.select(F.lit(hazard.name).alias("hazard"), "*")
+
+    return union_all(run_together(spark, partial(report, QUAKE), partial(report, FIRE)))
+
+
 def stream_dedup_quakes_horizon(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """De-duplicate quakes in bounded memory, forgetting an id two hours after it was last seen."""
     replay = Replay(spark, data_dir, output)
-    new_quakes = NewQuakes(normalize_quakes(replay.stream("quake_features")), replay.folder)
-    replay.drive(new_quakes.job().run)
+    feed = replay.in_order("quake_features")
+    new_quakes = NewQuakes(normalize_quakes(feed.stream), replay.folder)
+    feed.drive(new_quakes.job().run)
     return new_quakes.read().select("poll_id", "seq", "polled_at", "id", "magnitude")
 
 
@@ -59,9 +77,9 @@ def stream_dedup_fires_uncapped(
 ) -> DataFrame:
     """Let every fresh detection through once across all pollers, for ingest at full volume."""
     replay = Replay(spark, data_dir, output)
-    detections = from_stored_detections(replay.stream("fire_detections"))
-    new_fires = NewFires(detections, replay.folder, cap=None, scope=())
-    replay.drive(new_fires.job().run)
+    feed = replay.in_order("fire_detections")
+    new_fires = NewFires(from_stored_detections(feed.stream), replay.folder, scope=())
+    feed.drive(new_fires.job().run)
     brightness = nan_to_null("brightness").alias("brightness")
     return normalize_fires(new_fires.read()).select(
         "msg_key", "poll_id", "seq", "acquired_at", brightness, "confidence"
@@ -99,9 +117,9 @@ def fire_feed_to_dashboard(
 
 def _publish(spark: SparkSession, replay: Replay, hazard: Hazard) -> FolderTopic:
     topic = FolderTopic(spark, hazard.topic, f"{replay.folder}/topics")
-    publisher = quake_publisher if hazard is QUAKE else fire_publisher
-    polls = replay.stream(f"{hazard.name}_polls")
-    replay.drive(publisher(polls, f"{replay.folder}/publisher", topic).run)
+    publisher = quake_publisher if hazard is QUAKE else partial(fire_publisher, cap=POLL_CAP)
+    polls = replay.in_order(f"{hazard.name}_polls")
+    polls.drive(publisher(polls.stream, f"{replay.folder}/{hazard.name}_publisher", topic).run)
     return topic
 
 

@@ -1,19 +1,16 @@
--- uses: polled_features
-WITH firsts AS (
-  SELECT feature ->> 'id' AS id, feature -> 'properties' AS p,
-    json_extract_string(feature, '$.geometry.coordinates[*]') AS xyz,
-    try_cast(p ->> 'time' AS BIGINT) AS time_ms
-  FROM polled_features
-  WHERE id IS NOT NULL AND json_type(p) = 'OBJECT' AND len(xyz) >= 3
-    AND coalesce(regexp_full_match(p ->> 'time', '-?\d+'), true)
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at, poll_id, seq) = 1)
-SELECT id, p ->> 'place' AS place, try_cast(p ->> 'mag' AS DOUBLE) AS magnitude,
-  p ->> 'magType' AS mag_type, time_ms,
+-- uses: judged_features
+SELECT id, if(json_type(p, '$.place') = 'VARCHAR', p ->> 'place', NULL) AS place,
+  try_cast((p -> 'mag')::TEXT AS DOUBLE) AS magnitude,
+  if(json_type(p, '$.magType') = 'VARCHAR', p ->> 'magType', NULL) AS mag_type,
+  try_cast(p ->> 'time' AS BIGINT) AS time_ms,
   replace(strftime(epoch_ms(nullif(time_ms, 0)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')
     AS time_str,
   try_cast(xyz[1] AS DOUBLE) AS longitude, try_cast(xyz[2] AS DOUBLE) AS latitude,
   try_cast(xyz[3] AS DOUBLE) AS depth,
   coalesce(try_cast(p ->> 'tsunami' AS INT)::TEXT, 'None') AS tsunami,
-  try_cast(p ->> 'sig' AS DOUBLE) AS sig, p ->> 'type' AS event_type, p ->> 'status' AS status,
-  try_cast(p ->> 'gap' AS DOUBLE) AS gap, try_cast(p ->> 'rms' AS DOUBLE) AS rms
-FROM firsts
+  try_cast((p -> 'sig')::TEXT AS DOUBLE) AS sig,
+  if(json_type(p, '$.type') = 'VARCHAR', p ->> 'type', NULL) AS event_type,
+  if(json_type(p, '$.status') = 'VARCHAR', p ->> 'status', NULL) AS status,
+  try_cast((p -> 'gap')::TEXT AS DOUBLE) AS gap, try_cast((p -> 'rms')::TEXT AS DOUBLE) AS rms
+FROM judged_features
+WHERE is_new

@@ -1,25 +1,29 @@
-"""Consume the message topics: archive, alert, store, compact and check.
+"""Consume the message topics: archive, alert, notify, store, compact and check.
 
-The streaming queries here stop halfway through their input and are restarted.
+A streaming query that is given the same ``output`` again resumes from its checkpoints.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberquake.analytics import delivery
+from emberquake.functions.geo import SPOT
 from emberquake.hazards import FIRE, HAZARDS, QUAKE, Hazard
 from emberquake.jobs.quarantine import quarantine
 from emberquake.operators.joins import union_all
-from emberquake.plans.recording import load_raw
+from emberquake.plans.recording import load_geocoder, load_raw
 from emberquake.sources.archive import read_archive
 from emberquake.sources.database import MESSAGE_ADDRESS, Database, offset_ranges
-from emberquake.sources.folders import working_folder
+from emberquake.sources.folders import new_file, working_folder
 from emberquake.sources.messages import check_messages
 from emberquake.sources.replay import Replay
 from emberquake.sources.tables import load_table, write_table
 from emberquake.streaming import processor
+from emberquake.streaming.notifications import notifier
 
 
 def quake_topic_to_archive(
@@ -46,11 +50,35 @@ def fire_alert_stream(spark: SparkSession, data_dir: str, output: str | None = N
     return _to_alerts(spark, Replay(spark, data_dir, output), FIRE)
 
 
-def archive_and_alert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run both archives and both alert streams as one job, and report what each received."""
+def console_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Print every alert of both hazards, with the console sent to a file, and read that back."""
     replay = Replay(spark, data_dir, output)
     topics = dict.fromkeys(HAZARDS, replay.stream("topic_messages"))
-    replay.drive(processor.archive_and_alert(topics, replay.folder).run)
+    with new_file(spark, f"{replay.folder}/console/{uuid.uuid4().hex}.txt") as append:
+        processor.alert_printer(topics, replay.folder, write=lambda t: append(t.encode())).run()
+    facts = ("id", "place", "magnitude", "brightness", "confidence", *SPOT, "event_time")
+    printed = processor.read_printed_alerts(spark, f"{replay.folder}/console")
+    return printed.select("topic", *MESSAGE_ADDRESS, *facts)
+
+
+def alert_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Notify each place of its alerts, but within an hour again only for a stronger quake."""
+    replay = Replay(spark, data_dir, output)
+    feed = replay.in_order("topic_messages")
+    topics = dict.fromkeys(HAZARDS, feed.stream)
+    outbox = notifier(topics, replay.folder, load_geocoder(spark, data_dir))
+    feed.drive(outbox.run)
+    return outbox.read()
+
+
+def archive_and_alert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run both archives and both alert streams as one job, restart it midway, and report."""
+    replay = Replay(spark, data_dir, output)
+
+    def run(messages: DataFrame) -> None:
+        processor.archive_and_alert(dict.fromkeys(HAZARDS, messages), replay.folder).run()
+
+    replay.run_with_restart("topic_messages", run)
     return processor.delivery_report(spark, replay.folder)
 
 
@@ -62,7 +90,7 @@ def topics_to_database(spark: SparkSession, data_dir: str, output: str | None =
     replay = Replay(spark, data_dir, output)
     database = Database.from_settings(spark, replay.folder)
     topics = dict.fromkeys(HAZARDS, replay.stream("topic_messages"))
-    replay.drive(processor.database_loader(topics, replay.folder, database).run)
+    processor.database_loader(topics, replay.folder, database).run()
     ranges = offset_ranges(load_table(spark, data_dir, "topic_messages"))
     return union_all(
         database.read(hazard.topic, ranges)
@@ -103,10 +131,10 @@ def publish_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _to_archive(spark: SparkSession, replay: Replay, hazard: Hazard) -> DataFrame:
-    replay.drive(processor.archiver(replay.stream("topic_messages"), replay.folder, hazard).run)
+    processor.archiver(replay.stream("topic_messages"), replay.folder, hazard).run()
     return read_archive(spark, hazard, replay.folder)
 
 
 def _to_alerts(spark: SparkSession, replay: Replay, hazard: Hazard) -> DataFrame:
-    replay.drive(processor.alerter(replay.stream("topic_messages"), replay.folder, hazard).run)
+    processor.alerter(replay.stream("topic_messages"), replay.folder, hazard).run()
     return processor.read_alerts(spark, hazard, replay.folder)

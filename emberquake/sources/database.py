@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -10,17 +11,19 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberquake.functions.numbers import is_finite
-from emberquake.session import cached, is_one_process
-from emberquake.sources.folders import make_folder
+from emberquake.session import is_one_process
+from emberquake.sources.folders import make_folder, working_folder
+from emberquake.sources.tables import write_table
 
 MESSAGE_ADDRESS = ("msg_partition", "msg_offset")
 
-# ``<prefix>url`` names the database; other settings with the prefix are JDBC properties.
+# ``<prefix>url`` names the database, and ``connections`` and ``transactionRows`` size the load on
+# it. Other settings with the prefix are JDBC properties.
 SETTINGS_PREFIX = "spark.emberquake.jdbc."
 
 _SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
@@ -37,6 +40,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    transaction_rows: int = 100_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession, fallback_folder: str) -> Database:
@@ -46,13 +50,17 @@ class Database:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
+        sizes = {
+            "connections": int(settings.pop("connections", cls.connections)),
+            "transaction_rows": int(settings.pop("transactionRows", cls.transaction_rows)),
+        }
         if "url" in settings:
-            return cls(spark, settings.pop("url"), settings)
+            return cls(spark, settings.pop("url"), settings, **sizes)
         if not is_one_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         path = urlparse(make_folder(spark, fallback_folder)).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-        return cls(spark, f"jdbc:derby:{path}/database;create=true")
+        return cls(spark, f"jdbc:derby:{path}/database;create=true", **sizes)
 
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A table, or the rows that meet the predicates, each read by a task of its own."""
@@ -69,27 +77,64 @@ class Database:
             key = ", ".join(f'"{name}"' for name in MESSAGE_ADDRESS)
             self._execute(f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({key}))")
 
+    def refused_values(self, rows: DataFrame) -> DataFrame:
+        """The message address, ``field`` and ``value`` of all that :meth:`insert_new` alters."""
+        entries = [
+            F.when(
+                ~stored.eqNullSafe(F.col(name)),
+                F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("value")),
+            )
+            for name, stored in self._storable(rows).items()
+        ]
+        altered = F.array(*entries).cast("array<struct<field string, value string>>")
+        return rows.select(*MESSAGE_ADDRESS, F.inline(F.array_compact(altered)))
+
     def insert_new(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
-        """Insert the rows whose message is not stored yet.
+        """Insert the rows whose message is not stored yet. They are read several times.
 
-        Each task is one transaction. A task that is lost just after its commit runs into the
-        primary key when Spark retries it; the next attempt then sees its rows and skips them.
+        Rows go in waves of one transaction per connection, of about ``transaction_rows`` each.
         """
-        with cached(_storable(rows)) as batch:
-            ranges = offset_ranges(batch)
-            if not ranges:
+        rows = rows.withColumns(self._storable(rows))
+        waves = math.ceil(rows.count() / (self.connections * self.transaction_rows))
+        if waves > 1:
+            # A wave covers a narrow range of offsets, so it looks up few of the stored rows.
+            ranged = rows.repartitionByRange(waves, *MESSAGE_ADDRESS)
+            rows = ranged.withColumn("wave", F.spark_partition_id())
+            rows = write_table(rows, f"{working_folder(self.spark)}/waves", "wave")
+        for wave in range(waves):
+            own = rows.where(F.col("wave") == wave).drop("wave") if waves > 1 else rows
+            self._insert_wave(table, own, attempts)
+
+    def _insert_wave(self, table: str, rows: DataFrame, attempts: int) -> None:
+        """A task that is lost just after its commit runs into the primary key when it is retried.
+
+        The next attempt then sees its rows and skips them.
+        """
+        ranges = offset_ranges(rows)
+        if not ranges:
+            return
+        for attempt in range(1, attempts + 1):
+            stored = self.read(table, ranges).select(*MESSAGE_ADDRESS)
+            missing = rows.join(stored, list(MESSAGE_ADDRESS), "left_anti")
+            writer = missing.repartition(self.connections).write
+            try:
+                writer.jdbc(self.url, table, "append", dict(self.properties))
                 return
-            for attempt in range(1, attempts + 1):
-                stored = self.read(table, ranges).select(*MESSAGE_ADDRESS)
-                missing = batch.join(stored, list(MESSAGE_ADDRESS), "left_anti")
-                writer = missing.repartition(self.connections).write
-                try:
-                    writer.jdbc(self.url, table, "append", dict(self.properties))
-                    return
-                except _JVM_ERRORS:
-                    if attempt == attempts:
-                        raise
-                    logger.warning("Attempt %d to write to %s failed", attempt, table)
+            except _JVM_ERRORS:
+                if attempt == attempts:
+                    raise
+                logger.warning("Attempt %d to write to %s failed", attempt, table)
+
+    def _storable(self, rows: DataFrame) -> dict[str, Column]:
+        """Replacements for what this database refuses, so that no message can block the stream.
+
+        PostgreSQL takes any double but no NUL in a text. Standard SQL has no NaN or infinity.
+        """
+        if ":postgresql:" in self.url:
+            texts = [name for name, kind in rows.dtypes if kind == "string"]
+            return {name: F.translate(name, "\0", "\N{REPLACEMENT CHARACTER}") for name in texts}
+        numbers = [name for name, kind in rows.dtypes if kind == "double"]
+        return {name: F.when(is_finite(name), F.col(name)) for name in numbers}
 
     def _execute(self, statement: str) -> None:
         jvm = self.spark._jvm
@@ -112,16 +157,3 @@ def offset_ranges(messages: DataFrame, range_rows: int = 1_000_000) -> list[str]
             for low in range(first, last + 1, width)
         ]
     return conditions
-
-
-def _storable(rows: DataFrame) -> DataFrame:
-    """Replace what databases refuse, so that no message can block the stream."""
-    numbers = {
-        name: F.when(is_finite(name), F.col(name)) for name, kind in rows.dtypes if kind == "double"
-    }
-    texts = {
-        name: F.translate(name, "\0", "\N{REPLACEMENT CHARACTER}")
-        for name, kind in rows.dtypes
-        if kind == "string"
-    }
-    return rows.withColumns(numbers | texts)

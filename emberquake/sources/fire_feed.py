@@ -52,12 +52,14 @@ def check_fire_polls(polls: DataFrame) -> DataFrame:
     return polls.withColumn("reason", poll_problem(_names_time_columns(_header())))
 
 
-def unpack_fire_polls(polls: DataFrame) -> DataFrame:
+def unpack_fire_polls(polls: DataFrame, with_totals: bool = False) -> DataFrame:
     """One row per non-empty line after a snapshot's header, or one without ``seq`` for a bad poll.
 
     A row has its poller, its place in the feed, ``raw_line``, the typed fields and
     ``acquired_at``. A bad line has the ``reason`` ``field_count``, ``bad_date`` or ``bad_time``;
     a bad poll has its own reason, and its whole body as ``raw_line``.
+
+    ``with_totals`` adds ``line_count``, and a row without ``seq`` that holds it for each snapshot.
     """
     header, is_readable = F.col("header"), F.col("reason").isNull()
     layout = F.struct(
@@ -65,14 +67,16 @@ def unpack_fire_polls(polls: DataFrame) -> DataFrame:
         *(_position(header, name).alias(name) for name in _FEED_FIELDS),
     )
     lines = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    numbered = F.posexplode(F.when(is_readable, lines).otherwise(F.array("body")))
+    is_line = F.col("line_no") > 0
     typed = (
         polls.withColumn("header", once(_header()))
         .withColumn("reason", once(poll_problem(_names_time_columns(header))))
         .withColumn("layout", once(layout))
-        .select(*POLLER, *POLL_ORDER, "reason", "layout", numbered.alias("line_no", "raw_line"))
-        .where((F.col("line_no") > 0) | ~is_readable)
-        .withColumn("cells", once(F.when(is_readable, F.split("raw_line", ","))))
+        .withColumn("lines", once(F.when(is_readable, lines).otherwise(F.array("body"))))
+        .withColumn("line_count", once(F.size("lines") - 1))
+        .select("*", F.posexplode("lines").alias("line_no", "raw_line"))
+        .where(is_line | ~is_readable | F.lit(with_totals))
+        .withColumn("cells", once(F.when(is_line, F.split("raw_line", ","))))
         .withColumns({name: _cell(name) for name in _FEED_FIELDS})
         .withColumn("acquired_at", once(acquisition_time()))
     )
@@ -85,11 +89,12 @@ def unpack_fire_polls(polls: DataFrame) -> DataFrame:
     return typed.select(
         *POLLER,
         *POLL_ORDER,
-        F.when(is_readable, F.col("line_no") - 1).cast("long").alias("seq"),
+        F.when(is_line, F.col("line_no") - 1).cast("long").alias("seq"),
         *_FEED_FIELDS,
         "acquired_at",
-        F.coalesce("reason", line_problem).alias("reason"),
+        F.coalesce("reason", F.when(is_line, line_problem)).alias("reason"),
         "raw_line",
+        *([F.when(~is_line, F.col("line_count")).alias("line_count")] if with_totals else []),
     )
 
 
@@ -111,7 +116,8 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """The unpacked rows that are detections with a valid acquisition time."""
-    return lines.where(F.col("reason").isNull()).drop("reason", "raw_line")
+    is_good = F.col("reason").isNull() & F.col("seq").isNotNull()
+    return lines.where(is_good).drop("reason", "raw_line", "line_count")
 
 
 def from_stored_detections(stored: DataFrame) -> DataFrame:

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberquake.functions.numbers import nan_to_null, to_number
+from emberquake.functions.numbers import nan_to_null
 from emberquake.functions.text import first_reason, flag_text
 from emberquake.functions.times import epoch_ms_to_iso
-from emberquake.sources.json_objects import parse_objects
+from emberquake.sources.json_objects import json_type, parse_objects
 from emberquake.sources.polls import FEED_ORDER, HTTP_OK, POLL_ORDER, poll_problem
 
 # Each snapshot lists the quakes of this much time before the poll.
 LOOK_BACK = timedelta(hours=1)
 
-# ``time`` is read as text so that a missing time can be told from a word in its place.
+# ``time`` is not read as a number, so that a missing time can be told from a word in its place.
 _FEATURE = """STRUCT<
     id STRING,
     properties STRUCT<
-        place STRING, mag DOUBLE, magType STRING, time STRING, tsunami INT, sig DOUBLE,
-        type STRING, status STRING, gap DOUBLE, rms DOUBLE>,
+        place {text}, mag DOUBLE, magType {text}, time {text}, tsunami INT, sig DOUBLE,
+        type {text}, status {text}, gap DOUBLE, rms DOUBLE>,
     geometry STRUCT<coordinates ARRAY<{coordinate}>>>"""
 
 _PROPERTIES = """STRUCT<
@@ -37,50 +38,72 @@ def check_quake_polls(polls: DataFrame) -> DataFrame:
 
 
 def parse_quake_polls(polls: DataFrame) -> DataFrame:
-    """One row per feature of every readable snapshot, with its position ``seq``."""
-    return _unpack(polls).where(F.col("seq").isNotNull()).drop("reason", "body")
+    """One row per feature of every readable snapshot, with its position ``seq``.
 
+    Nothing is validated: a text property holds the text of whatever value was found there.
+    """
+    return _unpack(polls, strict=False).where(F.col("seq").isNotNull()).drop("reason", "body")
 
-def quake_rejects(polls: DataFrame) -> DataFrame:
-    """What cannot be published and why: invalid features, and bad polls with their ``body``."""
+
+def check_quake_items(polls: DataFrame) -> DataFrame:
+    """A row per feature, or one without ``seq`` for a poll that has none, as a publisher needs it.
+
+    Invalid features have a ``reason``, and bad polls a reason and their ``body``. A text property
+    that is no JSON string is null, and a time that is no JSON integer makes its feature invalid.
+    """
     of_feature = F.when(F.col("seq").isNotNull(), feature_problem())
-    items = _unpack(polls).withColumn("reason", F.coalesce("reason", of_feature))
-    return items.where(F.col("reason").isNotNull())
+    return _unpack(polls, strict=True).withColumn("reason", F.coalesce("reason", of_feature))
 
 
-def _unpack(polls: DataFrame) -> DataFrame:
-    """A row per feature, or a row without ``seq`` for a poll that has none."""
-    snapshot = StructType.fromDDL(f"features ARRAY<{_FEATURE.format(coordinate='DOUBLE')}>")
+def _unpack(polls: DataFrame, strict: bool) -> DataFrame:
+    """Spark reads any JSON value into a STRING, whereas a VARIANT keeps the value's type."""
+    layout = partial(_FEATURE.format, text="VARIANT" if strict else "STRING")
+    snapshot = StructType.fromDDL(f"features ARRAY<{layout(coordinate='DOUBLE')}>")
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     reason = poll_problem(F.col("well_formed"))
-    features = F.when(F.col("mistyped"), _parse_one_by_one("body"))
+    features = F.when(F.col("mistyped"), _parse_one_by_one("body", layout(coordinate="VARIANT")))
     parsed = parse_objects(polls, body, snapshot).select(
         *POLL_ORDER,
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("body")).alias("body"),
         features.otherwise(F.col("record.features")).alias("features"),
     )
+    properties = F.col("feature.properties")
     return parsed.select("*", F.posexplode_outer("features").alias("seq", "feature")).select(
         "poll_id",
         F.col("seq").cast("long"),
         "polled_at",
         "feature.id",
-        F.col("feature.properties").cast(_PROPERTIES).alias("properties"),
+        (_by_json_type(properties) if strict else properties).cast(_PROPERTIES).alias("properties"),
         "feature.geometry",
         "reason",
         "body",
     )
 
 
-def _parse_one_by_one(body: str) -> Column:
+def _by_json_type(properties: Column) -> Column:
+    """Keep the texts that are strings. A time that is no integer is marked with its type."""
+    time, kind = properties["time"].cast("string"), json_type(properties["time"])
+    typed = properties.withField(
+        "time", F.when(kind == "integer", time).otherwise(F.concat(kind, F.lit(" "), time))
+    )
+    for name in ("place", "magType", "type", "status"):
+        value = properties[name]
+        typed = typed.withField(name, F.when(json_type(value) == "string", value.cast("string")))
+    return typed
+
+
+def _parse_one_by_one(body: str, loose: str) -> Column:
     """The slow way to read features. Spark drops a whole array for one mistyped element."""
 
+    def number(value: Column) -> Column:
+        return F.when(json_type(value).isin("integer", "number"), value.try_cast("double"))
+
     def typed(feature: Column) -> Column:
-        coordinates = F.transform(feature["geometry"]["coordinates"], to_number)
+        coordinates = F.transform(feature["geometry"]["coordinates"], number)
         return feature.withField("geometry.coordinates", coordinates)
 
     texts = F.from_json(body, "features ARRAY<STRING>")["features"]
-    loose = _FEATURE.format(coordinate="STRING")
     return F.transform(F.transform(texts, lambda text: F.from_json(text, loose)), typed)
 
 

@@ -2,72 +2,101 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberquake.sources.folders import exists, make_folder, move, staged, working_folder
+from emberquake.session import batch_bytes
+from emberquake.sources import folders
 from emberquake.sources.tables import load_table, spread
 
-INSTALMENTS_SETTING = "spark.emberquake.replay.instalments"
-
 _ARRIVAL = {
     "quake_polls": "polled_at",
     "fire_polls": "polled_at",
     "quake_features": "polled_at",
     "fire_detections": "polled_at",
     "topic_messages": "sent_at",
-    "quake_archive": "event_time",
-    "fire_archive": "event_time",
 }
 
+RunJob = Callable[[DataFrame], None]
 
-class Replay:
-    """Delivers every row of some tables to a job, in instalments and in order of arrival.
 
-    The job is started after each instalment and stops when it has caught up, so it resumes from
-    its checkpoints exactly as it would after an outage. There are two instalments unless
-    ``spark.emberquake.replay.instalments`` says otherwise; a single one needs no copy, as the
-    tables are then streamed where they lie.
-    """
+class Replay:
+    """Delivers every row of a table to a job, in micro-batches of a bounded size."""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
-        self.folder = folder or working_folder(spark)
+        self.folder = folder or folders.working_folder(spark)
         self._spark = spark
         self._data_dir = data_dir
-        self._instalments = int(spark.conf.get(INSTALMENTS_SETTING, "2"))
-        self._queues: list[str] = []
 
-    def stream(self, name: str) -> DataFrame:
-        """The stream on which the table's rows will arrive."""
+    def stream(self, name: str, **options: str) -> DataFrame:
+        """The table as a stream, read where it lies. It is for jobs that take rows in any order."""
+        schema = load_table(self._spark, self._data_dir, name).schema
+        reader = self._spark.readStream.schema(schema).options(
+            recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(self._spark), **options
+        )
+        # A stream cannot name a single file, but it can name a pattern that matches one.
+        return reader.parquet(f"{self._data_dir}/{name}[.]parquet")
+
+    def run_with_restart(self, name: str, run_job: RunJob) -> None:
+        """Run a job on the earlier half of a table, then resume it once the rest has arrived.
+
+        Nothing is copied: each half is a filtered source, and the later one at first sees no files.
+        """
+        time = F.col(_ARRIVAL[name])
         table = load_table(self._spark, self._data_dir, name)
-        reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        if self._instalments == 1:
-            # A stream cannot name a single file, but it can name a pattern that matches one.
-            return reader.parquet(f"{self._data_dir}/{name}[.]parquet")
-
-        queue = f"{self.folder}/replay/{name}"
-        if not exists(self._spark, f"{queue}/waiting"):
-            instalment = _equal_periods(table, _ARRIVAL[name], self._instalments)
-            rows = spread(table) if "body" in table.columns else table
-            with staged(self._spark, f"{queue}/waiting") as folder:
-                rows.withColumn("part", instalment).write.parquet(folder, partitionBy="part")
-        self._queues.append(queue)
-        return reader.parquet(make_folder(self._spark, f"{queue}/arrived"))
+        middle = table.agg(F.percentile_approx(F.unix_micros(time), 0.5, 100)).first()[0]
+        is_early = time < F.timestamp_micros(F.lit(middle or 0))
+        for arrived in ("nothing", "*"):
+            late = self.stream(name, pathGlobFilter=arrived).where(~is_early | time.isNull())
+            run_job(self.stream(name).where(is_early).union(late))
+
+    def in_order(self, name: str) -> OrderedFeed:
+        """The table for a job that depends on the order of arrival, which takes one copy of it.
+
+        The copy is cut into periods of about one micro-batch each, and into two at least.
+        """
+        table, queue = load_table(self._spark, self._data_dir, name), f"{self.folder}/replay/{name}"
+        if not folders.exists(self._spark, f"{queue}/waiting"):
+            size = folders.total_bytes(self._spark, f"{self._data_dir}/{name}.parquet")
+            periods = max(2, math.ceil(size / batch_bytes(self._spark)))
+            parted = _with_period(table, _ARRIVAL[name], periods)
+            with folders.staged(self._spark, f"{queue}/waiting") as folder:
+                parted.write.parquet(folder, partitionBy="part")
+        arrived = folders.make_folder(self._spark, f"{queue}/arrived")
+        reader = self._spark.readStream.schema(table.schema)
+        return OrderedFeed(reader.parquet(arrived, recursiveFileLookup=True), queue)
+
+
+class OrderedFeed:
+    """A ``stream`` on which a table arrives period by period."""
+
+    def __init__(self, stream: DataFrame, queue: str) -> None:
+        self.stream = stream
+        self._queue = queue
 
     def drive(self, run_job: Callable[[], None]) -> None:
-        """Deliver one instalment of every table, run the job, and repeat until all are through."""
-        for part in range(self._instalments):
-            for queue in self._queues:
-                if exists(self._spark, f"{queue}/waiting/part={part}"):
-                    move(self._spark, f"{queue}/waiting/part={part}", f"{queue}/arrived/{part}")
+        """Deliver a period, run the job from its checkpoints, and repeat until all are through."""
+        spark, queue = self.stream.sparkSession, self._queue
+        waiting = folders.list_names(spark, f"{queue}/waiting")
+        parts = sorted(int(name[5:]) for name in waiting if name.startswith("part="))
+        for part in parts:
+            folders.move(spark, f"{queue}/waiting/part={part}", f"{queue}/arrived/{part}")
+            run_job()
+        if not parts:
             run_job()
 
 
-def _equal_periods(rows: DataFrame, time: str, periods: int) -> Column:
-    """The number of a row's period, of so many equally long ones; rows without a time go last."""
-    extent = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    first, last = (moment or 0 for moment in extent)
-    period = F.floor((F.unix_micros(time) - first) / ((last - first + 1) / periods))
-    return F.least(period, F.lit(periods - 1))
+def _with_period(rows: DataFrame, time: str, periods: int) -> DataFrame:
+    """Add ``part``, one of so many periods with equally many rows. Rows without time go last."""
+    moment = F.coalesce(F.unix_micros(time).cast("double"), F.lit(math.inf))
+    shares = [step / periods for step in range(1, periods)]
+    cuts = rows.agg(F.percentile_approx(moment, shares, 50 * periods)).first()[0] or []
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    rows = spread(rows) if "body" in rows.columns else rows
+    bucketizer = Bucketizer(splits=splits, inputCol="moment", outputCol="part")
+    parted = bucketizer.transform(rows.withColumn("moment", moment))
+    return parted.withColumn("part", F.col("part").cast("int")).drop("moment")

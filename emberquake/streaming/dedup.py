@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberquake.analytics.feed_health import cap_per_poll
@@ -18,25 +18,14 @@ from emberquake.functions.times import time_slot
 from emberquake.operators.joins import unseen
 from emberquake.operators.keys import first_per_key
 from emberquake.sources import fire_feed
-from emberquake.sources.batches import BatchLog
-from emberquake.sources.folders import exists
+from emberquake.sources.batches import BatchLog, KeyedTable, RollingLog
+from emberquake.sources.folders import list_names
 from emberquake.sources.polls import FEED_ORDER
 from emberquake.streaming.runner import StreamJob, batch_sink
 
 QUAKE_HORIZON = timedelta(hours=2)
 
-
-def first_sightings(quakes: DataFrame) -> DataFrame:
-    """The first row of each id in a stream, emitted once. Use it in ``update`` mode.
-
-    ``dropDuplicates`` would keep an arbitrary row of a micro-batch. An aggregation settles which
-    row is first and shrinks a much-listed id before the shuffle; the id is new as long as all its
-    rows come from one batch. A batch keeps its timestamp when it is replayed.
-    """
-    stamped = quakes.withColumn("batch_time", F.current_timestamp())
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    firsts = first_per_key(stamped, ["id"], FEED_ORDER, is_new)
-    return firsts.where("is_new").select(*quakes.columns)
+_DAY_SLOTS = 1024
 
 
 class _RememberingFilter(ABC):
@@ -65,19 +54,41 @@ class _RememberingFilter(ABC):
         return self._emitted.read(self._stream.schema)
 
 
+class FirstQuakes(_RememberingFilter):
+    """Emits the first row of each id, and never forgets an id. The memory holds only the ids."""
+
+    def __init__(self, quakes: DataFrame, folder: str) -> None:
+        super().__init__(quakes, folder)
+        self._memory = KeyedTable(self._spark, f"{folder}/memory", quakes[["id"]].schema, ["id"])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        emitted = self.choose(batch, batch_id)
+        self.remember(emitted, batch_id)
+        return emitted
+
+    def choose(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows whose id is new. :meth:`remember` must follow."""
+        firsts = first_per_key(batch, ["id"], FEED_ORDER)
+        return self._emitted.append(firsts.join(self._memory.keys(), "id", "left_anti"), batch_id)
+
+    def remember(self, emitted: DataFrame, batch_id: int) -> None:
+        """Add the emitted ids to the memory."""
+        self._memory.upsert(emitted.select("id"), batch_id)
+
+
 class NewFires(_RememberingFilter):
-    """Emits each fresh detection once per poller, at most ``cap`` per poll.
+    """Emits each fresh detection once per poller; with a ``cap``, at most so many per poll.
 
-    With ``cap=None`` there is no limit, and with ``scope=()`` all pollers share one memory. No key
-    is ever forgotten, but the keys are filed by day of acquisition and a batch reads only the days
-    that it mentions, so its cost does not grow with the age of the stream.
+    With ``scope=()`` all pollers share one memory. No key is ever forgotten, but the keys are
+    filed by day of acquisition and a batch reads only the days that it mentions, so its cost does
+    not grow with the age of the stream.
     """
 
     def __init__(
         self,
         detections: DataFrame,
         folder: str,
-        cap: int | None = fire_feed.POLL_CAP,
+        cap: int | None = None,
         scope: Sequence[str] = fire_feed.POLLER,
     ) -> None:
         if cap is not None and tuple(scope) != fire_feed.POLLER:
@@ -87,26 +98,42 @@ class NewFires(_RememberingFilter):
         self._keys = [*scope, "detection"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = fire_feed.fresh_detections(batch)
-        if self._cap is None:
-            new = self._unknown(first_per_key(fresh, self._keys, FEED_ORDER).checkpoint())
-        else:
-            new = cap_per_poll(self._unknown(fresh), self._cap)
-        emitted = self._emitted.append(new, batch_id)
-        # A replay appends the same keys again, which does no harm.
-        keys = emitted.select(*self._keys, "acq_date")
-        keys.write.parquet(f"{self._folder}/memory", mode="append", partitionBy="acq_date")
+        emitted = self.admit(self.waiting(batch), batch_id)
+        self.remember(emitted)
         return emitted
 
-    def _unknown(self, fresh: DataFrame) -> DataFrame:
-        days = fresh.select("acq_date").distinct().collect()
-        folders = [f"{self._folder}/memory/acq_date={day.acq_date}" for day in days]
-        stored = [folder for folder in folders if exists(self._spark, folder)]
+    def waiting(self, batch: DataFrame) -> DataFrame:
+        """The fresh sightings of what no earlier batch emitted; without a cap, only the first."""
+        fresh = fire_feed.fresh_detections(batch)
+        if self._cap is None:
+            fresh = first_per_key(fresh, self._keys, FEED_ORDER).checkpoint()
+        stored = self._memory_folders(fresh)
         if not stored:
             return fresh
         known = self._spark.read.schema(fresh.select(*self._keys).schema).parquet(*stored)
         return unseen(fresh, known, self._keys, unique=self._cap is None).checkpoint()
 
+    def admit(self, waiting: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the waiting sightings that get through. :meth:`remember` must follow."""
+        new = waiting if self._cap is None else cap_per_poll(waiting, self._cap)
+        return self._emitted.append(new, batch_id)
+
+    def remember(self, emitted: DataFrame) -> None:
+        """Add the emitted keys to the memory. A replay adds them again, which does no harm."""
+        keys = emitted.select(*self._keys, _day_slot())
+        keys.write.parquet(f"{self._folder}/memory", mode="append", partitionBy="day_slot")
+
+    def _memory_folders(self, fresh: DataFrame) -> list[str]:
+        stored = set(list_names(self._spark, f"{self._folder}/memory"))
+        slots = fresh.select(_day_slot()).distinct().collect() if stored else []
+        wanted = {f"day_slot={slot}" for slot, in slots}
+        return [f"{self._folder}/memory/{name}" for name in sorted(stored & wanted)]
+
+
+def _day_slot() -> Column:
+    """Days share a fixed number of folders in turn, however many dates a damaged feed lists."""
+    return F.pmod(F.unix_date(F.to_date("acquired_at")), F.lit(_DAY_SLOTS)).alias("day_slot")
+
 
 class NewQuakes(_RememberingFilter):
     """Emits a quake when its id is new, or has not been listed for longer than the horizon.
@@ -117,7 +144,7 @@ class NewQuakes(_RememberingFilter):
     def __init__(self, quakes: DataFrame, folder: str, horizon: timedelta = QUAKE_HORIZON) -> None:
         super().__init__(quakes, folder)
         self._horizon = horizon
-        self._memory = BatchLog(self._spark, f"{folder}/memory")
+        self._memory = RollingLog(self._spark, f"{folder}/memory")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # No pause longer than the horizon fits in a slot, so only a slot's first row can be new.
@@ -138,6 +165,8 @@ class NewQuakes(_RememberingFilter):
         now = history.agg(F.max("last_seen")).scalar()
         alive = history.where(F.col("is_latest") & (F.col("last_seen") >= now - horizon))
         self._memory.append(alive.select("id", "last_seen"), batch_id)
+        # A replay of this batch still needs the memory that it started from.
+        self._memory.retire_before(batch_id - 1)
         is_new = F.coalesce(F.col("polled_at") > F.col("seen_before") + horizon, F.lit(True))
         new = history.where(F.col("slot").isNotNull() & is_new).select(*batch.columns)
         return self._emitted.append(new, batch_id)

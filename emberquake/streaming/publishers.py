@@ -1,61 +1,134 @@
-"""From streams of feed polls to keyed messages on a topic."""
+"""From streams of feed polls to keyed messages on a topic.
+
+A publisher parses each body once. Beside the messages it keeps two batch logs in its folder:
+``rejects``, with the bad polls and items, and ``report``, with one row of counts for every poll.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberquake.hazards import FIRE, QUAKE
+from emberquake.operators.joins import lookup_join, union_all
 from emberquake.session import run_together
 from emberquake.sources import fire_feed, quake_feed
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.messages import encode_messages
+from emberquake.sources.polls import POLL_ORDER
 from emberquake.sources.topics import Topic
-from emberquake.streaming.dedup import NewFires, first_sightings
-from emberquake.streaming.runner import StreamJob, batch_sink, table_sink
+from emberquake.streaming.dedup import FirstQuakes, NewFires
+from emberquake.streaming.runner import StreamJob, batch_sink
+
+# Every fetched item counts in exactly one of the counts that follow ``fetched_count``.
+REPORT_SCHEMA = """
+    poll_id LONG, polled_at TIMESTAMP, outcome STRING, fetched_count LONG, invalid_count LONG,
+    stale_count LONG, new_count LONG, repeated_count LONG, held_count LONG"""
+
+_TALLIES = ("fetched", "invalid", "eligible", "new", "held")
 
 
 def quake_publisher(polls: DataFrame, folder: str, topic: Topic) -> StreamJob:
-    """Publish the first valid version of every quake, keyed by its id.
+    """Publish the first valid version of every quake, keyed by its id."""
+    spark = polls.sparkSession
+    items = quake_feed.check_quake_items(polls)
+    first_quakes = FirstQuakes(quake_feed.normalize_quakes(items), folder)
+    rejects, report = BatchLog(spark, f"{folder}/rejects"), BatchLog(spark, f"{folder}/report")
 
-    Bad polls and invalid features go to the table ``<folder>/rejects``.
-    """
-    features = quake_feed.valid_features(quake_feed.parse_quake_polls(polls))
-    quakes = quake_feed.normalize_quakes(first_sightings(features))
-    sinks = {
-        "messages": batch_sink(encode_messages(quakes, QUAKE, "id"), topic.publish, "update"),
-        "rejects": table_sink(quake_feed.quake_rejects(polls), f"{folder}/rejects"),
-    }
-    return StreamJob(folder, sinks)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.checkpoint()
+
+        def publish() -> None:
+            new = first_quakes.choose(quake_feed.normalize_quakes(parsed), batch_id)
+            listed = _item_tallies(parsed, fetched=F.col("seq").isNotNull())
+            run_together(
+                spark,
+                lambda: topic.publish(encode_messages(new, QUAKE, "id"), batch_id),
+                lambda: report.append(_report(listed, _tally(new, new=F.lit(1))), batch_id),
+                lambda: first_quakes.remember(new, batch_id),
+            )
+
+        bad = parsed.dropna(subset="reason")
+        run_together(spark, publish, lambda: rejects.append(bad, batch_id))
+
+    return StreamJob(folder, {"publisher": batch_sink(items, handle)})
 
 
 def fire_publisher(
-    polls: DataFrame, folder: str, topic: Topic, cap: int | None = fire_feed.POLL_CAP
+    polls: DataFrame, folder: str, topic: Topic, cap: int | None = None
 ) -> StreamJob:
-    """Publish each poller's fresh detections once, at most ``cap`` per poll (None for all).
+    """Publish each poller's fresh detections once; with a ``cap``, at most so many per poll.
 
-    A message's headers name its poller and poll. Bad polls and bad lines go to the batch log
-    ``<folder>/rejects``.
+    A message's headers name its poller and poll.
     """
     spark = polls.sparkSession
-    lines = fire_feed.unpack_fire_polls(polls)
+    lines = fire_feed.unpack_fire_polls(polls, with_totals=True)
     new_fires = NewFires(fire_feed.good_lines(lines), folder, cap)
-    rejects = BatchLog(spark, f"{folder}/rejects")
-
-    def publish(detections: DataFrame, batch_id: int) -> None:
-        records = fire_feed.normalize_fires(new_fires(detections, batch_id))
-        # Consumers of the topic expect the time as a JSON number.
-        records = records.withColumn("acq_time", F.col("acq_time").cast("int"))
-        headers = [*fire_feed.POLLER, "poll_id"]
-        topic.publish(encode_messages(records, FIRE, "msg_key", headers), batch_id)
+    rejects, report = BatchLog(spark, f"{folder}/rejects"), BatchLog(spark, f"{folder}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.checkpoint()
-        run_together(
-            spark,
-            lambda: publish(fire_feed.good_lines(parsed), batch_id),
-            lambda: rejects.append(fire_feed.rejects(parsed), batch_id),
-        )
-
-    relevant = lines.where(fire_feed.is_fresh() | F.col("reason").isNotNull())
-    return StreamJob(folder, {"messages": batch_sink(relevant, handle)})
+
+        def account(waiting: DataFrame, new: DataFrame) -> None:
+            tallies = [_item_tallies(parsed, F.col("line_count")), _tally(new, new=F.lit(1))]
+            if cap is not None:
+                tallies.append(_tally(_held_back(waiting, new), held=F.lit(1)))
+            # What is waiting depends on the memory, so a replay must find the report written.
+            report.append(_report(*tallies), batch_id)
+            new_fires.remember(new)
+
+        def publish() -> None:
+            waiting = new_fires.waiting(fire_feed.good_lines(parsed))
+            new = new_fires.admit(waiting, batch_id)
+            run_together(
+                spark,
+                lambda: topic.publish(_fire_messages(new), batch_id),
+                lambda: account(waiting, new),
+            )
+
+        run_together(spark, publish, lambda: rejects.append(fire_feed.rejects(parsed), batch_id))
+
+    is_stale = F.col("reason").isNull() & F.col("seq").isNotNull() & ~fire_feed.is_fresh()
+    return StreamJob(folder, {"messages": batch_sink(lines.where(~is_stale), handle)})
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each poll that the publisher in the folder has seen, failed ones included."""
+    return BatchLog(spark, f"{folder}/report").read(REPORT_SCHEMA)
+
+
+def _fire_messages(detections: DataFrame) -> DataFrame:
+    records = fire_feed.normalize_fires(detections)
+    # Consumers of the topic expect the time as a JSON number.
+    records = records.withColumn("acq_time", F.col("acq_time").cast("int"))
+    return encode_messages(records, FIRE, "msg_key", headers=[*fire_feed.POLLER, "poll_id"])
+
+
+def _held_back(waiting: DataFrame, new: DataFrame) -> DataFrame:
+    """A row for each poll and detection that it lists but that is still unpublished after it."""
+    key, this_poll = [*fire_feed.POLLER, "detection"], F.struct(*POLL_ORDER)
+    listed = waiting.select(*key, *POLL_ORDER).distinct()
+    fates = lookup_join(listed, new.select(*key, this_poll.alias("sent_in")), key, "left")
+    return fates.where(F.col("sent_in").isNull() | (F.col("sent_in") > this_poll))
+
+
+def _item_tallies(items: DataFrame, fetched: Column) -> DataFrame:
+    """Tally unpacked polls, in which a row without ``seq`` stands for the poll itself."""
+    is_item, is_bad = F.col("seq").isNotNull(), F.col("reason").isNotNull()
+    amounts = {"fetched": fetched, "invalid": is_item & is_bad, "eligible": is_item & ~is_bad}
+    return _tally(items, F.when(~is_item, F.col("reason")), **amounts)
+
+
+def _tally(rows: DataFrame, problem: Column | None = None, **amounts: Column) -> DataFrame:
+    counts = [F.lit(amounts.get(name)).cast("long").alias(name) for name in _TALLIES]
+    return rows.select(*POLL_ORDER, F.lit(problem).cast("string").alias("problem"), *counts)
+
+
+def _report(*tallies: DataFrame) -> DataFrame:
+    """A poll with a problem has no other rows, so grouping by the problem gives one row a poll."""
+    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in _TALLIES}
+    total["stale"] = total["fetched"] - total["invalid"] - total["eligible"]
+    total["repeated"] = total.pop("eligible") - total["new"] - total["held"]
+    outcome = F.coalesce("problem", F.lit("ok")).alias("outcome")
+    polls = union_all(tallies).groupBy(*POLL_ORDER, outcome)
+    return polls.agg(*(count.alias(f"{name}_count") for name, count in total.items()))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emberquake.session import preferred_settings
+
 _WATCH_SECONDS = 0.03
+_LINES_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,8 @@ class StreamJob:
         try:
             for name, sink in self.sinks.items():
                 checkpoint = f"{self.folder}/checkpoints/{name}"
-                running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
+                with preferred_settings(sink._spark):
+                    running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
                 # Sleeping here and not inside the JVM lets an interrupt stop the job cleanly.
                 time.sleep(_WATCH_SECONDS)
@@ -53,6 +58,20 @@ def table_sink(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def console_sink(stream: DataFrame, rows_per_batch: int = 1_000) -> DataStreamWriter:
-    """A sink that prints rows in full, for watching a stream of modest volume."""
-    return stream.writeStream.format("console").options(truncate=False, numRows=rows_per_batch)
+def print_now(text: str) -> None:
+    """Write to standard output without waiting for its buffer to fill."""
+    print(text, end="", flush=True)
+
+
+def console_sink(lines: DataFrame, write: Callable[[str], object] = print_now) -> DataStreamWriter:
+    """A sink that prints every row of a stream of texts, fetching one partition at a time.
+
+    A batch that is replayed after a failure is printed again.
+    """
+
+    def print_batch(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.toLocalIterator()
+        while text := "".join(f"{line}\n" for line, in islice(rows, _LINES_AT_ONCE)):
+            write(text)
+
+    return batch_sink(lines, print_batch)

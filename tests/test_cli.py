@@ -29,13 +29,13 @@ def test_a_query_runs_for_another_moment(spark, tables_of, tmp_path):
         main([*command, "--output", str(tmp_path)])
 
 
-def test_stages_carry_events_from_feeds_to_views(spark, tables_of, tmp_path, monkeypatch):
+def test_stages_carry_events_from_feeds_to_views(spark, tables_of, tmp_path, monkeypatch, capsys):
     now = datetime.now(timezone.utc)
     quake = feature("a", mag=4.5, place="Orla, Westland", time=int(now.timestamp() * 1000))
     mirror = {
         http.QUAKE_FEED_PATH: json.dumps({"features": [quake]}),
         f"made-up-key/{http.FIRE_PRODUCT}/world/1/{now:%F}": (
-            f"{FIRE_HEADER}\n20.1,10.1,300,{now:%F},{now:%H%M},nominal\n"
+            f"{FIRE_HEADER}\n20.1,10.1,300,{now:%F},{now:%H%M},h\n"
         ),
     }
     for path, body in mirror.items():
@@ -48,7 +48,11 @@ def test_stages_carry_events_from_feeds_to_views(spark, tables_of, tmp_path, mon
         main(["poll", hazard, "--home", home, "--url", tmp_path.as_uri()])
     for hazard in ("quake", "fire"):
         main(["publish", hazard, "--home", home])
-    main(["process", "--home", home, "--console"])
+    main(["process", "--home", home, "--console", "--levels", "n", "h", "--above", "4.4"])
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {alert.get("id") or alert["confidence"] for alert in printed} == {"a", "h"}
+    main(["report", "quake", "--home", home])
+    assert capsys.readouterr().out.count("|ok") == 2
     main(["dashboard", "--home", home, "--places", f"{tables_of('awkward')}/places.parquet"])
 
     assert rows_of(read_alerts(spark, QUAKE, f"{home}/archive").select("id")) == [("a",)]

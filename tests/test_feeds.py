@@ -36,6 +36,25 @@ def test_a_mistyped_element_costs_nothing_but_itself(spark):
     ]
 
 
+def published(spark, *features):
+    items = quake_feed.check_quake_items(table(spark, "quake_polls", [quake_poll(1, *features)]))
+    return first_per_key(quake_feed.normalize_quakes(items), ["id"], FEED_ORDER)
+
+
+@pytest.mark.parametrize("depth", [3, "3"], ids=["at_once", "one_by_one"])
+def test_a_text_property_of_another_json_type_is_published_as_null(spark, depth):
+    odd = feature("a", (1, 2, depth), place=123, status={"a": 1}, magType=True, type="7")
+    texts = published(spark, odd).select("place", "status", "mag_type", "event_type", "depth")
+    assert rows_of(texts) == [(None, None, None, "7", 3.0 if depth == 3 else None)]
+
+
+def test_a_time_that_is_no_json_integer_does_not_shut_out_a_valid_version(spark):
+    versions = [("1706616000000", 1.0), (1706616000000.5, 2.0), ([], 3.0), (1706616000000, 5.0)]
+    features = [feature("a", time=time, mag=magnitude) for time, magnitude in versions]
+    quakes = published(spark, *features, feature("b", time=None))["id", "magnitude", "time_ms"]
+    assert rows_of(quakes) == [("a", 5.0, 1706616000000), ("b", None, None)]
+
+
 def test_bad_quake_polls_get_the_first_reason_that_applies(spark):
     checked = quake_feed.check_quake_polls(table(spark, "quake_polls", QUAKE_POLLS[2:9]))
     assert dict(rows_of(checked.select("poll_id", "reason"))) == {

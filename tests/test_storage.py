@@ -44,6 +44,29 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_snapshots(spark, tmp_path
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_keyed_table_retires_only_the_copies_that_it_wrote_itself(spark, tmp_path):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], snapshot_every=5)
+
+    open_table().upsert(spark.range(1, numPartitions=1))
+    table = open_table()
+    for number in range(1, 60):
+        table.upsert(spark.range(number, number + 1, numPartitions=1))
+
+    assert rows_of(table.read()) == rows_of(spark.range(60))
+    assert BatchLog(spark, f"{tmp_path}/snapshots").batch_ids() == [54, 59]
+    assert BatchLog(spark, f"{tmp_path}/changes").batch_ids() == [0, *range(54, 60)]
+
+
+def test_a_reader_of_some_keys_opens_only_their_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], 2, F.col("id") % 4)
+    for start, end in ((0, 6), (4, 10), (0, 0), (9, 14), (0, 2)):
+        table.upsert(spark.range(start, end))
+    some = table.read(near=spark.range(5, 6))
+    assert rows_of(some) == [(1,), (5,), (9,), (13,)] and table.read().count() == 14
+    assert {Path(file).parent.name for file in some.inputFiles()} == {"part=1"}
+
+
 def test_existing_folders_are_never_replaced(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(AnalysisException):
@@ -98,7 +121,27 @@ def test_database_takes_each_message_once(spark, tmp_path):
         database.create_table("events", batch.schema)
         database.insert_new("events", batch)
     stored = database.read("events").select("msg_offset", "t", "x")
-    assert rows_of(stored) == [(offset, "a\ufffdb", None) for offset in range(5)]
+    assert rows_of(stored) == [(offset, "a\0b", None) for offset in range(5)]
+
+
+@pytest.mark.parametrize(
+    ("url", "refused"), [("jdbc:derby:x", ("x", "NaN")), ("jdbc:postgresql:x", ("t", "a\0b"))]
+)
+def test_only_what_a_database_refuses_is_altered_and_reported(spark, url, refused):
+    rows = [(0, 1, "a\0b", float("nan")), (0, 2, "fine", 1.0), (0, 3, None, None)]
+    batch = small_table(spark, rows, "msg_partition LONG, msg_offset LONG, t STRING, x DOUBLE")
+    assert rows_of(Database(spark, url).refused_values(batch)) == [(0, 1, *refused)]
+
+
+def test_a_large_batch_is_stored_in_small_transactions(spark, tmp_path, settings):
+    settings(f"{SETTINGS_PREFIX}connections", "2")
+    settings(f"{SETTINGS_PREFIX}transactionRows", "10")
+    database = Database.from_settings(spark, str(tmp_path))
+    batch = spark.range(55).selectExpr("id % 2", "id").toDF(*MESSAGE_ADDRESS)
+    database.create_table("events", batch.schema)
+    database.insert_new("events", batch)
+    assert (database.connections, database.transaction_rows, database.properties) == (2, 10, {})
+    assert rows_of(database.read("events")) == rows_of(batch)
 
 
 def test_database_recovers_when_an_insert_meets_its_own_rows(spark, tmp_path, monkeypatch):

@@ -3,27 +3,34 @@
 import json
 import threading
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from emberquake.analytics.geocoding import Geocoder
 from emberquake.hazards import FIRE, QUAKE
-from emberquake.plans import live
+from emberquake.plans.catalog import QUERIES, sql_for
 from emberquake.plans.publishing import fire_feed_to_dashboard, quake_feed_to_dashboard
+from emberquake.session import BATCH_BYTES_SETTING
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.fire_feed import from_stored_detections
 from emberquake.sources.quake_feed import normalize_quakes
-from emberquake.sources.replay import INSTALMENTS_SETTING
+from emberquake.sources.replay import Replay
+from emberquake.sources.tables import load_table
 from emberquake.sources.topics import FolderTopic
 from emberquake.streaming import live_tables
 from emberquake.streaming.dedup import NewFires, NewQuakes
+from emberquake.streaming.notifications import notifier
 from emberquake.streaming.pollers import poll_feed
-from emberquake.streaming.publishers import fire_publisher, quake_publisher
+from emberquake.streaming.processor import alert_printer
+from emberquake.streaming.publishers import fire_publisher, quake_publisher, read_report
 from emberquake.streaming.runner import StreamJob, batch_sink, table_sink
 from tests import samples
 from tests.samples import after, feature, quake, quake_poll
-from tests.support import Inbox, assert_same_table, rows_of
+from tests.support import Inbox, assert_same_table, rows_of, run_sql, table
 
 
 class UnreliableTopic(FolderTopic):
@@ -56,14 +63,22 @@ def test_quakes_are_published_once_despite_restart_and_failure(spark, tmp_path):
 
     published = [(record["id"], record["magnitude"]) for record in topic.records()]
     assert published == [("a", 1), ("b", 4), ("c", 6)]
-    rejects = spark.read.parquet(f"{tmp_path}/rejects").select("poll_id", "id", "reason")
+    rejects = BatchLog(spark, f"{tmp_path}/rejects").read("poll_id LONG, id STRING, reason STRING")
     assert rows_of(rejects) == [(3, "b", "bad_time"), (4, None, "bad_status")]
+    assert rows_of(read_report(spark, str(tmp_path)).drop("polled_at")) == [
+        (1, "ok", 1, 0, 0, 1, 0, 0),
+        (2, "ok", 1, 0, 0, 0, 1, 0),
+        (3, "ok", 1, 1, 0, 0, 0, 0),
+        (4, "bad_status", 0, 0, 0, 0, 0, 0),
+        (5, "ok", 2, 0, 0, 1, 1, 0),
+        (6, "ok", 2, 0, 0, 1, 1, 0),
+    ]
 
 
 def test_capped_fires_wait_for_later_polls_despite_a_failure(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "fire_polls")
     topic = UnreliableTopic(spark, FIRE.topic, str(tmp_path))
-    job = fire_publisher(inbox.stream, str(tmp_path), topic)
+    job = fire_publisher(inbox.stream, str(tmp_path), topic, cap=50)
     lines = ["cut off", *samples.fire_lines(120)]
     first, second, *rest = (samples.fire_poll(minute, *lines) for minute in range(4))
     inbox.deliver(first, samples.fire_poll(-1, *lines, http_status=429))
@@ -72,7 +87,7 @@ def test_capped_fires_wait_for_later_polls_despite_a_failure(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         job.run()
     inbox.deliver(*rest)
-    fire_publisher(inbox.stream, str(tmp_path), topic).run()
+    fire_publisher(inbox.stream, str(tmp_path), topic, cap=50).run()
 
     per_poll = topic.read().groupBy(F.col("headers.poll_id")).count()
     assert rows_of(per_poll) == [("0", 50), ("1", 50), ("2", 20)]
@@ -80,6 +95,13 @@ def test_capped_fires_wait_for_later_polls_despite_a_failure(spark, tmp_path):
     assert topic.records()[0]["acq_time"] == 1130
     rejects = BatchLog(spark, f"{tmp_path}/rejects").read("reason STRING")
     assert rows_of(rejects.groupBy("reason").count()) == [("bad_status", 1), ("field_count", 4)]
+    assert rows_of(read_report(spark, str(tmp_path)).drop("polled_at")) == [
+        (-1, "bad_status", 0, 0, 0, 0, 0, 0),
+        (0, "ok", 121, 1, 0, 50, 0, 70),
+        (1, "ok", 121, 1, 0, 50, 50, 20),
+        (2, "ok", 121, 1, 0, 20, 100, 0),
+        (3, "ok", 121, 1, 0, 0, 120, 0),
+    ]
 
 
 @pytest.mark.parametrize("query", [quake_feed_to_dashboard, fire_feed_to_dashboard])
@@ -101,6 +123,7 @@ def test_quake_ids_are_forgotten_after_the_horizon(spark, tmp_path):
     new_quakes.job().run()
     emitted = rows_of(new_quakes.read().select("id", "poll_id"))
     assert emitted == [("a", 0), ("b", 0), ("b", 240), ("c", 121)]
+    assert BatchLog(spark, f"{tmp_path}/memory").batch_ids() == [2, 3]
 
 
 def test_a_fire_poll_that_is_delivered_again_a_day_later_adds_nothing(spark, tmp_path):
@@ -160,14 +183,88 @@ def test_a_compound_alert_appears_when_the_second_hazard_arrives(spark, tmp_path
     assert rows_of(alerts.read()) == [(4, 2, after().date(), 2, 3, 5.0)]
 
 
-def test_the_number_of_instalments_changes_nothing(spark, tables_of, settings):
-    def result(instalments):
-        settings(INSTALMENTS_SETTING, instalments)
-        return live.stream_region_magnitudes(spark, tables_of("sf0.001"))
+def batches_of(folder):
+    return len(list(folder.glob("**/checkpoints/*/commits/[0-9]*")))
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [("stream_top_regions_daily", "quake_archive"), ("quake_topic_to_archive", "topic_messages")],
+)
+def test_small_batches_in_place_and_a_restart_change_nothing(
+    spark, tables_of, tmp_path, settings, name, source
+):
+    rows = pq.read_table(f"{tables_of('sf0.001')}/{source}.parquet")
+    folder, output, size = tmp_path / f"{source}.parquet", tmp_path / "output", len(rows) // 5 + 1
+    folder.mkdir()
+    settings(BATCH_BYTES_SETTING, "1")
+    for arriving in ((0, 1), (2, 3, 4)):
+        for part in arriving:
+            pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+        result = QUERIES[name](spark, str(tmp_path), str(output))
+
+    assert_same_table(result, run_sql(sql_for(name), tables_of("sf0.001")))
+    assert batches_of(output) == 5 and not (output / "replay").exists()
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [("quake_feed_to_topic", "quake_polls"), ("alert_notifications", "topic_messages")],
+)
+def test_an_ordered_feed_is_cut_by_its_volume(spark, tables_of, tmp_path, settings, name, source):
+    folder = tables_of("sf0.01")
+    settings(BATCH_BYTES_SETTING, str(Path(folder, f"{source}.parquet").stat().st_size // 5 + 1))
+    assert_same_table(QUERIES[name](spark, folder, str(tmp_path)), run_sql(sql_for(name), folder))
+    assert batches_of(tmp_path) == 5
+
+
+def test_a_replay_can_stop_midway_without_a_copy(spark, tables_of, tmp_path):
+    folder, delivered = str(tmp_path), []
+
+    def run(messages):
+        StreamJob(folder, {"table": table_sink(messages, f"{folder}/table")}).run()
+        delivered.append(spark.read.parquet(f"{folder}/table").count())
 
-    in_place = result("1")
-    assert not in_place.isEmpty()
-    assert_same_table(result("4"), in_place)
+    Replay(spark, tables_of("sf0.01"), folder).run_with_restart("topic_messages", run)
+    total = load_table(spark, tables_of("sf0.01"), "topic_messages").count()
+    assert delivered == [pytest.approx(total / 2, rel=0.1), total]
+
+
+def test_every_alert_of_a_large_batch_is_printed_in_full(spark, tmp_path, capsys):
+    inbox, place = Inbox(spark, tmp_path, "topic_messages"), ' "é"\n' * 100
+    inbox.deliver(*(samples.quake_message(at, "q", magnitude=4, place=place) for at in range(1500)))
+    alert_printer({QUAKE: inbox.stream}, str(tmp_path)).run()
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert sorted(alert["msg_offset"] for alert in printed) == list(range(1500))
+    assert {(len(alert), alert["place"]) for alert in printed} == {(3 + 16, place)}
+
+
+def test_the_fire_publisher_has_no_cap_of_its_own(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "fire_polls")
+    topic = FolderTopic(spark, FIRE.topic, str(tmp_path))
+    lines = [*samples.fire_lines(120), *samples.fire_lines(3), *samples.fire_lines(2, hhmm=100)]
+    inbox.deliver(samples.fire_poll(0, *lines), samples.fire_poll(1))
+    fire_publisher(inbox.stream, str(tmp_path), topic).run()
+    assert topic.read().count() == 120
+    assert rows_of(read_report(spark, str(tmp_path)).drop("polled_at")) == [
+        (0, "ok", 125, 0, 2, 120, 3, 0),
+        (1, "ok", 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_a_place_is_notified_again_only_later_or_of_a_stronger_quake(spark, tmp_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    inbox = Inbox(spark, tmp_path, "topic_messages")
+    geocoder = Geocoder(table(spark, "places", [{"place_id": 7, "lat": 0, "lon": 0, "cc": "AA"}]))
+    outbox = notifier({QUAKE: inbox.stream}, str(tmp_path), geocoder)
+    inbox.deliver(*(samples.quake_message(at, "q", magnitude=4, latitude=None) for at in (-2, -1)))
+    for batch in ({0: 4, 1: 4, 2: 5, 3: 4.5}, {4: 5, 61: 4}, {62: 3.6, 63: 3.7, 64: 3.7}):
+        inbox.deliver(*(samples.quake_message(at, "q", magnitude=m) for at, m in batch.items()))
+        outbox.run()
+    assert rows_of(outbox.read().select("msg_offset", "place_id", "suppressed_count")) == [
+        *((-2, None, 0), (-1, None, 0)),
+        *((0, 7, 0), (2, 7, 1), (62, 7, 3), (63, 7, 0)),
+    ]
 
 
 def test_one_failing_sink_ends_the_whole_job(spark, tmp_path):
