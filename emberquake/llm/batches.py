@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ def text_function(
             for part in slices(texts, slice_bytes):
                 yield compute(texts[part])
 
-    return F.arrow_udf(over_texts, returns, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(over_texts, returns)
 
 
 def slices(values: pa.Array, size: int) -> list[slice]:

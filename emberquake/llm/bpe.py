@@ -27,6 +27,8 @@ SLICE_BYTES = 4 << 20
 # Merging in a matrix is quadratic in a word's length, so longer words go through a heap.
 _MATRIX_WIDTH = 48
 
+_MAX_FREQUENT_BYTES = 32
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -216,6 +218,20 @@ def pretoken_frequencies(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
     return counts.groupBy("pretoken").agg(F.sum("n").alias("frequency"))
 
 
+def most_frequent(frequencies: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows of stored frequencies: the most frequent pre-tokens of up to 32 bytes.
+
+    The cut is read from a histogram with 16 classes per doubling, so nothing is sorted.
+    """
+    short = frequencies.filter(F.length("pretoken") <= _MAX_FREQUENT_BYTES)
+    level = F.floor(16 * F.log2("frequency"))
+    for too_rare, words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        count -= words
+        if count < 0:
+            return short.filter(level > too_rare)
+    return short
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte: itself if visible, else the next free one."""
     spare = map(chr, range(256, 512))

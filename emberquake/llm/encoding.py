@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.llm import batches
-from emberquake.llm.bpe import SLICE_BYTES, Bpe, ids_by_text, pretoken_frequencies
-from emberquake.llm.corpus import whole_text, with_fields
+from emberquake.llm.bpe import SLICE_BYTES, Bpe, ids_by_text, most_frequent, pretoken_frequencies
+from emberquake.llm.corpus import settle, whole_text, with_fields
 from emberquake.llm.lexicon import Lexicon, compile_lexicon
 from emberquake.sources.folders import working_folder, write_file
 
-_MAX_WORD_BYTES = 32
-
 
 @dataclass(frozen=True)
 class Codec:
@@ -36,13 +34,8 @@ class Codec:
     @classmethod
     def for_corpus(cls, docs: DataFrame, tokenizer: Bpe, max_words: int = 100_000) -> Codec:
         """Count all words of the documents, and compile the most frequent of up to 32 bytes."""
-        frequent = (
-            pretoken_frequencies(docs, tokenizer.pre_tokenizer)
-            .filter(F.length("pretoken") <= _MAX_WORD_BYTES)
-            .orderBy(F.desc("frequency"), "pretoken")
-            .limit(max_words)
-        )
-        words = frequent.toArrow()["pretoken"].combine_chunks()
+        frequencies = settle(pretoken_frequencies(docs, tokenizer.pre_tokenizer))
+        words = most_frequent(frequencies, max_words).toArrow()["pretoken"].combine_chunks()
         content = compile_lexicon(words.to_pylist(), tokenizer.merge(words).to_pylist())
         spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.bin"
         path = f"{working_folder(spark)}/{name}"

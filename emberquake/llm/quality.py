@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from emberquake.llm import batches
 from emberquake.llm.corpus import whole_text, with_fields
-from emberquake.llm.training import first_by_hash, labelled_texts, usable_labels
+from emberquake.llm.training import first_by_hash, labelled_texts, sample_labels, usable_labels
 from emberquake.llm.trees import Forest, fit_forest
 
 _IN_WORD = ~batches.byte_set(string.whitespace.encode())
@@ -57,7 +57,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
         return batches.to_lists(rows.ravel(), np.arange(len(rows) + 1) * len(FEATURES))
 
     features = batches.text_function(feature_lists, "array<double>")("text").alias("features")
-    sample = first_by_hash(usable_labels(labels, "quality"), max_examples)
+    sample = sample_labels(usable_labels(labels, "quality"), max_examples)
     examples = labelled_texts(docs, sample).select("doc_id", "label", features)
     table = first_by_hash(examples, max_examples).toArrow()
     rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))

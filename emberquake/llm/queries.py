@@ -112,7 +112,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     tokenizer = Bpe.from_file(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     docs = load_documents(spark, data_dir)

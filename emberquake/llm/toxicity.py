@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberquake.llm import batches
 from emberquake.llm.corpus import whole_text, with_fields
-from emberquake.llm.training import first_by_hash, labelled_texts, usable_labels
+from emberquake.llm.training import first_by_hash, labelled_texts, sample_labels, usable_labels
 from emberquake.llm.window_classifier import WindowClassifier, fit_classifier
 from emberquake.operators.joins import union_all
 
@@ -31,7 +31,7 @@ def fit_toxicity_model(
     usable = usable_labels(labels, "toxic")
     counts = dict(usable.groupBy("label").count().collect())
     sample = union_all(
-        first_by_hash(usable.filter(F.col("label") == label), max_examples // 2) for label in (0, 1)
+        sample_labels(usable.filter(F.col("label") == label), max_examples // 2) for label in (0, 1)
     )
     examples = labelled_texts(docs, sample).filter(F.octet_length("text") <= max_example_bytes)
     table = first_by_hash(examples.select("text", "label").distinct(), max_examples).toArrow()

@@ -19,8 +19,15 @@ def first_by_hash(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
+def sample_labels(labels: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` labels. They are thinned out first, so one task sorts only a few more."""
+    share = (2 * count + 100) / max(labels.count(), 1)
+    chance = F.xxhash64(*labels.columns) / 2.0**64 + 0.5
+    return first_by_hash(labels.filter(chance <= share), count)
+
+
 def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """The doc_id, text and label of the documents in a :func:`first_by_hash` sample of labels.
+    """The doc_id, text and label of the documents that :func:`sample_labels` chose.
 
     The sample's bound makes it safe to broadcast. Ids may repeat among the documents, so bound
     the result once more before collecting it.
