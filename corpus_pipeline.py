@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders. Every row stays; a null text stays null."""
+    """Replace personal data and secrets by placeholders. All rows stay; a null text stays null."""
     return _unboxed(redact_personal_data(_boxed(docs)), F.col("text"))
 
 
