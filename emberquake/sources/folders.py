@@ -75,6 +75,17 @@ def working_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new working folder that lasts only for the length of a block."""
+    path = working_folder(spark)
+    file_system, own_folder = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Give a hidden folder to write to, and rename it to ``target`` when the block succeeds.
