@@ -153,6 +153,8 @@ _DOUBT_WORDS = ("order", "invoice", "serial", "version", "isbn", "sku", "trackin
 _CONTEXT_BONUS, _DOUBT_PENALTY = 0.35, 0.3
 _CHARS_BEFORE, _CHARS_AFTER = 40, 20
 
+_BLOCK_CHARS = 128
+
 
 def find_personal_data(
     docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
@@ -178,23 +180,31 @@ def redact_personal_data(
     stays as it is, and so do all other columns.
     """
 
-    def rewrite(spans: Column, characters: Column) -> Column:
+    def rewrite(spans: Column, blocks: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             since = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
-            between = F.slice(characters, since + 1, F.greatest(span["start"] - since, F.lit(0)))
-            return F.concat_ws("", between, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            between = _substring(blocks, since, F.greatest(span["start"] - since, F.lit(0)))
+            return F.concat(between, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
 
         rest = F.substr(whole_text(), F.element_at(spans, -1)["end"] + 1)
         return F.concat_ws("", F.transform(spans, up_to), rest)
 
     def redacted(spans: Column) -> Column:
-        rewritten = bind(F.split(whole_text(), ""), lambda characters: rewrite(spans, characters))
+        blocks = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+        rewritten = bind(blocks, lambda own: rewrite(spans, own))
         return F.when(F.size(spans) > 0, rewritten).otherwise(F.col("text").cast("string"))
 
     spans = outermost(_spans(whole_text(), min_score, recognizers))
     return with_fields(docs, F.struct(bind(spans, redacted).alias("text")))
 
 
+def _substring(blocks: Column, start: Column, length: Column) -> Column:
+    """Part of a text that is cut into blocks; ``substr`` would count from its start every time."""
+    first, count = ((amount / _BLOCK_CHARS).cast("int") for amount in (start, length))
+    nearby = F.array_join(F.slice(blocks, first + 1, count + 2), "")
+    return F.substr(nearby, start % _BLOCK_CHARS + 1, length)
+
+
 def _spans(text: Column, min_score: float, recognizers: Sequence[Recognizer]) -> Column:
     triggers = sorted({recognizer.trigger for recognizer in recognizers})
 
