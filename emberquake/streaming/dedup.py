@@ -98,11 +98,11 @@ class NewFires(_RememberingFilter):
         self._keys = [*scope, "detection"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        emitted = self.admit(self.waiting(batch), batch_id)
-        self.remember(emitted)
+        emitted = self.admit(self.waiting(batch, batch_id), batch_id)
+        self.remember(emitted, batch_id)
         return emitted
 
-    def waiting(self, batch: DataFrame) -> DataFrame:
+    def waiting(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The fresh sightings of what no earlier batch emitted; without a cap, only the first."""
         fresh = fire_feed.fresh_detections(batch)
         if self._cap is None:
@@ -110,7 +110,8 @@ class NewFires(_RememberingFilter):
         stored = self._memory_folders(fresh)
         if not stored:
             return fresh
-        known = self._spark.read.schema(fresh.select(*self._keys).schema).parquet(*stored)
+        schema = fresh.select(*self._keys).schema.add("batch_id", "long")
+        known = self._spark.read.schema(schema).parquet(*stored).where(F.col("batch_id") < batch_id)
         return unseen(fresh, known, self._keys, unique=self._cap is None).checkpoint()
 
     def admit(self, waiting: DataFrame, batch_id: int) -> DataFrame:
@@ -118,9 +119,10 @@ class NewFires(_RememberingFilter):
         new = waiting if self._cap is None else cap_per_poll(waiting, self._cap)
         return self._emitted.append(new, batch_id)
 
-    def remember(self, emitted: DataFrame) -> None:
+    def remember(self, emitted: DataFrame, batch_id: int) -> None:
         """Add the emitted keys to the memory. A replay adds them again, which does no harm."""
-        keys = emitted.select(*self._keys, _day_slot())
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        keys = emitted.select(*self._keys, stamp, _day_slot())
         keys.write.parquet(f"{self._folder}/memory", mode="append", partitionBy="day_slot")
 
     def _memory_folders(self, fresh: DataFrame) -> list[str]:

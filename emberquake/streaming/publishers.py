@@ -69,21 +69,17 @@ def fire_publisher(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.checkpoint()
 
-        def account(waiting: DataFrame, new: DataFrame) -> None:
+        def publish() -> None:
+            waiting = new_fires.waiting(fire_feed.good_lines(parsed), batch_id)
+            new = new_fires.admit(waiting, batch_id)
             tallies = [_item_tallies(parsed, F.col("line_count")), _tally(new, new=F.lit(1))]
             if cap is not None:
                 tallies.append(_tally(_held_back(waiting, new), held=F.lit(1)))
-            # What is waiting depends on the memory, so a replay must find the report written.
-            report.append(_report(*tallies), batch_id)
-            new_fires.remember(new)
-
-        def publish() -> None:
-            waiting = new_fires.waiting(fire_feed.good_lines(parsed))
-            new = new_fires.admit(waiting, batch_id)
             run_together(
                 spark,
                 lambda: topic.publish(_fire_messages(new), batch_id),
-                lambda: account(waiting, new),
+                lambda: report.append(_report(*tallies), batch_id),
+                lambda: new_fires.remember(new, batch_id),
             )
 
         run_together(spark, publish, lambda: rejects.append(fire_feed.rejects(parsed), batch_id))
