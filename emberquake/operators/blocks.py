@@ -7,7 +7,8 @@ Both sides have a ``block``. Events have a ``strength``, and searches the exclus
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ class WorkLimits:
     pass_pairs: int = 300_000_000
     """Comparing this many pairs costs about as much as one more pass to avoid them."""
 
+    matrix_gain: int = 30
+    """Matrices compare pairs this many times faster than a join, which scales the limits above."""
+
+    def for_matrices(self) -> WorkLimits:
+        """The limits for work that is done on matrices."""
+        names = ("task_pairs", "box_events", "pass_pairs")
+        return replace(self, **{name: getattr(self, name) * self.matrix_gain for name in names})
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -61,14 +70,14 @@ class Blocks:
         )
         return cls(searches, events, busy, busy.count(), limits)
 
-    def crowded(self, min_events: int = 0) -> DataFrame | None:
-        """The crowded blocks, or None if they hold too few pairs to be worth another pass."""
+    def crowded(self, min_pairs: int, min_events: int = 0) -> DataFrame | None:
+        """The crowded blocks, or None unless they hold more than ``min_pairs`` between them."""
         if self.busy_count == 0:
             return None
         is_crowded = F.least("searches", "events") > self.limits.crowd
         crowded = self.busy.where(is_crowded & (F.col("events") > min_events))
         pairs = crowded.agg(F.sum(F.col("searches").cast("double") * F.col("events"))).first()[0]
-        return crowded if (pairs or 0) > self.limits.pass_pairs else None
+        return crowded if (pairs or 0) > min_pairs else None
 
     def look_up(self, rows: DataFrame, some_busy: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to some of the busy blocks, whose number is known."""
@@ -76,17 +85,25 @@ class Blocks:
 
     def pairs(self) -> DataFrame:
         """Each search with the events of its block, unless it is known to want none of them."""
+        searches, events, keys = self.shares(self.searches.columns)
+        return searches.join(events.hint("merge"), keys)
+
+    def shares(self, together: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides, partitioned by keys that cut a heavy block into pairs of shares.
+
+        Searches that agree in the columns ``together`` are in the same share.
+        """
         searches, events, keys = self.searches, self.events, ["block"]
         if self.busy_count:
             has_chance = F.coalesce(F.col("strongest") > F.col("above"), F.lit(True))
-            searches = self.look_up(searches, self.busy, "left").where(has_chance)
-            searches = searches.select(*self._deal(self.searches, "searches", "events"))
-            events = self.look_up(events, self.busy, "left")
-            events = events.select(*self._deal(self.events, "events", "searches"))
+            own = [*searches.columns, *self._deal(together, "searches", "events")]
+            searches = self.look_up(searches, self.busy, "left").where(has_chance).select(own)
+            own = [*events.columns, *self._deal(events.columns, "events", "searches")]
+            events = self.look_up(events, self.busy, "left").select(own)
             keys += ["_searches_share", "_events_share"]
-        return fan_out(searches, keys).join(fan_out(events, keys).hint("merge"), keys)
+        return fan_out(searches, keys), fan_out(events, keys), keys
 
-    def _deal(self, side: DataFrame, own: str, other: str) -> list[Column | str]:
+    def _deal(self, by: Sequence[str], own: str, other: str) -> list[Column]:
         """Columns that put a row in one share of its own side, for every share of the other."""
         task_pairs = self.limits.task_pairs
 
@@ -95,7 +112,6 @@ class Blocks:
             return F.greatest(F.ceil(F.col(dealt) * met_per_share / task_pairs), F.lit(1))
 
         return [
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), shares(own, other)).alias(f"_{own}_share"),
+            F.pmod(F.xxhash64(*by), shares(own, other)).alias(f"_{own}_share"),
             F.explode(F.sequence(F.lit(0), shares(other, own) - 1)).alias(f"_{other}_share"),
         ]

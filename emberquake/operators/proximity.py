@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from emberquake.functions.geo import chord_of, great_circle_km, unit_vector
 from emberquake.functions.times import micros
 from emberquake.operators.blocks import Blocks, WorkLimits
 from emberquake.operators.joins import lookup_join, union_all
+from emberquake.operators.swarms import TOTALS, swarm_totals
 from emberquake.sources.tables import materialize
 
 _SPACE = ("x", "y", "z")
@@ -56,15 +57,16 @@ class Neighbourhood:
         match it. With ``nearest``, the result also has ``nearest_km``. If the searches have a time
         ``early_us``, the same for all of an id, ``early_count`` counts the matches up to then.
 
-        A crowded block is replaced by the bounding boxes of its parts. A box that lies wholly
-        inside a search is counted from its totals; only those on the border are opened.
+        Crowded blocks are totalled as matrices. One that is too large even for that is replaced
+        by the bounding boxes of its parts: a box that lies wholly inside a search is counted from
+        its totals, and only those on the border are opened.
         """
         counts = {"event_count": "weight"}
         if "early_us" in searches.columns:
             counts["early_count"] = "early_weight"
         else:
             searches = searches.withColumn("early_us", F.lit(_END_OF_TIME))
-        ids = searches.groupBy("search_id").agg((F.count("*") > 1).alias("shared"))
+        ids = searches.groupBy("search_id").agg(F.count("*").alias("versions"))
         ids = _numbered(ids, "search_no")
         # A search is ``counted`` in a block if it looks only for an event nearer than ``closest``.
         searches = lookup_join(searches, ids, ["search_id"]).drop("search_id")
@@ -72,17 +74,19 @@ class Neighbourhood:
             {"counted": F.lit(False), "closest": F.lit(self._reach if nearest else 0.0)}
         )
         blocks = self._place(searches, _numbered(events, "event_no"), self._period_us)
-        found = []
+        found, limits = [], self.limits
+        if blocks.busy_count and ids.where(self._is_hot_id()).isEmpty():
+            limits = limits.for_matrices()
         for level in range(1, _MAX_REFINEMENTS + 1):
-            dense = blocks.crowded(self.limits.box_events)
+            dense = blocks.crowded(limits.pass_pairs, limits.box_events)
             if dense is None:
                 break
             others = blocks.look_up(blocks.searches, dense, "left_anti")
             sparse = blocks.look_up(blocks.events, dense, "left_anti")
-            found.append(self._found_events(replace(blocks, searches=others, events=sparse)))
+            found.append(self._found(replace(blocks, searches=others, events=sparse), nearest))
             whole_boxes, blocks = self._refine(blocks, dense, level)
             found.append(whole_boxes)
-        found.append(self._found_events(blocks))
+        found.append(self._found(blocks, nearest))
 
         weights = [F.sum(name).alias(name) for name in counts.values()]
         totals = union_all(found).groupBy("search_no").agg(*weights, *_extremes())
@@ -113,7 +117,7 @@ class Neighbourhood:
 
         look_backs = [self._period_us]
         blocks = within(self._period_us)
-        while len(look_backs) <= _MAX_REFINEMENTS and blocks.crowded() is not None:
+        while len(look_backs) <= _MAX_REFINEMENTS and blocks.crowded(self.limits.pass_pairs):
             look_backs.append(max(1, look_backs[-1] // (2 * _TIME_PARTS)))
             blocks = within(look_backs[-1])
         found = [best(blocks)]
@@ -167,7 +171,28 @@ class Neighbourhood:
         pairs = blocks.pairs().withColumn("distance", distance)
         return pairs.where(_within_bounds("", "") & (F.col("distance") <= self._reach))
 
-    def _found_events(self, blocks: Blocks) -> DataFrame:
+    def _is_hot_id(self) -> Column:
+        """True for an id with too many searches to keep them in one task."""
+        return F.col("versions") > self.limits.crowd
+
+    def _found(self, blocks: Blocks, nearest: bool) -> DataFrame:
+        """Total the crowded blocks as matrices, and all else through the join."""
+        dense = blocks.crowded(self.limits.task_pairs)
+        if dense is None:
+            return self._found_by_join(blocks)
+        marked = blocks.look_up(blocks.searches, dense.select("block", "events"), "left")
+        in_matrix = F.col("events").isNotNull() & ~self._is_hot_id()
+        own, others = (marked.where(which).drop("events") for which in (in_matrix, ~in_matrix))
+        met = blocks.look_up(blocks.events, dense, "left_semi")
+        crowd = replace(blocks, searches=own, events=met, limits=self.limits.for_matrices())
+        own, met, keys = crowd.shares(together=["search_no"])
+        total = partial(swarm_totals, reach=self._reach, nearest=nearest)
+        shares = own.groupBy(keys).cogroup(met.groupBy(keys))
+        totals = shares.applyInArrow(lambda a, b: total(a.drop("block"), b.drop("block")), TOTALS)
+        rest = self._found_by_join(Blocks.weigh(others, blocks.events, self.limits))
+        return rest.unionByName(totals, allowMissingColumns=True)
+
+    def _found_by_join(self, blocks: Blocks) -> DataFrame:
         wanted = ~F.col("counted") | (F.col("distance") < F.col("closest"))
         return _merge_found(self._matches(blocks).where(wanted))
 
@@ -269,7 +294,7 @@ def _extremes() -> list[Column]:
 
 def _merge_found(matches: DataFrame) -> DataFrame:
     """Add up each id's matches. Where searches share an id, each event is taken only once."""
-    event_no = F.when(F.col("shared"), F.col("event_no")).otherwise(_ANY_EVENT)
+    event_no = F.when(F.col("versions") > 1, F.col("event_no")).otherwise(_ANY_EVENT)
     weight = F.when(~F.col("counted"), F.col("weight"))
     early_weight = F.when(F.col("time_us") <= F.col("early_us"), weight)
 

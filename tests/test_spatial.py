@@ -209,7 +209,11 @@ LIMITS = [
 ]
 
 
-@pytest.mark.parametrize("limits", LIMITS, ids=["direct", "refined", "shared_out"])
+@pytest.mark.parametrize(
+    "limits",
+    [*LIMITS, WorkLimits(task_pairs=30, crowd=3)],
+    ids=["direct", "refined", "shared_out", "matrices"],
+)
 def test_summaries_equal_brute_force(spark, swarm, limits):
     origins = swarm[::4]
     searches = origins[["latitude", "longitude"]].assign(
