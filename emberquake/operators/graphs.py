@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberquake.operators.components import component_roots
 from emberquake.operators.joins import lookup_join
 from emberquake.sources.tables import materialize
 
@@ -66,7 +67,7 @@ def _unpack(node: Column) -> list[Column]:
 
 
 def _components(edges: DataFrame, tile_bits: int, task_edges: int) -> DataFrame:
-    """``node`` and ``root``, the least node connected to it, for every node with an edge.
+    """``node`` and ``root``, the least node connected to it. A root itself may be left out.
 
     Each task connects the edges of some tiles. A node on a border gets a root in each of its
     tiles, and those roots form a far smaller graph, which is solved on larger tiles. The number
@@ -74,8 +75,11 @@ def _components(edges: DataFrame, tile_bits: int, task_edges: int) -> DataFrame:
     """
     edges = edges.checkpoint()
     tasks = math.ceil(edges.count() / task_edges)
-    if tasks <= 1 or tile_bits >= _LAYER_BITS:
+    if tasks <= 1:
         return edges.coalesce(1).mapInArrow(_connect, "node LONG, root LONG")
+    if tile_bits >= _LAYER_BITS:
+        ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
+        return component_roots(edges.select(*ends))
 
     tile = [F.shiftright(part, tile_bits) for part in _unpack(F.col("node"))]
     local = edges.repartition(tasks, *tile).mapInArrow(_connect, "node LONG, root LONG")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
@@ -122,7 +124,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emberquake-"))
+    own_folder = tempfile.mkdtemp(prefix="emberquake-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -18,7 +18,7 @@ from emberquake.functions.times import time_slot
 from emberquake.operators.joins import unseen
 from emberquake.operators.keys import first_per_key
 from emberquake.sources import fire_feed
-from emberquake.sources.batches import BatchLog, KeyedTable, RollingLog
+from emberquake.sources.batches import KeyedTable, RollingLog
 from emberquake.sources.folders import list_names
 from emberquake.sources.polls import FEED_ORDER
 from emberquake.streaming.runner import StreamJob, batch_sink
@@ -39,7 +39,7 @@ class _RememberingFilter(ABC):
         self._spark = stream.sparkSession
         self._stream = stream
         self._folder = folder
-        self._emitted = BatchLog(self._spark, f"{folder}/emitted")
+        self._emitted = RollingLog(self._spark, f"{folder}/emitted")
 
     @abstractmethod
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -50,9 +50,13 @@ class _RememberingFilter(ABC):
         return StreamJob(self._folder, {"emitted": batch_sink(self._stream, self)})
 
     def read(self) -> DataFrame:
-        """All rows that have been let through."""
+        """All rows that have been let through and not released."""
         return self._emitted.read(self._stream.schema)
 
+    def release_before(self, batch_id: int) -> None:
+        """Give up this run's earlier batches, for a caller that has delivered them elsewhere."""
+        self._emitted.retire_before(batch_id)
+
 
 class FirstQuakes(_RememberingFilter):
     """Emits the first row of each id, and never forgets an id. The memory holds only the ids."""

@@ -54,11 +54,11 @@ def notifier(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
-        judged = _judge(batch.dropna(subset="place_id"), memory.read(), quiet).checkpoint()
+        decided = _decide(batch.dropna(subset="place_id"), memory.read(), quiet).checkpoint()
         unplaced = batch.where("place_id IS NULL").withColumn("suppressed_count", F.lit(0))
-        notified = judged.dropna(subset="msg_offset")
+        notified = decided.dropna(subset="msg_offset")
         outbox.append(notified.select(columns).union(unplaced.select(columns)), batch_id)
-        last = judged.where("is_last").select(*_PLACE, "sent_at", "magnitude", "suppressed")
+        last = decided.where("is_last").select(*_PLACE, "sent_at", "magnitude", "suppressed")
         memory.upsert(last, batch_id)
 
     return LiveTable(folder, {"outbox": batch_sink(alerts, handle)}, partial(outbox.read, _OUTBOX))
@@ -71,7 +71,7 @@ def _located_alerts(messages: DataFrame, hazard: Hazard, rules: AlertRules) -> D
     return alerts.select("topic", *_ORDER, *spot, magnitude.alias("magnitude"))
 
 
-def _judge(alerts: DataFrame, remembered: DataFrame, quiet: timedelta) -> DataFrame:
+def _decide(alerts: DataFrame, remembered: DataFrame, quiet: timedelta) -> DataFrame:
     """The notified alerts, after each place's ``remembered`` notification, which has no offset.
 
     ``suppressed`` counts the alerts held back after a row, and ``suppressed_count`` those before.

@@ -50,6 +50,7 @@ def quake_publisher(polls: DataFrame, folder: str, topic: Topic) -> StreamJob:
 
         bad = parsed.dropna(subset="reason")
         run_together(spark, publish, lambda: rejects.append(bad, batch_id))
+        first_quakes.release_before(batch_id)
 
     return StreamJob(folder, {"publisher": batch_sink(items, handle)})
 
@@ -83,6 +84,7 @@ def fire_publisher(
             )
 
         run_together(spark, publish, lambda: rejects.append(fire_feed.rejects(parsed), batch_id))
+        new_fires.release_before(batch_id)
 
     is_stale = F.col("reason").isNull() & F.col("seq").isNotNull() & ~fire_feed.is_fresh()
     return StreamJob(folder, {"messages": batch_sink(lines.where(~is_stale), handle)})

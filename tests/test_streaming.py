@@ -215,7 +215,7 @@ def test_an_ordered_feed_is_cut_by_its_volume(spark, tables_of, tmp_path, settin
     folder = tables_of("sf0.01")
     settings(BATCH_BYTES_SETTING, str(Path(folder, f"{source}.parquet").stat().st_size // 5 + 1))
     assert_same_table(QUERIES[name](spark, folder, str(tmp_path)), run_sql(sql_for(name), folder))
-    assert batches_of(tmp_path) == 5
+    assert batches_of(tmp_path) == 5 and len(list(tmp_path.glob("*/emitted/batch-*"))) <= 1
 
 
 def test_a_replay_can_stop_midway_without_a_copy(spark, tables_of, tmp_path):
