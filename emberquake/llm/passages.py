@@ -34,7 +34,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _BLOCK_BYTES = 1 << 20
 _PERIODIC_WINDOWS = 1024
-_REFINEMENT = 20
+_REFINEMENT = 7
 _SEPARATOR = 0xFF
 
 _SEGMENT = pa.struct(
@@ -76,11 +76,7 @@ def remove_repeated_passages(
     data = whole_text().cast("binary")
     texts = docs.select(document_key().alias("key"), data.alias("data"), F.lit(1).alias("weight"))
     sharding = replace(sharding, anchor_bytes=min(sharding.anchor_bytes, min_bytes))
-    covered = _covered_bytes(texts, min_bytes, sharding)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-    runs = settle(covered.groupBy("key").agg(bind(spans, _maximal_runs).alias("removed")))
-
-    marked = join_documents(docs, runs, "left")
+    marked = join_documents(docs, _removed_runs(texts, min_bytes, sharding), "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumns(
         {
@@ -90,8 +86,8 @@ def remove_repeated_passages(
     )
 
 
-def _covered_bytes(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """The ``start`` and ``end`` of each run of repeated windows, by ``key`` of its text.
+def _removed_runs(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+    """The maximal runs of bytes in repeated windows as ``removed``, by ``key`` of their text.
 
     A text's ``weight`` is 2 if it stands for several copies of its ``data``, and 1 otherwise.
     """
@@ -107,12 +103,13 @@ def _covered_bytes(texts: DataFrame, window: int, sharding: Sharding) -> DataFra
     crowded = variants.filter(is_crowded).select(F.col("digest").alias("key"), "data", "weight")
     if not crowded.isEmpty():
         finer = replace(sharding, anchor_bytes=window - slack // _REFINEMENT)
-        found = found.union(_covered_bytes(crowded, window, finer))
-    return candidates.join(found, "digest").select(
-        "key",
-        (F.col("start") + F.col("since")).alias("start"),
-        (F.col("start") + F.col("until")).alias("end"),
-    )
+        runs = _removed_runs(crowded, window, finer)
+        found = found.union(runs.select("key", F.inline("removed")))
+
+    start, end = (F.col("start") + F.col(name) for name in ("since", "until"))
+    spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
+    by_text = candidates.join(settle(found), "digest").groupBy("key")
+    return settle(by_text.agg(bind(spans, _maximal_runs).alias("removed")))
 
 
 def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
