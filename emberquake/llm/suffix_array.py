@@ -14,6 +14,7 @@ import numpy as np
 from emberquake.llm import batches
 
 _EMPTY = -1
+_SHORTEST_STEP = 64
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -112,22 +113,37 @@ class _Buckets:
 def _scan(order: np.ndarray, target: np.ndarray, heads: np.ndarray, expected: np.ndarray) -> None:
     """Read ``order`` from the left, appending each suffix's predecessor to its target bucket.
 
-    Everything up to the first slot that is still empty is final, so it is read in one step.
+    Everything up to the first slot that is still empty is final, so it is read in one step. In
+    periodic text each suffix fills a slot just ahead; such stretches are read one slot at a time.
     """
     order[batches.ranges(heads, expected)] = _EMPTY
-    done, reach = 0, 1024
+    slots, targets, free = memoryview(order), memoryview(target), memoryview(heads)
+    done = count = 0
     while done < len(order):
-        ready = order[done : done + reach]
-        ready = ready[: (ready == _EMPTY).argmax() or None]
-        done, reach = done + len(ready), 4 * len(ready) + 1024
-        buckets = target[ready]
-        inducing = (buckets != _EMPTY).nonzero()[0]
-        inducing = inducing[_stable_order(buckets[inducing])]
-        buckets = buckets[inducing].astype(np.int64)
-        places = np.arange(len(buckets))
-        slots = heads[buckets] + places - np.maximum.accumulate(places * batches.changes(buckets))
-        order[slots] = ready[inducing] - 1
-        np.add.at(heads, buckets, 1)
+        ahead = order[done : done + 4 * count + 1024]
+        count = int((ahead == _EMPTY).argmax()) or len(ahead)
+        if count >= _SHORTEST_STEP:
+            _append_predecessors(ahead[:count], order, target, heads)
+        else:
+            count = 2 * _SHORTEST_STEP
+            for suffix in slots[done : done + count]:
+                if (bucket := targets[suffix]) >= 0:
+                    slots[free[bucket]] = suffix - 1
+                    free[bucket] += 1
+        done += count
+
+
+def _append_predecessors(
+    suffixes: np.ndarray, order: np.ndarray, target: np.ndarray, heads: np.ndarray
+) -> None:
+    buckets = target[suffixes]
+    inducing = (buckets >= 0).nonzero()[0]
+    inducing = inducing[_stable_order(buckets[inducing])]
+    buckets = buckets[inducing].astype(np.int64)
+    places = np.arange(len(buckets))
+    places[1:] -= np.maximum.accumulate(places[1:] * (buckets[1:] != buckets[:-1]))
+    order[heads[buckets] + places] = suffixes[inducing] - 1
+    np.add.at(heads, buckets, 1)
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
