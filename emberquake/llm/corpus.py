@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberquake.functions.evaluation import once
-from emberquake.sources.tables import materialize
+from emberquake.sources.folders import working_folder
+from emberquake.sources.tables import write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,16 +66,18 @@ def join_documents(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return left.join(facts.withColumnRenamed("key", key).hint("shuffle_hash"), key, how).drop(key)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to the shared folder, read them back, and free the shuffle files behind them.
 
     Later steps start from the table, so they survive lost executors, and a long job holds only
-    the shuffle files of its current step.
+    the shuffle files of its current step. The table lasts as long as ``folder``, by default until
+    the application ends.
     """
+    path = f"{folder or working_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return write_table(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

@@ -29,6 +29,7 @@ from emberquake.llm.arrays import bind
 from emberquake.llm.corpus import document_key, join_documents, settle, whole_text
 from emberquake.llm.suffix_array import permuted_lcp, suffix_array
 from emberquake.operators.joins import fan_out, lookup_join
+from emberquake.sources.folders import scratch_folder
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -76,7 +77,10 @@ def remove_repeated_passages(
     data = whole_text().cast("binary")
     texts = docs.select(document_key().alias("key"), data.alias("data"), F.lit(1).alias("weight"))
     sharding = replace(sharding, anchor_bytes=min(sharding.anchor_bytes, min_bytes))
-    marked = join_documents(docs, _removed_runs(texts, min_bytes, sharding), "left")
+    with scratch_folder(docs.sparkSession) as scratch:
+        runs = settle(_removed_runs(texts, min_bytes, sharding, scratch))
+
+    marked = join_documents(docs, runs, "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumns(
         {
@@ -86,16 +90,17 @@ def remove_repeated_passages(
     )
 
 
-def _removed_runs(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+def _removed_runs(texts: DataFrame, window: int, sharding: Sharding, scratch: str) -> DataFrame:
     """The maximal runs of bytes in repeated windows as ``removed``, by ``key`` of their text.
 
     A text's ``weight`` is 2 if it stands for several copies of its ``data``, and 1 otherwise.
     """
-    segments = settle(_segments(texts, window, sharding.anchor_bytes))
+    segments = settle(_segments(texts, window, sharding.anchor_bytes), scratch)
     choices = segments.groupBy("anchor").agg(F.sum(F.col("choices") * F.col("weight")).alias("n"))
     shared = choices.filter(F.col("n") > 1).select("anchor")
-    candidates = settle(lookup_join(segments, shared, ["anchor"], "left_semi"))
-    variants = settle(_distinct_segments(candidates, texts, sharding.max_variants))
+    candidates = settle(lookup_join(segments, shared, ["anchor"], "left_semi"), scratch)
+    orders = settle(_reading_orders(candidates, sharding.max_variants), scratch)
+    variants = settle(_read_segments(texts, orders), scratch)
 
     slack = window - sharding.anchor_bytes
     is_crowded = F.col("crowded") & F.lit(slack > 0)
@@ -103,13 +108,13 @@ def _removed_runs(texts: DataFrame, window: int, sharding: Sharding) -> DataFram
     crowded = variants.filter(is_crowded).select(F.col("digest").alias("key"), "data", "weight")
     if not crowded.isEmpty():
         finer = replace(sharding, anchor_bytes=window - slack // _REFINEMENT)
-        runs = _removed_runs(crowded, window, finer)
+        runs = _removed_runs(crowded, window, finer, scratch)
         found = found.union(runs.select("key", F.inline("removed")))
 
     start, end = (F.col("start") + F.col(name) for name in ("since", "until"))
     spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
-    by_text = candidates.join(settle(found), "digest").groupBy("key")
-    return settle(by_text.agg(bind(spans, _maximal_runs).alias("removed")))
+    by_text = candidates.join(settle(found, scratch), "digest").groupBy("key")
+    return by_text.agg(bind(spans, _maximal_runs).alias("removed"))
 
 
 def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -152,19 +157,20 @@ def _cut_text(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
             yield base + starts[own], len(content), anchors[own], following - own, digest
 
 
-def _distinct_segments(candidates: DataFrame, texts: DataFrame, max_variants: int) -> DataFrame:
-    """The ``data`` and ``weight`` of each distinct segment, and whether its anchor is crowded."""
+def _reading_orders(candidates: DataFrame, max_variants: int) -> DataFrame:
+    """For each text, the distinct segments to read from it, with their weight and crowding."""
     distinct = candidates.groupBy("anchor", "digest").agg(
         F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight"),
         F.min(F.struct("key", "start", "size")).alias("first"),
     )
     crowding = distinct.groupBy("anchor").agg((F.count("*") > max_variants).alias("crowded"))
     order = F.struct("first.start", "first.size", "anchor", "digest", "weight", "crowded")
-    orders = settle(
-        lookup_join(distinct, crowding, ["anchor"])
-        .groupBy("first.key")
-        .agg(F.collect_list(order).alias("orders"))
-    )
+    by_text = lookup_join(distinct, crowding, ["anchor"]).groupBy("first.key")
+    return by_text.agg(F.collect_list(order).alias("orders"))
+
+
+def _read_segments(texts: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row for each ordered segment, with its bytes as ``data``."""
 
     def read(data: Column) -> Column:
         return F.transform(
