@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.forecasting.training import fit_and_score
-from emberquake.functions.geo import CELL, grid_cell, on_globe
+from emberquake.functions.geo import CELL, SPOT, grid_cell, on_globe
 
 CELL_DEGREES = 0.25
 LOOK_BACK_DAYS = 3
@@ -20,12 +20,15 @@ def spread_cases(fires: DataFrame) -> DataFrame:
     """One row per day and cell in or beside which a fire burned the day before.
 
     ``label`` says whether the cell burns that day. ``inputs`` describe the earlier days only:
-    for each, the cell's own detections and how many cells at its sides and corners burned.
+    for each, the detections in and beside the cell, how many cells at its sides and corners
+    burned, and how close the nearest fire came.
     """
+    insets = {axis: F.pmod(F.col(axis) / CELL_DEGREES, F.lit(1.0)) for axis in SPOT}
+    extents = [F.array(F.min(inset), F.max(inset)).alias(axis) for axis, inset in insets.items()]
     burning = (
         fires.where(on_globe() & F.col("event_time").isNotNull())
         .groupBy(*grid_cell(CELL_DEGREES), F.to_date("event_time").alias("day"))
-        .count()
+        .agg(F.count("*").alias("count"), *extents)
     )
     reach = (
         burning.withColumn("north", F.explode(F.lit([-1, 0, 1])))
@@ -38,9 +41,16 @@ def spread_cases(fires: DataFrame) -> DataFrame:
     def total(age: int, steps: int, amount: Column | int = 1) -> Column:
         return F.sum(F.when((F.col("age") == age) & (F.col("steps") == steps), amount).otherwise(0))
 
+    def gap(axis: str, step: str) -> Column:
+        """In cells, from the extent of a cell's detections to the neighbouring cell."""
+        low, high = F.col(axis)[0], F.col(axis)[1]
+        return F.greatest(F.col(step) - high, low - F.col(step) - 1, F.lit(0.0))
+
+    closeness = F.exp(-4 * F.hypot(gap("latitude", "north"), gap("longitude", "east")))
     ages = range(1, LOOK_BACK_DAYS + 1)
     cells = [total(age, steps) for age in ages for steps in range(3)]
     detections = [F.log1p(total(age, steps, F.col("count"))) for age in ages for steps in (0, 1)]
+    nearest = [F.max(F.when(F.col("age") == age, closeness).otherwise(0)) for age in ages]
     return (
         reach.groupBy(
             F.date_add("day", "age").alias("forecast_date"),
@@ -49,7 +59,7 @@ def spread_cases(fires: DataFrame) -> DataFrame:
         )
         .agg(
             total(0, 0).alias("label"),
-            F.array(*cells, *detections).alias("inputs"),
+            F.array(*cells, *detections, *nearest).alias("inputs"),
             F.bool_or(F.col("age") == 1).alias("is_case"),
         )
         .where("is_case")

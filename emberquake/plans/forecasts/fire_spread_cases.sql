@@ -1,8 +1,8 @@
 WITH burning AS (
-  SELECT DISTINCT event_time::DATE AS forecast_date, try_cast(floor(latitude * 4) AS INT) AS cell_lat,
-    try_cast(floor(longitude * 4) AS INT) AS cell_lon, true AS burns
+  SELECT DISTINCT event_time::DATE AS forecast_date, floor(latitude * 4)::INT AS cell_lat,
+    floor(longitude * 4)::INT AS cell_lon, true AS burns
   FROM fire_archive
-  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+  WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180),
 cases AS (
   SELECT DISTINCT b.forecast_date + 1 AS forecast_date, b.cell_lat + north AS cell_lat,
     b.cell_lon + east AS cell_lon
