@@ -12,21 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.llm import batches
-from emberquake.llm.bpe import SLICE_BYTES, Bpe, pretoken_frequencies
+from emberquake.llm.bpe import SLICE_BYTES, Bpe, most_frequent, pretoken_frequencies
 from emberquake.llm.corpus import document_key, settle, whole_text
 from emberquake.llm.pretokens import PreTokenizer
 
-_MAX_COMMON_BYTES = 32
-
 
 def count_tokens(docs: DataFrame, tokenizer: Bpe, common_words: int = 250_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     Pieces are counted once for each distinct pre-token of the corpus. Each document's pre-token
-    frequencies are joined to these counts and summed. The ``common_words`` most frequent
-    pre-tokens of up to 32 bytes would be the hot keys of that join, so their counts are broadcast
-    and joined where the text is read; all others are joined through a shuffle. The parameter
-    changes the plan, never the result.
+    frequencies are joined to these counts and summed. The most frequent pre-tokens would be the
+    hot keys of that join, so the counts of up to ``common_words`` of them are broadcast and joined
+    where the text is read; all others are joined through a shuffle. The parameter changes the
+    plan, never the result.
 
     A null or empty text has no tokens. Rows with a null or repeated id keep their own counts, a
     repeated row is returned as often as it occurs, and an empty table gives no rows. Other input
@@ -34,12 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer: Bpe, common_words: int = 250_000) -
     """
     pieces = batches.text_function(tokenizer.count_pieces, "long")("pretoken")
     words = settle(pretoken_frequencies(docs, tokenizer.pre_tokenizer).withColumn("pieces", pieces))
-    common = (
-        words.filter(F.length("pretoken") <= _MAX_COMMON_BYTES)
-        .orderBy(F.desc("frequency"), "pretoken")
-        .limit(common_words)
-        .select("pretoken", "pieces")
-    )
+    common = most_frequent(words, common_words).select("pretoken", "pieces")
     join_common = _common_word_join(
         tokenizer.pre_tokenizer, docs.sparkSession.sparkContext.broadcast(common.toArrow())
     )
