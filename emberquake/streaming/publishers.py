@@ -70,16 +70,19 @@ def fire_publisher(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.checkpoint()
 
-        def publish() -> None:
-            waiting = new_fires.waiting(fire_feed.good_lines(parsed), batch_id)
-            new = new_fires.admit(waiting, batch_id)
+        def account(waiting: DataFrame, new: DataFrame) -> None:
             tallies = [_item_tallies(parsed, F.col("line_count")), _tally(new, new=F.lit(1))]
             if cap is not None:
                 tallies.append(_tally(_held_back(waiting, new), held=F.lit(1)))
+            report.append(_report(*tallies), batch_id)
+
+        def publish() -> None:
+            waiting = new_fires.waiting(fire_feed.good_lines(parsed), batch_id)
+            new = new_fires.admit(waiting, batch_id)
             run_together(
                 spark,
                 lambda: topic.publish(_fire_messages(new), batch_id),
-                lambda: report.append(_report(*tallies), batch_id),
+                lambda: account(waiting, new),
                 lambda: new_fires.remember(new, batch_id),
             )
 
@@ -105,9 +108,9 @@ def _fire_messages(detections: DataFrame) -> DataFrame:
 def _held_back(waiting: DataFrame, new: DataFrame) -> DataFrame:
     """A row for each poll and detection that it lists but that is still unpublished after it."""
     key, this_poll = [*fire_feed.POLLER, "detection"], F.struct(*POLL_ORDER)
-    listed = waiting.select(*key, *POLL_ORDER).distinct()
-    fates = lookup_join(listed, new.select(*key, this_poll.alias("sent_in")), key, "left")
-    return fates.where(F.col("sent_in").isNull() | (F.col("sent_in") > this_poll))
+    fates = lookup_join(waiting, new.select(*key, this_poll.alias("sent_in")), key, "left")
+    held = fates.where(F.col("sent_in").isNull() | (F.col("sent_in") > this_poll))
+    return held.select(*key, *POLL_ORDER).distinct()
 
 
 def _item_tallies(items: DataFrame, fetched: Column) -> DataFrame:
