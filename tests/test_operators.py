@@ -82,6 +82,13 @@ def test_a_long_path_and_a_hub_become_stars(spark):
     assert rows_of(component_roots(small_table(spark, links, "node LONG, root LONG"))) == expected
 
 
+def test_an_area_too_large_for_the_last_tile_is_not_sent_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr("emberquake.operators.graphs._FIRST_TILE_BITS", 64)
+    cells = spark.range(12).selectExpr("0 AS layer", "id DIV 6 * 3 AS cell_lat", "id AS cell_lon")
+    areas = label_areas(cells, columns=360, task_edges=2).groupBy("area_lat", "area_lon").count()
+    assert rows_of(areas) == [(0, 0, 6), (3, 6, 6)]
+
+
 def test_runs_are_stitched_across_slices(spark, many_slices):
     generator = random.Random(2)
     series = {
