@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,9 +13,9 @@ from pyspark.sql.types import StructType
 from emberquake.analytics.geocoding import Geocoder
 from emberquake.functions.geo import SPOT
 from emberquake.functions.numbers import is_finite
-from emberquake.functions.times import micros
 from emberquake.hazards import QUAKE, AlertRules, Hazard
 from emberquake.operators.joins import union_all
+from emberquake.operators.throttle import Throttle
 from emberquake.sources.batches import BatchLog, KeyedTable
 from emberquake.sources.messages import decode_messages
 from emberquake.streaming.live_tables import LiveTable
@@ -77,11 +74,12 @@ def _decide(alerts: DataFrame, remembered: DataFrame, quiet: timedelta) -> DataF
     ``suppressed`` counts the alerts held back after a row, and ``suppressed_count`` those before.
     """
     remembered = remembered.join(alerts.select(*_PLACE).distinct(), _PLACE)
-    in_order = Window.partitionBy(*_PLACE).orderBy(F.col("msg_offset").isNotNull(), *_ORDER)
-    numbered = alerts.unionByName(remembered, allowMissingColumns=True)
-    numbered = numbered.withColumn("number", F.row_number().over(in_order))
-    sizes = alerts.select(*_PLACE).union(remembered.select(*_PLACE)).groupBy(*_PLACE).count()
-    chosen = numbered.mapInArrow(partial(_notified, micros(quiet)), numbered.schema.toNullable())
+    events = alerts.unionByName(remembered, allowMissingColumns=True)
+    throttle = Throttle(
+        keys=_PLACE, order=["is_new", *_ORDER], time="sent_at", strength="magnitude", quiet=quiet
+    )
+    chosen = throttle.admit(events.withColumn("is_new", F.col("msg_offset").isNotNull()))
+    sizes = events.groupBy(*_PLACE).count()
 
     by_number = Window.partitionBy(*_PLACE).orderBy("number")
     following = F.lead("number").over(by_number)
@@ -92,22 +90,3 @@ def _decide(alerts: DataFrame, remembered: DataFrame, quiet: timedelta) -> DataF
         .withColumns({"suppressed": suppressed, "is_last": following.isNull()})
         .withColumn("suppressed_count", F.lag("suppressed", 1, 0).over(by_number))
     )
-
-
-def _notified(quiet_us: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through the sorted alerts of each place, jumping from notification to notification."""
-    due, strongest = -np.inf, np.nan
-    for batch in batches:
-        times, numbers = batch["sent_at"].cast(pa.int64()).to_numpy(), batch["number"].to_numpy()
-        magnitudes = batch["magnitude"].to_numpy(zero_copy_only=False)
-        chosen = np.zeros(len(times), bool)
-        for at, end in pairwise(sorted({0, *np.flatnonzero(numbers == 1), len(times)})):
-            if numbers[at] == 1:
-                due = times[at]
-            while at < end:
-                waiting = magnitudes[at : at + times[at:end].searchsorted(due)]
-                at += np.append(waiting > strongest, True).argmax()
-                if at < end:
-                    chosen[at], due, strongest = True, times[at] + quiet_us, magnitudes[at]
-                    at += 1
-        yield batch.filter(chosen)

@@ -1,7 +1,9 @@
 """The general operators against plain Python, with one key holding a large share of the rows."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import groupby, product
 
 import pytest
@@ -14,6 +16,7 @@ from emberquake.operators.quota import Quota
 from emberquake.operators.ranking import exact_percentiles, top_k, top_k_per_group
 from emberquake.operators.sampling import stratified_sample
 from emberquake.operators.sequences import SLICE, fill_periods, ordered_slices, value_runs
+from emberquake.operators.throttle import Throttle
 from emberquake.sources.tables import small_table
 from tests.brute_force import flood_fill
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -111,6 +114,35 @@ def test_runs_are_stitched_across_slices(spark, many_slices):
     assert_same_rows(rows_of(value_runs(frame, ["key"], ["at"], ["value"])), expected)
 
 
+def test_a_hot_key_is_throttled_across_slices(spark, many_slices, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    generator = random.Random(4)
+    burst = [(300, 9.0), *[(301, 5.0)] * 700, (302, 9.5), *[(302, math.nan)] * 500, (362, 1.0)]
+    series = {
+        "hot": [(second, generator.random()) for second in range(300)] + burst,
+        "unmeasured": [(second // 2, None) for second in range(500)],
+        "single": [(7, 1.0)],
+    }
+    rows = [(key, at, *event) for key in series for at, event in enumerate(series[key], start=1)]
+    last, expected = {}, []
+    for key, at, second, strength in rows:
+        strength = math.nan if strength is None else strength
+        if key not in last or second >= last[key][0] + 60 or strength > last[key][1]:
+            last[key] = second, strength
+            expected.append((key, at, at))
+    shuffled = generator.sample(rows, len(rows))
+    events = small_table(spark, shuffled, "key STRING, at INT, second INT, strength DOUBLE")
+    events = events.withColumn("time", F.timestamp_seconds("second"))
+    throttle = Throttle(
+        keys=["key"], order=["at"], time="time", strength="strength", quiet=timedelta(minutes=1)
+    )
+
+    slices = ordered_slices(events, ["key"], ["at"]).where("key = 'hot'").select(SLICE)
+    assert slices.distinct().count() > 4
+    assert_same_rows(rows_of(throttle.admit(events).select("key", "at", "number")), expected)
+    assert throttle.admit(events.limit(0)).isEmpty()
+
+
 def test_percentiles_are_exact(spark, many_slices):
     generator = random.Random(3)
     groups = {
