@@ -1,8 +1,9 @@
 """A text classifier that reads all overlapping windows of words with a recurrent network.
 
-A word enters as its own embedding next to the pooled embeddings of its character n-grams, which
-carry misspelt and unseen words. A text's logit is the log of the mean of its windows' odds: a
-smooth maximum, so that one bad passage decides and labels of whole texts suffice for training.
+A word enters as its own embedding next to the pooled embeddings of its character n-grams and
+prefixes, which carry misspelt, inflected and unseen words. A text has label 1 if any of its windows
+has: one bad passage decides, weaker signs in several windows add up, and labels of whole texts
+suffice for training.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ _GRAM_BYTES = (5, 8)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_LABEL = 12
+_LEAST_LOGIT = -500.0
+
+# Beside its learnt embeddings, a word has three counted cues: its own, and the greatest and the
+# pooled one of its n-grams.
+_CUES, _FOLDS = 3, 10
+_CUE_DEVIATIONS, _CUE_SMOOTHING = 1.5, 0.5
 
 
 class _Inputs(NamedTuple):
@@ -39,7 +46,7 @@ class _Inputs(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Inputs:
-        """An n-gram starts at any byte of a word or at its start mark, and stops at its end."""
+        """At each byte of a word, and at its start mark, n-grams start and a prefix ends."""
         words = batches.split_words(pc.utf8_lower(texts), _IN_WORD)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64)
         data, offsets = batches.to_buffers(pc.binary_join_element_wise(b"", words.distinct, b" "))
@@ -47,9 +54,10 @@ class _Inputs(NamedTuple):
         starts = batches.ranges(offsets[:-1], counts)
         sizes = np.minimum((offsets[1:].repeat(counts) - starts)[:, None], _GRAM_BYTES)
         masks = ~np.uint64(0) >> (64 - 8 * sizes).astype(np.uint64)
-        grams = (batches.eight_bytes(data)[starts, None] & masks).ravel() * _MIX
+        grams = batches.eight_bytes(data)[starts, None] & masks
+        grams = np.column_stack([grams, _prefix_hashes(data[starts + 1], counts)]) * _MIX
         rows = [(own >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32) for own in (hashes, grams)]
-        return cls(words, *rows, batches.offsets_of(counts * len(_GRAM_BYTES)))
+        return cls(words, rows[0], rows[1].ravel(), batches.offsets_of(counts * grams.shape[1]))
 
     def grams_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram rows of some distinct words, and how many each has."""
@@ -70,12 +78,22 @@ class _Inputs(NamedTuple):
         return np.where(places < ends[text], self.words.codes.take(places, mode="clip"), -1), firsts
 
 
+def _prefix_hashes(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each byte of consecutive words, a hash of its word up to that byte."""
+    firsts = batches.offsets_of(lengths)[:-1].repeat(lengths)
+    terms = ((np.arange(len(data)) - firsts + 1) << 8 | data).astype(np.uint64) * _MIX
+    terms = (terms ^ terms >> np.uint64(29)) * _MIX
+    totals = terms.cumsum()
+    return totals - (totals - terms)[firsts]
+
+
 @dataclass(frozen=True)
 class WindowClassifier:
-    """Hashed embeddings of words and n-grams, the network, and the log-odds of label 1."""
+    """Hashed embeddings and cues of words and n-grams, the network, and the log-odds of label 1."""
 
     word_table: np.ndarray
     gram_table: np.ndarray
+    cues: np.ndarray
     network: gru.Weights
     prior: float = 0.0
 
@@ -89,17 +107,22 @@ class WindowClassifier:
             codes, firsts = inputs.windows(worded)
             blocks = np.array_split(codes, -(-firsts[-1] // _WINDOWS_AT_ONCE), axis=1)
             logits = np.concatenate([self.read(vectors, block).logits for block in blocks])
-            scores[worded] = sigmoid(self.prior + _pool(logits, firsts)[0])
+            scores[worded] = sigmoid(self.prior + pool_windows(logits, firsts)[0])
         return scores
 
     def embed(self, inputs: _Inputs, codes: np.ndarray) -> np.ndarray:
         """A vector for each of some distinct words, and a last one of zeros for padding."""
-        grams, counts = inputs.grams_of(codes)
-        pooled = np.add.reduceat(self.gram_table.take(grams, 0), batches.offsets_of(counts)[:-1])
-        vectors = np.zeros((len(codes) + 1, 2 * _WIDTH), np.float32)
-        vectors[:-1, :_WIDTH] = self.word_table[inputs.word_rows[codes]]
-        vectors[:-1, _WIDTH:] = pooled / np.sqrt(counts)[:, None]
-        return vectors
+        words, (grams, counts) = inputs.word_rows[codes], inputs.grams_of(codes)
+        firsts, norm = batches.offsets_of(counts)[:-1], np.sqrt(counts)
+        gram_cues = self.cues[1].take(grams)
+        parts = [
+            self.word_table[words],
+            np.add.reduceat(self.gram_table.take(grams, 0), firsts) / norm[:, None],
+            self.cues[0, words],
+            np.maximum.reduceat(gram_cues, firsts),
+            np.add.reduceat(gram_cues, firsts) / norm,
+        ]
+        return np.pad(np.column_stack(parts).astype(np.float32), ((0, 1), (0, 0)))
 
     def read(self, vectors: np.ndarray, windows: np.ndarray, learn: bool = False) -> gru.Trace:
         """Run the network over windows of places in ``vectors``."""
@@ -115,28 +138,33 @@ def fit_classifier(
     Without worded examples of both labels, every worded text gets the prior probability.
     """
     random, inputs = np.random.default_rng(seed), _Inputs.of(texts)
-    network = gru.initial_weights(2 * _WIDTH, _UNITS, random)
+    network = gru.initial_weights(2 * _WIDTH + _CUES, _UNITS, random)
     worded = np.diff(inputs.words.offsets) > 0
     groups = [np.flatnonzero(worded & (labels == label)) for label in (0, 1)]
-    model = WindowClassifier(*_initial_tables(inputs, groups), network)
+    count = max(min(_FOLDS, *map(len, groups)), 1)
+    folds = [[group[fold::count] for group in groups] for fold in range(count)]
+    holders = [_holders(inputs, fold) for fold in folds]
+    everywhere = sum(holders)
+    tables = np.zeros((2, 1 << _BUCKET_BITS, _WIDTH), np.float32)
+    model = WindowClassifier(*tables, _cues(everywhere), network, prior)
     if not all(map(len, groups)):
         network.readers.fill(0)
-        return replace(model, prior=prior)
+        return model
 
+    # A text is learnt with cues counted on the other folds, which are as reliable as they will be
+    # on new texts. These models share all their learnt weights.
+    learners = [replace(model, cues=_cues(everywhere - own)) for own in holders]
     optimizer = _Adam(network)
     targets = np.repeat([0, 1], _TEXTS_PER_LABEL)
     for step in range(steps):
-        batch = np.concatenate([random.choice(group, _TEXTS_PER_LABEL) for group in groups])
-        _learn(model, optimizer, inputs, batch, targets, pace=1 - step / steps)
-    return replace(model, prior=prior)
+        fold = step % count
+        batch = np.concatenate([random.choice(group, _TEXTS_PER_LABEL) for group in folds[fold]])
+        _learn(learners[fold], optimizer, inputs, batch, targets, pace=1 - step / steps)
+    return model
 
 
-def _initial_tables(inputs: _Inputs, groups: list[np.ndarray]) -> list[np.ndarray]:
-    """Start each embedding at how much likelier texts of label 1 are to hold its word or n-gram.
-
-    The ratio is shrunk towards zero where few texts support it. A few hundred labelled texts are
-    too few for gradients alone to single out the words that matter.
-    """
+def _holders(inputs: _Inputs, groups: list[np.ndarray]) -> np.ndarray:
+    """How many texts hold each row, by (label, word or n-gram, row)."""
     holders = np.zeros((2, 2, 1 << _BUCKET_BITS), np.float32)
     offsets = inputs.words.offsets
     for label, group in enumerate(groups):
@@ -144,11 +172,19 @@ def _initial_tables(inputs: _Inputs, groups: list[np.ndarray]) -> list[np.ndarra
             codes = inputs.words.codes[offsets[text] : offsets[text + 1]]
             holders[label, 0, inputs.word_rows[codes]] += 1
             holders[label, 1, inputs.grams_of(codes)[0]] += 1
+    return holders
+
+
+def _cues(holders: np.ndarray) -> np.ndarray:
+    """The log of how much likelier texts of label 1 are to hold each word and n-gram.
+
+    It is shrunk towards zero where few texts support it. A few hundred labelled texts are too few
+    for gradients alone to single out the words that matter.
+    """
     totals = holders.sum(axis=2, keepdims=True) + 1
     expected = (holders[0] + 1) * totals[1] / totals[0]
-    tables = np.zeros((2, 1 << _BUCKET_BITS, _WIDTH), np.float32)
-    tables[..., 0] = np.log(np.maximum((holders[1] - 2 * np.sqrt(expected)) / (expected + 2), 1))
-    return list(tables)
+    beyond_chance = holders[1] - _CUE_DEVIATIONS * np.sqrt(expected)
+    return np.log(np.maximum(beyond_chance / (expected + _CUE_SMOOTHING), 1))
 
 
 class _Adam:
@@ -183,12 +219,13 @@ def _learn(
     present = codes >= 0
     used, codes[present] = np.unique(codes[present], return_inverse=True)
     trace = model.read(model.embed(inputs, used), codes, learn=True)
-    logits, shares = _pool(trace.logits, firsts)
-    d_logits = ((sigmoid(logits) - labels) / len(texts)).repeat(np.diff(firsts)) * shares
+    logits, slopes = pool_windows(trace.logits, firsts)
+    d_logits = ((sigmoid(logits) - labels) / len(texts)).repeat(np.diff(firsts)) * slopes
     gradients, d_words = gru.backward(model.network, trace, d_logits.astype(np.float32))
     optimizer.update(gradients, pace * _NETWORK_RATE)
 
-    sums = [np.bincount(codes[present], part[present]) for part in d_words.swapaxes(0, 1)]
+    d_embeddings = d_words.swapaxes(0, 1)[: 2 * _WIDTH]
+    sums = [np.bincount(codes[present], part[present]) for part in d_embeddings]
     change = np.stack(sums, axis=1, dtype=np.float32) * np.float32(pace * _EMBEDDING_RATE)
     grams, counts = inputs.grams_of(used)
     per_gram = change[:, _WIDTH:] / np.sqrt(counts, dtype=np.float32)[:, None]
@@ -197,8 +234,14 @@ def _learn(
         np.subtract.at(model.gram_table[:, column], grams, per_gram[:, column].repeat(counts))
 
 
-def _pool(logits: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's logit, and the share that each of its windows has in it."""
+def pool_windows(logits: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds that any window of each text has label 1, and their slope in each window.
+
+    A window's odds are divided by the number of windows, so length alone raises no suspicion.
+    """
     counts = np.diff(firsts)
-    totals = np.logaddexp.reduceat(logits.astype(np.float64), firsts[:-1])
-    return totals - np.log(counts), np.exp(logits - totals.repeat(counts))
+    own = np.maximum(logits - np.log(counts).repeat(counts), _LEAST_LOGIT)
+    surprise = np.add.reduceat(np.logaddexp(0, own), firsts[:-1])
+    any_window = -np.expm1(-surprise)
+    chance = np.exp(-np.logaddexp(0, -own))
+    return surprise + np.log(any_window), chance / any_window.repeat(counts)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from emberquake.llm import gru
+from emberquake.llm import gru, window_classifier
 from emberquake.llm.corpus import load_labels
 from emberquake.llm.queries import toxicity_scores
 from emberquake.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -63,6 +63,16 @@ def test_gradients_equal_finite_differences():
             assert (after - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def test_a_text_is_toxic_if_any_window_is():
+    logits, firsts = np.array([-1.0, 2.0, -3.0, 0.5, -2000.0, 2000.0]), np.array([0, 1, 4, 5, 6])
+    pooled, slopes = window_classifier.pool_windows(logits, firsts)
+    assert pooled[:2] == pytest.approx([-1, np.log(np.prod(1 + np.exp(logits[1:4]) / 3) - 1)])
+    assert np.isfinite([*pooled, *slopes]).all()
+    for window in range(4):
+        moved, _ = window_classifier.pool_windows(logits + 1e-6 * np.eye(6)[window], firsts)
+        assert (moved - pooled).sum() / 1e-6 == pytest.approx(slopes[window], abs=1e-4)
+
+
 def test_every_position_of_a_long_text_is_read(score):
     words = samples.prose(1000, 103).split()
     texts = [" ".join([*words[:at], *INSULTS[:2], *words[at:]]) for at in range(len(words) + 1)]
@@ -104,5 +114,5 @@ def test_held_out_documents_are_classified(spark, tables_of):
     tested = toxicity_scores(spark, folder).filter("held_out")
     tested = tested.join(load_labels(spark, folder), "doc_id")
     outcomes = Counter(rows_of(tested.select("toxic", "predicted")))
-    assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
