@@ -35,7 +35,8 @@ class Throttle:
 
     Each decision depends on the one before, yet no task gets a whole hot key. The events are cut
     into slices, and the first slices of all keys are decided together. A key with more slices then
-    jumps to the next whose latest time or peak strength lets an event through; the rest are skipped.
+    skips to the next one whose latest time or peak strength lets an event through, in a further
+    pass for each such slice.
     """
 
     keys: Sequence[str]
