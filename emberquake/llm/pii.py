@@ -73,6 +73,20 @@ RECOGNIZERS = (
         checksums.digit_count(8, 15),
         certain=True,
     ),
+    # A number that stands next to another one runs into it, and fails the two checks above.
+    Recognizer(
+        "adjoining_card",
+        _alone(r"[0-9]{16,19}|[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
+        0.6,
+        _CARD_WORDS,
+        checksums.luhn(16, 19),
+    ),
+    Recognizer(
+        "adjoining_phone",
+        _alone(r"\+[1-9](?:[ ().-]{0,2}[0-9]){9,14}(?!\.[0-9])"),
+        0.5,
+        _PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         _alone("[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"),
