@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Rows of a few numbers each: on the order of 100 MB per executor.
 BROADCAST_ROWS = 1_500_000
@@ -45,6 +46,20 @@ def unseen(
     return lookup_join(rows, known, keys, "left_anti")
 
 
+def possible_matches(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS
+) -> DataFrame:
+    """A part of a large table that holds every key of ``rows``, to shuffle in its place.
+
+    The key hashes of up to ``limit`` rows are broadcast and filter the table where it is read.
+    For more rows than that, the part is the whole table.
+    """
+    if rows.count() > limit:
+        return table
+    hashes = rows.select(F.xxhash64(*keys).alias("_hash")).hint("broadcast")
+    return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows that are about to multiply, which adaptive execution would take for small."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

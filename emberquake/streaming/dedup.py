@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberquake.analytics.feed_health import cap_per_poll
 from emberquake.functions.times import time_slot
-from emberquake.operators.joins import unseen
+from emberquake.operators.joins import possible_matches, unseen
 from emberquake.operators.keys import first_per_key
 from emberquake.sources import fire_feed
 from emberquake.sources.batches import KeyedTable, RollingLog
@@ -73,7 +73,10 @@ class FirstQuakes(_RememberingFilter):
     def choose(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows whose id is new. :meth:`remember` must follow."""
         firsts = first_per_key(batch, ["id"], FEED_ORDER)
-        return self._emitted.append(firsts.join(self._memory.keys(), "id", "left_anti"), batch_id)
+        known = self._memory.keys()
+        if batch_id > 0:
+            known = possible_matches(known, batch, ["id"])
+        return self._emitted.append(firsts.join(known, "id", "left_anti"), batch_id)
 
     def remember(self, emitted: DataFrame, batch_id: int) -> None:
         """Add the emitted ids to the memory."""

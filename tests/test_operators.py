@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberquake.operators.components import component_roots
 from emberquake.operators.graphs import label_areas, trace_roots
-from emberquake.operators.joins import lookup_join, unseen
+from emberquake.operators.joins import lookup_join, possible_matches, unseen
 from emberquake.operators.quota import Quota
 from emberquake.operators.ranking import exact_percentiles, top_k, top_k_per_group
 from emberquake.operators.sampling import stratified_sample
@@ -226,3 +226,12 @@ def test_sample_is_fair_to_repeated_rows_and_repeatable(spark):
     assert sum(drawn.pop((stratum, 500)) for stratum in range(40)) == pytest.approx(2000, abs=120)
     assert set(drawn.values()) == {1}
     assert rows_of(stratified_sample(rows.repartition(3), "stratum", 100)) == sample
+
+
+def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
+    table = spark.range(1000).select(F.col("id").cast("string"))
+    batch = small_table(spark, [("7",), ("7",), ("999",), ("new",), (None,)], "id STRING")
+    part = possible_matches(table, batch, ["id"])
+    assert "hashpartitioning" not in plan_of(part)
+    assert rows_of(part) == [("7",), ("999",)]
+    assert possible_matches(table, batch, ["id"], limit=4).count() == 1000
