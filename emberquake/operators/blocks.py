@@ -23,6 +23,9 @@ class WorkLimits:
     task_pairs: int = 20_000_000
     """A block with more pairs than this is shared out among tasks."""
 
+    task_rows: int = 250_000
+    """A task sorts about this many rows; more rows get more tasks."""
+
     crowd: int = 128
     """A block is crowded if it has more searches and more events than this."""
 

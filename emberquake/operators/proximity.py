@@ -11,7 +11,7 @@ in a way that never lists most of its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial, reduce
@@ -20,10 +20,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberquake.functions.geo import chord_of, great_circle_km, unit_vector
+from emberquake.functions.geo import SPOT, chord_of, great_circle_km, unit_vector
 from emberquake.functions.times import micros
 from emberquake.operators.blocks import Blocks, WorkLimits
 from emberquake.operators.joins import lookup_join, union_all
+from emberquake.operators.latest import latest_matches
 from emberquake.operators.swarms import TOTALS, swarm_totals
 from emberquake.sources.tables import materialize
 
@@ -36,6 +37,9 @@ _TIME_PARTS = 8
 # By then a block lasts under a millisecond; whatever is still crowded is only shared out.
 _MAX_REFINEMENTS = 10
 
+# A roomy block is this many times as wide and as long as a search, so few rows lie on a border.
+_ROOMY = 4
+
 # Stands for any event where it cannot be found twice, so that matches add up before the shuffle.
 _ANY_EVENT = -1
 
@@ -73,7 +77,7 @@ class Neighbourhood:
         searches = searches.withColumns(
             {"counted": F.lit(False), "closest": F.lit(self._reach if nearest else 0.0)}
         )
-        blocks = self._place(searches, _numbered(events, "event_no"), self._period_us)
+        blocks = self._place(searches, _numbered(events, "event_no"))
         found, limits = [], self.limits
         if blocks.busy_count and ids.where(self._is_hot_id()).isEmpty():
             limits = limits.for_matrices()
@@ -101,35 +105,26 @@ class Neighbourhood:
     def latest(self, searches: DataFrame, events: DataFrame) -> DataFrame:
         """For each search with matches, the ``label`` of the latest, strongest, then least one.
 
-        In a swarm nearly every search has a match just before its end. The searches therefore
-        start with a look-back short enough for the crowded blocks, and only those that find
-        nothing look further.
+        Each search is shuffled once, to the block in which it ends, and finds there all events
+        within its reach. The passes are the same however dense the events are.
         """
-        events = _numbered(events.orderBy("time_us", "strength", F.desc("label")), "event_no")
-
-        def within(look_back: int) -> Blocks:
-            start = F.greatest("from_us", F.col("to_us") - look_back)
-            return self._place(searches.withColumn("from_us", start), events, look_back)
-
-        def best(blocks: Blocks) -> DataFrame:
-            last = F.max("event_no").alias("event_no")
-            return self._matches(blocks).groupBy("search_id").agg(last)
-
-        look_backs = [self._period_us]
-        blocks = within(self._period_us)
-        while len(look_backs) <= _MAX_REFINEMENTS and blocks.crowded(self.limits.pass_pairs):
-            look_backs.append(max(1, look_backs[-1] // (2 * _TIME_PARTS)))
-            blocks = within(look_backs[-1])
-        found = [best(blocks)]
-        for look_back in reversed(look_backs[:-1]):
-            found[-1] = found[-1].checkpoint()
-            searches = materialize(searches.join(found[-1], "search_id", "left_anti"))
-            found.append(best(within(look_back)))
-        return lookup_join(union_all(found), events, ["event_no"]).select("search_id", "label")
+        sides = self._sides(_ROOMY)
+        start = F.greatest("from_us", F.col("to_us") - self._period_us).alias("from_us")
+        searches = searches.select("search_id", *SPOT, start, "to_us", "above", "below")
+        searches = searches.dropna(subset=searches.columns[1:])
+        end = (*unit_vector().values(), F.col("to_us"))
+        home = F.xxhash64(*(F.floor(at / side) for at, side in zip(end, sides)))
+
+        events = events.select("label", *SPOT, "time_us", "strength")
+        events = events.dropna(subset=events.columns[1:])
+        sought = F.col("time_us"), F.col("time_us") + self._period_us
+        events = self._overlaps(events, unit_vector().values(), sought, sides, F.xxhash64)
+        searches = searches.withColumn("block", home)
+        return latest_matches(searches, events, self._reach, self.limits.task_rows)
 
     def labels(self, searches: DataFrame, events: DataFrame) -> DataFrame:
         """The distinct pairs of a ``search_id`` and the ``label`` of one of its matches."""
-        matches = self._matches(self._place(searches, events, self._period_us))
+        matches = self._matches(self._place(searches, events))
         return matches.select("search_id", "label").distinct()
 
     @property
@@ -145,26 +140,41 @@ class Neighbourhood:
         """The greatest squared distance between the unit vectors of a search and its match."""
         return self._chord**2
 
-    def _place(self, searches: DataFrame, events: DataFrame, period_us: int) -> Blocks:
+    def _sides(self, scale: int) -> list[float]:
+        """The sides in space and time of a block that is ``scale`` times as large as a search."""
+        return [*[2 * self._chord * scale] * len(_SPACE), float(self._period_us * scale)]
+
+    def _overlaps(
+        self,
+        rows: DataFrame,
+        centre: Iterable[Column],
+        period: tuple[Column, Column],
+        sides: list[float],
+        address: Callable[..., Column],
+    ) -> DataFrame:
+        """List each row in every ``block`` that its period and the radius around it overlap."""
+        # On the sphere, a search hardly extends along an axis that it nearly lies on.
+        across = [(at, F.sqrt(F.abs(1 - at * at)) + self._chord) for at in centre]
+        extents = [(at - self._chord * share, at + self._chord * share) for at, share in across]
+        names = [f"_step_{number}" for number in range(len(sides))]
+        for name, side, (low, high) in zip(names, sides, [*extents, period]):
+            steps = F.sequence(F.floor(low / side), F.floor(high / side))
+            rows = rows.withColumn(name, F.explode(steps))
+        return rows.withColumn("block", address(*map(F.col, names))).drop(*names)
+
+    def _place(self, searches: DataFrame, events: DataFrame) -> Blocks:
         """Put each event in one block, and each search in all that it overlaps.
 
         A block is as wide and as long as a search, which keeps most compared pairs near a match.
         """
-        sides = {**dict.fromkeys(_SPACE, 2 * self._chord), "time_us": float(period_us)}
-        home = _block(*(F.floor(F.col(name) / side) for name, side in sides.items()))
+        sides = self._sides(1)
+        home = _block(*(F.floor(F.col(name) / side) for name, side in zip(_DIMENSIONS, sides)))
         events = events.withColumns(unit_vector()).withColumn("block", home)
 
         searches = searches.withColumns({f"at_{axis}": at for axis, at in unit_vector().items()})
-        # On the sphere, a search hardly extends along an axis that it nearly lies on.
-        across = [(at, F.sqrt(F.abs(1 - at * at)) + self._chord) for at in _centre().values()]
-        extents = [(at - self._chord * share, at + self._chord * share) for at, share in across]
-        extents.append((F.col("from_us"), F.col("to_us")))
-        for (name, side), (low, high) in zip(sides.items(), extents):
-            steps = F.sequence(F.floor(low / side), F.floor(high / side))
-            searches = searches.withColumn(name, F.explode(steps))
-        searches = searches.withColumn("block", _block(*map(F.col, sides))).drop(*sides)
-        searches, events = (rows.drop("latitude", "longitude") for rows in (searches, events))
-        return Blocks.weigh(searches, events, self.limits)
+        period = F.col("from_us"), F.col("to_us")
+        searches = self._overlaps(searches, _centre().values(), period, sides, _block)
+        return Blocks.weigh(searches.drop(*SPOT), events.drop(*SPOT), self.limits)
 
     def _matches(self, blocks: Blocks) -> DataFrame:
         distance = _squared_length(centre - F.col(axis) for axis, centre in _centre().items())

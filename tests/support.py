@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -67,6 +68,24 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def stage_figures(spark: SparkSession, action: Callable[[], object], metric: str) -> list[int]:
+    """Run an action, and return a metric such as ``shuffleWriteRecords`` for each of its stages."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Skipped stages did no work, and a long session forgets them at once.
+    known = filter(None, map(tracker.getStageInfo, stages))
+    ran = [stage.stageId for stage in known if stage.numCompletedTasks]
+    return [getattr(engine.statusStore().lastStageAttempt(stage), metric)() for stage in ran]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:

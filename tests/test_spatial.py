@@ -14,7 +14,7 @@ from emberquake.operators.blocks import WorkLimits
 from emberquake.operators.nearest import SiteIndex, nearest_point
 from emberquake.operators.proximity import Neighbourhood
 from emberquake.operators.radius import lines_within_degrees, sites_within_km
-from tests.support import assert_same_rows, haversine_km, plan_of, rows_of, table
+from tests.support import assert_same_rows, haversine_km, plan_of, rows_of, stage_figures, table
 
 HOUR_US = 3_600_000_000
 
@@ -264,3 +264,36 @@ def test_latest_match_equals_brute_force(spark, swarm, limits):
         if (hits := matches(search, swarm))
     ]
     assert_same_rows(rows_of(found), expected)
+
+
+def looking_back(events):
+    """For each event, a search for the stronger ones of the day before."""
+    return events[["latitude", "longitude"]].assign(
+        search_id=events.label,
+        from_us=events.time_us - 24 * HOUR_US,
+        to_us=events.time_us - 1,
+        above=events.strength,
+        below=math.inf,
+    )
+
+
+def test_a_crowd_does_not_multiply_the_rows_shuffled_for_latest_matches(spark, swarm):
+    nearby = Neighbourhood(50, timedelta(hours=24), WorkLimits(crowd=2, pass_pairs=0))
+    sides = list(map(spark.createDataFrame, (looking_back(swarm), swarm)))
+    shuffled = stage_figures(spark, lambda: nearby.latest(*sides).collect(), "shuffleWriteRecords")
+    assert sum(shuffled) < 10 * len(swarm)
+
+
+def test_latest_match_is_the_best_of_all_shares_of_a_block(spark, swarm):
+    searches = looking_back(swarm).assign(below=swarm.strength + 1.5)
+    searches.loc[::50, "latitude"] = -45.0
+    nearby = Neighbourhood(50, timedelta(hours=24), WorkLimits(task_rows=100))
+
+    found = nearby.latest(*map(spark.createDataFrame, (searches, swarm)))
+
+    expected = [
+        (search.search_id, min((-hit.time_us, -hit.strength, hit.label) for hit in hits)[-1])
+        for search in searches.itertuples()
+        if (hits := matches(search, swarm))
+    ]
+    assert_same_rows(rows_of(found), expected)
