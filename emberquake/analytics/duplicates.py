@@ -14,8 +14,9 @@ from emberquake.functions.geo import SPOT, chord_of, on_globe, unit_vector
 from emberquake.functions.numbers import is_finite
 from emberquake.functions.times import micros
 from emberquake.operators.components import component_roots
-from emberquake.operators.joins import lookup_join
+from emberquake.operators.joins import lookup_join, possible_matches
 from emberquake.operators.proximity import Neighbourhood
+from emberquake.sources.tables import materialize
 
 # Magnitudes are compared to six decimals.
 _HALF_DIGIT = 5e-7
@@ -33,7 +34,7 @@ def duplicate_quakes(
     any. The id to keep is the earliest with a magnitude, or else the earliest; ties go by id.
 
     Quakes are first put in boxes so small that all in a box match. Only links between boxes are
-    kept, so many reports of one quake make few links.
+    kept, so many reports of one quake make few links. A quake without match is never grouped.
     """
     magnitude = F.when(is_finite("magnitude"), F.col("magnitude")).alias("magnitude")
     time_us = F.unix_micros("event_time")
@@ -63,8 +64,11 @@ def duplicate_quakes(
         F.greatest("search_id", "label").alias("node"), F.least("search_id", "label").alias("root")
     )
 
-    members = quakes.join(component_roots(links), "node", "left")
-    members = members.withColumn("root", F.coalesce("root", "node"))
+    roots = component_roots(links)
+    shared = quakes.groupBy("node").count().where("count > 1")
+    own_roots = roots.select("root").union(shared.select("node")).select("root", "root")
+    boxes = materialize(roots.union(own_roots).groupBy("node").agg(F.min("root").alias("root")))
+    members = lookup_join(possible_matches(quakes, boxes, ["node"]), boxes, ["node"])
     preferred = F.min(F.struct(F.isnull("magnitude"), "event_time", "id"))["id"]
     groups = members.groupBy("root").agg(
         preferred.alias("kept_id"), F.count("*").alias("group_size")

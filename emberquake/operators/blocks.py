@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from emberquake.operators.joins import fan_out, sized_join
 
+# Blocks are first counted by hash in this many slots, which bounds the counters of a task.
+_SLOTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class WorkLimits:
@@ -53,25 +56,35 @@ class Blocks:
     busy: DataFrame
     busy_count: int
     limits: WorkLimits
+    row_count: int
 
     @classmethod
     def weigh(cls, searches: DataFrame, events: DataFrame, limits: WorkLimits) -> Blocks:
-        """Count both sides of every block."""
+        """Find the busy blocks without keeping a counter for every block.
+
+        The slot of a busy block is at least as busy, so only such slots are counted by block.
+        """
+        sizes = F.count("below").alias("searches"), F.count("strength").alias("events")
         too_much = (F.col("searches") + 1.0) * (F.col("events") + 1.0) > limits.task_pairs
-        busy = (
+        is_busy = too_much | (F.least("searches", "events") > limits.crowd)
+        rows = (
             searches.select("block", "below")
             .unionByName(events.select("block", "strength"), allowMissingColumns=True)
+            .withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(_SLOTS)))
+        )
+        slots = rows.groupBy("slot").agg(*sizes).checkpoint()
+        totals = F.sum(F.col("searches") + F.col("events")), F.count_if(is_busy)
+        row_count, busy_slots = slots.agg(*totals).first()
+        busy = (
+            rows.join(slots.where(is_busy).select("slot").hint("broadcast"), "slot", "left_semi")
             .groupBy("block")
-            .agg(
-                F.count("below").alias("searches"),
-                F.count("strength").alias("events"),
-                F.min("below").alias("lowest_bound"),
-                F.max("strength").alias("strongest"),
-            )
-            .where(too_much | (F.least("searches", "events") > limits.crowd))
-            .checkpoint()
+            .agg(*sizes, F.min("below").alias("lowest_bound"), F.max("strength").alias("strongest"))
+            .where(is_busy)
         )
-        return cls(searches, events, busy, busy.count(), limits)
+        if not busy_slots:
+            return cls(searches, events, busy.limit(0), 0, limits, row_count or 0)
+        busy = busy.checkpoint()
+        return cls(searches, events, busy, busy.count(), limits, row_count)
 
     def crowded(self, min_pairs: int, min_events: int = 0) -> DataFrame | None:
         """The crowded blocks, or None unless they hold more than ``min_pairs`` between them."""
@@ -104,7 +117,8 @@ class Blocks:
             own = [*events.columns, *self._deal(events.columns, "events", "searches")]
             events = self.look_up(events, self.busy, "left").select(own)
             keys += ["_searches_share", "_events_share"]
-        return fan_out(searches, keys), fan_out(events, keys), keys
+        tasks = self.row_count // self.limits.task_rows
+        return fan_out(searches, keys, tasks), fan_out(events, keys, tasks), keys
 
     def _deal(self, by: Sequence[str], own: str, other: str) -> list[Column]:
         """Columns that put a row in one share of its own side, for every share of the other."""

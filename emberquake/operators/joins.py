@@ -60,9 +60,10 @@ def possible_matches(
     return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
-def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(rows: DataFrame, keys: Sequence[str], at_least: int = 1) -> DataFrame:
     """Partition rows that are about to multiply, which adaptive execution would take for small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, at_least), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -123,9 +123,14 @@ class Neighbourhood:
         return latest_matches(searches, events, self._reach, self.limits.task_rows)
 
     def labels(self, searches: DataFrame, events: DataFrame) -> DataFrame:
-        """The distinct pairs of a ``search_id`` and the ``label`` of one of its matches."""
-        matches = self._matches(self._place(searches, events))
-        return matches.select("search_id", "label").distinct()
+        """The distinct pairs of a ``search_id`` and the ``label`` of one of its matches.
+
+        Roomy blocks need few copies of each search. Tight ones are taken if those are crowded.
+        """
+        blocks = self._place(searches, events, _ROOMY)
+        if blocks.crowded(self.limits.pass_pairs) is not None:
+            blocks = self._place(searches, events)
+        return self._matches(blocks).select("search_id", "label").distinct()
 
     @property
     def _period_us(self) -> int:
@@ -162,12 +167,12 @@ class Neighbourhood:
             rows = rows.withColumn(name, F.explode(steps))
         return rows.withColumn("block", address(*map(F.col, names))).drop(*names)
 
-    def _place(self, searches: DataFrame, events: DataFrame) -> Blocks:
+    def _place(self, searches: DataFrame, events: DataFrame, scale: int = 1) -> Blocks:
         """Put each event in one block, and each search in all that it overlaps.
 
-        A block is as wide and as long as a search, which keeps most compared pairs near a match.
+        At scale 1 a block is as large as a search, which keeps most compared pairs near a match.
         """
-        sides = self._sides(1)
+        sides = self._sides(scale)
         home = _block(*(F.floor(F.col(name) / side) for name, side in zip(_DIMENSIONS, sides)))
         events = events.withColumns(unit_vector()).withColumn("block", home)
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from emberquake.analytics import faults
 from emberquake.analytics.geocoding import Geocoder
@@ -297,3 +298,30 @@ def test_latest_match_is_the_best_of_all_shares_of_a_block(spark, swarm):
         if (hits := matches(search, swarm))
     ]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_scattered_searches_are_copied_little_and_joined_in_small_tasks(spark):
+    spots = scattered(np.random.default_rng(6), 4000, [(40, 40)], 20)
+    events = frame(spark, spots, "label", "latitude", "longitude")
+    events = events.withColumns({"time_us": F.col("label") * 777_777_777, "strength": F.lit(1.0)})
+    searches = events.selectExpr(
+        *("label AS search_id", "latitude", "longitude", "0D AS above", "2D AS below"),
+        *("time_us - 2000000 AS from_us", "time_us + 2000000 AS to_us"),
+    )
+    nearby = Neighbourhood(10, timedelta(seconds=4), WorkLimits(task_rows=300))
+
+    found = nearby.labels(searches, events)
+
+    assert max(stage_figures(spark, found.count, "shuffleWriteRecords")) < 3 * len(spots)
+    assert max(stage_figures(spark, found.count, "numTasks")) >= 2 * len(spots) / 300
+    assert rows_of(found) == [(label, label) for label in range(len(spots))]
+
+
+@pytest.mark.parametrize("limits", LIMITS[:2], ids=["roomy", "tight"])
+def test_labels_equal_brute_force(spark, swarm, limits):
+    searches = looking_back(swarm[::6])
+    nearby = Neighbourhood(50, timedelta(hours=24), limits)
+    found = nearby.labels(*map(spark.createDataFrame, (searches, swarm)))
+    assert rows_of(found) == sorted(
+        (own.search_id, hit.label) for own in searches.itertuples() for hit in matches(own, swarm)
+    )
