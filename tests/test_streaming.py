@@ -14,6 +14,7 @@ from emberquake.analytics.geocoding import Geocoder
 from emberquake.hazards import FIRE, QUAKE
 from emberquake.plans.catalog import QUERIES, sql_for
 from emberquake.plans.publishing import fire_feed_to_dashboard, quake_feed_to_dashboard
+from emberquake.plans.topics import console_alerts
 from emberquake.session import BATCH_BYTES_SETTING
 from emberquake.sources.batches import BatchLog
 from emberquake.sources.fire_feed import from_stored_detections
@@ -30,7 +31,7 @@ from emberquake.streaming.publishers import fire_publisher, quake_publisher, rea
 from emberquake.streaming.runner import StreamJob, batch_sink, table_sink
 from tests import samples
 from tests.samples import after, feature, quake, quake_poll
-from tests.support import Inbox, assert_same_table, rows_of, run_sql, table
+from tests.support import Inbox, assert_same_table, rows_of, run_sql, table, write_tables
 
 
 class UnreliableTopic(FolderTopic):
@@ -239,6 +240,17 @@ def test_every_alert_of_a_large_batch_is_printed_in_full(spark, tmp_path, capsys
     assert {(len(alert), alert["place"]) for alert in printed} == {(3 + 16, place)}
 
 
+def test_a_redirected_console_is_printed_by_the_tasks_and_only_once(spark, tmp_path, monkeypatch):
+    place = ' "é"\r\n\u2028' * 100
+    messages = [samples.quake_message(at, "q", magnitude=4, place=place) for at in range(50)]
+    tables = write_tables(tmp_path / "tables", {"topic_messages": messages})
+    for fetch in ("toLocalIterator", "collect"):
+        monkeypatch.setattr(type(spark.range(0)), fetch, None)
+    for _ in range(2):
+        printed = console_alerts(spark, tables, f"{tmp_path}/output")
+        assert rows_of(printed.select("msg_offset", "place")) == [(at, place) for at in range(50)]
+
+
 def test_the_fire_publisher_has_no_cap_of_its_own(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "fire_polls")
     topic = FolderTopic(spark, FIRE.topic, str(tmp_path))
