@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberquake.functions.text import first_reason
 from emberquake.sources.archive import expected_fields, field_count
+from emberquake.sources.folders import scratch_folder
 from emberquake.sources.tables import write_table
 
 
@@ -22,14 +23,16 @@ class Sorted(NamedTuple):
 def quarantine(checked: DataFrame, path: str) -> Sorted:
     """Write rows with a ``reason`` to ``outcome=quarantined`` and the rest to ``outcome=passed``.
 
-    Both tables come from one pass, so the checks run once.
+    The checks run once, into a working table that is then split. A partitioned write would
+    instead sort all rows of a task, which are very many where a small file unpacks into lines.
     """
-    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
-    stored = write_table(checked.withColumn("outcome", outcome), path, "outcome")
-    return Sorted(
-        passed=stored.where(F.col("outcome") == "passed").drop("outcome", "reason"),
-        quarantined=stored.where(F.col("outcome") == "quarantined").drop("outcome"),
-    )
+    is_bad = F.col("reason").isNotNull()
+    with scratch_folder(checked.sparkSession) as scratch:
+        stored = write_table(checked, f"{scratch}/checked")
+        return Sorted(
+            passed=write_table(stored.where(~is_bad), f"{path}/outcome=passed").drop("reason"),
+            quarantined=write_table(stored.where(is_bad), f"{path}/outcome=quarantined"),
+        )
 
 
 def audit_archive_files(files: DataFrame, rejects_path: str) -> DataFrame:

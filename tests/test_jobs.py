@@ -16,7 +16,7 @@ from emberquake.sources.tables import load_table
 from emberquake.streaming.processor import archiver
 from tests.awkward_tables import FIRE_ARCHIVE, FIRE_LINE, QUAKE_ARCHIVE
 from tests.samples import quake_message
-from tests.support import Inbox, assert_same_table, plan_of, rows_of
+from tests.support import Inbox, assert_same_table, plan_of, rows_of, stage_figures
 
 
 @pytest.fixture
@@ -31,6 +31,14 @@ def test_quarantine_loses_and_changes_nothing(spark, awkward, tmp_path):
     assert_same_table(passed.union(quarantined.drop("reason")), polls)
 
 
+def test_quarantine_fills_both_folders_without_sorting_rows_in_memory(spark, tmp_path):
+    checked = spark.range(1000).selectExpr("id", "if(id % 10 = 0, 'bad', NULL) AS reason")
+    path = f"{tmp_path}/lines"
+    assert max(stage_figures(spark, lambda: quarantine(checked, path), "peakExecutionMemory")) == 0
+    counts = spark.read.parquet(path).groupBy("outcome", "reason").count()
+    assert rows_of(counts) == [("passed", None, 900), ("quarantined", "bad", 100)]
+
+
 @pytest.mark.parametrize(
     ("merge", "name", "before"),
     [
