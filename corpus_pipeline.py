@@ -17,7 +17,7 @@ from emberquake.llm.packing import cut_pieces, pack_pieces
 from emberquake.llm.passages import remove_repeated_passages
 from emberquake.llm.pii import redact_personal_data
 from emberquake.llm.quality import fit_quality_model, judge_quality
-from emberquake.llm.queries import END_OF_DOCUMENT, SEQUENCE_CAPACITY, WORD_TOKENIZER
+from emberquake.llm.queries import END_OF_DOCUMENT, PASSAGE_WORDS, SEQUENCE_CAPACITY, WORD_TOKENIZER
 from emberquake.llm.simhash import drop_near_duplicates
 
 
@@ -39,11 +39,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop documents that this empties.
+    """Cut out every repeated passage of 400 bytes or 50 words; drop documents that this empties.
 
     A repeated row of that length thus goes. Null and empty texts stay, and ids play no part.
     """
-    cut = remove_repeated_passages(_boxed(docs), min_bytes=400)
+    cut = remove_repeated_passages(_boxed(docs), min_bytes=400, min_words=PASSAGE_WORDS)
     untouched = F.size("removed") == 0
     remaining = cut.filter(untouched | (F.col("kept_text") != ""))
     return _unboxed(remaining, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))

@@ -11,21 +11,24 @@ A *window* is a run of ``min_bytes`` bytes of one text. Equal windows must meet
 
 An anchor with very many distinct segments, as a common line has, would overfill its shard. Its
 segments go through the same steps again with longer anchors, at the last with the window itself.
+
+Windows of ``min_words`` words take the same steps, with words in the place of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberquake.llm import batches
-from emberquake.llm.arrays import bind
+from emberquake.llm.arrays import bind, outermost
 from emberquake.llm.corpus import document_key, join_documents, settle, whole_text
 from emberquake.llm.suffix_array import permuted_lcp, suffix_array
 from emberquake.operators.joins import fan_out, lookup_join
@@ -37,6 +40,7 @@ _BLOCK_BYTES = 1 << 20
 _PERIODIC_WINDOWS = 1024
 _REFINEMENT = 7
 _SEPARATOR = 0xFF
+_WORD_BYTES = ~batches.byte_set(b" \t\n\v\f\r")
 
 _SEGMENT = pa.struct(
     {"start": "int32", "size": "int32", "anchor": "int64", "choices": "int32", "digest": "binary"}
@@ -49,6 +53,7 @@ class Sharding:
 
     ``anchor_bytes`` (8 or more) is the first length of anchors, ``shard_bytes`` the mean size of a
     shard, and ``max_variants`` the most distinct segments that an anchor may send to its shard.
+    An anchor of words has one for every 8 of those bytes.
     """
 
     anchor_bytes: int = 64
@@ -57,28 +62,32 @@ class Sharding:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()
+    docs: DataFrame,
+    min_bytes: int = 400,
+    sharding: Sharding = Sharding(),
+    min_words: int | None = None,
 ) -> DataFrame:
     """Find every byte inside a string of ``min_bytes`` that also starts anywhere else.
 
     Texts are read as UTF-8 bytes. A match may lie in the same text and overlap the string, but
-    never crosses the end of a text. All occurrences go, the first too. Added columns:
+    never crosses the end of a text. All occurrences go, the first too. With ``min_words``, the
+    :func:`repeated_word_runs` of the input go as well, however few bytes they have. Added columns:
 
     - ``removed``: the maximal removed runs, as byte offsets ``start`` and exclusive ``end``.
     - ``kept_bytes``: all other bytes, concatenated.
     - ``kept_text``: the same without the remains of characters that a run cuts in two.
 
-    A null text is empty, and a text under ``min_bytes`` loses nothing. Ids play no part, so the
+    A null text is empty, and a text under both lengths loses nothing. Ids play no part, so the
     copies of a repeated row match each other. Other columns and empty tables are handled as the
     package describes. Segments with equal 128-bit digests are taken to be equal.
     """
     if min(min_bytes, sharding.anchor_bytes) < 8:
         raise ValueError("Passages and anchors must be at least 8 bytes long.")
     data = whole_text().cast("binary")
-    texts = docs.select(document_key().alias("key"), data.alias("data"), F.lit(1).alias("weight"))
-    sharding = replace(sharding, anchor_bytes=min(sharding.anchor_bytes, min_bytes))
-    with scratch_folder(docs.sparkSession) as scratch:
-        runs = settle(_removed_runs(texts, min_bytes, sharding, scratch))
+    runs = _stored_runs(docs, min_bytes, sharding, in_words=False)
+    if min_words is not None:
+        both = runs.join(repeated_word_runs(docs, min_words, sharding), "key", "full")
+        runs = both.select("key", _united("removed", "word_runs").alias("removed"))
 
     marked = join_documents(docs, runs, "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
@@ -90,25 +99,49 @@ def remove_repeated_passages(
     )
 
 
-def _removed_runs(texts: DataFrame, window: int, sharding: Sharding, scratch: str) -> DataFrame:
+def repeated_word_runs(
+    docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()
+) -> DataFrame:
+    """Find every sequence of ``min_words`` words that also starts anywhere else.
+
+    Words are parted by any ASCII white space and must be equal to the byte. A text with such
+    passages gets one row: its document ``key``, and as ``word_runs`` the byte offsets ``start`` and
+    exclusive ``end`` of the maximal runs that the passages cover from first word to last.
+    """
+    if min(min_words, sharding.anchor_bytes) < 8:
+        raise ValueError("Passages must be at least 8 words long, and anchors 8 bytes.")
+    return _stored_runs(docs, min_words, sharding, in_words=True).toDF("key", "word_runs")
+
+
+def _stored_runs(docs: DataFrame, window: int, sharding: Sharding, in_words: bool) -> DataFrame:
+    data = whole_text().cast("binary")
+    texts = docs.select(document_key().alias("key"), data.alias("data"), F.lit(1).alias("weight"))
+    anchor = min(sharding.anchor_bytes // 8 if in_words else sharding.anchor_bytes, window)
+    with scratch_folder(docs.sparkSession) as scratch:
+        return settle(_removed_runs(texts, window, anchor, in_words, sharding, scratch))
+
+
+def _removed_runs(
+    texts: DataFrame, window: int, anchor: int, in_words: bool, sharding: Sharding, scratch: str
+) -> DataFrame:
     """The maximal runs of bytes in repeated windows as ``removed``, by ``key`` of their text.
 
     A text's ``weight`` is 2 if it stands for several copies of its ``data``, and 1 otherwise.
     """
-    segments = settle(_segments(texts, window, sharding.anchor_bytes), scratch)
+    segments = settle(_segments(texts, window, anchor, in_words), scratch)
     choices = segments.groupBy("anchor").agg(F.sum(F.col("choices") * F.col("weight")).alias("n"))
     shared = choices.filter(F.col("n") > 1).select("anchor")
     candidates = settle(lookup_join(segments, shared, ["anchor"], "left_semi"), scratch)
     orders = settle(_reading_orders(candidates, sharding.max_variants), scratch)
     variants = settle(_read_segments(texts, orders), scratch)
 
-    slack = window - sharding.anchor_bytes
+    slack = window - anchor
     is_crowded = F.col("crowded") & F.lit(slack > 0)
-    found = _search_shards(variants.filter(~is_crowded), window, sharding.shard_bytes)
+    found = _search_shards(variants.filter(~is_crowded), window, in_words, sharding.shard_bytes)
     crowded = variants.filter(is_crowded).select(F.col("digest").alias("key"), "data", "weight")
     if not crowded.isEmpty():
-        finer = replace(sharding, anchor_bytes=window - slack // _REFINEMENT)
-        runs = _removed_runs(crowded, window, finer, scratch)
+        longer = window - slack // _REFINEMENT
+        runs = _removed_runs(crowded, window, longer, in_words, sharding, scratch)
         found = found.union(runs.select("key", F.inline("removed")))
 
     start, end = (F.col("start") + F.col(name) for name in ("since", "until"))
@@ -117,14 +150,15 @@ def _removed_runs(texts: DataFrame, window: int, sharding: Sharding, scratch: st
     return by_text.agg(bind(spans, _maximal_runs).alias("removed"))
 
 
-def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _segments(texts: DataFrame, window: int, anchor: int, in_words: bool) -> DataFrame:
     """Where each segment lies, with its anchor and digest but without its bytes."""
+    cut_one = _cut_words if in_words else _cut_text
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for part in batches.slices(batch["data"], _BLOCK_BYTES):
                 data = batch["data"][part].to_pylist()
-                per_text = [list(_cut_text(text, window, anchor_bytes)) for text in data]
+                per_text = [list(cut_one(text, window, anchor)) for text in data]
                 lists = pa.array(per_text, pa.list_(_SEGMENT))
                 owners = batch[part].drop_columns("data").take(lists.value_parent_indices())
                 yield owners.append_column("segment", lists.flatten())
@@ -136,25 +170,45 @@ def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 def _cut_text(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
     """A window chooses the anchor whose first eight bytes hash lowest, the leftmost on ties."""
-    reach = window - anchor_bytes + 1
     for base in range(0, len(text) - window + 1, _BLOCK_BYTES):
         block = text[base : base + _BLOCK_BYTES + window - 1]
         hashes = batches.eight_bytes(np.frombuffer(block, np.uint8))[:-anchor_bytes] * _MIX
-        least, seen = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
-        while step := min(seen, reach - seen):
-            least, seen = np.minimum(least[:-step], least[step:]), seen + step
-        firsts = np.flatnonzero(batches.changes(least))
-        chosen = [block[at : at + anchor_bytes] for at in (least[firsts] & _LOW_HALF).tolist()]
-        anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, chosen), np.uint64).view(np.int64)
-
-        # Periodic text chooses equal anchors at many places in a row; these share a segment.
-        is_new = batches.changes(anchors) | batches.changes(firsts // _PERIODIC_WINDOWS)
-        bounds = [*np.flatnonzero(is_new).tolist(), len(firsts)]
-        starts, anchors = [*firsts.tolist(), len(least)], anchors.tolist()
-        for own, following in zip(bounds, bounds[1:]):
-            content = block[starts[own] : starts[following] + window - 1]
-            digest = xxhash.xxh3_128_digest(content)
-            yield base + starts[own], len(content), anchors[own], following - own, digest
+        for start, end, anchor, choices in _choose_anchors(block, hashes, window, anchor_bytes):
+            digest = xxhash.xxh3_128_digest(block[start:end])
+            yield base + start, end - start, anchor, choices, digest
+
+
+def _cut_words(text: bytes, window: int, anchor_words: int) -> Iterator[tuple]:
+    """A window of words chooses the anchor whose first and last word together hash lowest."""
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+    if len(words) < window:
+        return
+    in_word = _WORD_BYTES.take(np.frombuffer(b" " + text + b" ", np.uint8))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    hashes = (words[: len(words) - anchor_words + 1] * _MIX + words[anchor_words - 1 :]) * _MIX
+    for first, after, anchor, choices in _choose_anchors(words, hashes, window, anchor_words):
+        start, end = edges.item(2 * first), edges.item(2 * after - 1)
+        yield start, end - start, anchor, choices, xxhash.xxh3_128_digest(text[start:end])
+
+
+def _choose_anchors(
+    symbols: bytes | np.ndarray, hashes: np.ndarray, window: int, anchor: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """Each segment's start and end in symbols, its anchor, and at how many places that stands."""
+    reach = window - anchor + 1
+    least, seen = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(seen, reach - seen):
+        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    firsts = np.flatnonzero(batches.changes(least))
+    chosen = [symbols[at : at + anchor] for at in (least[firsts] & _LOW_HALF).tolist()]
+    anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, chosen), np.uint64).view(np.int64)
+
+    # Periodic text chooses equal anchors at many places in a row; these share a segment.
+    is_new = batches.changes(anchors) | batches.changes(firsts // _PERIODIC_WINDOWS)
+    bounds = [*np.flatnonzero(is_new).tolist(), len(firsts)]
+    starts, anchors = [*firsts.tolist(), len(least)], anchors.tolist()
+    for own, following in zip(bounds, bounds[1:]):
+        yield starts[own], starts[following] + window - 1, anchors[own], following - own
 
 
 def _reading_orders(candidates: DataFrame, max_variants: int) -> DataFrame:
@@ -181,34 +235,71 @@ def _read_segments(texts: DataFrame, orders: DataFrame) -> DataFrame:
     return sources.select(F.inline(bind(F.col("data"), read))).drop("start").distinct()
 
 
-def _search_shards(variants: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _search_shards(variants: DataFrame, window: int, in_words: bool, shard_bytes: int) -> DataFrame:
     """The bytes ``since`` and ``until`` that repeated windows cover, by ``digest`` of a segment."""
     total = variants.agg(F.sum("size")).first()[0] or 0
     shard = F.pmod("anchor", F.lit(1 + total // shard_bytes)).alias("shard")
     shards = fan_out(variants.select(shard, "digest", "weight", "data"), ["shard"]).groupBy("shard")
+    search = _search_word_shard if in_words else _search_shard
     return shards.applyInArrow(
-        lambda segments: _search_shard(segments, window), "digest binary, since int, until int"
+        lambda segments: search(segments, window), "digest binary, since int, until int"
     )
 
 
 def _search_shard(segments: pa.Table, window: int) -> pa.Table:
-    """A window repeats if the whole windows in its run of the suffix array weigh two or more."""
+    """Search the suffix array of the segments' bytes."""
+    data, offsets = batches.to_buffers(segments["data"].combine_chunks())
+    sizes = np.diff(offsets)
+    data, starts = np.insert(data, offsets[1:], _SEPARATOR), offsets[:-1] + np.arange(len(sizes))
+    since, until = _repeats(data, starts, sizes, segments["weight"].to_numpy(), window)
+    return _by_segment(segments, starts, since, until)
+
+
+def _search_word_shard(segments: pa.Table, window: int) -> pa.Table:
+    """Search a suffix array in which each distinct word is one symbol."""
     data, offsets = batches.to_buffers(segments["data"].combine_chunks())
-    windows = np.diff(offsets) - window + 1
-    data, starts = np.insert(data, offsets[1:], _SEPARATOR), offsets[:-1] + np.arange(len(windows))
-    weight = np.zeros(len(data), np.int32)
-    weight[batches.ranges(starts, windows)] = segments["weight"].to_numpy().repeat(windows)
-
-    order = suffix_array(data)
-    run = np.cumsum(permuted_lcp(data, order)[order] < window)
-    repeated = np.empty(len(data), bool)
+    in_word = _WORD_BYTES[data]
+    begins = batches.changes(in_word)
+    begins[offsets[:-1]] = True
+    words = batches.cut_words(data, offsets, begins, in_word)
+    starts = np.flatnonzero(begins & in_word)
+    ends = starts + pc.binary_length(words.distinct).to_numpy()[words.codes]
+    sizes, weights = np.diff(words.offsets), segments["weight"].to_numpy()
+    first, after = _repeats(words.codes, words.offsets[:-1], sizes, weights, window)
+    return _by_segment(segments, offsets[:-1], starts[first], ends[after - 1])
+
+
+def _repeats(
+    symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A window repeats if the whole windows in its run of the suffix array weigh two or more."""
+    windows = sizes - window + 1
+    weight = np.zeros(len(symbols), np.int32)
+    weight[batches.ranges(starts, windows)] = weights.repeat(windows)
+
+    order = suffix_array(symbols)
+    run = np.cumsum(permuted_lcp(symbols, order)[order] < window)
+    repeated = np.empty(len(symbols), bool)
     repeated[order] = np.bincount(run, weight[order])[run] > 1
 
     edges = np.flatnonzero(np.diff(repeated & (weight > 0), prepend=False))
-    owner = starts.searchsorted(edges[::2], "right") - 1
-    since, until = (edges.reshape(-1, 2) - starts[owner, None]).astype(np.int32).T
-    digests = segments["digest"].take(owner)
-    return pa.table({"digest": digests, "since": since, "until": until + (window - 1)})
+    return edges[::2], edges[1::2] + (window - 1)
+
+
+def _by_segment(
+    segments: pa.Table, starts: np.ndarray, since: np.ndarray, until: np.ndarray
+) -> pa.Table:
+    """Runs of a shard's bytes, as offsets in the segments that begin at ``starts``."""
+    owner = starts.searchsorted(since, "right") - 1
+    since, until = ((at - starts[owner]).astype(np.int32) for at in (since, until))
+    return pa.table({"digest": segments["digest"].take(owner), "since": since, "until": until})
+
+
+def _united(*runs: str) -> Column:
+    """The maximal runs that several arrays of runs cover between them; null counts as empty."""
+    spans = F.flatten(F.array_compact(F.array(*runs)))
+    outer = outermost(F.transform(spans, lambda span: span.withField("rank", F.lit(0))))
+    return bind(F.transform(outer, lambda span: span.dropFields("rank")), _maximal_runs)
 
 
 def _maximal_runs(spans: Column) -> Column:

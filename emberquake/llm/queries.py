@@ -23,6 +23,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 SEQUENCE_CAPACITY = 4096
 END_OF_DOCUMENT = 1
+PASSAGE_WORDS = 50
 
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -18,32 +18,33 @@ _SHORTEST_STEP = 64
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The start positions of all suffixes of a byte array, in sorted order."""
-    return _sort_suffixes(np.append(data.astype(np.int16) + 1, np.int16(0)))[1:]
+    """The start positions of all suffixes of bytes or of dense ``int32`` codes, in sorted order."""
+    symbols = data.astype(np.promote_types(data.dtype, np.int16)) + 1
+    return _sort_suffixes(np.append(symbols, np.int16(0)))[1:]
 
 
 def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each position, how many bytes its suffix shares with the one before it in ``order``.
+    """For each position, how many symbols its suffix shares with the one before it in ``order``.
 
-    Where both suffixes follow the same byte, the value is that of the previous position less one.
-    Only the other positions are compared, eight bytes at a time.
+    Where both suffixes follow the same symbol, the value is that of the previous position less
+    one. Only the other positions are compared, eight bytes at a time.
     """
-    size = len(data)
+    size, width = len(data), data.itemsize
     previous = np.full(size, size, np.int32)
     previous[order[1:]] = order[:-1]
-    byte_before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.int16)
-    starts = np.flatnonzero(byte_before[:size] != byte_before[previous])
+    before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.promote_types(data.dtype, np.int16))
+    starts = np.flatnonzero(before[:size] != before[previous])
 
-    blocks = batches.eight_bytes(data)
+    blocks = batches.eight_bytes(data.view(np.uint8))[::width]
     match_ends = np.zeros(size, np.int64)
     own, other = starts, previous[starts]
     while len(starts):
         difference = blocks[own] ^ blocks[other]
-        equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-        step = np.minimum(equal_bytes, size - np.maximum(own, other))
+        equal = np.bitwise_count(~difference & (difference - np.uint64(1))) // (8 * width)
+        step = np.minimum(equal, size - np.maximum(own, other))
         match_ends[starts] = own + step
-        going = np.flatnonzero(step == 8)
-        starts, own, other = starts[going], own[going] + 8, other[going] + 8
+        going = np.flatnonzero(step == 8 // width)
+        starts, own, other = starts[going], own[going] + 8 // width, other[going] + 8 // width
     return np.maximum.accumulate(match_ends) - np.arange(size)
 
 

@@ -1,6 +1,7 @@
 """Suffix arrays against sorting, and passage removal against counting every window."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from os.path import commonprefix
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberquake.llm.passages import Sharding, remove_repeated_passages
+from emberquake.llm.passages import Sharding, remove_repeated_passages, repeated_word_runs
 from emberquake.llm.queries import repeated_passages
 from emberquake.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm import samples
@@ -31,6 +32,22 @@ def without_repeats(texts, size):
         yield runs, np.frombuffer(data, np.uint8)[~removed].tobytes()
 
 
+def in_repeated_words(texts, size):
+    """For each text, flags for the bytes inside a sequence of so many words that repeats."""
+    encoded = [(text or "").encode() for text in texts]
+    split = [data.split() for data in encoded]
+    windows = [
+        [hash(tuple(own[at : at + size])) for at in range(len(own) - size + 1)] for own in split
+    ]
+    counts = Counter(window for own in windows for window in own)
+    for data, own in zip(encoded, windows):
+        words, covered = list(re.finditer(rb"\S+", data)), np.zeros(len(data), bool)
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[words[at].start() : words[at + size - 1].end()] = True
+        yield covered
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=50), st.integers(1, 4))
 def test_suffixes_are_sorted_with_their_common_prefixes(unit, repeats):
@@ -52,6 +69,26 @@ def test_removals_equal_brute_force(spark, corpus):
     assert_same_rows(rows_of(repeated_passages(spark, corpus)), expected)
 
 
+@pytest.mark.parametrize("sharding", [Sharding(32, 4000, 512), Sharding(8, 4000, 1)])
+def test_word_runs_equal_brute_force_whatever_the_white_space(spark, sharding):
+    choose = random.Random(6)
+    shared = [samples.prose(size, size).split() for size in (5, 11, 12, 13, 40)]
+
+    def part():
+        periodic = choose.choices(["a", "é", "\xa0"], k=choose.randint(1, 4)) * choose.randint(2, 9)
+        words = choose.choice([*shared, periodic, samples.prose(choose.getrandbits(32), 6).split()])
+        return "".join(word + choose.choice([" "] * 20 + ["\r\n", "\t\v\f"]) for word in words)
+
+    texts = ["".join(part() for _ in range(choose.randint(0, 4))).strip() for _ in range(100)]
+    texts += [None, " " * 30, " z" * 2500]
+    runs = repeated_word_runs(samples.documents(spark, enumerate(texts)), 12, sharding)
+    assert rows_of(runs.selectExpr("key.doc_id", "inline(word_runs)")) == [
+        (doc_id, *run)
+        for doc_id, covered in enumerate(in_repeated_words(texts, 12))
+        for run in np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+    ]
+
+
 @pytest.mark.parametrize("sharding", [Sharding(16, 4000, 512), Sharding(8, 4000, 1)])
 def test_common_lines_and_periodic_text_do_not_depend_on_sharding(spark, sharding):
     choose = random.Random(4)

@@ -53,6 +53,16 @@ def test_a_stage_takes_odd_rows_and_columns(spark, tmp_path, name, stage):
         assert rows_of(result.filter("piece = 0").select("doc_id")) == rows_of(docs[["doc_id"]])
 
 
+def test_a_passage_of_fifty_short_words_is_cut_like_one_of_many_bytes(spark):
+    fifty, fewer = (" ".join(f"{size}{at}" for at in range(size)) for size in (50, 49))
+    long, both = "x" * 400, prose(1, 90)
+    texts = [f"a {fifty} b", f"c\n{fifty}\nd", f"e {fewer} f", f"g {fewer} h"]
+    texts += [f"({long})", f"[{long}] {fifty} i", f"<{both}>", f"+{both}-", fifty]
+    docs = samples.documents(spark, enumerate(texts))
+    kept = ["a  b", "c\n\nd", *texts[2:4], "()", "[]  i", "<>", "+-"]
+    assert rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == list(enumerate(kept))
+
+
 def test_a_changed_text_gets_its_new_length(spark, tmp_path):
     # The address is made up.
     folder = samples.write_corpus(tmp_path, [(1, "é someone@example.org")])
