@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberquake.llm.bpe import Bpe, tokenizer_path
-from emberquake.llm.corpus import load_documents, load_labels, whole_text
+from emberquake.llm.corpus import document_key, load_documents, load_labels, whole_text
 from emberquake.llm.encoding import Codec
 from emberquake.llm.license_rules import RULES
 from emberquake.llm.licenses import scan_licenses
 from emberquake.llm.packing import cut_pieces, pack_pieces
-from emberquake.llm.passages import remove_repeated_passages
+from emberquake.llm.passages import remove_repeated_passages, repeated_word_runs
 from emberquake.llm.pii import find_personal_data
 from emberquake.llm.quality import REPORTED_COUNTS, fit_quality_model, judge_quality
 from emberquake.llm.simhash import near_duplicate_groups
@@ -63,15 +63,24 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_passage_bytes`` is how much of it lies in repeated passages of 50 words, of any size.
+    """
+    docs = load_documents(spark, data_dir)
     size = F.octet_length(whole_text()).cast("long")
-    return remove_repeated_passages(load_documents(spark, data_dir), min_bytes=400).select(
+    report = remove_repeated_passages(docs, min_bytes=400).select(
+        document_key().alias("key"),
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    zero = F.lit(0).cast("long")
+    covered = F.aggregate("word_runs", zero, lambda total, run: total + run["end"] - run["start"])
+    report = report.join(repeated_word_runs(docs, PASSAGE_WORDS), "key", "left")
+    return report.withColumn("n_passage_bytes", F.coalesce(covered, zero)).drop("key", "word_runs")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,8 @@ def test_removals_equal_brute_force(spark, corpus):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, sha256(kept).hexdigest())
         for (doc_id, text), (runs, kept) in zip(docs, without_repeats([t for _, t in docs], 400))
     ]
+    passages = in_repeated_words([text for _, text in docs], 50)
+    expected = [(*row, int(covered.sum())) for row, covered in zip(expected, passages)]
     assert_same_rows(rows_of(repeated_passages(spark, corpus)), expected)
 
 
