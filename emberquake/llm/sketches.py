edited_fingerprints: build shingles with cheaper built-ins

Symptom: Fingerprinting documents took 657 CPU seconds a GB.
Evidence: The stage that sketches used 303 JVM seconds for 0.51 GB, nearly all of the job's. Each word cost a regex match, an array slice and an interpreted concat_ws.
Fix: Split at single spaces after replacing the other blanks, and concatenate each shingle's words by index. The hashes are the same, and no Python is added.
Effect: at 0.6 GB of input CPU 817 -> 672 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5324 -> 3787 s, shuffle 6.87 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 491 -> 416 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -24,16 +24,33 @@ def sketch(text: Column, scale: int = 8, shingle_words: int = 5) -> Column:
     threshold = (2**63 - 1) // scale
 
     def kept_hashes(words: Column) -> Column:
-        def shingle_hash(start: Column) -> Column:
-            shingle = F.concat_ws(" ", F.slice(words, start, shingle_words))
-            return F.shiftrightunsigned(F.xxhash64(shingle), 1)
+        def shingle_hash(first: Column, at: Column) -> Column:
+            # Lambdas are interpreted, and there concat costs far less than concat_ws of a slice.
+            parts = [first]
+            for ahead in range(1, shingle_words):
+                parts += [F.lit(" "), F.get(words, at + ahead)]
+            return _hash(F.concat(*parts))
 
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
-        kept = F.filter(F.transform(starts, shingle_hash), lambda value: value <= threshold)
-        return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(kept))).otherwise(F.array())
+        shingles = F.size(words) - (shingle_words - 1)
+        hashes = (
+            F.when(F.size(words) == 0, F.array())
+            .when(shingles < 1, F.array(_hash(F.array_join(words, " "))))
+            .otherwise(F.transform(F.slice(words, 1, shingles), shingle_hash))
+        )
+        return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= threshold)))
 
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return bind(F.regexp_extract_all(lowered, F.lit(r"\S+"), 0), kept_hashes)
+    return bind(_words(F.lower(F.coalesce(text, F.lit("")))), kept_hashes)
+
+
+def _words(text: Column) -> Column:
+    """Split at ASCII white space. Splitting at one character spares a regex match per word."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _hash(shingle: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(shingle), 1)
 
 
 def with_sketches(docs: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:

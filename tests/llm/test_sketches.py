@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberquake.llm.corpus import load_documents
 from emberquake.llm.sketches import containment, merge, sketch, sketch_text, with_sketches
 from tests.llm import samples
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def hashes_below_threshold(text):
@@ -49,3 +49,27 @@ def test_other_columns_pass_through(spark):
     docs = samples.with_clashing_columns(samples.documents(spark, [(1, None)]), "sketch")
     samples.assert_passed_through(with_sketches(docs))
     assert with_sketches(docs).first().sketch == []
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_every_shingle_is_hashed_whatever_the_length_and_white_space(spark, width):
+    # Made up for the test: texts around a shingle's length, with blanks and their look-alikes.
+    words = ["A", "b\xa0c", "\x00", "É\u2028", "\x1f\x85", "a", "b"]
+    blanks = [" ", "\t", "\n", "\v", "\f", "\r", " \r\n  "]
+    texts = [blank.join(words[:count]) for blank in blanks for count in range(len(words) + 1)]
+    texts += [f"\n {text}\t" for text in texts] + [None]
+
+    def all_hashes(text):
+        own = (text or "").lower().encode().split()
+        shingles = {b" ".join(own[at : at + width]) for at in range(max(len(own) - width + 1, 1))}
+        return sorted(xxhash.xxh64_intdigest(shingle, 42) >> 1 for shingle in shingles - {b""})
+
+    docs = [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]
+    sketched = with_sketches(samples.documents(spark, docs), scale=1, shingle_words=width)
+    assert_same_rows(rows_of(sketched), [(*doc, all_hashes(doc[1])) for doc in docs])
+
+
+def test_words_are_sliced_once_for_a_text_and_not_for_each_shingle(spark):
+    plan = plan_of(with_sketches(samples.documents(spark, [(1, "Some words")])))
+    assert re.findall(r"slice\([^,]+, ([^,]+),", plan) == ["1"]
+    assert "regexp" not in plan and "Python" not in plan
