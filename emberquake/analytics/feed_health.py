fire_poll_counts: count deferred detections from the quota's queues

Symptom: Counting each poll's detections shuffled several times the size of the input.
Evidence: All fresh lines were shuffled to drop repeats and again to meet the published ones, 2.6 of 4.71 MB for 90,000 lines, though only polls with a backlog can defer anything.
Fix: The quota can now also return what each poll holds back. It takes that from the queues it has already cleared of repeats, joined on their numeric key.
Effect: at 1 GB of input CPU 716 -> 623 s, shuffle 0.73 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1576 -> 1372 s, shuffle 6.20 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.77 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 798 -> 641 s, shuffle 1.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -41,10 +41,13 @@ def quake_poll_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def cap_per_poll(fresh: DataFrame, cap: int) -> DataFrame:
-    """The fresh detections that get published: once per poller, and at most ``cap`` per poll."""
+def cap_per_poll(fresh: DataFrame, cap: int, with_deferred: bool = False) -> DataFrame:
+    """The fresh detections that get published: once per poller, and at most ``cap`` per poll.
+
+    ``with_deferred`` adds those that each poll holds back, marked in the column ``deferred``.
+    """
     quota = Quota(source=POLLER, poll=POLL_ORDER, position="seq", key="detection", limit=cap)
-    return quota.admit(fresh)
+    return quota.admit(fresh, with_deferred)
 
 
 def _fresh_keys(detections: DataFrame) -> DataFrame:
@@ -59,16 +62,14 @@ def published_lines(detections: DataFrame, cap: int) -> DataFrame:
 
 def fire_poll_counts(detections: DataFrame, cap: int) -> DataFrame:
     """Per poll: the lines fetched and fresh, and the detections published and held back."""
-    poll, this_poll = [*POLLER, *POLL_ORDER], F.struct(*POLL_ORDER)
-    fresh = _fresh_keys(detections)
-    published = cap_per_poll(fresh, cap).select(*POLLER, "detection", this_poll.alias("sent_in"))
-    listed = fresh.select(*poll, "detection").distinct()
+    poll = [*POLLER, *POLL_ORDER]
+    fresh = _fresh_keys(detections).drop("acquired_at")
     fates = (
-        lookup_join(listed, published, [*POLLER, "detection"], "left")
+        cap_per_poll(fresh, cap, with_deferred=True)
         .groupBy(*poll)
         .agg(
-            F.count_if(F.col("sent_in") == this_poll).alias("published_count"),
-            (F.count("*") - F.count_if(F.col("sent_in") <= this_poll)).alias("deferred_count"),
+            F.count_if(~F.col("deferred")).alias("published_count"),
+            F.count_if("deferred").alias("deferred_count"),
         )
     )
     lines = detections.groupBy(*poll).agg(

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberquake.operators.joins import sized_join
+from emberquake.operators.joins import lookup_join, sized_join
 from emberquake.operators.keys import first_per_key
+from emberquake.sources.tables import materialize
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,13 +42,17 @@ class Quota:
     patience: int = 32
     task_sightings: int = 1_000_000
 
-    def admit(self, sightings: DataFrame) -> DataFrame:
-        """The sightings that admit their key. The input is read thrice; checkpoint a costly one."""
+    def admit(self, sightings: DataFrame, with_deferred: bool = False) -> DataFrame:
+        """The sightings that admit their key. The input is read thrice; checkpoint a costly one.
+
+        ``with_deferred`` adds each poll's first sighting of every key that it holds back, and the
+        column ``deferred``, which is true for those.
+        """
         firsts = self.first_sightings(sightings).checkpoint()
         patience = self.patience
-        while (admitted := self._try_to_admit(sightings, firsts, patience)) is None:
+        while (rows := self._try_to_admit(sightings, firsts, patience, with_deferred)) is None:
             patience *= 8
-        return admitted
+        return rows
 
     def first_sightings(self, sightings: DataFrame) -> DataFrame:
         """Each key's first sighting, with a number as ``_key`` and its ``_last`` poll."""
@@ -101,51 +106,77 @@ class Quota:
         return [*self.source, *self.poll]
 
     def _try_to_admit(
-        self, sightings: DataFrame, firsts: DataFrame, patience: int
+        self, sightings: DataFrame, firsts: DataFrame, patience: int, with_deferred: bool
     ) -> DataFrame | None:
         """The result, or None if a stretch ended while a key that comes again was waiting."""
         turns = self.stretches(sightings, firsts, patience).checkpoint()
         outlasting = F.bool_or(F.col("_until") > F.col("_end"))
         polls, keys, must_check = turns.agg(F.count("*"), F.sum("_new"), outlasting).first()
         if not polls:
-            return firsts.select(*sightings.columns)
+            admitted = firsts.select(*sightings.columns)
+            return _marked(admitted, deferred=False) if with_deferred else admitted
 
         contested = sized_join(firsts, turns, self._poll_key, polls)
         own_key = ["_stretch", self.key]
         listed = sized_join(sightings, turns, self._poll_key, polls)
         listed = sized_join(listed, contested.select(*own_key, "_key"), own_key, keys)
-        taken = self._take_turns(listed, [*sightings.columns, "_key"])
-        if must_check:
+        columns = [*sightings.columns, "_key"]
+        queues = self._queues(listed, columns)
+        if with_deferred:
+            queues = materialize(queues)
+        taken = self._take_turns(queues, columns)
+        if must_check or with_deferred:
             taken = taken.checkpoint()
+        if must_check:
             listed_later = contested.where(F.col("_last") > F.col("_end"))
             if not listed_later.join(taken, "_key", "left_anti").isEmpty():
                 return None
         calm = sized_join(firsts, turns, self._poll_key, polls, "left_anti")
-        return calm.select(*sightings.columns).union(taken.drop("_key"))
-
-    def _take_turns(self, listed: DataFrame, columns: list[str]) -> DataFrame:
-        """Before its n-th turn a stretch has admitted at most ``limit * (n - 1)`` keys.
-
-        That poll thus never gets past the first ``limit * n`` keys of any share of its keys, and
-        only those enter the pass.
-        """
+        admitted = calm.select(*sightings.columns).union(taken.drop("_key"))
+        if not with_deferred:
+            return admitted
+        waiting = self._still_waiting(queues, taken).select(*sightings.columns)
+        return _marked(admitted, deferred=False).union(_marked(waiting, deferred=True))
+
+    def _queues(self, listed: DataFrame, columns: list[str]) -> DataFrame:
+        """Each poll's first sighting of a key, with its ``_rank`` in a share of the poll's keys."""
         in_share = ["_stretch", "_turn", "_share"]
         share = F.pmod(F.xxhash64("_key"), F.ceil(F.col("_sightings") / self.task_sightings))
         copy_no = F.row_number().over(Window.partitionBy(*in_share, "_key").orderBy(self.position))
         rank = F.row_number().over(Window.partitionBy(*in_share).orderBy(self.position))
-        take = partial(_admit_in_order, limit=self.limit, columns=columns)
         return (
             listed.select(*columns, "_stretch", "_turn", share.alias("_share"))
             .repartition(*in_share)
             .withColumn("_copy_no", copy_no)
             .where(F.col("_copy_no") == 1)
             .withColumn("_rank", rank)
-            .where(F.col("_rank") <= F.col("_turn") * self.limit)
+        )
+
+    def _take_turns(self, queues: DataFrame, columns: list[str]) -> DataFrame:
+        """Before its n-th turn a stretch has admitted at most ``limit * (n - 1)`` keys.
+
+        That poll thus never gets past the first ``limit * n`` keys of any share of its keys, and
+        only those enter the pass.
+        """
+        take = partial(_admit_in_order, limit=self.limit, columns=columns)
+        return (
+            queues.where(F.col("_rank") <= F.col("_turn") * self.limit)
             .repartition("_stretch")
             .sortWithinPartitions("_stretch", "_turn", self.position)
-            .mapInArrow(take, listed.select(*columns).schema.toNullable())
+            .mapInArrow(take, queues.select(*columns).schema.toNullable())
         )
 
+    def _still_waiting(self, queues: DataFrame, taken: DataFrame) -> DataFrame:
+        """The queued sightings whose key got in later or never. No key waits outside a stretch."""
+        this_poll = F.struct(*self.poll)
+        admissions = taken.select("_key", this_poll.alias("_taken_in"))
+        fates = lookup_join(queues, admissions, ["_key"], "left")
+        return fates.where(F.col("_taken_in").isNull() | (F.col("_taken_in") > this_poll))
+
+
+def _marked(sightings: DataFrame, deferred: bool) -> DataFrame:
+    return sightings.withColumn("deferred", F.lit(deferred))
+
 
 def _admit_in_order(
     batches: Iterator[pa.RecordBatch], limit: int, columns: list[str]

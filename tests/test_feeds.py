@@ -6,12 +6,13 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
+from emberquake.analytics.feed_health import fire_poll_counts
 from emberquake.operators.keys import first_per_key
 from emberquake.sources import fire_feed, http, quake_feed
 from emberquake.sources.polls import FEED_ORDER
 from tests.awkward_tables import FIRE_POLLS, QUAKE_POLLS
-from tests.samples import feature, fire_poll, quake_poll
-from tests.support import plan_of, rows_of, table, utc
+from tests.samples import detection, feature, fire_poll, quake_poll
+from tests.support import plan_of, rows_of, stage_figures, table, utc
 
 
 def test_first_valid_version_of_each_quake_wins(spark):
@@ -129,3 +130,27 @@ def test_a_refusal_keeps_its_status_and_page(monkeypatch):
     transport = http.HttpTransport("made-up-key", fire_url="https://example.org")
     answer = transport({"hazard": "fire", "request_path": "P"})
     assert answer == (429, b"No: https://example.org/<key>/P")
+
+
+def counts_by_poll(spark, lines, cap):
+    detections = fire_feed.from_stored_detections(table(spark, "fire_detections", lines))
+    return rows_of(fire_poll_counts(detections, cap).drop(*fire_feed.POLLER, "polled_at"))
+
+
+def test_poll_counts_do_not_shuffle_the_lines_of_polls_without_a_backlog(spark):
+    lines = [detection(poll, seq, acq_time=2300) for poll in range(400) for seq in range(60)]
+    counts = []
+    shuffled = stage_figures(
+        spark, lambda: counts.extend(counts_by_poll(spark, lines, 50)), "shuffleWriteRecords"
+    )
+    assert counts[:3] == [(0, 60, 60, 50, 10), (1, 60, 60, 10, 0), (2, 60, 60, 0, 0)]
+    assert sum(shuffled) < len(lines) / 2
+
+
+def test_poll_counts_with_repeated_lines_and_null_keys(spark):
+    spots = [1.0, 1.0, None, float("nan"), 2.0]
+    lines = [detection(poll, seq, latitude=at) for poll in (0, 1) for seq, at in enumerate(spots)]
+    lines += [lines[-1], detection(2, 0, acq_date=None), detection(3, 0, area=None)]
+    expected = [(0, 5, 5, 1, 2), (1, 6, 6, 1, 1), (2, 1, 0, 0, 0), (3, 1, 1, 0, 0)]
+    assert counts_by_poll(spark, lines, 1) == expected
+    assert counts_by_poll(spark, [], 1) == []

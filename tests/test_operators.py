@@ -59,6 +59,23 @@ def test_quota_equals_taking_turns_by_hand(spark, settings, patience):
     assert_quota_as_by_hand(spark, sightings, patience=patience, task_sightings=15)
 
 
+@pytest.mark.parametrize("limit, patience", [(3, 1), (0, 32), (99, 32)])
+def test_quota_lists_what_each_poll_defers(spark, limit, patience):
+    generator, sightings, expected = random.Random(2), [], []
+    for source, polls in (("hot", 30), ("single", 1)):
+        admitted = set()
+        for poll in range(polls):
+            keys = [poll // 6 * 100 + generator.randrange(25) for _ in range([20, 2, 9][poll % 3])]
+            sightings += [(source, poll, *line) for line in enumerate(keys)]
+            new = [key for key in dict.fromkeys(keys) if key not in admitted]
+            admitted.update(new[:limit])
+            expected += [(source, poll, keys.index(key), key, key not in admitted) for key in new]
+    rows = small_table(spark, sightings, "source STRING, poll INT, at INT, key INT")
+    tuning = {"limit": limit, "patience": patience, "task_sightings": 15}
+    quota = Quota(source=["source"], poll=["poll"], position="at", key="key", **tuning)
+    assert_same_rows(rows_of(quota.admit(rows, with_deferred=True)), expected)
+
+
 def test_a_line_in_every_poll_does_not_fuse_a_hot_sources_stretches(spark):
     sightings = [
         ("hot", poll, position, key)
